@@ -1,0 +1,65 @@
+"""A frozen, pre-trained text encoder that turns token sequences into one vector each."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newsieve.constants import ENCODER_WIDTH, SEQUENCE_LENGTH
+from newsieve.functions.vectors import to_lists, to_matrix
+from newsieve.models import saved
+from newsieve.networks.base import Weights
+from newsieve.networks.encoder import EMBEDDING, first_position_vector, layer_shapes
+from newsieve.sources.store import current
+
+# The layers are broadcast, so their size is checked before any of them is fetched.
+MAX_LAYER_VALUES = 100_000_000
+
+
+@dataclass(frozen=True)
+class FrozenEncoder:
+    """The weights of a transformer encoder with `blocks` blocks."""
+
+    weights: Weights
+    blocks: int
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FrozenEncoder:
+        """Load the `encoder.*` rows of `layer_weights` and `token_vectors.encoder_vector`."""
+        path = current(spark, folder)
+        layers = saved.model_table(spark, path, "layer_weights", saved.LAYERS_SCHEMA)
+        schema = "token_id bigint, encoder_vector array<float>"
+        return cls.from_tables(layers, saved.model_table(spark, path, "token_vectors", schema))
+
+    @classmethod
+    def from_tables(cls, layers: DataFrame, token_vectors: DataFrame) -> FrozenEncoder:
+        """Take depth and inner width from the tables, refusing missing or misshapen tensors."""
+        widening = layers.where(F.col("tensor").like("encoder.%.widen.weight"))
+        blocks, inner_width = widening.agg(F.count("*"), F.max(F.get("dims", 0))).first()
+        if not inner_width:
+            raise saved.ModelError("layer_weights holds no encoder")
+        shapes = layer_shapes(blocks, inner_width)
+        if sum(map(math.prod, shapes.values())) > MAX_LAYER_VALUES:
+            raise saved.ModelError(f"the encoder has more than {MAX_LAYER_VALUES} parameters")
+        embedding = saved.load_embedding(token_vectors, "encoder_vector", ENCODER_WIDTH)
+        return cls({EMBEDDING: embedding, **saved.load_layers(layers, shapes)}, blocks)
+
+    def encode(self, sequences: DataFrame) -> DataFrame:
+        """Replace `input_ids` and `attention_mask` by the first position's `embedding`."""
+        shared, blocks = sequences.sparkSession.sparkContext.broadcast(self.weights), self.blocks
+
+        @F.arrow_udf("array<float>")
+        def encode(input_ids: pa.Array, attention_mask: pa.Array) -> pa.Array:
+            masks = to_matrix(attention_mask, SEQUENCE_LENGTH) == 1
+            vectors = np.empty((len(masks), ENCODER_WIDTH), np.float32)
+            for row, ids in enumerate(to_matrix(input_ids, SEQUENCE_LENGTH)):
+                vectors[row] = first_position_vector(shared.value, blocks, ids[masks[row]])
+            return to_lists(vectors)
+
+        inputs = ("input_ids", "attention_mask")
+        return sequences.withColumn("embedding", encode(*inputs)).drop(*inputs)

@@ -1,0 +1,80 @@
+"""The forward pass of a frozen transformer encoder (Vaswani et al., 2017; Devlin et al., 2019).
+
+Learned positions, normalisation after each residual sum, and GELU in the feed-forward part.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from newsieve.constants import ENCODER_WIDTH, SEQUENCE_LENGTH
+from newsieve.networks.base import Weights, affine
+
+EMBEDDING = "encoder.embedding"
+HEADS = 12
+NORM_EPSILON = 1e-12
+
+# erfc(x) is close to t * polynomial(t) * exp(-x * x) for t = 1 / (1 + p * x), to within 1.5e-7
+# (Abramowitz and Stegun, 7.1.26). The coefficients run from the highest power down.
+_ERFC_P = 0.3275911
+_ERFC_COEFFICIENTS = (1.061405429, -1.453152027, 1.421413741, -0.284496736, 0.254829592)
+
+
+def layer_shapes(blocks: int, inner_width: int) -> dict[str, tuple[int, ...]]:
+    """The tensors, but for the token embedding, of an encoder with that many blocks."""
+    square, vector = (ENCODER_WIDTH, ENCODER_WIDTH), (ENCODER_WIDTH,)
+    in_block = {
+        **dict.fromkeys(("query", "key", "value", "mix"), square),
+        "mix_norm": vector,
+        "widen": (inner_width, ENCODER_WIDTH),
+        "narrow": (ENCODER_WIDTH, inner_width),
+        "narrow_norm": vector,
+    }
+    layers = {"encoder.norm": vector} | {
+        f"encoder.{block}.{part}": shape for block in range(blocks) for part, shape in in_block.items()
+    }
+    return (
+        {"encoder.positions.weight": (SEQUENCE_LENGTH, ENCODER_WIDTH)}
+        | {f"{layer}.weight": shape for layer, shape in layers.items()}
+        | {f"{layer}.bias": shape[:1] for layer, shape in layers.items()}
+    )
+
+
+def first_position_vector(weights: Weights, blocks: int, ids: np.ndarray) -> np.ndarray:
+    """Encode one sequence, given without its masked positions, which nothing may attend to."""
+    states = weights[EMBEDDING][ids] + weights["encoder.positions.weight"][: len(ids)]
+    states = _normalise(weights, "encoder.norm", states)
+    for block in range(blocks):
+        name = f"encoder.{block}"
+        # Nothing reads the other positions of the last block.
+        asking = states[:1] if block == blocks - 1 else states
+        mixed = affine(weights, f"{name}.mix", _attend(weights, name, asking, states))
+        states = _normalise(weights, f"{name}.mix_norm", asking + mixed)
+        inner = _gelu(affine(weights, f"{name}.widen", states))
+        states += affine(weights, f"{name}.narrow", inner)
+        states = _normalise(weights, f"{name}.narrow_norm", states)
+    return states[0]
+
+
+def _attend(weights, block, asking, states):
+    query, key, value = (
+        affine(weights, f"{block}.{part}", rows).reshape(len(rows), HEADS, -1).swapaxes(0, 1)
+        for part, rows in (("query", asking), ("key", states), ("value", states))
+    )
+    affinity = query @ key.swapaxes(1, 2) * query.shape[2] ** -0.5
+    attention = np.exp(affinity - affinity.max(axis=2, keepdims=True))
+    heads = attention @ value / attention.sum(axis=2, keepdims=True)
+    return heads.swapaxes(0, 1).reshape(asking.shape)
+
+
+def _normalise(weights, layer, states):
+    centred = states - states.mean(axis=1, keepdims=True)
+    spread = np.sqrt((centred * centred).mean(axis=1, keepdims=True) + NORM_EPSILON)
+    return centred / spread * weights[f"{layer}.weight"] + weights[f"{layer}.bias"]
+
+
+def _gelu(values):
+    size = np.abs(values)
+    t = 1 / (1 + _ERFC_P * 0.5**0.5 * size)
+    tail = t * np.polyval(np.array(_ERFC_COEFFICIENTS, t.dtype), t) * np.exp(-0.5 * size * size)
+    return np.maximum(values, 0) - 0.5 * size * tail
