@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsieve.constants import CLS, EMBEDDING_WIDTH, PAD, SEP, TOKEN_COUNT
+from newsieve.constants import EMBEDDING_WIDTH, SEP, TOKEN_COUNT
 from newsieve.functions.vectors import dot, to_matrix
 from newsieve.models import saved
 from newsieve.networks.base import flatten, tensor_views
@@ -21,9 +21,6 @@ from newsieve.operators.word_vectors import learn_vectors
 from newsieve.sources.store import current, materialise
 from newsieve.sources.tables import collect_at_most
 
-# The contexts of a rarer word are mostly noise, so it gets the zero vector, like the markers.
-MIN_OCCURRENCES = 5
-
 _SHAPES = Logistic(EMBEDDING_WIDTH).shapes
 
 
@@ -76,10 +73,10 @@ class PooledModel:
 
 
 def _learn_embedding(encoded: DataFrame) -> np.ndarray:
-    """A vector per token id, scaled so that its entries are about one in size."""
-    words = F.filter("input_ids", lambda token: ~token.isin(PAD, CLS, SEP))
+    """A vector per token id. Padding, start and end markers and unused ids get zeros."""
+    words = F.slice("input_ids", 2, F.array_position("input_ids", SEP).cast("int") - 2)
     vectors = learn_vectors(encoded.select(words.alias("tokens")))
-    table = collect_at_most(vectors.where(F.col("n") >= MIN_OCCURRENCES), TOKEN_COUNT, "the vectors")
+    table = collect_at_most(vectors, TOKEN_COUNT, "the embedding")
     embedding = np.zeros((TOKEN_COUNT, EMBEDDING_WIDTH), np.float32)
     embedding[table["term"].to_numpy()] = to_matrix(table["vector"], EMBEDDING_WIDTH)
-    return embedding * np.float32(EMBEDDING_WIDTH**0.5)
+    return embedding

@@ -1,4 +1,9 @@
-"""From whole CSV files, one per row, to typed records, with a reason for everything refused."""
+"""From whole CSV files, one per row, to typed records, with a reason for everything refused.
+
+Records and fields are cut with Spark's regular expressions. Its CSV parser can't account for every
+record: it doesn't tell short records from wide ones, guesses one line ending per file, and
+`from_csv` takes U+FFFF in a text for the end of the record.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +12,9 @@ from pyspark.sql import functions as F
 
 from newsieve.constants import CLASS_LABELS
 from newsieve.functions.text import combine
-from newsieve.sources.csv_files import DIALECT
 
-FIELDS = ("article_id", "title", "text", "subject")
-RECORD_SCHEMA = ", ".join(f"{field} string" for field in FIELDS)
+# The declared schema of a file: its header must name exactly these fields, in this order.
+FIELDS = {"article_id": "bigint", "title": "string", "text": "string", "subject": "string"}
 
 # Field values that mean "missing", as in pandas.
 MISSING_MARKERS = (
@@ -49,7 +53,6 @@ QUARANTINE_SCHEMA = (
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _HEADER = rf"\A{','.join(FIELDS)}(?:\r?\n|\z)"
-_TOO_WIDE = rf"\A(?:{_FIELD},){{{len(FIELDS)}}}"
 _ID = r"\A[0-9]{1,18}\z"
 
 
@@ -64,34 +67,27 @@ def parse_files(files: DataFrame) -> DataFrame:
     `files` has `file_id`, `class_name` and `csv_text`. The result has the typed fields, a
     `status`, and the `raw` text of what is refused. A bad file never stops the others.
     """
-    accepted = F.col("csv_text").rlike(_HEADER)
-    records = F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)
-    lines = files.withColumn("accepted", accepted).select(
-        "file_id",
-        "class_name",
-        "accepted",
-        F.posexplode(F.when(F.col("accepted"), records).otherwise(F.array("csv_text"))).alias(
-            "record_number", "raw"
-        ),
-    )
-    parsed = lines.withColumn("record", F.from_csv("raw", RECORD_SCHEMA, DIALECT))
-    record = F.col("record")
-    typed = parsed.withColumns(
-        {
-            "article_id": F.when(record.article_id.rlike(_ID), record.article_id).cast("bigint"),
-            **{field: unless_missing(record[field]) for field in FIELDS[1:]},
-        }
+    records = F.transform(
+        F.regexp_extract_all("csv_text", F.lit(_RECORD), 0),
+        lambda raw: F.struct(raw.alias("raw"), _fields(raw).alias("fields")),
     )
+    whole = F.array(F.struct(F.col("csv_text").alias("raw"), F.lit(None).alias("fields")))
+    content = F.when(F.col("csv_text").rlike(_HEADER), records).otherwise(whole)
+    lines = files.select("file_id", "class_name", F.posexplode(content).alias("record_number", "line"))
+
+    fields = F.col("line.fields")
+    values = {name: F.get(fields, index) for index, name in enumerate(FIELDS)}
     status = (
-        F.when(~F.col("accepted"), WRONG_HEADER)
+        F.when(fields.isNull(), WRONG_HEADER)
         .when(F.col("record_number") == 0, HEADER)
-        .when(F.col("raw").rlike(_TOO_WIDE), TOO_WIDE)
-        .when(F.col("article_id").isNull(), BAD_ID)
-        .when(F.col("title").isNull() | F.col("text").isNull(), MISSING_TEXT)
+        .when(F.size(fields) > len(FIELDS), TOO_WIDE)
+        .when(values["article_id"].isNull() | ~values["article_id"].rlike(_ID), BAD_ID)
+        .when(values["title"].isNull() | values["text"].isNull(), MISSING_TEXT)
         .otherwise(USABLE)
     )
-    evidence = F.when(F.col("status").isin(*REFUSALS), F.col("raw"))
-    return typed.withColumn("status", status).withColumn("raw", evidence).drop("record", "accepted")
+    typed = {name: values[name].try_cast(kind) for name, kind in FIELDS.items()}
+    evidence = F.when(F.col("status").isin(*REFUSALS), F.col("line.raw"))
+    return lines.withColumns({**typed, "status": status}).withColumn("raw", evidence).drop("line")
 
 
 def kept_records(lines: DataFrame) -> DataFrame:
@@ -121,3 +117,14 @@ def account_for_records(lines: DataFrame) -> DataFrame:
         F.count_if(status.isin(*RECORD_STATUSES)).alias("n_records"),
         *(F.count_if(status == fate).alias(f"n_{fate}") for fate in RECORD_STATUSES),
     )
+
+
+def _fields(record: Column) -> Column:
+    """A record's values, unquoted, with nulls for missing ones."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.transform(F.transform(fields, unquoted), unless_missing)

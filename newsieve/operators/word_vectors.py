@@ -25,7 +25,11 @@ from newsieve.sources.store import materialise
 # Neighbouring terms are hashed into this many contexts, which bounds a term's profile.
 CONTEXTS = 1_024
 
-_BLOCK_ROWS = 1_024
+# Added to observed and expected counts alike. Thin evidence then says little, and a rare term's
+# vector stays near zero instead of being noise.
+PSEUDO_COUNT = 5
+
+_BLOCK_ROWS = 256
 
 
 def context_profiles(texts: DataFrame) -> DataFrame:
@@ -49,10 +53,11 @@ def context_profiles(texts: DataFrame) -> DataFrame:
 
 
 def learn_vectors(texts: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
-    """A `vector` of unit length for every term, or of zeros if nothing is known of its contexts."""
+    """Every term's `vector`: its associations with all contexts, along their main axes."""
     profiles = spread(materialise(context_profiles(texts)), "term")
+    contexts = profiles.select(F.inline("profile")).groupBy("context").agg(F.sum("count"))
     totals = np.zeros(CONTEXTS)
-    for context, total in profiles.select(F.inline("profile")).groupBy("context").sum("count").collect():
+    for context, total in contexts.collect():
         totals[context] = total
     shares = totals / max(totals.sum(), 1)
 
@@ -72,19 +77,18 @@ def learn_vectors(texts: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
     @F.arrow_udf("array<float>")
     def project(profile: pa.Array) -> pa.Array:
         vectors = np.vstack([block @ axes for block in _associations(profile, shares)])
-        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-        return to_lists((vectors / np.where(lengths > 1e-9, lengths, np.inf)).astype(np.float32))
+        return to_lists(vectors.astype(np.float32))
 
     return profiles.select("term", "n", project("profile").alias("vector"))
 
 
 def _associations(profiles: pa.Array, shares: np.ndarray) -> Iterator[np.ndarray]:
-    """Blocks of rows that hold a term's positive mutual information with each context."""
+    """Blocks of rows that hold a term's smoothed mutual information with each context."""
     for start in range(0, len(profiles), _BLOCK_ROWS):
         part = profiles[start : start + _BLOCK_ROWS]
         rows = np.repeat(np.arange(len(part)), pc.list_value_length(part))
         contexts, counts = (field.to_numpy() for field in part.flatten().flatten())
-        expected = np.bincount(rows, counts)[rows] * shares[contexts]
-        block = np.zeros((len(part), CONTEXTS))
-        block[rows, contexts] = np.maximum(np.log(counts / expected), 0)
-        yield block
+        observed = np.zeros((len(part), CONTEXTS))
+        observed[rows, contexts] = counts
+        expected = observed.sum(axis=1, keepdims=True) * shares
+        yield np.log((observed + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))

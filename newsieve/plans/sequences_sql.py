@@ -22,7 +22,7 @@ WITH RECURSIVE counted AS (
     SELECT word, unnest(range(length(word))) AS done FROM counted WHERE length(word) <= 100
 ), spans AS (
     SELECT word, done, unnest(range(done + 1, length(word) + 1)) AS reach FROM starts
-), longest AS (
+), longest AS MATERIALIZED (
     SELECT word, done, max(reach) AS reach, arg_max(token_id, reach) AS token_id
     FROM spans
     JOIN word_pieces ON piece = CASE WHEN done = 0 THEN '' ELSE '##' END || word[done + 1:reach]

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from newsieve.sources.store import current, new_version
 from newsieve.sources.tables import SchemaError
 
-# Doubled quotes, ordinary backslashes, and no trimming.
+# Doubled quotes, ordinary backslashes, and no trimming. Left unset, the character that escapes the
+# escape is NUL, which the reader would then drop from texts.
 DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -50,9 +52,10 @@ def read_processed(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_class_export(spark: SparkSession, path: str) -> DataFrame:
     """Title and text from CSV files of any size whose header names these among other columns."""
-    reader = spark.read.options(**DIALECT)
-    rows = reader.csv(path, header=True, multiLine=True, enforceSchema=False)
-    absent = sorted({"title", "text"} - set(rows.columns))
+    reader = spark.read.options(multiLine=True, **DIALECT)
+    header = [name or "" for name in reader.csv(path).first() or ()]
+    absent = sorted({"title", "text"} - set(header))
     if absent:
         raise SchemaError(f"{path}: the header has no {' and no '.join(absent)}")
-    return rows.select(F.col("title"), F.col("text"))
+    schema = StructType([StructField(name, StringType()) for name in header])
+    return reader.csv(path, schema, header=True, enforceSchema=False).select("title", "text")

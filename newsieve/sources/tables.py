@@ -72,6 +72,8 @@ def check_input(spark: SparkSession, folder: str, table: str, columns: Sequence[
 
 def in_arrival_order(frame: DataFrame, arrived_at: str, parts: int) -> list[DataFrame]:
     """Cut a table into up to `parts` instalments of about equal size along a non-null time."""
+    if parts == 1:
+        return [frame]
     instant = F.unix_seconds(arrived_at)
     shares = [part / parts for part in range(1, parts)]
     cuts = frame.select(instant.alias("instant")).approxQuantile("instant", shares, 0.01)

@@ -65,6 +65,11 @@ def assert_matches_sql(frame, statement, folder):
     assert_rows(frame, expected)
 
 
+def held_out_accuracy(scores):
+    """The share of dev and test rows that are predicted rightly."""
+    return scores.where("split != 'train'").selectExpr("avg(int(predicted = label))").first()[0]
+
+
 def _order(row):
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
     return exact, [value for value in row if isinstance(value, float)]
