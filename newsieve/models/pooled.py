@@ -18,7 +18,8 @@ from newsieve.operators.scoring import with_decision
 from newsieve.operators.sequences import max_pooled, with_sequence, word_ids
 from newsieve.operators.terms import fit_sequence_vocabulary
 from newsieve.operators.word_vectors import learn_vectors
-from newsieve.sources.store import current, materialise
+from newsieve.sources.files import checkpoint
+from newsieve.sources.store import current
 from newsieve.sources.tables import collect_at_most
 
 _SHAPES = Logistic(EMBEDDING_WIDTH).shapes
@@ -36,8 +37,8 @@ class PooledModel:
     def fit(cls, train: DataFrame) -> PooledModel:
         """Fit all three parts on articles with `label` and non-null `combined`."""
         spark = train.sparkSession
-        vocabulary = materialise(fit_sequence_vocabulary(train))
-        encoded = materialise(with_sequence(train, word_ids(vocabulary)).select("label", "input_ids"))
+        vocabulary = checkpoint(fit_sequence_vocabulary(train))
+        encoded = checkpoint(with_sequence(train, word_ids(vocabulary)).select("label", "input_ids"))
         embedding = _learn_embedding(encoded)
         examples = encoded.withColumn("features", max_pooled(spark, embedding))
         (fit,) = fit_logistic(examples, EMBEDDING_WIDTH)

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from newsieve.constants import WEIGHT_DECAY
 from newsieve.functions.text import tokenize
 from newsieve.operators.scoring import with_decision
+from newsieve.session import cached
 from newsieve.sources.store import current, new_version
 
 FEATURES = 2**18
-MAX_ITERATIONS = 50
-TOLERANCE = 1e-4
+
+# Each iteration is a pass over train; dev accuracy levels off after about ten.
+ITERATIONS = 20
 
 
 @dataclass(frozen=True)
@@ -38,10 +40,11 @@ class TrigramModel:
             HashingTF(numFeatures=FEATURES, binary=True, inputCol="trigrams", outputCol="features"),
         ]
         regression = LogisticRegression(
-            regParam=WEIGHT_DECAY, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+            regParam=WEIGHT_DECAY, standardization=False, maxIter=ITERATIONS
         )
-        examples = PipelineModel(patterns).transform(train.withColumn("tokens", tokenize()))
-        return cls(PipelineModel([*patterns, regression.fit(examples)]))
+        hashed = PipelineModel(patterns).transform(train.withColumn("tokens", tokenize()))
+        with cached(hashed.select("label", "features")) as examples:
+            return cls(PipelineModel([*patterns, regression.fit(examples)]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrigramModel:

@@ -15,6 +15,7 @@ from newsieve.functions.text import combine
 
 # The declared schema of a file: its header must name exactly these fields, in this order.
 FIELDS = {"article_id": "bigint", "title": "string", "text": "string", "subject": "string"}
+HEADER_LINE = ",".join(FIELDS)
 
 # Field values that mean "missing", as in pandas.
 MISSING_MARKERS = (
@@ -52,7 +53,8 @@ QUARANTINE_SCHEMA = (
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_HEADER = rf"\A{','.join(FIELDS)}(?:\r?\n|\z)"
+_HEADER = rf"\A{HEADER_LINE}(?:\r?\n|\z)"
+_WELL_QUOTED = r'\A(?:[^"]++|(?<![^,\n])(?:"[^"]*+")++(?![^,\r\n]))*+\z'
 _ID = r"\A[0-9]{1,18}\z"
 
 
@@ -61,11 +63,16 @@ def unless_missing(value: Column) -> Column:
     return F.when(~value.isin(*MISSING_MARKERS), value)
 
 
+def is_regular(csv_text: str = "csv_text") -> Column:
+    """Whether a file has the right header and sound quoting, so that another can follow it."""
+    return F.col(csv_text).rlike(_HEADER) & F.col(csv_text).rlike(_WELL_QUOTED)
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """One row for each file's header and one for each record after a right header.
 
-    `files` has `file_id`, `class_name` and `csv_text`. The result has the typed fields, a
-    `status`, and the `raw` text of what is refused. A bad file never stops the others.
+    In place of `csv_text`, the result has the `record_number`, the typed fields, a `status`, and
+    the `raw` text of what is refused. A bad file never stops the others.
     """
     records = F.transform(
         F.regexp_extract_all("csv_text", F.lit(_RECORD), 0),
@@ -73,7 +80,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
     whole = F.array(F.struct(F.col("csv_text").alias("raw"), F.lit(None).alias("fields")))
     content = F.when(F.col("csv_text").rlike(_HEADER), records).otherwise(whole)
-    lines = files.select("file_id", "class_name", F.posexplode(content).alias("record_number", "line"))
+    lines = files.select("*", F.posexplode(content).alias("record_number", "line")).drop("csv_text")
 
     fields = F.col("line.fields")
     values = {name: F.get(fields, index) for index, name in enumerate(FIELDS)}
@@ -104,9 +111,8 @@ def labelled_records(lines: DataFrame) -> DataFrame:
 
 def quarantined(lines: DataFrame) -> DataFrame:
     """Refused files, whole, and rejected records, each with its reason."""
-    return lines.where(F.col("status").isin(*REFUSALS)).select(
-        "file_id", "class_name", "record_number", F.col("status").alias("reason"), "raw"
-    )
+    refused = lines.where(F.col("status").isin(*REFUSALS))
+    return refused.drop(*FIELDS).withColumnRenamed("status", "reason")
 
 
 def account_for_records(lines: DataFrame) -> DataFrame:

@@ -13,13 +13,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from newsieve.session import core_count
+from newsieve.session import core_count, unless_configured
 
 Sums = dict[str, np.ndarray]
 
 # The most that any one process is sent to add up.
 MAX_FAN_IN_BYTES = 48 * 2**20
 
+# Callers loop, and every pass would leave its shuffle files behind until a garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _BLOCK_SCHEMA = "block int, name string, start int, dtype string, content binary"
 
 
@@ -58,14 +61,17 @@ def sum_over_tasks(
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _to_batch(_add_blocks(batches))
 
-    blocks = frame.mapInArrow(emit, _BLOCK_SCHEMA)
+    blocks, settings = frame.mapInArrow(emit, _BLOCK_SCHEMA), {}
     if n_tasks * n_values > fan_in:
         reducers = max(core_count(frame.sparkSession), math.ceil(n_tasks * n_values / fan_in))
         reducers = min(reducers, math.ceil(n_values / block_size))
         blocks = blocks.repartitionById(reducers, "block").mapInArrow(merge, _BLOCK_SCHEMA)
+        settings = _PROMPT_CLEANUP
+    with unless_configured(frame.sparkSession, settings):
+        fetched = blocks.toArrow()
 
     totals = {name: np.zeros(shape) for name, shape in shapes.items()}
-    for (_, name, start), values in _add_blocks(blocks.toArrow().to_batches()).items():
+    for (_, name, start), values in _add_blocks(fetched.to_batches()).items():
         totals[name].reshape(-1)[start : start + len(values)] = values
     return totals
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsieve.constants import (
@@ -65,37 +65,29 @@ def with_position_and_split(corpus: DataFrame, sizes: SplitSizes | None = None)
     Without `sizes` they are proportional. Articles beyond the last split are 'unused'.
     """
     sizes = sizes or SplitSizes.proportional(class_sizes(corpus))
-    split = _first_split(sizes.ends, lambda end: F.col("position") <= end)
+    split = F.expr(_split_by("position <=", sizes.ends))
     return with_position(corpus).withColumn("split", split)
 
 
 def with_split(corpus: DataFrame, sizes: SplitSizes | None = None) -> DataFrame:
     """Add the same `split` as :func:`with_position_and_split` without moving any text.
 
-    Two passes over the ids find the last article of each split and class. After that, an
-    article's split is a comparison of its own shuffle key with those six.
+    Two passes over the ids find the shuffle key of the last article of each split and class.
+    After that, an article's split is a comparison of its own key with three constants.
     """
-    place = F.struct(shuffle_key("article_id").alias("key"), F.col("article_id"))
-    lasts = _last_articles(corpus, sizes)
-
-    def up_to(last: tuple[str, int]) -> Column:
-        key, article_id = F.lit(last[0]), F.lit(last[1]).cast("bigint")
-        return F.col("_place") <= F.struct(key.alias("key"), article_id.alias("article_id"))
-
-    genuine, fake = _first_split(lasts[GENUINE], up_to), _first_split(lasts[FAKE], up_to)
-    split = F.when(F.col("label") == GENUINE, genuine).otherwise(fake)
-    return corpus.withColumn("_place", place).withColumn("split", split).drop("_place")
+    keyed = corpus.withColumn("_key", shuffle_key("article_id"))
+    cuts = _last_keys(keyed, sizes)
+    fake, genuine = (_split_by("_key <=", cuts[label]) for label in LABELS)
+    return keyed.withColumn("split", F.expr(f"if(label = {GENUINE}, {genuine}, {fake})")).drop("_key")
 
 
 def with_approximate_split(corpus: DataFrame) -> DataFrame:
     """Add a `split` whose sizes are proportional on average, at the cost of one count."""
     sizes = class_sizes(corpus)
     own_size = F.when(F.col("label") == GENUINE, sizes[GENUINE]).otherwise(sizes[FAKE])
-    expected_position = uniform_draw(*ARTICLE_KEY) * own_size
+    placed = corpus.withColumn("_position", uniform_draw(*ARTICLE_KEY) * own_size)
     ends = [min(sizes.values()) * eighths / 8 for eighths in (6, 7, 8)]
-    split = _first_split(ends, lambda end: F.col("_position") < end)
-    placed = corpus.withColumn("_position", expected_position)
-    return placed.withColumn("split", split).drop("_position")
+    return placed.withColumn("split", F.expr(_split_by("_position <", ends))).drop("_position")
 
 
 def count_splits(articles: DataFrame) -> DataFrame:
@@ -144,47 +136,39 @@ def lay_out_batches(
     )
 
 
-def _first_split(ends: list, reaches: Callable[..., Column]) -> Column:
-    """The name of the first split whose end the row doesn't pass."""
-    choices = [F.when(reaches(end), split) for split, end in zip(SPLITS, ends)]
-    return F.coalesce(*choices, F.lit(UNUSED))
+def _split_by(comparison: str, ends: Sequence[float | str]) -> str:
+    """SQL for the name of the first split whose end meets the comparison."""
+    cases = " ".join(f"when {comparison} {end!r} then '{split}'" for split, end in zip(SPLITS, ends))
+    return f"case {cases} else '{UNUSED}' end"
 
 
-def _last_articles(corpus: DataFrame, sizes: SplitSizes | None) -> dict[int, list[tuple[str, int]]]:
-    """Per label, the shuffle key and id at the last position of each split."""
-    keys = corpus.select(*ARTICLE_KEY, shuffle_key("article_id").alias("key"))
-    keys = keys.withColumn("cell", F.concat_ws(":", "label", hash_slice(keys.sparkSession, "key")))
+def _last_keys(keyed: DataFrame, sizes: SplitSizes | None) -> dict[int, list[str]]:
+    """Per label, the shuffle key at the last position of each split; '' for position zero.
+
+    A histogram of hash slices shows in which slice each position falls and at what rank. Only
+    those six slices are then sorted.
+    """
+    keys = keyed.select("label", "_key", hash_slice(keyed.sparkSession, "_key").alias("slice"))
 
     # At most `MAX_SLICES` rows per label, whatever the size of the corpus.
-    histogram = sorted(keys.groupBy("label", "cell").count().collect())
-    totals = Counter()
-    before = {}
-    for label, cell, count in histogram:
-        before[cell] = totals[label]
+    histogram = sorted(keys.groupBy("label", "slice").count().collect())
+    totals, before = Counter(), {}
+    for label, prefix, count in histogram:
+        before[label, prefix] = totals[label]
         totals[label] += count
 
     ends = (sizes or SplitSizes.proportional(totals)).ends
     wanted = {label: [min(end, totals[label]) for end in ends] for label in LABELS}
-    addresses = {
-        (label, position): (cell, position - before[cell])
-        for label, cell, count in histogram
+    addresses = [
+        (f"label = {label} and slice = '{prefix}'", position - before[label, prefix])
+        for label, prefix, count in histogram
         for position in wanted[label]
-        if 0 < position - before[cell] <= count
-    }
-    found = _look_up(keys, set(addresses.values()))
-    before_all = ("", 0)
-    return {
-        label: [found[addresses[label, p]] if p else before_all for p in wanted[label]]
-        for label in LABELS
-    }
-
-
-def _look_up(keys: DataFrame, addresses: set[tuple[str, int]]) -> dict[tuple, tuple[str, int]]:
-    """The shuffle key and id at each (cell, rank within the cell)."""
-    in_cell = Window.partitionBy("cell").orderBy("key", "article_id")
+        if 0 < position - before[label, prefix] <= count
+    ]
     rows = (
-        keys.where(F.col("cell").isin(sorted(cell for cell, _ in addresses)))
-        .withColumn("rank", F.row_number().over(in_cell))
-        .where(F.col("rank").isin(sorted(rank for _, rank in addresses)))
+        keys.where(" or ".join(cell for cell, _ in addresses) or "false")
+        .selectExpr("*", "row_number() over (partition by label, slice order by _key) as rank")
+        .where(" or ".join(f"{cell} and rank = {rank}" for cell, rank in addresses) or "false")
     )
-    return {(row.cell, row.rank): (row.key, row.article_id) for row in rows.collect()}
+    found = {(label, before[label, prefix] + rank): key for label, key, prefix, rank in rows.collect()}
+    return {label: [found[label, p] if p else "" for p in wanted[label]] for label in LABELS}

@@ -27,14 +27,14 @@ _SOLITARY = (
     r"\U00003400-\U00004DBF\U00004E00-\U00009FFF\U0000F900-\U0000FAFF"
     r"\U00020000-\U0002A6DF\U0002A700-\U0002CEAF\U0002F800-\U0002FA1F"
 )
-_WORD = regex.compile(rf"[^ {_SOLITARY}]+|[^ ]")
+_SPACE = r"\t\n\r\p{Z}"
+_WORD = regex.compile(rf"[^{_SPACE}{_SOLITARY}]+|[^{_SPACE}]")
 _ACCENT = regex.compile(r"\p{Mn}")
 
 
 def cleaned(text: Column | str = "combined") -> Column:
-    """Lower-case text with plain spaces and without control, format or replacement characters."""
-    spaced = F.regexp_replace(text, r"[\t\n\r\p{Z}&&[^ ]]", " ")
-    return F.lower(F.regexp_replace(spaced, r"[\x{FFFD}\p{Cc}\p{Cf}]", ""))
+    """Lower-case text without replacement, format or control characters, except white space."""
+    return F.lower(F.regexp_replace(text, r"[\x{FFFD}\p{Cc}\p{Cf}&&[^\t\n\r]]", ""))
 
 
 def piece_ids(spark: SparkSession, pieces: Mapping[str, int], text: str = "combined") -> Column:

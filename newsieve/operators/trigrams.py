@@ -22,28 +22,27 @@ def known_trigrams(
     """Each article's distinct trigrams that occur in train, with `n_train_articles`.
 
     A stock phrase can occur in a large share of all articles, and a plain join would bring them
-    all to one task. The commonest trigrams therefore get their count from a broadcast and pass
-    the shuffle under their article's id; all others are joined by trigram.
+    all to one task. The commonest trigrams therefore get their count from a broadcast and are
+    routed through the shuffle by article; all others are routed by trigram and joined.
     """
     present = articles.withColumn("tokens", tokenize()).select(
         *ARTICLE_KEY, F.explode(distinct_trigrams("tokens")).alias("trigram"), "split"
     )
-    counts = present.where(F.col("split") == TRAIN).groupBy("trigram").count()
-
-    short = F.octet_length("trigram") <= HOT_TRIGRAM_BYTES
+    by_trigram, by_article = F.xxhash64("trigram"), F.xxhash64("article_id")
+    train = present.where(F.col("split") == TRAIN)
+    counts = train.groupBy(by_trigram.alias("route"), "trigram").count()
     hot = (
         counts.where(F.col("count") >= hot_from)
         .orderBy(F.desc("count"), "trigram")
         .limit(hot_limit)
-        .where(short)
-        .withColumnRenamed("count", "hot_count")
-    )
-    # An id has no spaces, so it never equals a trigram.
-    route = F.when(F.col("hot_count").isNull(), F.col("trigram")).otherwise(
-        F.col("article_id").cast("string")
+        .where(F.octet_length("trigram") <= HOT_TRIGRAM_BYTES)
+        .select("trigram", F.col("count").alias("hot_count"))
     )
+    route = F.when(F.col("hot_count").isNull(), by_trigram).otherwise(by_article)
     routed = present.join(F.broadcast(hot), "trigram", "left").withColumn("route", route)
-    matched = routed.join(counts.withColumnRenamed("trigram", "route"), "route", "left")
-    return matched.select(
-        *ARTICLE_KEY, "trigram", "split", F.coalesce("hot_count", "count").alias("n_train_articles")
-    ).where(F.col("n_train_articles").isNotNull())
+    n_train_articles = F.coalesce("hot_count", "count").alias("n_train_articles")
+    return (
+        routed.join(counts, ["route", "trigram"], "left")
+        .select(*ARTICLE_KEY, "trigram", "split", n_train_articles)
+        .where(F.col("n_train_articles").isNotNull())
+    )

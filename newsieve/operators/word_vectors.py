@@ -19,8 +19,7 @@ from newsieve.constants import EMBEDDING_WIDTH
 from newsieve.functions.text import with_successors
 from newsieve.functions.vectors import to_lists
 from newsieve.operators.partial_sums import Sums, sum_over_tasks
-from newsieve.session import spread
-from newsieve.sources.store import materialise
+from newsieve.sources.files import checkpoint
 
 # Neighbouring terms are hashed into this many contexts, which bounds a term's profile.
 CONTEXTS = 1_024
@@ -54,7 +53,7 @@ def context_profiles(texts: DataFrame) -> DataFrame:
 
 def learn_vectors(texts: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
     """Every term's `vector`: its associations with all contexts, along their main axes."""
-    profiles = spread(materialise(context_profiles(texts)), "term")
+    profiles = checkpoint(context_profiles(texts))
     contexts = profiles.select(F.inline("profile")).groupBy("context").agg(F.sum("count"))
     totals = np.zeros(CONTEXTS)
     for context, total in contexts.collect():

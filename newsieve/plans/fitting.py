@@ -27,8 +27,8 @@ from newsieve.operators.word_counts import with_counts
 from newsieve.plans.inputs import read_split, train_texts, vector_examples
 from newsieve.plans.training import SCORE_COLUMNS
 from newsieve.session import spread
-from newsieve.sources.files import output_folder
-from newsieve.sources.store import materialise, replace_table
+from newsieve.sources.files import checkpoint, output_folder
+from newsieve.sources.store import replace_table
 from newsieve.sources.tables import read_input, small_frame
 
 CANDIDATE_DECAYS = (0.0005, 0.005, 0.05, 0.5)
@@ -99,7 +99,7 @@ def score_unlabelled_documents(
     labels = labels.select("doc_id", is_positive("quality").cast("int").alias("label"))
     documents = spread(with_text(texts), "doc_id")
 
-    ((model, fit),) = fit_word_counts(materialise(documents.join(labels, "doc_id")))
+    ((model, fit),) = fit_word_counts(checkpoint(documents.join(labels, "doc_id")))
     unlabelled = documents.join(labels, "doc_id", "left_anti").where(F.lit(fit.n_rows > 0))
     if fit.n_rows:
         model.save(spark, f"{out_dir}/model")
@@ -110,7 +110,7 @@ def score_unlabelled_documents(
 def linear_probe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a linear classifier on the frozen encoder's vectors and score all three splits."""
     out_dir = output_folder(spark, out_dir)
-    examples = materialise(vector_examples(read_split(spark, data_dir), data_dir))
+    examples = checkpoint(vector_examples(read_split(spark, data_dir), data_dir))
     examples = examples.where(F.col("status") == OK)
     (fit,) = fit_logistic(examples.where(F.col("split") == TRAIN), ENCODER_WIDTH)
     network = Logistic(ENCODER_WIDTH)

@@ -12,8 +12,8 @@ from newsieve.operators.ranking import with_sorted_position
 from newsieve.plans.inputs import read_corpus
 from newsieve.session import spread
 from newsieve.sources import csv_files
-from newsieve.sources.files import output_folder
-from newsieve.sources.store import materialise, new_version, replace_table
+from newsieve.sources.files import checkpoint, output_folder
+from newsieve.sources.store import new_version, replace_table
 from newsieve.sources.tables import read_input, table_path
 
 
@@ -33,32 +33,32 @@ def csv_intake_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Refused files and rejected records go to `quarantine` with their file and the reason.
     """
-    lines = _parsed_uploads(spark, data_dir).drop(*csv_records.FIELDS)
-    lines = materialise(lines)
+    lines = checkpoint(_parsed_uploads(spark, data_dir).drop(*csv_records.FIELDS))
     replace_table(csv_records.quarantined(lines), f"{output_folder(spark, out_dir)}/quarantine")
     return csv_records.account_for_records(lines)
 
 
 def prepare_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the uploads as files under `landed`, then prepare them with `prepare_landed_files`."""
+    """Land the uploads as CSV files under `landed`, then prepare them with `prepare_raw_files`."""
     out_dir = output_folder(spark, out_dir)
+    uploads = spread(read_input(spark, data_dir, "csv_uploads"), "file_id")
     with new_version(spark, f"{out_dir}/landed") as landed:
-        csv_files.land_uploads(spread(read_input(spark, data_dir, "csv_uploads"), "file_id"), landed)
-    return prepare_landed_files(spark, landed, out_dir)
+        csv_files.land_uploads(uploads, landed, joinable=csv_records.is_regular())
+    return prepare_raw_files(spark, landed, out_dir)
 
 
-def prepare_landed_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Turn a folder of raw per-class CSV files into labelled, combined and shuffled CSV output.
+def prepare_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn folders of raw CSV files into labelled, combined and shuffled CSV output.
 
-    `data_dir` is laid out as ``class_name=<class>/file_id=<id>/<file>``. Each class is written
-    to `processed` in a reproducible random order, numbered by `position`; what can't be used goes
-    to `quarantine`. Repeated records and those without text stay.
+    `data_dir` has the folders `genuine` and `fake`. Each class is written to `processed` in a
+    reproducible random order, numbered by `position`. Repeated records and those without text
+    stay. What can't be used goes to `quarantine`, except the repeated header lines of
+    concatenated files.
     """
     out_dir = output_folder(spark, out_dir)
-    lines = materialise(csv_records.parse_files(csv_files.read_landed(spark.read, data_dir)))
-    replace_table(csv_records.quarantined(lines), f"{out_dir}/quarantine")
+    lines = checkpoint(csv_records.parse_files(csv_files.read_raw_files(spark.read, data_dir)))
+    repeats_header = F.col("raw") == csv_records.HEADER_LINE
+    replace_table(csv_records.quarantined(lines).where(~repeats_header), f"{out_dir}/quarantine")
 
     records = csv_records.labelled_records(lines).select(
         "label", "article_id", "combined", "file_id", "record_number"

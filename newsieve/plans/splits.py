@@ -11,8 +11,8 @@ from newsieve.constants import ARTICLE_KEY, UNUSED
 from newsieve.operators import splits
 from newsieve.operators.corpus import with_text
 from newsieve.plans.inputs import read_corpus, read_split
-from newsieve.sources.files import output_folder
-from newsieve.sources.store import materialise, replace_table
+from newsieve.sources.files import checkpoint, output_folder
+from newsieve.sources.store import replace_table
 from newsieve.sources.tables import small_frame
 
 _log = logging.getLogger(__name__)
@@ -69,5 +69,5 @@ def approx_class_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out batches of 32: train reshuffled for each of 30 epochs, dev and test once."""
-    keys = materialise(with_text(read_split(spark, data_dir)).drop("combined"))
+    keys = checkpoint(with_text(read_split(spark, data_dir)).drop("combined"))
     return splits.lay_out_batches(keys)

@@ -37,8 +37,8 @@ from newsieve.operators.training import HISTORY_SCHEMA, Recipe, TrainingState, t
 from newsieve.operators.word_counts import with_counts
 from newsieve.plans.inputs import read_split, vector_examples
 from newsieve.plans.words import train_vocabulary
-from newsieve.sources.files import output_folder
-from newsieve.sources.store import materialise, read_table, replace_table
+from newsieve.sources.files import checkpoint, output_folder
+from newsieve.sources.store import read_table, replace_table
 from newsieve.sources.tables import small_frame
 
 SCORE_COLUMNS = (*ARTICLE_KEY, "split", "score", "predicted")
@@ -107,7 +107,7 @@ def epoch_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = output_folder(spark, out_dir)
     network, recipe = Logistic(COUNT_WIDTH), Recipe(block_momentum=False)
     terms, examples = _positioned_counts(spark, data_dir)
-    shards = shards_by_position(materialise(examples), network)
+    shards = shards_by_position(checkpoint(examples), network)
     *_, state = train_epochs(shards, network, recipe, TrainingState.fresh(network, recipe))
     WordCountModel.from_fit(terms, state.adam[0]).save(spark, f"{out_dir}/model")
     return _write_history(spark, state, out_dir)
@@ -174,13 +174,12 @@ def _train(
     """Train on split articles whose `features` are null where they must be left out."""
     spark = examples.sparkSession
     out_dir = output_folder(spark, out_dir)
-    usable = F.col("features").isNotNull().alias("usable")
-    examples = materialise(examples.select(*ARTICLE_KEY, "split", "features", usable))
+    examples = checkpoint(examples.select(*ARTICLE_KEY, "split", "features"))
     left_out = examples.groupBy("split").agg(
-        F.count("*").alias("n_articles"), F.count_if(~F.col("usable")).alias("n_left_out")
+        F.count("*").alias("n_articles"), F.count_if(F.col("features").isNull()).alias("n_left_out")
     )
     replace_table(left_out, f"{out_dir}/left_out")
-    examples = examples.where("usable")
+    examples = examples.where(F.col("features").isNotNull())
 
     state = TrainingState.fresh(network, recipe)
     for state in train_epochs(shards_by_hash(examples, network), network, recipe, state):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
@@ -20,19 +21,41 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-LANDED_SCHEMA = "csv_text string, class_name string, file_id bigint"
+RAW_SCHEMA = "csv_text string"
 PROCESSED_SCHEMA = "position bigint, article_id bigint, combined string, label int"
 
+UPLOADS_PER_FILE = 1_000
 
-def land_uploads(uploads: DataFrame, folder: str) -> None:
-    """Add each upload as a file of its own under ``class_name=<class>/file_id=<id>/``."""
-    files = uploads.select("csv_text", "class_name", "file_id")
-    files.write.mode("append").partitionBy("class_name", "file_id").text(folder)
 
+def land_uploads(uploads: DataFrame, folder: str, joinable: Column) -> None:
+    """Write uploads as raw CSV files, in a folder ``class_name=<class>`` for each class.
 
-def read_landed(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """One row per landed file, from a batch or a streaming reader."""
-    return reader.schema(LANDED_SCHEMA).text(folder, wholetext=True)
+    A file for every small upload would swamp the file system, so those that are `joinable` are
+    concatenated, headers and all. Each of the others gets a sub-folder named after its id.
+    """
+    upload = F.when(joinable, "joined").otherwise(F.col("file_id").cast("string"))
+    writer = uploads.select("csv_text", "class_name", upload.alias("upload")).write
+    writer.option("maxRecordsPerFile", UPLOADS_PER_FILE).partitionBy("class_name", "upload").text(folder)
+
+
+def read_raw_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """One row per file under `folder`, from a batch or a streaming reader.
+
+    A file's class is the name of its own folder, unless it lies under ``class_name=<class>``. A
+    file named like ``123.csv`` has that `file_id`; any other gets a hash of its `path`.
+    """
+    files = reader.schema(RAW_SCHEMA).text(folder, wholetext=True, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+
+    def part(pattern: str) -> Column:
+        return F.nullif(F.regexp_extract(path, pattern, 1), F.lit(""))
+
+    return files.select(
+        F.coalesce(part(r"/([0-9]+)\.csv$").try_cast("bigint"), F.xxhash64(path)).alias("file_id"),
+        F.coalesce(part(".*/class_name=([^/]+)/"), part("([^/]+)/[^/]+$")).alias("class_name"),
+        path.alias("path"),
+        "csv_text",
+    )
 
 
 def write_processed(corpus: DataFrame, folder: str) -> None:

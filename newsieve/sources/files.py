@@ -36,7 +36,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Cut a frame's lineage in the shared folder, keeping its partitions and their order."""
+    """Compute a frame once into the shared folder, where it outlives any executor."""
     spark = frame.sparkSession
     folder = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
@@ -50,6 +50,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)

@@ -59,11 +59,6 @@ def read_table(spark: SparkSession, folder: str, schema: str | None = None) -> D
     return reader.parquet(current(spark, folder))
 
 
-def materialise(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute a frame once into the shared folder, where it outlives any executor."""
-    return replace_table(frame, files.new_folder(frame.sparkSession), partition_by)
-
-
 @dataclass(frozen=True)
 class AppendTable:
     """A table that grows by numbered increments. Appending a number again adds nothing."""

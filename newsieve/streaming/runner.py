@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from newsieve.session import core_count, spread, unless_configured
-from newsieve.sources import csv_files
+from newsieve.sources import files
+from newsieve.sources.csv_files import read_raw_files
 from newsieve.sources.tables import SCHEMAS, in_arrival_order, read_input
 
 BACKFILL_INCREMENTS = 3
@@ -17,42 +18,36 @@ BACKFILL_INCREMENTS = 3
 # A micro-batch is bounded, so a backlog is worked off in steps that each core can hold.
 BYTES_PER_CORE_AND_BATCH = 256 * 2**20
 
+# Spark would skip a file whose modification time is a week behind the newest one seen.
+MAX_FILE_AGE = "36500d"
+
 # The seen ids only grow, so they are kept on disk and only their changes are checkpointed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """An input table that arrives as Parquet files, and the column that says when."""
+    """An input table that grows over time, and the column that says when a row arrived.
+
+    An inbox holds Parquet files with the table's schema, unless `read_inbox` reads another format.
+    """
 
     table: str
     arrived_at: str
+    read_inbox: Callable[[DataStreamReader, str], DataFrame] | None = None
 
-    def deliver(self, rows: DataFrame, inbox: str) -> None:
-        """Add rows to the inbox as new files."""
-        rows.write.mode("append").parquet(inbox)
-
-    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        """The inbox as a stream with the table's declared schema."""
-        return reader.schema(SCHEMAS[self.table]).parquet(inbox)
-
-
-class CsvArrivals(Arrivals):
-    """Uploads, each of which arrives as a raw CSV file of its own."""
+    def read_parquet(self, reader: DataStreamReader, folder: str) -> DataFrame:
+        """A folder of Parquet files as a stream with the table's declared schema."""
+        return reader.schema(SCHEMAS[self.table]).parquet(folder)
 
-    def deliver(self, rows: DataFrame, inbox: str) -> None:
-        csv_files.land_uploads(rows, inbox)
 
-    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return csv_files.read_landed(reader, inbox)
-
-
-UPLOADS = CsvArrivals("csv_uploads", "uploaded_at")
+UPLOADS = Arrivals("csv_uploads", "uploaded_at", read_inbox=read_raw_files)
 FEED = Arrivals("article_feed", "received_at")
 SCORES = Arrivals("score_log", "logged_at")
 BATCHES = Arrivals("batch_log", "logged_at")
@@ -72,26 +67,29 @@ class StreamJob:
 
     def run(self, spark: SparkSession, data_dir: str, out_dir: str, inbox: str | None) -> None:
         """Catch up with `inbox`, or else backfill from the stored table in `data_dir`."""
+        limit = BYTES_PER_CORE_AND_BATCH * core_count(spark)
+        reader = spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge=MAX_FILE_AGE)
         if inbox is not None:
-            self.catch_up(spark, inbox, out_dir)
+            read = self.arrivals.read_inbox or self.arrivals.read_parquet
+            self._catch_up(self.transform(read(reader, inbox)), out_dir)
             return
+
         inbox = f"{out_dir}/inbox"
+        files.make_folder(spark, inbox)
+        stream = self.transform(self.arrivals.read_parquet(reader, inbox))
         stored = read_input(spark, data_dir, self.arrivals.table)
         for rows in in_arrival_order(stored, self.arrivals.arrived_at, BACKFILL_INCREMENTS):
-            self.arrivals.deliver(spread(rows, stored.columns[0]), inbox)
-            self.catch_up(spark, inbox, out_dir)
+            spread(rows, stored.columns[0]).write.mode("append").parquet(inbox)
+            self._catch_up(stream, out_dir)
 
-    def catch_up(self, spark: SparkSession, inbox: str, out_dir: str) -> None:
+    def _catch_up(self, stream: DataFrame, out_dir: str) -> None:
         """Start from the checkpoint, process every file not yet seen, and stop."""
-        limit = BYTES_PER_CORE_AND_BATCH * core_count(spark)
-        stream = self.arrivals.read(spark.readStream.option("maxBytesPerTrigger", limit), inbox)
         writer = (
-            self.transform(stream)
-            .writeStream.outputMode("update")
+            stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{out_dir}/checkpoint")
             .foreachBatch(lambda rows, batch_id: self.sink(rows, batch_id + 1))
             .trigger(availableNow=True)
         )
-        with unless_configured(spark, STATE_SETTINGS):
+        with unless_configured(stream.sparkSession, STATE_SETTINGS):
             query = writer.start()
         query.awaitTermination()

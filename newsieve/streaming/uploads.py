@@ -18,8 +18,9 @@ def stream_prepare_uploads(
 ) -> DataFrame:
     """Label and combine each arriving CSV file and append it to `processed` exactly once.
 
-    Refused files and rejected records are appended to `quarantine`. A file id that is delivered
-    again is ignored; the same content under a new id is kept.
+    Files arrive in the inbox as ``<class>/<file id>.csv``. Refused files and rejected records are
+    appended to `quarantine`. A file id that is delivered again is ignored; the same content under
+    a new id is kept.
     """
     out_dir = output_folder(spark, out_dir)
     processed = AppendTable(spark, f"{out_dir}/processed", PROCESSED_SCHEMA)

@@ -54,7 +54,8 @@ def test_preparing_again_replaces_the_processed_files(spark, make_data, out):
     later = [upload(2, "genuine", '2," a ""b""","c\nd "'), upload(3, "fake", "3,e\nbad,f,g")]
     result = intake.prepare_corpus(spark, make_data(csv_uploads=later), out)
     assert_rows(result, [(1, 1, 2, ' a "b" c\nd '), (0, 1, 3, None)])
-    assert_rows(read_table(spark, f"{out}/quarantine"), [(3, "fake", 2, "bad_id", "bad,f,g")])
+    quarantine = read_table(spark, f"{out}/quarantine").drop("file_id", "path")
+    assert_rows(quarantine, [("fake", 2, "bad_id", "bad,f,g")])
     (written,) = Path(out).glob("processed/v00000002-*/label=1/*.csv")
     with written.open(newline="") as lines:
         assert list(csv.DictReader(lines)) == [
@@ -62,6 +63,17 @@ def test_preparing_again_replaces_the_processed_files(spark, make_data, out):
         ]
 
 
+def test_uploads_land_in_few_files_and_a_torn_one_stays_apart(spark, make_data, out):
+    # The made-up torn upload opens a quote and never closes it.
+    uploads = [(i, "fake", at(0), f'{HEADER}\n{i},"a",b') for i in range(1, 200)]
+    data = make_data(csv_uploads=[(0, "fake", at(0), f'{HEADER}\n0,t,"torn'), *uploads])
+    expected = [(0, 't "torn')] + [(i, "a b") for i in range(1, 200)]
+    assert_rows(intake.prepare_corpus(spark, data, out).select("article_id", "combined"), expected)
+    landed = list(Path(out).glob("landed/*/class_name=fake/*/part-*"))
+    assert len(landed) <= spark.sparkContext.defaultParallelism + 1
+    assert read_table(spark, f"{out}/quarantine").isEmpty()
+
+
 def test_class_exports_become_the_class_tables(spark, tmp_path, out):
     (tmp_path / "genuine.csv").write_text('title,text,subject,date\nA,"x, ""y""\nz",s,d\nNA,b,s,d\n')
     (tmp_path / "fake.csv").write_text(",text,title\n0,body,Head\n")

@@ -16,9 +16,9 @@ def deliver(inbox, table, name, rows):
         write_rows(f"{inbox}/{name}.parquet", table, rows)
         return
     for file_id, class_name, _, text in rows:
-        folder = Path(inbox, f"class_name={class_name}", f"file_id={file_id}")
+        folder = Path(inbox, name, class_name)
         folder.mkdir(parents=True, exist_ok=True)
-        (folder / f"{name}.csv").write_bytes(text.encode())
+        (folder / f"{file_id}.csv").write_bytes(text.encode())
 
 
 @pytest.mark.parametrize(
