@@ -54,12 +54,10 @@ def _sizes(text: str) -> SplitSizes:
 _OPTIONS = {
     "model_dir": ("--model", {"help": "folder of the saved model (default: the input folder)"}),
     "inbox": ("--inbox", {"help": "folder where files arrive (default: backfill from the input)"}),
-    "sizes": (
-        "--sizes",
-        {"type": _sizes, "help": "articles per class as TRAIN,DEV,TEST, or 'fixed' (default: 6:1:1)"},
-    ),
+    "vectors_dir": ("--vectors", {"help": "the encoder job's table (default: the input's)"}),
+    "sizes": ("--sizes", {"type": _sizes, "help": "TRAIN,DEV,TEST per class, or 'fixed'"}),
     "until_epoch": ("--until-epoch", {"type": int, "help": "stop after this epoch"}),
-    "run_ids": ("--runs", {"type": int, "nargs": "+", "help": "the runs to publish (default: all)"}),
+    "run_ids": ("--runs", {"type": int, "nargs": "+", "help": "runs to publish (default: all)"}),
     "decays": ("--decays", {"type": float, "nargs": "+", "help": "the weight decays to try"}),
 }
 _RECIPE_OPTIONS = {"epochs": int, "batch_size": int, "rate": float, "decay": float, "seed": int}
@@ -96,6 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
             for field, kind in _RECIPE_OPTIONS.items():
                 flag, default = f"--{field.replace('_', '-')}", getattr(Recipe, field)
                 command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+            command.add_argument("--resumable", action="store_true", help="store every epoch")
     return parser
 
 
@@ -105,7 +104,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     parameters = inspect.signature(job).parameters
     options = {parameter: given[parameter] for parameter in _OPTIONS if parameter in given}
     if "recipe" in parameters:
-        options["recipe"] = Recipe(**{field: given[field] for field in _RECIPE_OPTIONS})
+        chosen = {field: given[field] for field in _RECIPE_OPTIONS}
+        options["recipe"] = Recipe(**chosen, resumable=arguments.resumable)
     if "out_dir" in parameters:
         options["out_dir"] = arguments.output
     result = job(spark, current(spark, arguments.input), **options)

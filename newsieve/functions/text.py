@@ -49,4 +49,5 @@ def padded_sequence(ids: Column | str) -> Column:
 def attention_mask(ids: Column | str) -> Column:
     """1 where :func:`padded_sequence` of `ids` holds a marker or a token, 0 where it is padded."""
     used = F.least(F.size(ids), F.lit(CONTENT_LENGTH)) + 2
-    return F.concat(F.array_repeat(F.lit(1), used), F.array_repeat(F.lit(0), SEQUENCE_LENGTH - used))
+    padded = SEQUENCE_LENGTH - used
+    return F.concat(F.array_repeat(F.lit(1), used), F.array_repeat(F.lit(0), padded))

@@ -32,9 +32,8 @@ class FrozenEncoder:
     def load(cls, spark: SparkSession, folder: str) -> FrozenEncoder:
         """Load the `encoder.*` rows of `layer_weights` and `token_vectors.encoder_vector`."""
         path = current(spark, folder)
-        layers = saved.model_table(spark, path, "layer_weights", saved.LAYERS_SCHEMA)
-        schema = "token_id bigint, encoder_vector array<float>"
-        return cls.from_tables(layers, saved.model_table(spark, path, "token_vectors", schema))
+        vectors = saved.stored_vectors(spark, path, "encoder_vector")
+        return cls.from_tables(saved.stored_layers(spark, path), vectors)
 
     @classmethod
     def from_tables(cls, layers: DataFrame, token_vectors: DataFrame) -> FrozenEncoder:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from newsieve.functions.text import padded_sequence
 from newsieve.models import saved
 from newsieve.networks.base import Network, Weights
 from newsieve.networks.dense import EncoderHead
-from newsieve.operators.encoder_vectors import checked
+from newsieve.operators.encoder_vectors import checked, vector_key
 from newsieve.operators.scoring import network_logits, with_decision
 from newsieve.operators.subwords import piece_ids
 from newsieve.sources.store import current
@@ -21,19 +22,14 @@ from newsieve.sources.store import current
 
 def with_piece_features(articles: DataFrame, pieces: Mapping[str, int]) -> DataFrame:
     """Add the padded sub-word ids of `combined` as `features`; null where it is null."""
-    return articles.withColumn("features", padded_sequence(piece_ids(articles.sparkSession, pieces)))
+    ids = piece_ids(articles.sparkSession, pieces)
+    return articles.withColumn("features", padded_sequence(ids))
 
 
-def load_token_vectors(spark: SparkSession, path: str, network: Network):
+def load_token_vectors(spark: SparkSession, path: str, network: Network) -> np.ndarray:
     """The embedding of the named network from a model's `token_vectors`."""
     column = f"{network.name}_vector"
-    table = saved.model_table(spark, path, "token_vectors", f"token_id bigint, {column} array<float>")
-    return saved.load_embedding(table, column, EMBEDDING_WIDTH)
-
-
-def _load_layers(spark: SparkSession, path: str, network: Network) -> Weights:
-    table = saved.model_table(spark, path, "layer_weights", saved.LAYERS_SCHEMA)
-    return saved.load_layers(table, network.layer_shapes)
+    return saved.load_embedding(saved.stored_vectors(spark, path, column), column, EMBEDDING_WIDTH)
 
 
 @dataclass(frozen=True)
@@ -48,7 +44,7 @@ class SequenceModel:
     def load(cls, spark: SparkSession, folder: str, network: Network) -> SequenceModel:
         """Load the given network's tensors, refusing missing or misshapen ones."""
         path = current(spark, folder)
-        weights = _load_layers(spark, path, network)
+        weights = saved.load_layers(saved.stored_layers(spark, path), network.layer_shapes)
         weights[network.embedding] = load_token_vectors(spark, path, network)
         return cls(network, weights, saved.load_pieces(spark, path))
 
@@ -87,7 +83,8 @@ class HeadModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, network: Network = EncoderHead()) -> HeadModel:
         """Load the given network's tensors, refusing missing or misshapen ones."""
-        return cls(_load_layers(spark, current(spark, folder), network), network)
+        layers = saved.stored_layers(spark, current(spark, folder))
+        return cls(saved.load_layers(layers, network.layer_shapes), network)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the model in `folder`."""
@@ -104,5 +101,5 @@ class HeadModel:
         Copies are dropped after scoring, so one number is shuffled instead of a whole vector.
         """
         scored = self.score_features(checked(vectors))
-        once = scored.groupBy("article_id", "status").agg(F.min("z").alias("z"))
+        once = scored.groupBy(*vector_key(vectors), "status").agg(F.min("z").alias("z"))
         return with_decision(once, F.col("z"))

@@ -38,7 +38,8 @@ class PooledModel:
         """Fit all three parts on articles with `label` and non-null `combined`."""
         spark = train.sparkSession
         vocabulary = checkpoint(fit_sequence_vocabulary(train))
-        encoded = checkpoint(with_sequence(train, word_ids(vocabulary)).select("label", "input_ids"))
+        sequences = with_sequence(train, word_ids(vocabulary))
+        encoded = checkpoint(sequences.select("label", "input_ids"))
         embedding = _learn_embedding(encoded)
         examples = encoded.withColumn("features", max_pooled(spark, embedding))
         (fit,) = fit_logistic(examples, EMBEDDING_WIDTH)
@@ -49,10 +50,8 @@ class PooledModel:
         """Load vocabulary, vectors and classifier together."""
         path = current(spark, folder)
         vocabulary = saved.model_table(spark, path, "vocabulary", "term string, token_id bigint")
-        vectors = saved.model_table(
-            spark, path, "token_vectors", "token_id bigint, vector array<float>"
-        )
-        layers = saved.model_table(spark, path, "layer_weights", saved.LAYERS_SCHEMA)
+        vectors = saved.stored_vectors(spark, path, "vector")
+        layers = saved.stored_layers(spark, path)
         embedding = saved.load_embedding(vectors, "vector", EMBEDDING_WIDTH)
         return cls(vocabulary, embedding, flatten(_SHAPES, saved.load_layers(layers, _SHAPES)))
 

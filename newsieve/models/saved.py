@@ -6,7 +6,6 @@ import math
 from collections.abc import Mapping
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +15,7 @@ from newsieve.functions.vectors import to_lists, to_matrix
 from newsieve.networks.base import Weights
 from newsieve.sources import files
 from newsieve.sources.store import new_version
-from newsieve.sources.tables import collect_at_most, small_frame, table_path
-
-LAYERS_SCHEMA = "tensor string, dims array<int>, entries array<float>"
-PIECES_SCHEMA = "token_id bigint, piece string"
+from newsieve.sources.tables import SCHEMAS, collect_at_most, small_frame, table_path
 
 
 class ModelError(ValueError):
@@ -41,11 +37,21 @@ def model_table(spark: SparkSession, path: str, name: str, schema: str) -> DataF
     return spark.read.schema(schema).parquet(table_path(path, name))
 
 
+def stored_layers(spark: SparkSession, path: str) -> DataFrame:
+    """A model's `layer_weights`."""
+    return model_table(spark, path, "layer_weights", SCHEMAS["layer_weights"])
+
+
+def stored_vectors(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """One column of a model's `token_vectors`."""
+    return model_table(spark, path, "token_vectors", f"token_id bigint, {column} array<float>")
+
+
 def layers_table(spark: SparkSession, weights: Weights) -> DataFrame:
     """A row per tensor, with its entries laid out last index fastest."""
     shapes = [tensor.shape for tensor in weights.values()]
     entries = [tensor.astype(np.float32).ravel() for tensor in weights.values()]
-    return small_frame(spark, LAYERS_SCHEMA, list(weights), shapes, entries)
+    return small_frame(spark, SCHEMAS["layer_weights"], list(weights), shapes, entries)
 
 
 def load_layers(layers: DataFrame, shapes: Mapping[str, tuple[int, ...]]) -> Weights:
@@ -84,12 +90,12 @@ def load_embedding(vectors: DataFrame, column: str, width: int) -> np.ndarray:
 
 def pieces_table(spark: SparkSession, pieces: Mapping[str, int]) -> DataFrame:
     """A row per piece of a sub-word vocabulary."""
-    return small_frame(spark, PIECES_SCHEMA, list(pieces.values()), list(pieces))
+    return small_frame(spark, SCHEMAS["word_pieces"], list(pieces.values()), list(pieces))
 
 
 def load_pieces(spark: SparkSession, path: str) -> dict[str, int]:
     """The sub-word vocabulary in a data or model folder: each piece's token id."""
-    stored = model_table(spark, path, "word_pieces", PIECES_SCHEMA)
+    stored = model_table(spark, path, "word_pieces", SCHEMAS["word_pieces"])
     table = collect_at_most(stored, TOKEN_COUNT, "word_pieces")
     pieces = dict(zip(table["piece"].to_pylist(), table["token_id"].to_pylist()))
     if not MARKERS.items() <= pieces.items():

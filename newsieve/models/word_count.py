@@ -20,6 +20,9 @@ from newsieve.sources.tables import collect_at_most, small_frame
 # The terms travel with every task and each article gets a dense count for each of them.
 MAX_TERMS = 4_096
 
+# A model from elsewhere may lack `idx` and have single-precision weights.
+_SCHEMA = "term string, idx int, weight double"
+
 
 @dataclass(frozen=True)
 class WordCountModel:
@@ -37,17 +40,22 @@ class WordCountModel:
     def load(cls, spark: SparkSession, folder: str) -> WordCountModel:
         """Load weights and vocabulary together; nothing is refitted."""
         path = current(spark, folder)
-        stored = model_table(spark, path, "term_weights", "term string, weight double")
+        stored = model_table(spark, path, "term_weights", _SCHEMA)
         table = collect_at_most(stored, MAX_TERMS + 1, "term_weights")
-        weights = dict(zip(table["term"].to_pylist(), table["weight"].to_pylist()))
+        names, indices, values = table.to_pydict().values()
+        weights = dict(zip(names, values))
         if BIAS_TERM not in weights:
             raise ModelError(f"no complete model in {path}: {BIAS_TERM} is missing")
-        if len(weights) != table.drop_null().num_rows or len(weights) != table.num_rows:
-            raise ModelError(f"term_weights in {path} holds nulls or repeated terms")
-        if not all(map(math.isfinite, weights.values())):
+        if None in weights or len(weights) < len(names):
+            raise ModelError(f"term_weights in {path} holds null or repeated terms")
+        if None in values or not all(map(math.isfinite, values)):
             raise ModelError(f"term_weights in {path} holds weights that aren't finite")
+
         terms = sorted(weights.keys() - {BIAS_TERM})
-        return cls(tuple(terms), np.array([weights[term] for term in (*terms, BIAS_TERM)]))
+        model = cls(tuple(terms), np.array([weights[term] for term in (*terms, BIAS_TERM)]))
+        if None not in indices and sorted(indices) != model.indices:
+            raise ModelError(f"no complete model in {path}: the terms' numbers have gaps")
+        return model
 
     def save(self, spark: SparkSession, folder: str, number: int | None = None) -> None:
         """Replace the model in `folder`."""
@@ -55,8 +63,7 @@ class WordCountModel:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """A row per term and one for the bias, each with its `idx` and `weight`."""
-        schema = "term string, idx int, weight double"
-        return small_frame(spark, schema, [*self.terms, BIAS_TERM], self.indices, self.parameters)
+        return small_frame(spark, _SCHEMA, [*self.terms, BIAS_TERM], self.indices, self.parameters)
 
     @property
     def width(self) -> int:

@@ -31,7 +31,9 @@ def layer_shapes(blocks: int, inner_width: int) -> dict[str, tuple[int, ...]]:
         "narrow_norm": vector,
     }
     layers = {"encoder.norm": vector} | {
-        f"encoder.{block}.{part}": shape for block in range(blocks) for part, shape in in_block.items()
+        f"encoder.{block}.{part}": shape
+        for block in range(blocks)
+        for part, shape in in_block.items()
     }
     return (
         {"encoder.positions.weight": (SEQUENCE_LENGTH, ENCODER_WIDTH)}

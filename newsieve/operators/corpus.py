@@ -55,6 +55,11 @@ def count_missing_text(articles: DataFrame) -> DataFrame:
     )
 
 
+def unedited(corpus: DataFrame) -> DataFrame:
+    """Add the columns that name the applied version of an article, with none applied yet."""
+    return corpus.selectExpr("*", "bigint(null) as event_id", "timestamp(null) as edited_at")
+
+
 def version_of(*payload: Column | str) -> Column:
     """A struct that orders an article's versions: by edit time, null being oldest, then by id."""
     return F.struct("edited_at", "event_id", *payload)

@@ -41,8 +41,7 @@ def mean_gradient(
                 backward(probability(z) - labels[rows], gradients)
         return {**gradients, "n": np.float64(n_rows)}
 
-    rows = examples.select("label", "features")
-    sums = sum_over_tasks(rows, task_sums, {**shapes, "n": ()}, rows.rdd.getNumPartitions())
+    sums = sum_over_tasks(examples.select("label", "features"), task_sums, {**shapes, "n": ()})
     shared.unpersist()
     n_rows = int(sums["n"])
     exact = in_double(weights)

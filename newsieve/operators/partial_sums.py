@@ -13,12 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from newsieve.session import core_count, unless_configured
+from newsieve.session import core_count, shuffle_width, unless_configured
 
 Sums = dict[str, np.ndarray]
 
-# The most that any one process is sent to add up.
-MAX_FAN_IN_BYTES = 48 * 2**20
+# How many values one process should be sent to add up: 48 MiB in double precision.
+MAX_FAN_IN = 6 * 2**20
 
 # Callers loop, and every pass would leave its shuffle files behind until a garbage collection.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -30,18 +30,18 @@ def sum_over_tasks(
     frame: DataFrame,
     task_sums: Callable[[Iterator[pa.RecordBatch]], Sums],
     shapes: Mapping[str, tuple[int, ...]],
-    n_tasks: int,
-    max_fan_in_bytes: int = MAX_FAN_IN_BYTES,
+    n_tasks: int | None = None,
 ) -> Sums:
-    """Run `task_sums` on each of the `n_tasks` partitions and add up the arrays it returns.
+    """Run `task_sums` on each partition and add up the arrays it returns.
 
-    `shapes` names the arrays; one that a task leaves out counts as zero. If all tasks' arrays
-    together are small they are fetched and added directly. Otherwise they are cut into blocks and
-    shuffled by block, so the adding is spread over the cluster too.
+    `shapes` names the arrays; one that a task leaves out counts as zero. They are cut into blocks
+    and shuffled by block, so the adding is spread over the cluster too. The shuffle is skipped
+    where `n_tasks` is known and all tasks' arrays together are small.
     """
+    spark = frame.sparkSession
+    senders = n_tasks or shuffle_width(spark)
     n_values = sum(math.prod(shape) for shape in shapes.values())
-    fan_in = max_fan_in_bytes // 8
-    block_size = min(max(fan_in // max(n_tasks, 1), 2**9), 2**16)
+    block_size = min(max(MAX_FAN_IN // senders, 2**9), 2**16)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = task_sums(batches)
@@ -62,12 +62,12 @@ def sum_over_tasks(
         yield _to_batch(_add_blocks(batches))
 
     blocks, settings = frame.mapInArrow(emit, _BLOCK_SCHEMA), {}
-    if n_tasks * n_values > fan_in:
-        reducers = max(core_count(frame.sparkSession), math.ceil(n_tasks * n_values / fan_in))
+    if n_tasks is None or n_tasks * n_values > MAX_FAN_IN:
+        reducers = max(core_count(spark), math.ceil(senders * n_values / MAX_FAN_IN))
         reducers = min(reducers, math.ceil(n_values / block_size))
         blocks = blocks.repartitionById(reducers, "block").mapInArrow(merge, _BLOCK_SCHEMA)
         settings = _PROMPT_CLEANUP
-    with unless_configured(frame.sparkSession, settings):
+    with unless_configured(spark, settings):
         fetched = blocks.toArrow()
 
     totals = {name: np.zeros(shape) for name, shape in shapes.items()}

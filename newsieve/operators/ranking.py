@@ -14,11 +14,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsieve.constants import SEED
 from newsieve.session import shuffle_width
 from newsieve.sources.files import checkpoint
 
 SLICE = "_slice"
 MAX_SLICES = 65_536
+PROBES_PER_SLICE = 100
 
 
 def hash_slice(spark: SparkSession, hex_key: Column | str) -> Column:
@@ -28,14 +30,17 @@ def hash_slice(spark: SparkSession, hex_key: Column | str) -> Column:
 
 
 def quantile_bounds(frame: DataFrame, column: str) -> list[float]:
-    """Bounds that cut a numeric column into evenly filled ranges, from one pass over it.
+    """Bounds that cut a numeric column into about evenly filled ranges.
 
     A range holds a small share of the whole table, hence a small number of any one group's rows.
-    The bounds only balance the work; results don't depend on them.
+    As in Spark's range partitioner, the bounds are read off a fixed number of random values. They
+    only balance the work: every row is processed, and results don't depend on them.
     """
     slices = min(2 * shuffle_width(frame.sparkSession), MAX_SLICES)
+    values = frame.select(column)
+    probes = values.sample(min(1.0, PROBES_PER_SLICE * slices / max(values.count(), 1)), SEED)
     shares = [step / slices for step in range(1, slices)]
-    bounds = frame.approxQuantile(column, shares, 0.25 / slices)
+    bounds = probes.approxQuantile(column, shares, 0.1 / slices)
     return sorted({bound + 0.0 for bound in bounds if math.isfinite(bound)})
 
 
@@ -86,7 +91,9 @@ def with_sorted_position(frame: DataFrame, group: str, order: Sequence[Column |
         {SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )
     ordered = checkpoint(ordered)
-    cells = ordered.groupBy(group, SLICE).agg(F.count("*").alias("n"), F.max("_serial").alias("end"))
+    cells = ordered.groupBy(group, SLICE).agg(
+        F.count("*").alias("n"), F.max("_serial").alias("end")
+    )
     through = F.sum("n").over(Window.partitionBy(group).orderBy(SLICE))
     # One row per partition, and one more for each group that starts inside a partition.
     offsets = cells.select(group, SLICE, (through - F.col("end")).alias("_offset"))

@@ -1,4 +1,4 @@
-"""Corpus statistics from fixed-size sketches, for when exact counts would need a large shuffle."""
+"""Corpus statistics from small summaries, for when exact counts would need a large shuffle."""
 
 from __future__ import annotations
 
@@ -83,17 +83,26 @@ def estimate_distinct_terms(articles: DataFrame) -> DataFrame:
     return lanes.agg(F.array(*scopes).alias("scopes")).select(F.inline("scopes"))
 
 
-def estimate_length_quantiles(
-    articles: DataFrame, percents: Sequence[int] = LENGTH_PERCENTS
-) -> DataFrame:
-    """Per label, article lengths in tokens at the given percents, to a ten-thousandth in rank."""
-    lengths = F.percentile_approx(F.size(tokenize()), [percent / 100 for percent in percents])
-    quantiles = articles.groupBy("label").agg(
-        F.count("*").alias("n_articles"),
-        F.map_from_arrays(F.lit(list(percents)), lengths.cast("array<bigint>")).alias("lengths"),
+def length_quantiles(articles: DataFrame, percents: Sequence[int] = LENGTH_PERCENTS) -> DataFrame:
+    """Per label, the article lengths in tokens at the given percents.
+
+    There are few distinct lengths, so their histogram is a smaller summary than a quantile sketch
+    from every task would be, and it is exact.
+    """
+    histogram = articles.groupBy("label", F.size(tokenize()).alias("length")).count()
+    in_class = Window.partitionBy("label")
+    ranked = histogram.withColumns(
+        {
+            "rank": F.sum("count").over(in_class.orderBy("length")),
+            "n_articles": F.sum("count").over(in_class),
+        }
+    )
+    return (
+        ranked.withColumn("percent", F.explode(F.lit(list(percents))))
+        .where("100 * rank >= percent * n_articles")
+        .groupBy("label", "percent", "n_articles")
+        .agg(F.min("length").cast("bigint").alias("n_tokens"))
     )
-    rows = quantiles.select("*", F.explode("lengths").alias("percent", "n_tokens"))
-    return rows.select("label", "percent", "n_articles", "n_tokens")
 
 
 def _lane() -> Column:

@@ -78,7 +78,8 @@ def with_split(corpus: DataFrame, sizes: SplitSizes | None = None) -> DataFrame:
     keyed = corpus.withColumn("_key", shuffle_key("article_id"))
     cuts = _last_keys(keyed, sizes)
     fake, genuine = (_split_by("_key <=", cuts[label]) for label in LABELS)
-    return keyed.withColumn("split", F.expr(f"if(label = {GENUINE}, {genuine}, {fake})")).drop("_key")
+    split = F.expr(f"if(label = {GENUINE}, {genuine}, {fake})")
+    return keyed.withColumn("split", split).drop("_key")
 
 
 def with_approximate_split(corpus: DataFrame) -> DataFrame:
@@ -138,8 +139,8 @@ def lay_out_batches(
 
 def _split_by(comparison: str, ends: Sequence[float | str]) -> str:
     """SQL for the name of the first split whose end meets the comparison."""
-    cases = " ".join(f"when {comparison} {end!r} then '{split}'" for split, end in zip(SPLITS, ends))
-    return f"case {cases} else '{UNUSED}' end"
+    cases = [f"when {comparison} {end!r} then '{split}'" for split, end in zip(SPLITS, ends)]
+    return f"case {' '.join(cases)} else '{UNUSED}' end"
 
 
 def _last_keys(keyed: DataFrame, sizes: SplitSizes | None) -> dict[int, list[str]]:
@@ -169,6 +170,7 @@ def _last_keys(keyed: DataFrame, sizes: SplitSizes | None) -> dict[int, list[str
         keys.where(" or ".join(cell for cell, _ in addresses) or "false")
         .selectExpr("*", "row_number() over (partition by label, slice order by _key) as rank")
         .where(" or ".join(f"{cell} and rank = {rank}" for cell, rank in addresses) or "false")
+        .collect()
     )
-    found = {(label, before[label, prefix] + rank): key for label, key, prefix, rank in rows.collect()}
+    found = {(label, before[label, prefix] + rank): key for label, key, prefix, rank in rows}
     return {label: [found[label, p] if p else "" for p in wanted[label]] for label in LABELS}

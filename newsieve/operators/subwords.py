@@ -82,7 +82,7 @@ def segment_words(articles: DataFrame, pieces: Mapping[str, int]) -> DataFrame:
 
 
 def measure_truncation(articles: DataFrame, pieces: Mapping[str, int]) -> DataFrame:
-    """Per label: pieces in the whole texts, and how many a sequence cuts off, pads or can't name."""
+    """Per label: the pieces in the whole texts, those cut off or unknown, and the padding."""
     cut = articles.select("label", piece_ids(articles.sparkSession, pieces).alias("ids"))
     length = F.size("ids").cast("bigint")
     excess = length - CONTENT_LENGTH

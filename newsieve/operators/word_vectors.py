@@ -68,8 +68,7 @@ def learn_vectors(texts: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
         return {"gram": gram}
 
     shapes = {"gram": (CONTEXTS, CONTEXTS)}
-    rows = profiles.select("profile")
-    gram = sum_over_tasks(rows, task_sums, shapes, rows.rdd.getNumPartitions())["gram"]
+    gram = sum_over_tasks(profiles.select("profile"), task_sums, shapes)["gram"]
     axes = np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :width]
     axes = axes * np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(width)])
 

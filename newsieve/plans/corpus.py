@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsieve.operators import corpus
 from newsieve.plans.inputs import read_articles, read_corpus
@@ -42,8 +41,7 @@ def merge_feed_into_corpus(
     """
     table = merged_corpus(spark, output_folder(spark, out_dir))
     if not table.exists():
-        unedited = {"event_id": F.lit(None).cast("bigint"), "edited_at": F.lit(None).cast("timestamp")}
-        table.replace(read_corpus(spark, data_dir).withColumns(unedited))
+        table.replace(corpus.unedited(read_corpus(spark, data_dir)))
     feed = read_input(spark, data_dir, "article_feed")
     for instalment in in_arrival_order(feed, "received_at", instalments):
         table.upsert(corpus.corpus_changes(table.read(), instalment))

@@ -47,9 +47,11 @@ def corpus_to_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     run = _Run.open(spark, data_dir, files.output_folder(spark, out_dir))
 
     corpus = run.stage("corpus", lambda: read_corpus(spark, data_dir), ["label"])
-    splits = run.stage("splits", lambda: with_split(corpus).where(F.col("split") != UNUSED), ["split"])
+    used = F.col("split") != UNUSED
+    splits = run.stage("splits", lambda: with_split(corpus).where(used), ["split"])
     texts = spread(with_text(splits), "article_id")
-    terms = vocabulary_terms(run.stage("vocabulary", lambda: fit_count_vocabulary(train_texts(texts))))
+    vocabulary = run.stage("vocabulary", lambda: fit_count_vocabulary(train_texts(texts)))
+    terms = vocabulary_terms(vocabulary)
     features = run.stage("features", lambda: with_counts(texts, terms).drop("combined"), ["split"])
 
     model_folder = f"{run.out_dir}/model"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,13 +17,13 @@ from newsieve.models.word_count import WordCountModel
 from newsieve.networks.base import tensor_views
 from newsieve.networks.dense import Logistic
 from newsieve.operators.corpus import with_text
-from newsieve.operators.encoder_vectors import OK
+from newsieve.operators.encoder_vectors import OK, with_vectors
 from newsieve.operators.metrics import evaluate_splits
 from newsieve.operators.newton import Fit, fit_logistic
 from newsieve.operators.scoring import with_decision
 from newsieve.operators.terms import fit_count_vocabulary, vocabulary_terms
 from newsieve.operators.word_counts import with_counts
-from newsieve.plans.inputs import read_split, train_texts, vector_examples
+from newsieve.plans.inputs import read_split, read_vectors, train_texts
 from newsieve.plans.training import SCORE_COLUMNS
 from newsieve.session import spread
 from newsieve.sources.files import checkpoint, output_folder
@@ -40,9 +39,9 @@ def logistic_optimum(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes `model`, and `convergence` with the objective and the largest remaining gradient.
     """
     out_dir = output_folder(spark, out_dir)
-    ((model, fit),) = fit_word_counts(train_texts(read_split(spark, data_dir)))
+    ((model, fit),) = _fit_word_counts(train_texts(read_split(spark, data_dir)))
     model.save(spark, f"{out_dir}/model")
-    replace_table(convergence_table(spark, fit), f"{out_dir}/convergence")
+    replace_table(_convergence_table(spark, fit), f"{out_dir}/convergence")
     return model.table(spark)
 
 
@@ -50,11 +49,14 @@ def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Fit and save the word-count model, load it again, and score dev and test with both."""
     folder = f"{output_folder(spark, out_dir)}/model"
     articles = with_text(read_split(spark, data_dir))
-    ((fitted, _),) = fit_word_counts(train_texts(articles))
+    ((fitted, _),) = _fit_word_counts(train_texts(articles))
     fitted.save(spark, folder)
-    scored = fitted.score(articles.where(F.col("split") != TRAIN))
-    scored = WordCountModel.load(spark, folder).score(scored.withColumnRenamed("score", "score_fitted"))
-    return scored.select(*ARTICLE_KEY, "split", "score_fitted", F.col("score").alias("score_reloaded"))
+    reloaded = WordCountModel.load(spark, folder)
+
+    scored = articles.where(F.col("split") != TRAIN)
+    for column, model in {"score_fitted": fitted, "score_reloaded": reloaded}.items():
+        scored = model.score(scored).withColumnRenamed("score", column)
+    return scored.select(*ARTICLE_KEY, "split", "score_fitted", "score_reloaded")
 
 
 def weight_decay_search(
@@ -70,7 +72,7 @@ def weight_decay_search(
     """
     schema = "candidate int, decay double, objective double, dev_loss double, chosen boolean"
     articles = with_text(read_split(spark, data_dir))
-    models, fits = zip(*fit_word_counts(train_texts(articles), decays))
+    models, fits = zip(*_fit_word_counts(train_texts(articles), decays))
     if not fits[0].n_rows:
         return small_frame(spark, schema)
 
@@ -79,11 +81,13 @@ def weight_decay_search(
         dev = model.score_features(dev).withColumn(f"loss_{index}", loss_from_logit())
     losses = dev.agg(*(F.avg(f"loss_{index}") for index in range(len(models)))).first()
 
-    candidates = np.arange(len(decays))
-    best = min(candidates, key=lambda i: (math.inf if losses[0] is None else losses[int(i)], -decays[i]))
+    best = min(range(len(fits)), key=lambda index: (losses[index] or 0.0, -decays[index]))
     models[best].save(spark, f"{output_folder(spark, out_dir)}/model")
-    objectives = [fit.objective for fit in fits]
-    return small_frame(spark, schema, candidates + 1, decays, objectives, list(losses), candidates == best)
+    rows = [
+        (index + 1, fit.decay, fit.objective, losses[index], index == best)
+        for index, fit in enumerate(fits)
+    ]
+    return small_frame(spark, schema, *zip(*rows))
 
 
 def score_unlabelled_documents(
@@ -97,21 +101,23 @@ def score_unlabelled_documents(
     texts = read_input(spark, data_dir, "documents").withColumnRenamed("text", "combined")
     labels = read_input(spark, data_dir, "labels").where(F.col("quality").isNotNull())
     labels = labels.select("doc_id", is_positive("quality").cast("int").alias("label"))
-    documents = spread(with_text(texts), "doc_id")
+    documents = checkpoint(spread(with_text(texts), "doc_id").join(labels, "doc_id", "left"))
 
-    ((model, fit),) = fit_word_counts(checkpoint(documents.join(labels, "doc_id")))
-    unlabelled = documents.join(labels, "doc_id", "left_anti").where(F.lit(fit.n_rows > 0))
+    ((model, fit),) = _fit_word_counts(documents.where(F.col("label").isNotNull()))
+    unlabelled = documents.where(F.col("label").isNull() & F.lit(fit.n_rows > 0))
     if fit.n_rows:
         model.save(spark, f"{out_dir}/model")
     scores = model.score(unlabelled).select("doc_id", "score", "predicted")
     return replace_table(scores, f"{out_dir}/scores")
 
 
-def linear_probe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def linear_probe(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, vectors_dir: str | None = None
+) -> DataFrame:
     """Fit a linear classifier on the frozen encoder's vectors and score all three splits."""
     out_dir = output_folder(spark, out_dir)
-    examples = checkpoint(vector_examples(read_split(spark, data_dir), data_dir))
-    examples = examples.where(F.col("status") == OK)
+    examples = with_vectors(read_split(spark, data_dir), read_vectors(spark, data_dir, vectors_dir))
+    examples = checkpoint(examples).where(F.col("status") == OK)
     (fit,) = fit_logistic(examples.where(F.col("split") == TRAIN), ENCODER_WIDTH)
     network = Logistic(ENCODER_WIDTH)
     model = HeadModel(tensor_views(network.shapes, fit.parameters.astype(np.float32)), network)
@@ -140,7 +146,7 @@ def pooled_classifier(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _write_scores_and_metrics(model.score(articles), out_dir)
 
 
-def fit_word_counts(
+def _fit_word_counts(
     train: DataFrame, decays: Sequence[float] = (WEIGHT_DECAY,)
 ) -> list[tuple[WordCountModel, Fit]]:
     """Fit a vocabulary on labelled texts, then a model and its fit for each weight decay."""
@@ -149,7 +155,7 @@ def fit_word_counts(
     return [(WordCountModel.from_fit(terms, fit.parameters), fit) for fit in fits]
 
 
-def convergence_table(spark: SparkSession, fit: Fit) -> DataFrame:
+def _convergence_table(spark: SparkSession, fit: Fit) -> DataFrame:
     """One row that says whether and how well a fit converged."""
     schema = "converged boolean, passes int, n bigint, objective double, max_gradient double"
     values = (fit.converged, fit.passes, fit.n_rows, fit.objective, fit.max_gradient)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from newsieve.constants import ARTICLE_KEY, TRAIN, UNUSED
 from newsieve.operators.corpus import label_classes, with_text
-from newsieve.operators.encoder_vectors import with_vectors
 from newsieve.operators.splits import SplitSizes, with_split
 from newsieve.session import spread
+from newsieve.sources.store import read_table
 from newsieve.sources.tables import read_input
 
 CLASS_TABLES = ("genuine_articles", "fake_articles")
@@ -41,7 +41,8 @@ def train_texts(articles: DataFrame) -> DataFrame:
     return with_text(articles).where(F.col("split") == TRAIN)
 
 
-def vector_examples(articles: DataFrame, data_dir: str) -> DataFrame:
-    """Split articles, without their text, with the `status` and `features` of their vector."""
-    vectors = read_input(articles.sparkSession, data_dir, "encoder_vectors")
-    return with_vectors(articles.drop("combined"), vectors)
+def read_vectors(spark: SparkSession, data_dir: str, vectors_dir: str | None = None) -> DataFrame:
+    """The supplied encoder vectors, or those that the encoder job wrote to `vectors_dir`."""
+    if vectors_dir is None:
+        return read_input(spark, data_dir, "encoder_vectors")
+    return read_table(spark, vectors_dir)

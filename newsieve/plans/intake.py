@@ -79,12 +79,12 @@ def import_class_exports(
     are numbered in reading order. `out_dir` can then be given to any job as its input.
     """
     with new_version(spark, output_folder(spark, out_dir)) as tables:
-        for name in CLASS_LABELS:
+        for name, label in CLASS_LABELS.items():
             articles = csv_files.read_class_export(spark, f"{data_dir}/{name}.csv").select(
-                F.monotonically_increasing_id().alias("article_id"),
-                *(csv_records.unless_missing(F.col(part)).alias(part) for part in ("title", "text")),
+                (2 * F.monotonically_increasing_id() + label).alias("article_id"),
+                csv_records.unless_missing(F.col("title")).alias("title"),
+                csv_records.unless_missing(F.col("text")).alias("text"),
             )
-            articles = articles.withColumn("article_id", 2 * F.col("article_id") + CLASS_LABELS[name])
             articles.write.parquet(table_path(tables, f"{name}_articles"))
     return read_corpus(spark, tables)
 

@@ -13,11 +13,11 @@ from newsieve.models.saved import load_pieces
 from newsieve.networks.recurrent import Recurrent
 from newsieve.operators import subwords
 from newsieve.operators.corpus import with_text
-from newsieve.operators.encoder_vectors import OK
+from newsieve.operators.encoder_vectors import OK, with_vectors
 from newsieve.operators.sequences import max_pooled, with_sequence, word_ids
 from newsieve.operators.terms import fit_sequence_vocabulary
 from newsieve.operators.word_vectors import learn_vectors
-from newsieve.plans.inputs import read_split, read_texts, train_texts, vector_examples
+from newsieve.plans.inputs import read_split, read_texts, read_vectors, train_texts
 from newsieve.sources.files import output_folder
 from newsieve.sources.store import replace_table
 
@@ -69,8 +69,12 @@ def learn_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None =
 def frozen_encoder_inference(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Run a saved, frozen encoder over every article's ids and mask; write `encoder_vectors`."""
-    return encode_articles(FrozenEncoder.load(spark, model_dir or data_dir), spark, data_dir, out_dir)
+    """Run a saved, frozen encoder over every article's ids and mask; write `encoder_vectors`.
+
+    That table can be given to the jobs that use encoder vectors as their `vectors_dir`.
+    """
+    encoder = FrozenEncoder.load(spark, model_dir or data_dir)
+    return encode_articles(encoder, spark, data_dir, out_dir)
 
 
 def encode_articles(
@@ -82,14 +86,16 @@ def encode_articles(
     return replace_table(vectors, f"{output_folder(spark, out_dir)}/encoder_vectors")
 
 
-def encoder_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def encoder_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, vectors_dir: str | None = None
+) -> DataFrame:
     """Attach the frozen encoder's vectors to the split articles and flag missing or broken ones.
 
     `features` is partitioned by status and split, so ``status=ok/split=train`` holds the usable
     train vectors. The articles that need encoding again are listed in `to_encode`.
     """
     out_dir = output_folder(spark, out_dir)
-    rows = vector_examples(read_split(spark, data_dir), data_dir)
+    rows = with_vectors(read_split(spark, data_dir), read_vectors(spark, data_dir, vectors_dir))
     stored = replace_table(rows, f"{out_dir}/features", partition_by=["status", "split"])
     replace_table(stored.where(F.col("status") != OK).drop("features"), f"{out_dir}/to_encode")
     return stored

@@ -30,7 +30,8 @@ def class_split(
     `splits`, partitioned so that one split can be read alone.
     """
     placed = splits.with_position_and_split(read_corpus(spark, data_dir), sizes)
-    kept = placed.where(F.col("split") != UNUSED).select(*ARTICLE_KEY, "position", "split", "combined")
+    rows = placed.select(*ARTICLE_KEY, "position", "split", "combined")
+    kept = rows.where(F.col("split") != UNUSED)
     return replace_table(kept, f"{output_folder(spark, out_dir)}/splits", partition_by=["split"])
 
 

@@ -14,7 +14,6 @@ The four `train_*` jobs write the same set of outputs:
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from newsieve.constants import ARTICLE_KEY, COUNT_WIDTH, DEV, EPOCHS, TEST, TRAIN
 from newsieve.models.neural import HeadModel, SequenceModel, with_piece_features
-from newsieve.models.progress import Progress, load_progress, save_progress
+from newsieve.models.progress import load_progress, train_to_end
 from newsieve.models.saved import load_pieces
 from newsieve.models.word_count import WordCountModel
 from newsieve.networks.base import Network
@@ -30,12 +29,13 @@ from newsieve.networks.convolutional import Convolutional
 from newsieve.networks.dense import EncoderHead, Logistic
 from newsieve.networks.recurrent import Recurrent
 from newsieve.operators import metrics
+from newsieve.operators.encoder_vectors import with_vectors
 from newsieve.operators.shards import shards_by_hash, shards_by_position
 from newsieve.operators.splits import SplitSizes, with_position
 from newsieve.operators.thresholds import accuracy_curve
-from newsieve.operators.training import HISTORY_SCHEMA, Recipe, TrainingState, train_epochs
+from newsieve.operators.training import HISTORY_SCHEMA, Recipe, TrainingState
 from newsieve.operators.word_counts import with_counts
-from newsieve.plans.inputs import read_split, vector_examples
+from newsieve.plans.inputs import read_split, read_vectors
 from newsieve.plans.words import train_vocabulary
 from newsieve.sources.files import checkpoint, output_folder
 from newsieve.sources.store import read_table, replace_table
@@ -43,8 +43,6 @@ from newsieve.sources.tables import small_frame
 
 SCORE_COLUMNS = (*ARTICLE_KEY, "split", "score", "predicted")
 
-_log = logging.getLogger(__name__)
-
 
 def train_logistic(
     spark: SparkSession,
@@ -91,11 +89,17 @@ def train_encoder_head(
     out_dir: str | None = None,
     sizes: SplitSizes | None = None,
     recipe: Recipe = Recipe(),
+    vectors_dir: str | None = None,
 ) -> DataFrame:
     """Train the two-layer head on the frozen encoder's vectors."""
     network = EncoderHead()
-    examples = vector_examples(read_split(spark, data_dir, sizes), data_dir)
-    return _train(examples, network, recipe, lambda state: HeadModel(state.weights(network)), out_dir)
+    vectors = read_vectors(spark, data_dir, vectors_dir)
+    examples = with_vectors(read_split(spark, data_dir, sizes), vectors)
+
+    def as_model(state: TrainingState) -> HeadModel:
+        return HeadModel(state.weights(network))
+
+    return _train(examples, network, recipe, as_model, out_dir)
 
 
 def epoch_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,7 +112,7 @@ def epoch_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     network, recipe = Logistic(COUNT_WIDTH), Recipe(block_momentum=False)
     terms, examples = _positioned_counts(spark, data_dir)
     shards = shards_by_position(checkpoint(examples), network)
-    *_, state = train_epochs(shards, network, recipe, TrainingState.fresh(network, recipe))
+    state = train_to_end(shards, network, recipe, f"{out_dir}/progress")
     WordCountModel.from_fit(terms, state.adam[0]).save(spark, f"{out_dir}/model")
     return _write_history(spark, state, out_dir)
 
@@ -121,21 +125,19 @@ def continue_training(
     Vocabulary, parameters, optimiser state and history go to `progress` after every epoch. A
     half-written state is ignored, and a run that has reached `until_epoch` trains no further.
     """
-    network, recipe = Logistic(COUNT_WIDTH), Recipe(epochs=until_epoch, block_momentum=False)
     progress = load_progress(spark, f"{out_dir}/progress")
-    if progress is None:
+    if progress:
+        terms = progress.terms
+    else:
         terms, examples = _positioned_counts(spark, data_dir)
         replace_table(examples, f"{out_dir}/examples")
-        progress = Progress(TrainingState.fresh(network, recipe), terms)
-
-    if progress.state.epoch < until_epoch:
-        shards = shards_by_position(read_table(spark, f"{out_dir}/examples"), network)
-        for state in train_epochs(shards, network, recipe, progress.state):
-            progress = progress._replace(state=state)
-            save_progress(spark, f"{out_dir}/progress", progress)
 
-    _write_history(spark, progress.state, out_dir)
-    model = WordCountModel.from_fit(progress.terms, progress.state.adam[0])
+    network = Logistic(COUNT_WIDTH)
+    recipe = Recipe(epochs=until_epoch, block_momentum=False, resumable=True)
+    shards = shards_by_position(read_table(spark, f"{out_dir}/examples"), network)
+    state = train_to_end(shards, network, recipe, f"{out_dir}/progress", terms)
+    _write_history(spark, state, out_dir)
+    model = WordCountModel.from_fit(terms, state.adam[0])
     model.save(spark, f"{out_dir}/model")
     return model.table(spark).drop("idx")
 
@@ -181,9 +183,7 @@ def _train(
     replace_table(left_out, f"{out_dir}/left_out")
     examples = examples.where(F.col("features").isNotNull())
 
-    state = TrainingState.fresh(network, recipe)
-    for state in train_epochs(shards_by_hash(examples, network), network, recipe, state):
-        _log.info("%s: %s", network.name, [row for row in state.history if row.epoch == state.epoch])
+    state = train_to_end(shards_by_hash(examples, network), network, recipe, f"{out_dir}/progress")
     _write_history(spark, state, out_dir)
     model = as_model(state)
     model.save(spark, f"{out_dir}/model")

@@ -72,8 +72,8 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of article length per class, to choose a sequence length."""
-    return sketches.estimate_length_quantiles(read_texts(spark, data_dir))
+    """Report quantiles of article length per class, to choose a sequence length."""
+    return sketches.length_quantiles(read_texts(spark, data_dir))
 
 
 def train_vocabulary(articles: DataFrame) -> list[str]:

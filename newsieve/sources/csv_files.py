@@ -24,18 +24,22 @@ DIALECT = {
 RAW_SCHEMA = "csv_text string"
 PROCESSED_SCHEMA = "position bigint, article_id bigint, combined string, label int"
 
-UPLOADS_PER_FILE = 1_000
+# A landed file is read whole, so joined uploads make at most 64 MiB.
+MAX_JOINED_UPLOADS = 256
+MAX_JOINED_UPLOAD_BYTES = 256 * 1_024
 
 
 def land_uploads(uploads: DataFrame, folder: str, joinable: Column) -> None:
     """Write uploads as raw CSV files, in a folder ``class_name=<class>`` for each class.
 
-    A file for every small upload would swamp the file system, so those that are `joinable` are
+    A file for every upload would swamp the file system, so the small ones that are `joinable` are
     concatenated, headers and all. Each of the others gets a sub-folder named after its id.
     """
-    upload = F.when(joinable, "joined").otherwise(F.col("file_id").cast("string"))
-    writer = uploads.select("csv_text", "class_name", upload.alias("upload")).write
-    writer.option("maxRecordsPerFile", UPLOADS_PER_FILE).partitionBy("class_name", "upload").text(folder)
+    small = F.octet_length("csv_text") <= MAX_JOINED_UPLOAD_BYTES
+    upload = F.when(small & joinable, "joined").otherwise(F.col("file_id").cast("string"))
+    rows = uploads.select("csv_text", "class_name", upload.alias("upload"))
+    writer = rows.write.partitionBy("class_name", "upload")
+    writer.option("maxRecordsPerFile", MAX_JOINED_UPLOADS).text(folder)
 
 
 def read_raw_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newsieve.sources import files
 
@@ -70,7 +71,7 @@ class AppendTable:
     def append(self, rows: DataFrame, number: int) -> None:
         """Add the increment with the given number."""
         with new_version(self.spark, self.folder, number) as path:
-            rows.select(*_read(self.spark, self.schema, []).columns).write.parquet(path)
+            rows.select(*StructType.fromDDL(self.schema).names).write.parquet(path)
 
     def read(self) -> DataFrame:
         """All committed increments."""
@@ -131,9 +132,9 @@ class UpsertTable:
         return max(versions(self.spark, f"{self.folder}/{{snapshots,changes}}"), default=0)
 
     def _write(self, kind: str, rows: DataFrame, number: int) -> None:
-        columns = _read(self.spark, self.schema, []).columns
+        version = F.lit(number).cast("bigint").alias("_version")
         with new_version(self.spark, f"{self.folder}/{kind}", number) as path:
-            rows.select(*columns, F.lit(number).cast("bigint").alias("_version")).write.parquet(path)
+            rows.select(*StructType.fromDDL(self.schema).names, version).write.parquet(path)
 
 
 def _read(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:

@@ -21,6 +21,7 @@ from newsieve.operators.terms import commonest, count_occurrences
 from newsieve.session import cached
 from newsieve.sources.files import output_folder
 from newsieve.sources.store import AppendTable, UpsertTable
+from newsieve.streaming.copies import once_per_id
 from newsieve.streaming.runner import FEED, StreamJob
 
 SCORES_SCHEMA = "event_id bigint, article_id bigint, score double, predicted int"
@@ -85,7 +86,8 @@ def stream_latest_verdicts(
     def newest(feed: DataFrame) -> DataFrame:
         articles = _scored_once(feed, model, "article_id", "edited_at").groupBy("article_id")
         return articles.agg(
-            F.count("*").alias("n_versions"), F.max(version_of("score", "predicted")).alias("newest")
+            F.count("*").alias("n_versions"),
+            F.max(version_of("score", "predicted")).alias("newest"),
         ).select("article_id", "n_versions", "newest.*")
 
     StreamJob(FEED, newest, verdicts.upsert).run(spark, data_dir, out_dir, inbox)
@@ -172,7 +174,7 @@ def stream_vocabulary(
 
     def count_terms(feed: DataFrame) -> DataFrame:
         versions = with_text(feed.select("event_id", combine().alias("combined")))
-        return count_occurrences(versions.dropDuplicates(["event_id"]))
+        return count_occurrences(once_per_id(versions, "event_id"))
 
     StreamJob(FEED, count_terms, counts.upsert).run(spark, data_dir, out_dir, inbox)
     top = commonest(counts.read(), COUNT_WIDTH)
@@ -184,7 +186,7 @@ def _scored_once(
 ) -> DataFrame:
     """Each version once, with its `score`, `predicted` label and the columns to keep."""
     scored = model.score(feed.withColumn("combined", combine()))
-    return scored.select("event_id", *keep, "score", "predicted").dropDuplicates(["event_id"])
+    return once_per_id(scored.select("event_id", *keep, "score", "predicted"), "event_id")
 
 
 def _utc_day(instant: str) -> Column:

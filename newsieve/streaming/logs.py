@@ -10,6 +10,7 @@ from newsieve.operators.metrics import confusion_counts
 from newsieve.operators.run_logs import TRAINING, TRAINING_SPLIT, batch_totals, complete_entries
 from newsieve.sources.files import output_folder
 from newsieve.sources.store import UpsertTable
+from newsieve.streaming.copies import once_per_id
 from newsieve.streaming.runner import BATCHES, SCORES, StreamJob
 
 COUNTS_SCHEMA = (
@@ -31,7 +32,7 @@ def stream_confusion_counts(
 
     def count(log: DataFrame) -> DataFrame:
         entries = complete_entries(log).select("score_id", *TRAINING_SPLIT, "label", "score")
-        return confusion_counts(entries.dropDuplicates(["score_id"]), TRAINING_SPLIT)
+        return confusion_counts(once_per_id(entries, "score_id"), TRAINING_SPLIT)
 
     StreamJob(SCORES, count, counts.upsert).run(spark, data_dir, out_dir, inbox)
     return counts.read()
@@ -50,7 +51,8 @@ def stream_training_progress(
 
     def total_epochs(log: DataFrame) -> DataFrame:
         batches = log.where((F.col("split") == TRAIN) & (F.col("n_rows") > 0))
-        return batches.dropDuplicates(["batch_id"]).groupBy(*TRAINING, "epoch").agg(*batch_totals())
+        once = once_per_id(batches.drop("split", "logged_at"), "batch_id")
+        return once.groupBy(*TRAINING, "epoch").agg(*batch_totals())
 
     def store(epochs: DataFrame, number: int) -> None:
         progress.upsert(_advanced(progress.read(), epochs), number)

@@ -8,6 +8,7 @@ from newsieve.operators import csv_records
 from newsieve.session import cached
 from newsieve.sources.files import output_folder
 from newsieve.sources.store import AppendTable
+from newsieve.streaming.copies import once_per_id
 from newsieve.streaming.runner import UPLOADS, StreamJob
 
 PROCESSED_SCHEMA = "file_id bigint, label int, article_id bigint, combined string"
@@ -27,7 +28,8 @@ def stream_prepare_uploads(
     quarantine = AppendTable(spark, f"{out_dir}/quarantine", csv_records.QUARANTINE_SCHEMA)
 
     def parse(files: DataFrame) -> DataFrame:
-        return csv_records.parse_files(files.dropDuplicates(["file_id"]))
+        contents = files.select("file_id", "class_name", "csv_text")
+        return csv_records.parse_files(once_per_id(contents, "file_id"))
 
     def store(lines: DataFrame, number: int) -> None:
         with cached(lines):

@@ -100,28 +100,32 @@ def _vectors(rng):
     return rows + rows[::4]
 
 
+def _training(rng, index, runs):
+    return (rng.randint(1, runs), rng.choice(["cnn", "rnn", "Z"])) if index % 3 else (1, "cnn")
+
+
 def _scores(rng):
     edges = [0.0, -0.0, 0.5, 1.0, 1e-300, NAN, INF, -INF, -1.0, 3.5, None]
     grid = [math.nextafter(i / 99, toward) for i in range(100) for toward in (-1, i / 99, 2)]
     rows = []
     for index in range(3_000):
-        training = (1, "cnn") if index % 3 == 0 else (rng.randint(1, 6), rng.choice(["cnn", "rnn", "Z"]))
+        training = _training(rng, index, runs=6)
         split = rng.choice(["train", "dev", "dev", "test", "test", "Dev"])
         score = rng.choice([rng.choice(edges), rng.choice(grid), rng.random()])
         score_id = rng.choice([index, rng.getrandbits(64) - 2**63])
         label = rng.choice([0, 0, 1, 1, 1, 2, None])
         rows.append((score_id, *training, split, rng.randint(30, 95), label, score, at(index % 50)))
     loners = [(7, "dev", 1, 0.2), (8, "test", 0, 0.9), (9, "dev", 0, NAN), (10, "dev", None, 0.3)]
-    rows += [(-run, run, "cnn", split, 1, label, score, at(0)) for run, split, label, score in loners]
+    rows += [(-run, run, "cnn", split, 1, *verdict, at(0)) for run, split, *verdict in loners]
     return rows + rows[::10] + rows[:1] * 500
 
 
 def _batches(rng):
     rows = []
     for batch_id in range(600):
-        training = (1, "cnn") if batch_id % 3 == 0 else (rng.randint(5, 14), rng.choice(["cnn", "rnn"]))
+        training, epoch = _training(rng, batch_id, runs=12), rng.randint(1, 5)
         split, n_rows = rng.choice(["train", "dev", "test"]), rng.choice([32, 32, 5, 0, -1])
         loss = rng.choice([None, NAN, INF, -INF, *[0.25] * 12, *(rng.random() for _ in range(12))])
         counts = (n_rows, loss, rng.randint(0, max(n_rows, 0)))
-        rows.append((batch_id, *training, rng.randint(1, 5), split, *counts, at(rng.randint(0, 50))))
+        rows.append((batch_id, *training, epoch, split, *counts, at(rng.randint(0, 50))))
     return rows + rows[::7]

@@ -68,7 +68,8 @@ def normalised_words(text):
     spaced = ""
     for char in unicodedata.normalize("NFD", kept.lower()):
         category, name = unicodedata.category(char), unicodedata.name(char, "")
-        if category[0] == "P" or char in string.punctuation or name.startswith("CJK") and "-" in name:
+        ideograph = name.startswith(("CJK UNIFIED IDEOGRAPH", "CJK COMPATIBILITY IDEOGRAPH"))
+        if category[0] == "P" or char in string.punctuation or ideograph:
             spaced += f" {char} "
         elif category != "Mn":
             spaced += char
@@ -98,7 +99,8 @@ def saved_pieces(folder):
 
 
 def saved_weights(folder):
-    weights = {name: np.reshape(values, dims) for name, dims, values in read_rows(folder, "layer_weights")}
+    layers = read_rows(folder, "layer_weights")
+    weights = {name: np.reshape(values, dims) for name, dims, values in layers}
     _, cnn, rnn = zip(*sorted(read_rows(folder, "token_vectors")))
     return weights | {"cnn.embedding": np.array(cnn), "rnn.embedding": np.array(rnn)}
 

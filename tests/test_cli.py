@@ -19,8 +19,9 @@ def test_import_train_and_evaluate(spark, tmp_path):
 
     run(spark, f"import_class_exports --input {tmp_path} --output {tmp_path}/tables")
     run(spark, f"train_logistic {tables} --output {tmp_path}/run --epochs 2")
-    report = run(spark, f"evaluate_logistic {tables} --model {tmp_path}/run/model --output {tmp_path}/eval")
-    assert_rows(report.select("split", "n", "accuracy"), [("train", 12, 1.0), ("dev", 4, 1.0), ("test", 4, 1.0)])
+    folders = f"--model {tmp_path}/run/model --output {tmp_path}/eval"
+    report = run(spark, f"evaluate_logistic {tables} {folders}").select("split", "n", "accuracy")
+    assert_rows(report, [("train", 12, 1.0), ("dev", 4, 1.0), ("test", 4, 1.0)])
 
     run(spark, f"split_counts {tables} --output {tmp_path}/eval")
     assert read_table(spark, f"{tmp_path}/eval/split_counts").count() == 8

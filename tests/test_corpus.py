@@ -14,7 +14,8 @@ def test_one_class_can_be_read_alone(spark, awkward, out):
 
 def test_articles_without_text_are_quarantined_with_the_reason(spark, awkward, out):
     corpus.missing_text_report(spark, awkward, out)
-    reasons = read_table(spark, f"{out}/quarantine").where("label = 1").select("article_id", "reason")
+    quarantine = read_table(spark, f"{out}/quarantine")
+    reasons = quarantine.where("label = 1").select("article_id", "reason")
     assert_rows(reasons, [(1, "null_title"), (2, "null_text"), (3, "null_title_and_text")])
 
 

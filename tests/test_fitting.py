@@ -42,7 +42,8 @@ def probability(z):
 def test_the_gradient_vanishes_at_the_optimum(spark, request, out, data):
     folder = request.getfixturevalue(data)
     problem = WordCountProblem.of(folder)
-    terms, indices, weights = zip(*rows_of(fitting.logistic_optimum(spark, folder, out).sort("idx")))
+    result = fitting.logistic_optimum(spark, folder, out)
+    terms, indices, weights = zip(*rows_of(result.sort("idx")))
     assert terms == (*problem.terms, "(bias)")
     assert indices == (*range(len(problem.terms)), 100)
     assert np.abs(by_hand.gradient(problem.x, problem.y, np.array(weights))).max() <= 1e-7
@@ -78,7 +79,8 @@ def test_the_decay_with_the_lowest_dev_loss_is_chosen_and_saved(spark, small, ou
         minimum = by_hand.objective(problem.x, problem.y, fitted[decay], decay)
         rows.append((candidate, decay, minimum, float(np.minimum(losses, 100).mean())))
     best = min(rows, key=lambda row: row[3])
-    assert_rows(fitting.weight_decay_search(spark, small, out), [(*r, r == best) for r in rows], 1e-5)
+    expected = [(*row, row == best) for row in rows]
+    assert_rows(fitting.weight_decay_search(spark, small, out), expected, 1e-5)
     chosen = WordCountModel.load(spark, f"{out}/model")
     assert chosen.parameters == pytest.approx(fitted[best[1]], abs=1e-5)
 
@@ -90,10 +92,14 @@ def test_without_dev_rows_the_strongest_decay_is_chosen(spark, make_data, tiny):
 
 
 @pytest.mark.parametrize("data", ["tiny", "awkward"])
-def test_unlabelled_documents_get_the_minimiser_s_scores(spark, request, data):
+def test_unlabelled_documents_get_the_scores_of_the_minimiser(spark, request, data):
     folder = request.getfixturevalue(data)
     texts = {row[0]: row[1] for row in read_rows(folder, "documents") if row[1] is not None}
-    labels = {r[0]: int(r[1] == 1) for r in read_rows(folder, "labels") if r[1] is not None and r[0] in texts}
+    labels = {
+        doc_id: int(quality == 1)
+        for doc_id, quality, *_ in read_rows(folder, "labels")
+        if quality is not None and doc_id in texts
+    }
     others = sorted(texts.keys() - labels.keys())
     problem = WordCountProblem([texts[i] for i in labels], list(labels.values()))
     logits = problem.logits([texts[i] for i in others])
@@ -101,7 +107,7 @@ def test_unlabelled_documents_get_the_minimiser_s_scores(spark, request, data):
     assert_rows(fitting.score_unlabelled_documents(spark, folder), expected, 1e-4)
 
 
-def test_the_linear_probe_gives_the_minimiser_s_scores(spark, awkward, out):
+def test_the_linear_probe_gives_the_scores_of_the_minimiser(spark, awkward, out):
     vectors = by_hand.usable_vectors(awkward)
     used = [a for a in by_hand.articles(awkward) if a.split != "unused" and a.article_id in vectors]
     x = np.array([[*vectors[a.article_id], 1] for a in used])
@@ -115,7 +121,10 @@ def test_the_linear_probe_gives_the_minimiser_s_scores(spark, awkward, out):
 
 @pytest.mark.parametrize(
     "job, kind, floor",
-    [(fitting.trigram_classifier, TrigramModel, 0.7), (fitting.pooled_classifier, PooledModel, 0.6)],
+    [
+        (fitting.trigram_classifier, TrigramModel, 0.7),
+        (fitting.pooled_classifier, PooledModel, 0.6),
+    ],
 )
 def test_a_learned_feature_model_generalises_and_reloads(spark, medium, out, job, kind, floor):
     scores = job(spark, medium, out)

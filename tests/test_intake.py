@@ -26,7 +26,8 @@ def test_records_survive_any_quoting_and_record_ends(spark, make_data, out):
         text.write(HEADER + "\n")
         for article_id in range(10):
             fields = ["".join(rng.choices(parts, k=rng.randint(0, 5))) for _ in range(3)]
-            quoting, end = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), rng.choice(["\n", "\r\n"])
+            quoting = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+            end = rng.choice(["\n", "\r\n"])
             csv.writer(text, quoting=quoting, lineterminator=end).writerow([article_id, *fields])
             values = [None if field in MISSING_MARKERS else field for field in fields]
             expected.append((file_id, "fake", article_id, *values))
@@ -39,11 +40,13 @@ def test_records_survive_any_quoting_and_record_ends(spark, make_data, out):
 def test_everything_refused_is_quarantined_with_its_reason(spark, awkward, out):
     expected = Counter()
     for row in intake.csv_intake_report(spark, awkward, out).collect():
-        counts = {"wrong_header": int(not row.accepted), "too_wide": row.n_too_wide, "bad_id": row.n_bad_id}
-        expected.update({(row.file_id, reason): n for reason, n in counts.items()})
+        expected[row.file_id, "wrong_header"] = int(not row.accepted)
+        expected[row.file_id, "too_wide"] = row.n_too_wide
+        expected[row.file_id, "bad_id"] = row.n_bad_id
     quarantine = read_table(spark, f"{out}/quarantine").collect()
     assert Counter((row.file_id, row.reason) for row in quarantine) == expected
-    assert {("too_wide", "1,a,b,c,"), ("bad_id", "x1,a,b,c")} <= {(r.reason, r.raw) for r in quarantine}
+    reasons = {row.raw: row.reason for row in quarantine}
+    assert (reasons["1,a,b,c,"], reasons["x1,a,b,c"]) == ("too_wide", "bad_id")
 
 
 def test_preparing_again_replaces_the_processed_files(spark, make_data, out):
@@ -75,7 +78,7 @@ def test_uploads_land_in_few_files_and_a_torn_one_stays_apart(spark, make_data,
 
 
 def test_class_exports_become_the_class_tables(spark, tmp_path, out):
-    (tmp_path / "genuine.csv").write_text('title,text,subject,date\nA,"x, ""y""\nz",s,d\nNA,b,s,d\n')
+    (tmp_path / "genuine.csv").write_text('title,text,date\nA,"x, ""y""\nz",d\nNA,b,d\n')
     (tmp_path / "fake.csv").write_text(",text,title\n0,body,Head\n")
     corpus = intake.import_class_exports(spark, str(tmp_path), out)
     assert_rows(corpus.drop("article_id"), [(1, 'A x, "y"\nz'), (1, None), (0, "Head body")])

@@ -15,7 +15,8 @@ def score_log(*entries, run_id=1):
 
 
 def test_scores_on_the_edges(spark, make_data):
-    data = make_data(score_log=score_log((1, 0.0), (1, 0.5), (7, 1.0), (1, NAN), (0, 3.5), (None, 0.5)))
+    entries = score_log((1, 0.0), (1, 0.5), (7, 1.0), (1, NAN), (0, 3.5), (None, 0.5))
+    data = make_data(score_log=entries)
     expected = [
         (100, 1.0, 0, False, 100.0),
         (101, 1.0, 1, True, math.log(2)),
@@ -40,7 +41,8 @@ def test_recall_thresholds_have_the_promised_rank(spark, request, data):
         if split == "dev" and label == 1 and score is not None and 0 <= score <= 1:
             groups[run_id, model][score_id] = score
     result = rows_of(run_reports.approx_recall_thresholds(spark, folder))
-    assert sorted(row[:3] for row in result) == [(*g, p) for g in sorted(groups) for p in (90, 95, 99)]
+    keys = [(*group, percent) for group in sorted(groups) for percent in (90, 95, 99)]
+    assert sorted(row[:3] for row in result) == keys
     for run_id, model, percent, n, threshold in result:
         scores = sorted(groups[run_id, model].values())
         ranks = [rank for rank, score in enumerate(scores, 1) if score == threshold]

@@ -58,7 +58,8 @@ def test_sequence_scores_and_their_evaluation(spark, request, logit, out, model,
     expected = by_hand.evaluation([(a.split, a.label, z) for a, z in scored])
     assert_rows(getattr(scoring, f"evaluate_{model}")(spark, folder, out), expected)
     ((*_, tp, fp, tn, fn),) = (row for row in expected if row[0] == "test")
-    assert_rows(read_table(spark, f"{out}/confusion_matrix"), [("positive", tp, fn), ("negative", fp, tn)])
+    matrix = read_table(spark, f"{out}/confusion_matrix")
+    assert_rows(matrix, [("positive", tp, fn), ("negative", fp, tn)])
     unscored = Counter(a.split for a in by_hand.articles(folder) if a.text is None)
     written = read_table(spark, f"{out}/metrics").select("split", "n_unscored")
     assert_rows(written, [(split, unscored[split]) for split in ("train", "dev", "test")])
@@ -75,7 +76,9 @@ def test_models_are_compared_on_the_same_articles(spark, awkward, weights, logit
     common = [a for a in by_hand.with_text(awkward) if a.article_id in vectors]
 
     def z(model, a):
-        return by_hand.head_logit(weights, vectors[a.article_id]) if model == "head" else logit(model, a.text)
+        if model == "head":
+            return by_hand.head_logit(weights, vectors[a.article_id])
+        return logit(model, a.text)
 
     rows = [
         (model, *row[:4])
@@ -87,17 +90,19 @@ def test_models_are_compared_on_the_same_articles(spark, awkward, weights, logit
 
 
 def test_the_streamed_verdict_is_that_of_the_newest_version(spark, awkward, logit):
-    versions = sorted(set(read_rows(awkward, "article_feed")), key=lambda v: (bool(v[6]), v[6], v[0]))
+    distinct = set(read_rows(awkward, "article_feed"))
+    versions = sorted(distinct, key=lambda v: (v[6] is not None, v[6], v[0]))
     counts = Counter(version[1] for version in versions)
     expected = []
     for article_id, (event_id, _, title, text, *_) in {v[1]: v for v in versions}.items():
-        verdict = (None, None) if None in (title, text) else decision(logit("cnn", f"{title} {text}"))
+        complete = title is not None and text is not None
+        verdict = decision(logit("cnn", f"{title} {text}")) if complete else (None, None)
         expected.append((article_id, event_id, counts[article_id], *verdict))
     assert_rows(stream_latest_verdicts(spark, awkward), expected)
 
 
 @pytest.mark.parametrize("model", ["cnn", "rnn"])
-def test_the_gradient_predicts_how_the_objective_changes(spark, make_data, tiny, weights, pieces, model):
+def test_the_gradient_predicts_the_objective(spark, make_data, tiny, weights, pieces, model):
     data = make_data(**{t: read_rows(tiny, t)[:4] for t in ("genuine_articles", "fake_articles")})
     train = [(by_hand.sequence(a.text, pieces), a.label) for a in by_hand.with_text(data, "train")]
     names = sorted(n for n in weights if n.startswith(model) and not n.endswith("embedding"))
@@ -116,14 +121,14 @@ def test_the_gradient_predicts_how_the_objective_changes(spark, make_data, tiny,
         assert gradient @ step.ravel() == pytest.approx((above - below) / 2, rel=1e-4, abs=1e-15)
 
 
-@pytest.mark.parametrize("fan_in", [2**30, 1])
-def test_partial_sums_agree_whether_fetched_or_shuffled(spark, fan_in):
+@pytest.mark.parametrize("n_tasks", [7, None])
+def test_partial_sums_agree_whether_fetched_or_shuffled(spark, n_tasks):
     def task_sums(batches):
         total = sum(batch["id"].to_numpy().sum() for batch in batches)
         return {"grid": total * np.arange(3_000.0).reshape(3, -1)}
 
     shapes = {"absent": (2,), "grid": (3, 1_000)}
-    sums = sum_over_tasks(spark.range(0, 5, 1, 7), task_sums, shapes, 7, fan_in * 8)
+    sums = sum_over_tasks(spark.range(0, 5, 1, 7), task_sums, shapes, n_tasks)
     assert np.array_equal(sums["grid"], 10 * np.arange(3_000.0).reshape(3, -1))
     assert not sums["absent"].any()
 
@@ -138,7 +143,8 @@ def test_partial_sums_agree_whether_fetched_or_shuffled(spark, fan_in):
     ],
 )
 def test_damaged_tensors_are_refused(spark, make_data, tiny, damage, message):
-    rows = [damage(r) if r[0].endswith("out.weight") else r for r in read_rows(tiny, "layer_weights")]
+    layers = read_rows(tiny, "layer_weights")
+    rows = [damage(row) if row[0].endswith("out.weight") else row for row in layers]
     folder = make_data(layer_weights=[row for row in rows if row])
     with pytest.raises(ModelError, match=message):
         SequenceModel.load(spark, folder, Convolutional())
@@ -156,6 +162,10 @@ def test_incomplete_models_are_refused(spark, make_data, out):
             WordCountModel.load(spark, make_data(term_weights=rows))
     with pytest.raises(ModelError, match="no complete model"):
         WordCountModel.load(spark, out)
+    table = WordCountModel(("aa", "bb"), np.ones(3)).table(spark)
+    saved.save_tables({"term_weights": table.where("term != 'aa'")}, out)
+    with pytest.raises(ModelError, match="gaps"):
+        WordCountModel.load(spark, out)
 
 
 def test_a_saved_encoder_gives_each_article_its_vector(spark, awkward, pieces, out):
@@ -171,7 +181,13 @@ def test_a_saved_encoder_gives_each_article_its_vector(spark, awkward, pieces, o
 
     def vector(text):
         ids = np.trim_zeros(np.array(by_hand.sequence(text, pieces)))
-        return encoder.first_position_vector(layers | {encoder.EMBEDDING: embedding}, 1, ids).tolist()
+        tensors = layers | {encoder.EMBEDDING: embedding}
+        return encoder.first_position_vector(tensors, 1, ids).tolist()
 
     expected = [(a.label, a.article_id, vector(a.text)) for a in by_hand.with_text(awkward)]
-    assert_rows(sequences.frozen_encoder_inference(spark, awkward, model_dir=out), expected, 1e-4)
+    assert_rows(sequences.frozen_encoder_inference(spark, awkward, out, out), expected, 1e-4)
+
+    used = {a[:2] for a in by_hand.articles(awkward) if a.split != "unused"}
+    attached = sequences.encoder_features(spark, awkward, vectors_dir=f"{out}/encoder_vectors")
+    usable = attached.where("status = 'ok'").drop("split", "status")
+    assert_rows(usable, [row for row in expected if row[:2] in used], 1e-4)

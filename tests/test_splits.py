@@ -17,7 +17,7 @@ from tests.support import assert_rows, read_rows, rows_of
 
 def keys(spark, genuine, fake):
     def one_class(label, size):
-        return spark.range(size).select(F.lit(label).alias("label"), F.col("id").alias("article_id"))
+        return spark.range(size).selectExpr(f"{label} as label", "id as article_id")
 
     return one_class(1, genuine).union(one_class(0, fake))
 
@@ -71,8 +71,9 @@ def test_running_totals_cut_a_hot_group_into_small_slices(spark):
     )
     sliced = ranking.with_range_slice(rows, "order", ranking.quantile_bounds(rows, "order"))
     assert sliced.groupBy("group", ranking.SLICE).count().agg(F.max("count")).first()[0] < 1_000
-    totals = ranking.with_running_totals(sliced, ["group"], ["order"], {"total": F.col("order") % 7})
-    plain = F.sum(F.col("order") % 7).over(Window.partitionBy("group").orderBy("order"))
+    amount = F.col("order") % 7
+    totals = ranking.with_running_totals(sliced, ["group"], ["order"], {"total": amount})
+    plain = F.sum(amount).over(Window.partitionBy("group").orderBy("order"))
     assert_rows(totals, rows_of(rows.withColumn("total", plain)))
 
 

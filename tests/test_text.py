@@ -28,8 +28,10 @@ def texts_frame(spark, texts, labels=None):
 def scrambled():
     # Made-up strings of characters with special rules for case, decomposition or category.
     rng = random.Random(3)
-    points = [0x130, 0x3A3, 0x391, 0x1E9E, 0x1C5, 0x301, 0x903, 0x2167, 0xB2, 0xD55C, 0xF900, 0x2260]
-    points += [0x20000, 0x3042, 0x3000, 0x2028, 0x85, 0x0B, 0x00, 0x200D, 0xFFFD, 0x37E, 0x10400]
+    cased = [0x130, 0x3A3, 0x391, 0x1E9E, 0x1C5, 0x2167, 0x10400]
+    decomposing = [0x301, 0x903, 0xD55C, 0xF900, 0x2260, 0x37E]
+    unseen = [0x3000, 0x2028, 0x85, 0x0B, 0x00, 0x200D, 0xFFFD]
+    points = [*cased, *decomposing, *unseen, 0xB2, 0x20000, 0x3042]
     parts = [*map(chr, points), *"aBé_-' \n#$", "ba", "dror", "skeon"]
     return ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(3_000)]
 
@@ -42,7 +44,8 @@ def test_tokens_follow_unicode_rules(spark, scrambled):
 def test_subwords_follow_unicode_rules(spark, tiny, scrambled):
     pieces, texts = by_hand.saved_pieces(tiny), texts_frame(spark, [None, *scrambled])
     expected = [(text, by_hand.piece_ids(text, pieces)) for text in scrambled]
-    assert_rows(texts.select("combined", subwords.piece_ids(spark, pieces)), [(None, None), *expected])
+    result = texts.select("combined", subwords.piece_ids(spark, pieces))
+    assert_rows(result, [(None, None), *expected])
     counts = Counter(word for text in scrambled for word in by_hand.normalised_words(text))
     assert_rows(subwords.segment_words(texts, pieces).select("word", "n"), counts.items())
 
@@ -118,7 +121,10 @@ def test_top_terms_keep_their_bounds_when_the_sketch_overflows(spark):
 
 def test_words_with_the_same_neighbours_get_similar_vectors(spark):
     rng = random.Random(5)
-    frames = {("cat", "dog"): "the furry {} sleeps indoors", ("bond", "share"): "one risky {} pays well"}
+    frames = {
+        ("cat", "dog"): "the furry {} sleeps indoors",
+        ("bond", "share"): "one risky {} pays well",
+    }
     texts = [frame.format(rng.choice(group)) for group, frame in frames.items() for _ in range(400)]
     tokens = texts_frame(spark, [*texts, "alone"]).select(F.split("combined", " ").alias("tokens"))
     vectors = {term: np.array(vector) for term, _, vector in rows_of(learn_vectors(tokens))}
