@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 import numpy as np
 
+from newsieve.constants import PAD
+
 Weights = dict[str, np.ndarray]
 Backward = Callable[[np.ndarray, Weights], None]
 
@@ -29,6 +31,10 @@ class Network:
         """
         raise NotImplementedError
 
+    def logits(self, weights: Weights, inputs: np.ndarray) -> np.ndarray:
+        """Each row's log-odds, when no backward pass will follow."""
+        return self.forward(weights, inputs)[0]
+
     def initial(self, rng: np.random.Generator) -> Weights:
         """Start values: zero biases, fan-in scaled weights and a faint embedding.
 
@@ -74,6 +80,11 @@ def cross_entropy(z: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, np.where(labels == 1, -z, z))
 
 
+def unpadded_lengths(sequences: np.ndarray) -> np.ndarray:
+    """How many positions of each row come before its final run of padding."""
+    return sequences.shape[1] - (sequences[:, ::-1] != PAD).argmax(axis=1)
+
+
 def affine(weights: Weights, layer: str, inputs: np.ndarray) -> np.ndarray:
     """Apply a layer whose weight is stored outputs first."""
     return inputs @ weights[f"{layer}.weight"].T + weights[f"{layer}.bias"]

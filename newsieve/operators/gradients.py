@@ -13,7 +13,7 @@ from newsieve.constants import WEIGHT_DECAY
 from newsieve.functions.vectors import to_matrix
 from newsieve.networks.base import Network, Weights, probability
 from newsieve.operators.partial_sums import Sums, sum_over_tasks
-from newsieve.operators.scoring import in_double, mini_batches
+from newsieve.operators.scoring import batches_of_alike, in_double
 from newsieve.sources.tables import small_frame
 
 
@@ -36,7 +36,7 @@ def mean_gradient(
             inputs = to_matrix(batch["features"], network.input_width)
             labels = batch["label"].to_numpy()
             n_rows += len(labels)
-            for rows in mini_batches(len(labels)):
+            for rows in batches_of_alike(network, inputs):
                 z, backward = network.forward(exact, inputs[rows])
                 backward(probability(z) - labels[rows], gradients)
         return {**gradients, "n": np.float64(n_rows)}

@@ -17,8 +17,8 @@ from newsieve.session import core_count, shuffle_width, unless_configured
 
 Sums = dict[str, np.ndarray]
 
-# How many values one process should be sent to add up: 48 MiB in double precision.
-MAX_FAN_IN = 6 * 2**20
+# How many values one process should be sent to add up: 16 MiB in double precision.
+MAX_FAN_IN = 2**21
 
 # Callers loop, and every pass would leave its shuffle files behind until a garbage collection.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 from newsieve.constants import BATCH_SIZE
 from newsieve.functions.decisions import says_positive, sigmoid
 from newsieve.functions.vectors import to_matrix
-from newsieve.networks.base import Network, Weights
+from newsieve.networks.base import Network, Weights, unpadded_lengths
 
 
 def network_logits(
@@ -43,14 +41,21 @@ def with_decision(frame: DataFrame, z: Column) -> DataFrame:
 def batched_logits(network: Network, weights: Weights, inputs: np.ndarray) -> np.ndarray:
     """Inside a task: the log-odds of any number of rows, a mini-batch at a time."""
     z = np.empty(len(inputs))
-    for rows in mini_batches(len(inputs)):
-        z[rows] = network.forward(weights, inputs[rows])[0]
+    for rows in batches_of_alike(network, inputs):
+        z[rows] = network.logits(weights, inputs[rows])
     return z
 
 
-def mini_batches(n_rows: int, size: int = BATCH_SIZE) -> Iterator[slice]:
-    """Consecutive slices of `size` rows; the last may be short."""
-    return (slice(start, start + size) for start in range(0, n_rows, size))
+def batches_of_alike(network: Network, inputs: np.ndarray) -> list[np.ndarray]:
+    """Row numbers in mini-batches. Sequences of like length go together, so as to skip padding."""
+    if network.embedding:
+        return mini_batches(np.argsort(unpadded_lengths(inputs)))
+    return mini_batches(np.arange(len(inputs)))
+
+
+def mini_batches(order: np.ndarray, size: int = BATCH_SIZE) -> list[np.ndarray]:
+    """Consecutive parts of `size` row numbers; the last may be short."""
+    return [order[start : start + size] for start in range(0, len(order), size)]
 
 
 def in_double(weights: Weights) -> Weights:
