@@ -25,7 +25,7 @@ ITERATIONS = 20
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """An ML pipeline from word tokens to log-odds.
+    """Fitted MLlib stages from word tokens to log-odds.
 
     Trigrams are hashed into a fixed number of features, so there is no vocabulary to fit or hold.
     """

@@ -71,8 +71,9 @@ def tensor_views(shapes: dict[str, tuple[int, ...]], flat: np.ndarray) -> Weight
 
 
 def probability(z: np.ndarray) -> np.ndarray:
-    """The sigmoid, without overflow."""
-    return np.exp(-np.logaddexp(0, -z))
+    """The sigmoid, without overflow and exactly one half at zero."""
+    odds = np.exp(-np.abs(z))
+    return np.where(z >= 0, 1, odds) / (1 + odds)
 
 
 def cross_entropy(z: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,7 +35,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame, *key: str) -> DataFrame:
-    """Deal a small scan out to all cores before heavy per-row work.
+    """Deal a small scan out to all cores, by a unique key or in turns, before per-row work.
 
     A few files with one row group each would keep only a few cores busy. A scan that has several
     partitions per core is returned as it is, so large inputs are never shuffled for this.

@@ -8,6 +8,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from newsieve.constants import CLASS_LABELS
 from newsieve.sources.store import current, new_version
 from newsieve.sources.tables import SchemaError
 
@@ -33,11 +34,14 @@ def land_uploads(uploads: DataFrame, folder: str, joinable: Column) -> None:
     """Write uploads as raw CSV files, in a folder ``class_name=<class>`` for each class.
 
     A file for every upload would swamp the file system, so the small ones that are `joinable` are
-    concatenated, headers and all. Each of the others gets a sub-folder named after its id.
+    concatenated, headers and all. Each of the others gets a sub-folder named after its id. Unknown
+    class names never become paths; they all land as 'other'.
     """
     small = F.octet_length("csv_text") <= MAX_JOINED_UPLOAD_BYTES
     upload = F.when(small & joinable, "joined").otherwise(F.col("file_id").cast("string"))
-    rows = uploads.select("csv_text", "class_name", upload.alias("upload"))
+    known = F.col("class_name").isin(*CLASS_LABELS)
+    class_name = F.when(known, F.col("class_name")).otherwise("other")
+    rows = uploads.select("csv_text", class_name.alias("class_name"), upload.alias("upload"))
     writer = rows.write.partitionBy("class_name", "upload")
     writer.option("maxRecordsPerFile", MAX_JOINED_UPLOADS).text(folder)
 

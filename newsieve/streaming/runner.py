@@ -79,7 +79,7 @@ class StreamJob:
         stream = self.transform(self.arrivals.read_parquet(reader, inbox))
         stored = read_input(spark, data_dir, self.arrivals.table)
         for rows in in_arrival_order(stored, self.arrivals.arrived_at, BACKFILL_INCREMENTS):
-            spread(rows, stored.columns[0]).write.mode("append").parquet(inbox)
+            spread(rows).write.mode("append").parquet(inbox)
             self._catch_up(stream, out_dir)
 
     def _catch_up(self, stream: DataFrame, out_dir: str) -> None:

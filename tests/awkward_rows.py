@@ -74,7 +74,7 @@ def _uploads():
         HEADER + "\n" + "42,same,story,x\n42,same,Story,x\n42,same,,x\n" * 6,
         HEADER + '\n9,big,"' + 'word, ""and""\n' * 20_000 + '",x\n',
     ]
-    classes = ["genuine", "fake", "Genuine"]
+    classes = ["genuine", "fake", "Genuine", "../é" * 100]
     pairs = ((name, text) for name in classes for text in files)
     return [(i, name, at(i % 7), text) for i, (name, text) in enumerate(pairs)]
 
