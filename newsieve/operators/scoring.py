@@ -13,6 +13,10 @@ from newsieve.functions.decisions import says_positive, sigmoid
 from newsieve.functions.vectors import to_matrix
 from newsieve.networks.base import Network, Weights, unpadded_lengths
 
+# The last bits of a matrix product depend on a row's place in its batch. Dropping them lets equal
+# inputs get equal scores.
+LOGIT_DECIMALS = 10
+
 
 def network_logits(
     spark: SparkSession, network: Network, weights: Weights, features: Column | str = "features"
@@ -20,14 +24,15 @@ def network_logits(
     """The log-odds of each row's features, null where they are null.
 
     The weights, whose size the network fixes, are broadcast. The arithmetic is done in double
-    precision, so a score doesn't noticeably depend on the rows that share its batch.
+    precision.
     """
     shared = spark.sparkContext.broadcast(weights)
 
     @F.arrow_udf("double")
     def logits(rows: pa.Array) -> pa.Array:
         z = batched_logits(network, in_double(shared.value), to_matrix(rows, network.input_width))
-        return pc.replace_with_mask(pa.nulls(len(rows), pa.float64()), rows.is_valid(), pa.array(z))
+        values = pa.array(z.round(LOGIT_DECIMALS))
+        return pc.replace_with_mask(pa.nulls(len(rows), pa.float64()), rows.is_valid(), values)
 
     return logits(features)
 

@@ -65,6 +65,14 @@ def test_sequence_scores_and_their_evaluation(spark, request, logit, out, model,
     assert_rows(written, [(split, unscored[split]) for split in ("train", "dev", "test")])
 
 
+@pytest.mark.parametrize("job", [scoring.score_cnn, scoring.score_rnn])
+def test_equal_texts_get_exactly_equal_scores(spark, make_data, tiny, job):
+    texts = [row[1:3] for row in read_rows(tiny, "fake_articles")[:7]]
+    copies = [(i, *texts[i % 7]) for i in range(300)]
+    scores = job(spark, make_data(genuine_articles=copies, fake_articles=[]))
+    assert scores.selectExpr("article_id % 7", "score").distinct().count() <= 7
+
+
 def test_unusable_vectors_are_counted_by_kind(spark, awkward, out):
     scoring.score_encoder_head(spark, awkward, out)
     expected = [("ok", 76), ("null", 1), ("wrong_length", 3), ("not_finite", 5)]
