@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,8 @@ from newsieve.functions.vectors import to_lists, to_matrix
 from newsieve.models import saved
 from newsieve.networks.base import Weights
 from newsieve.networks.encoder import EMBEDDING, first_position_vector, layer_shapes
+from newsieve.operators.sequences import with_sequence
+from newsieve.operators.subwords import piece_ids
 from newsieve.sources.store import current
 
 # The layers are broadcast, so their size is checked before any of them is fetched.
@@ -23,20 +26,24 @@ MAX_LAYER_VALUES = 100_000_000
 
 @dataclass(frozen=True)
 class FrozenEncoder:
-    """The weights of a transformer encoder with `blocks` blocks."""
+    """The weights of a transformer encoder with `blocks` blocks, and its sub-word vocabulary."""
 
     weights: Weights
     blocks: int
+    pieces: Mapping[str, int]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FrozenEncoder:
-        """Load the `encoder.*` rows of `layer_weights` and `token_vectors.encoder_vector`."""
+        """Load `word_pieces`, the `encoder.*` tensors and `token_vectors.encoder_vector`."""
         path = current(spark, folder)
         vectors = saved.stored_vectors(spark, path, "encoder_vector")
-        return cls.from_tables(saved.stored_layers(spark, path), vectors)
+        pieces = saved.load_pieces(spark, path)
+        return cls.from_tables(saved.stored_layers(spark, path), vectors, pieces)
 
     @classmethod
-    def from_tables(cls, layers: DataFrame, token_vectors: DataFrame) -> FrozenEncoder:
+    def from_tables(
+        cls, layers: DataFrame, token_vectors: DataFrame, pieces: Mapping[str, int]
+    ) -> FrozenEncoder:
         """Take depth and inner width from the tables, refusing missing or misshapen tensors."""
         widening = layers.where(F.col("tensor").like("encoder.%.widen.weight"))
         blocks, inner_width = widening.agg(F.count("*"), F.max(F.get("dims", 0))).first()
@@ -46,11 +53,12 @@ class FrozenEncoder:
         if sum(map(math.prod, shapes.values())) > MAX_LAYER_VALUES:
             raise saved.ModelError(f"the encoder has more than {MAX_LAYER_VALUES} parameters")
         embedding = saved.load_embedding(token_vectors, "encoder_vector", ENCODER_WIDTH)
-        return cls({EMBEDDING: embedding, **saved.load_layers(layers, shapes)}, blocks)
+        return cls({EMBEDDING: embedding, **saved.load_layers(layers, shapes)}, blocks, pieces)
 
-    def encode(self, sequences: DataFrame) -> DataFrame:
-        """Replace `input_ids` and `attention_mask` by the first position's `embedding`."""
-        shared, blocks = sequences.sparkSession.sparkContext.broadcast(self.weights), self.blocks
+    def encode(self, articles: DataFrame) -> DataFrame:
+        """Replace a non-null `combined` by the `embedding` of its sequence's first position."""
+        spark = articles.sparkSession
+        shared, blocks = spark.sparkContext.broadcast(self.weights), self.blocks
 
         @F.arrow_udf("array<float>")
         def encode(input_ids: pa.Array, attention_mask: pa.Array) -> pa.Array:
@@ -60,5 +68,6 @@ class FrozenEncoder:
                 vectors[row] = first_position_vector(shared.value, blocks, ids[masks[row]])
             return to_lists(vectors)
 
-        inputs = ("input_ids", "attention_mask")
-        return sequences.withColumn("embedding", encode(*inputs)).drop(*inputs)
+        articles = with_sequence(articles, piece_ids(spark, self.pieces))
+        encoded = articles.withColumn("embedding", encode("input_ids", "attention_mask"))
+        return encoded.drop("combined", "input_ids", "attention_mask")

@@ -14,9 +14,11 @@ from newsieve.constants import MARKERS, TOKEN_COUNT
 from newsieve.functions.vectors import to_lists, to_matrix
 from newsieve.networks.base import Weights
 from newsieve.sources import files
-from newsieve.sources.store import new_version
+from newsieve.sources.store import current, new_version
 from newsieve.sources.tables import SCHEMAS, collect_at_most, small_frame, table_path
 
+MAX_PIECES_FILE_BYTES = 2**22
+
 
 class ModelError(ValueError):
     """A saved model is incomplete or doesn't have the expected shape."""
@@ -94,10 +96,19 @@ def pieces_table(spark: SparkSession, pieces: Mapping[str, int]) -> DataFrame:
 
 
 def load_pieces(spark: SparkSession, path: str) -> dict[str, int]:
-    """The sub-word vocabulary in a data or model folder: each piece's token id."""
-    stored = model_table(spark, path, "word_pieces", SCHEMAS["word_pieces"])
-    table = collect_at_most(stored, TOKEN_COUNT, "word_pieces")
-    pieces = dict(zip(table["piece"].to_pylist(), table["token_id"].to_pylist()))
+    """A sub-word vocabulary as each piece's token id.
+
+    `path` is a data or model folder with `word_pieces`, or a ``.txt`` file with a piece per line.
+    """
+    if path.endswith(".txt"):
+        if files.describe(spark, path)["bytes"] > MAX_PIECES_FILE_BYTES:
+            raise ModelError(f"{path} is too large for a vocabulary")
+        lines = files.read_bytes(spark, path).splitlines()
+        pieces = {line.decode(): token_id for token_id, line in enumerate(lines)}
+    else:
+        stored = model_table(spark, current(spark, path), "word_pieces", SCHEMAS["word_pieces"])
+        table = collect_at_most(stored, TOKEN_COUNT, "word_pieces")
+        pieces = dict(zip(table["piece"].to_pylist(), table["token_id"].to_pylist()))
     if not MARKERS.items() <= pieces.items():
         raise ModelError(f"word_pieces doesn't hold the markers {MARKERS}")
     if not set(pieces.values()) <= set(range(TOKEN_COUNT)):

@@ -1,7 +1,8 @@
 """Batch jobs. Each takes a session and a data folder and returns its main result.
 
 A job that writes takes `out_dir`; without it, it writes to a new folder under
-`spark.checkpoint.dir`. A job that applies a saved model takes `model_dir`; without it, the model's
-tables are looked for in the data folder. Where SQL can state a job's result, the statement lies in
-the `_sql` module beside the job, and the tests compare the two.
+`spark.checkpoint.dir`. A saved model (`model_dir`), a sub-word vocabulary (`pieces_path`) and
+encoder vectors (`vectors_dir`) are looked for in the data folder unless they are named. Where SQL
+can state a job's result, the statement lies in the `_sql` module beside the job, and the tests
+compare the two.
 """

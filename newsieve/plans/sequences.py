@@ -22,21 +22,29 @@ from newsieve.sources.files import output_folder
 from newsieve.sources.store import replace_table
 
 
-def subword_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def subword_segments(
+    spark: SparkSession, data_dir: str, pieces_path: str | None = None
+) -> DataFrame:
     """Normalise the corpus's words and cut each into pieces of the supplied vocabulary."""
-    return subwords.segment_words(read_texts(spark, data_dir), load_pieces(spark, data_dir))
+    pieces = load_pieces(spark, pieces_path or data_dir)
+    return subwords.segment_words(read_texts(spark, data_dir), pieces)
 
 
-def encode_subword_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def encode_subword_ids(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pieces_path: str | None = None
+) -> DataFrame:
     """Encode every article as 256 sub-word ids with a mask, stored as `encoded` for reuse."""
-    ids = subwords.piece_ids(spark, load_pieces(spark, data_dir))
+    ids = subwords.piece_ids(spark, load_pieces(spark, pieces_path or data_dir))
     encoded = with_sequence(read_texts(spark, data_dir), ids).drop("combined")
     return replace_table(encoded, f"{output_folder(spark, out_dir)}/encoded")
 
 
-def truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def truncation_report(
+    spark: SparkSession, data_dir: str, pieces_path: str | None = None
+) -> DataFrame:
     """Show per class how much text 256 positions cut off, how much is padding or unknown."""
-    return subwords.measure_truncation(read_texts(spark, data_dir), load_pieces(spark, data_dir))
+    pieces = load_pieces(spark, pieces_path or data_dir)
+    return subwords.measure_truncation(read_texts(spark, data_dir), pieces)
 
 
 def sequence_vocab(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,8 +89,7 @@ def encode_articles(
     encoder: FrozenEncoder, spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the encoder's first-position `embedding` of every article that has text."""
-    ids = subwords.piece_ids(spark, load_pieces(spark, data_dir))
-    vectors = encoder.encode(with_sequence(read_texts(spark, data_dir), ids).drop("combined"))
+    vectors = encoder.encode(read_texts(spark, data_dir))
     return replace_table(vectors, f"{output_folder(spark, out_dir)}/encoder_vectors")
 
 

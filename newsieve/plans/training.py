@@ -14,7 +14,7 @@ The four `train_*` jobs write the same set of outputs:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +67,12 @@ def train_cnn(
     out_dir: str | None = None,
     sizes: SplitSizes | None = None,
     recipe: Recipe = Recipe(),
+    pieces_path: str | None = None,
 ) -> DataFrame:
     """Train the convolutional classifier, embedding included, on sub-word ids."""
-    return _train_on_pieces(spark, data_dir, out_dir, sizes, recipe, Convolutional())
+    pieces = load_pieces(spark, pieces_path or data_dir)
+    articles = read_split(spark, data_dir, sizes)
+    return _train_on_pieces(articles, pieces, Convolutional(), recipe, out_dir)
 
 
 def train_rnn(
@@ -78,9 +81,12 @@ def train_rnn(
     out_dir: str | None = None,
     sizes: SplitSizes | None = None,
     recipe: Recipe = Recipe(),
+    pieces_path: str | None = None,
 ) -> DataFrame:
     """Train the bidirectional recurrent classifier, embedding included, on sub-word ids."""
-    return _train_on_pieces(spark, data_dir, out_dir, sizes, recipe, Recurrent())
+    pieces = load_pieces(spark, pieces_path or data_dir)
+    articles = read_split(spark, data_dir, sizes)
+    return _train_on_pieces(articles, pieces, Recurrent(), recipe, out_dir)
 
 
 def train_encoder_head(
@@ -150,15 +156,13 @@ def resume_training(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _train_on_pieces(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    sizes: SplitSizes | None,
-    recipe: Recipe,
+    articles: DataFrame,
+    pieces: Mapping[str, int],
     network: Network,
+    recipe: Recipe,
+    out_dir: str | None,
 ) -> DataFrame:
-    pieces = load_pieces(spark, data_dir)
-    examples = with_piece_features(read_split(spark, data_dir, sizes), pieces)
+    examples = with_piece_features(articles, pieces)
 
     def as_model(state: TrainingState) -> SequenceModel:
         return SequenceModel(network, state.weights(network), pieces)

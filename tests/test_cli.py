@@ -23,6 +23,11 @@ def test_import_train_and_evaluate(spark, tmp_path):
     report = run(spark, f"evaluate_logistic {tables} {folders}").select("split", "n", "accuracy")
     assert_rows(report, [("train", 12, 1.0), ("dev", 4, 1.0), ("test", 4, 1.0)])
 
+    pieces = ["[PAD]", *(f"[spare{i}]" for i in range(1, 100)), "[UNK]", "[CLS]", "[SEP]"]
+    (tmp_path / "vocab.txt").write_text("\n".join([*pieces, "mini", "##ster"]) + "\n")
+    words = run(spark, f"subword_segments --input {tmp_path}/tables --pieces {tmp_path}/vocab.txt")
+    assert_rows(words.where("word = 'minister'"), [("minister", 12, [103, 104])])
+
     run(spark, f"split_counts {tables} --output {tmp_path}/eval")
     assert read_table(spark, f"{tmp_path}/eval/split_counts").count() == 8
 

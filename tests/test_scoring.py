@@ -184,6 +184,7 @@ def test_a_saved_encoder_gives_each_article_its_vector(spark, awkward, pieces, o
     tables = {
         "layer_weights": saved.layers_table(spark, layers),
         "token_vectors": saved.embedding_table(spark, embedding, "encoder_vector"),
+        "word_pieces": saved.pieces_table(spark, pieces),
     }
     saved.save_tables(tables, out)
 
