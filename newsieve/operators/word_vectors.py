@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.constants import EMBEDDING_WIDTH
-from newsieve.functions.text import with_successors
 from newsieve.functions.vectors import to_lists
 from newsieve.operators.partial_sums import Sums, sum_over_tasks
 from newsieve.sources.files import checkpoint
 
-# Neighbouring terms are hashed into this many contexts, which bounds a term's profile.
+# Terms up to REACH places away are hashed into this many contexts, which bounds a term's profile.
+REACH = 2
 CONTEXTS = 1_024
 
 # Added to observed and expected counts alike. Thin evidence then says little, and a rare term's
@@ -32,22 +32,26 @@ _BLOCK_ROWS = 256
 
 
 def context_profiles(texts: DataFrame) -> DataFrame:
-    """Per `term`: its occurrences `n`, and how often each context lies within two places of it.
+    """Per `term`: its occurrences `n`, and how often each context lies within reach of it.
 
     `texts` has an array column `tokens`, of words or of ids.
     """
-    runs = texts.select(F.inline(with_successors("tokens")))
-    # Each token is listed once without a neighbour, which counts it and keeps a lone term.
-    pairs = runs.selectExpr(
-        "stack(5, first, null, true, first, second, false, second, first, false,"
-        " first, third, false, third, first, false) as (term, neighbour, itself)"
-    ).where(F.col("itself") | (F.col("term").isNotNull() & F.col("neighbour").isNotNull()))
-    context = F.when(~F.col("itself"), F.pmod(F.hash("neighbour"), F.lit(CONTEXTS)))
-    counts = pairs.groupBy("term", context.alias("context")).count()
-    alone = F.col("context").isNull()
+    beyond = F.array_repeat(F.lit(None).cast("int"), REACH)
+    hashed = F.transform("tokens", lambda token: F.pmod(F.hash(token), F.lit(CONTEXTS)))
+    shifted = [
+        F.slice("contexts", 1 + REACH + offset, F.size("tokens")).alias(f"at_{offset + REACH}")
+        for offset in range(-REACH, REACH + 1)
+        if offset
+    ]
+    tokens = texts.withColumn("contexts", F.concat(beyond, hashed, beyond)).select(
+        F.inline(F.arrays_zip(F.col("tokens").alias("term"), *shifted))
+    )
+    pairs = tokens.select("term", F.explode(F.array(*tokens.columns[1:])).alias("context"))
+    # Places beyond the text count as a null context, so every token adds the same number of pairs.
+    entry = F.when(F.col("context").isNotNull(), F.struct("context", "count"))
+    counts = pairs.groupBy("term", "context").count()
     return counts.groupBy("term").agg(
-        F.sum(F.when(alone, F.col("count"))).alias("n"),
-        F.collect_list(F.when(~alone, F.struct("context", "count"))).alias("profile"),
+        F.expr(f"sum(count) div {len(shifted)}").alias("n"), F.collect_list(entry).alias("profile")
     )
 
 

@@ -50,7 +50,8 @@ def read_raw_files(reader: DataFrameReader | DataStreamReader, folder: str) -> D
     """One row per file under `folder`, from a batch or a streaming reader.
 
     A file's class is the name of its own folder, unless it lies under ``class_name=<class>``. A
-    file named like ``123.csv`` has that `file_id`; any other gets a hash of its `path`.
+    file named like ``123.csv``, or an upload that was landed alone, has that number as `file_id`;
+    any other gets a hash of its `path`. Spark reads no row from a file of zero bytes.
     """
     files = reader.schema(RAW_SCHEMA).text(folder, wholetext=True, recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
@@ -58,8 +59,9 @@ def read_raw_files(reader: DataFrameReader | DataStreamReader, folder: str) -> D
     def part(pattern: str) -> Column:
         return F.nullif(F.regexp_extract(path, pattern, 1), F.lit(""))
 
+    number = F.coalesce(part(r"/([0-9]+)\.csv$"), part("/upload=(-?[0-9]+)/"))
     return files.select(
-        F.coalesce(part(r"/([0-9]+)\.csv$").try_cast("bigint"), F.xxhash64(path)).alias("file_id"),
+        F.coalesce(number.try_cast("bigint"), F.xxhash64(path)).alias("file_id"),
         F.coalesce(part(".*/class_name=([^/]+)/"), part("([^/]+)/[^/]+$")).alias("class_name"),
         path.alias("path"),
         "csv_text",

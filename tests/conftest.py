@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from newsieve.session import build_session
-from tests import awkward_rows
-from tests.support import write_tables
+from tests import awkward_rows, by_hand
+from tests.support import read_rows, write_tables
 
 MODEL_TABLES = ("word_pieces", "token_vectors", "layer_weights", "term_weights")
 
@@ -69,6 +69,20 @@ def empty(make_data):
     return make_data(**dict.fromkeys(awkward_rows.tables(), ()))
 
 
+@pytest.fixture(scope="session")
+def other_held_out(make_data, tiny):
+    """The tiny sample with made-up texts in place of all but the train articles'."""
+    train = {article[:2] for article in by_hand.articles(tiny) if article.split == "train"}
+    tables = {
+        table: [
+            row if (label, row[0]) in train else (row[0], "new", "words " * 500)
+            for row in read_rows(tiny, table)
+        ]
+        for label, table in enumerate(("fake_articles", "genuine_articles"))
+    }
+    return make_data(**tables)
+
+
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")

@@ -134,6 +134,12 @@ def test_a_learned_feature_model_generalises_and_reloads(spark, medium, out, job
     assert_rows(again.select(scores.columns), rows_of(scores))
 
 
+@pytest.mark.parametrize("job", [fitting.trigram_classifier, fitting.pooled_classifier])
+def test_held_out_texts_do_not_influence_learned_features(spark, tiny, other_held_out, job):
+    first, second = (job(spark, data).where("split = 'train'") for data in (tiny, other_held_out))
+    assert_rows(first, rows_of(second), 1e-6)
+
+
 def expected_report(folder):
     used = by_hand.with_text(folder)
     logits = WordCountProblem.of(folder).logits([a.text for a in used])

@@ -66,6 +66,13 @@ def test_preparing_again_replaces_the_processed_files(spark, make_data, out):
         ]
 
 
+def test_a_refused_upload_is_quarantined_under_its_own_id(spark, make_data, out):
+    uploads = [(77, "fake", at(0), "id,body"), (78, "fake", at(0), "")]
+    intake.prepare_corpus(spark, make_data(csv_uploads=uploads), out)
+    quarantine = read_table(spark, f"{out}/quarantine").select("file_id", "reason")
+    assert_rows(quarantine, [(77, "wrong_header"), (78, "wrong_header")])
+
+
 def test_uploads_land_in_few_files_and_a_torn_one_stays_apart(spark, make_data, out):
     # The made-up torn upload opens a quote and never closes it.
     uploads = [(i, "fake", at(0), f'{HEADER}\n{i},"a",b') for i in range(1, 200)]

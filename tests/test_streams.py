@@ -7,9 +7,20 @@ from pyspark.errors import StreamingQueryException
 
 from newsieve.plans import intake_sql
 from newsieve.sources import files
+from newsieve.sources.store import AppendTable
 from newsieve.streaming import feed, feed_sql, logs, logs_sql, uploads
 from tests.support import assert_matches_sql, read_rows, write_rows
 
+# A file of zero bytes in the inbox gives no row, so it is neither processed nor quarantined.
+QUARANTINED = {
+    "csv_uploads": f"""
+        SELECT sum(n_too_wide + n_bad_id + (NOT accepted)::INT) AS n
+        FROM ({intake_sql.CSV_INTAKE_REPORT}) JOIN csv_uploads USING (file_id)
+        WHERE length(csv_text) > 0""",
+    "article_feed": """
+        SELECT count(DISTINCT event_id) AS n FROM article_feed WHERE title || text IS NULL""",
+}
+
 
 def deliver(inbox, table, name, rows):
     if table != "csv_uploads":
@@ -50,6 +61,10 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(
         job(spark, awkward, out, inbox)
     assert_matches_sql(job(spark, awkward, out, inbox), statement, awkward)
 
+    if table in QUARANTINED:
+        quarantine = AppendTable(spark, f"{out}/quarantine", "reason string").read()
+        assert_matches_sql(quarantine.selectExpr("count(reason) n"), QUARANTINED[table], awkward)
+
 
 def test_days_are_utc_days_in_any_session(spark, awkward, tmp_path, out):
     inbox = str(tmp_path / "inbox")
