@@ -1,0 +1,40 @@
+"""Rebuilding CSV records from the lines of a file that many tasks read at once.
+
+A task that starts in the middle of a file can't tell whether a line break ends a record or lies
+inside quotes. With sound quoting it ends one exactly where an even number of quotes precedes it,
+and that number is a running total.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from newsieve.operators.csv_records import is_well_quoted, split_fields
+from newsieve.operators.ranking import SLICE, with_running_totals
+
+
+def records_from_lines(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    """The `fields` of every record after each file's header.
+
+    `lines` has each `line` with its file's `path`, the `block` of the file that it was read from
+    and a `serial` number within that block. Another header or a stray quote is an error.
+    """
+    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"')))
+    sliced = lines.withColumnRenamed("block", SLICE).withColumn("quotes", quotes)
+    counted = with_running_totals(sliced, ["path"], ["serial"], {"so_far": F.col("quotes")})
+    opens_record = ((F.col("so_far") - F.col("quotes")) % 2 == 0).cast("int")
+    numbered = with_running_totals(counted, ["path"], ["serial"], {"number": opens_record})
+
+    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "serial", "line")))
+    joined = F.array_join(in_order["line"], "\n")
+    records = numbered.groupBy("path", "number").agg(
+        F.regexp_replace(joined, r"\r\z", "").alias("record")
+    )
+    fields, is_header = split_fields(F.col("record")), F.col("number") == 1
+    fault = F.format_string("%s: record %d has a wrong header or a stray quote", "path", "number")
+    sound = is_well_quoted("record") & (~is_header | (fields == F.lit(list(header))))
+    wanted = F.when(sound, ~is_header & (F.col("record") != "")).otherwise(F.raise_error(fault))
+    return records.where(wanted).select(fields.alias("fields"))

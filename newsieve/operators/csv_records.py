@@ -65,7 +65,12 @@ def unless_missing(value: Column) -> Column:
 
 def is_regular(csv_text: str = "csv_text") -> Column:
     """Whether a file has the right header and sound quoting, so that another can follow it."""
-    return F.col(csv_text).rlike(_HEADER) & F.col(csv_text).rlike(_WELL_QUOTED)
+    return F.col(csv_text).rlike(_HEADER) & is_well_quoted(csv_text)
+
+
+def is_well_quoted(csv_text: str) -> Column:
+    """Whether quotes only enclose whole fields, or stand doubled inside such fields."""
+    return F.col(csv_text).rlike(_WELL_QUOTED)
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -76,7 +81,9 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     records = F.transform(
         F.regexp_extract_all("csv_text", F.lit(_RECORD), 0),
-        lambda raw: F.struct(raw.alias("raw"), _fields(raw).alias("fields")),
+        lambda raw: F.struct(
+            raw.alias("raw"), F.transform(split_fields(raw), unless_missing).alias("fields")
+        ),
     )
     whole = F.array(F.struct(F.col("csv_text").alias("raw"), F.lit(None).alias("fields")))
     content = F.when(F.col("csv_text").rlike(_HEADER), records).otherwise(whole)
@@ -125,12 +132,12 @@ def account_for_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _fields(record: Column) -> Column:
-    """A record's values, unquoted, with nulls for missing ones."""
+def split_fields(record: Column) -> Column:
+    """A record's values, unquoted."""
 
     def unquoted(field: Column) -> Column:
         inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(F.transform(fields, unquoted), unless_missing)
+    return F.transform(fields, unquoted)

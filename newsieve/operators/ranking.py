@@ -68,7 +68,7 @@ def with_running_totals(
     return (
         inside.join(offsets, cell)
         .withColumns({n: F.col(n) + F.col("_before")[n] for n in amounts})
-        .drop("_before", SLICE)
+        .drop("_before")
     )
 
 
@@ -78,7 +78,8 @@ def with_shuffled_position(
     """Add `position`, from 1 in each group, along a hash whose values don't repeat in bulk."""
     keyed = frame.withColumn("_key", hex_key)
     sliced = keyed.withColumn(SLICE, hash_slice(frame.sparkSession, "_key"))
-    return with_running_totals(sliced, group, ["_key", *ties], {"position": F.lit(1)}).drop("_key")
+    numbered = with_running_totals(sliced, group, ["_key", *ties], {"position": F.lit(1)})
+    return numbered.drop("_key", SLICE)
 
 
 def with_sorted_position(frame: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:

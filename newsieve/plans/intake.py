@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from newsieve.constants import CLASS_LABELS
 from newsieve.functions.shuffling import shuffle_key
 from newsieve.operators import csv_records
+from newsieve.operators.csv_lines import records_from_lines
 from newsieve.operators.ranking import with_sorted_position
 from newsieve.plans.inputs import read_corpus
 from newsieve.session import spread
 from newsieve.sources import csv_files
 from newsieve.sources.files import checkpoint, output_folder
 from newsieve.sources.store import new_version, replace_table
-from newsieve.sources.tables import read_input, table_path
+from newsieve.sources.tables import SchemaError, read_input, table_path
 
 
 def read_class_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,19 +76,28 @@ def import_class_exports(
 ) -> DataFrame:
     """Turn `genuine.csv` and `fake.csv` into the two class tables that the other jobs read.
 
-    Each is a file or a folder of files with at least the columns `title` and `text`. Articles
-    are numbered in reading order. `out_dir` can then be given to any job as its input.
+    Each is a file, or a folder of files, of any size with at least the columns `title` and `text`.
+    Articles get new ids. `out_dir` can then be given to the command line as any job's input.
     """
     with new_version(spark, output_folder(spark, out_dir)) as tables:
         for name, label in CLASS_LABELS.items():
-            articles = csv_files.read_class_export(spark, f"{data_dir}/{name}.csv").select(
-                (2 * F.monotonically_increasing_id() + label).alias("article_id"),
-                csv_records.unless_missing(F.col("title")).alias("title"),
-                csv_records.unless_missing(F.col("text")).alias("text"),
-            )
+            article_id = (2 * F.monotonically_increasing_id() + label).alias("article_id")
+            articles = _read_export(spark, f"{data_dir}/{name}.csv").select(article_id, "*")
             articles.write.parquet(table_path(tables, f"{name}_articles"))
     return read_corpus(spark, tables)
 
 
+def _read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Title and text of every record. Only files too large for one task are shuffled."""
+    header, wanted = csv_files.read_header(spark, path), ("title", "text")
+    absent = [name for name in wanted if name not in header]
+    if absent:
+        raise SchemaError(f"{path}: the header has no {' and no '.join(absent)}")
+    large = records_from_lines(csv_files.read_large_file_lines(spark, path), header)
+    records = csv_files.read_small_files(spark, path, header).union(large)
+    values = {name: F.get("fields", header.index(name)) for name in wanted}
+    return records.select(*(csv_records.unless_missing(v).alias(n) for n, v in values.items()))
+
+
 def _parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_records.parse_files(spread(read_input(spark, data_dir, "csv_uploads"), "file_id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
@@ -10,7 +12,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from newsieve.constants import CLASS_LABELS
 from newsieve.sources.store import current, new_version
-from newsieve.sources.tables import SchemaError
 
 # Doubled quotes, ordinary backslashes, and no trimming. Left unset, the character that escapes the
 # escape is NUL, which the reader would then drop from texts.
@@ -29,6 +30,9 @@ PROCESSED_SCHEMA = "position bigint, article_id bigint, combined string, label i
 MAX_JOINED_UPLOADS = 256
 MAX_JOINED_UPLOAD_BYTES = 256 * 1_024
 
+# Spark's CSV reader gives a file with quoted line breaks to one task, which is fine up to here.
+MAX_UNSPLIT_FILE_BYTES = 2**30
+
 
 def land_uploads(uploads: DataFrame, folder: str, joinable: Column) -> None:
     """Write uploads as raw CSV files, in a folder ``class_name=<class>`` for each class.
@@ -83,12 +87,27 @@ def read_processed(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("label", "position", "article_id", "combined")
 
 
-def read_class_export(spark: SparkSession, path: str) -> DataFrame:
-    """Title and text from CSV files of any size whose header names these among other columns."""
-    reader = spark.read.options(multiLine=True, **DIALECT)
-    header = [name or "" for name in reader.csv(path).first() or ()]
-    absent = sorted({"title", "text"} - set(header))
-    if absent:
-        raise SchemaError(f"{path}: the header has no {' and no '.join(absent)}")
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first line of a CSV file, or of one file of a folder."""
+    first = spark.read.options(multiLine=True, **DIALECT).csv(path).first()
+    return [name or "" for name in first or ()]
+
+
+def read_small_files(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The `fields` of each record in the files that one task can read. Headers must match."""
     schema = StructType([StructField(name, StringType()) for name in header])
-    return reader.csv(path, schema, header=True, enforceSchema=False).select("title", "text")
+    reader = spark.read.options(multiLine=True, **DIALECT)
+    rows = reader.csv(path, schema, header=True, enforceSchema=False)
+    small = rows.where(F.col("_metadata.file_size") <= MAX_UNSPLIT_FILE_BYTES)
+    return small.select(F.array("*").alias("fields"))
+
+
+def read_large_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the other files, read block by block, with what is needed to order them."""
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_FILE_BYTES).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
+    )

@@ -7,9 +7,12 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from newsieve.operators.csv_records import MISSING_MARKERS
 from newsieve.plans import intake, intake_sql
+from newsieve.session import unless_configured
+from newsieve.sources import csv_files
 from newsieve.sources.store import read_table
 from newsieve.sources.tables import SchemaError
 from tests.awkward_rows import HEADER, at
@@ -92,6 +95,35 @@ def test_class_exports_become_the_class_tables(spark, tmp_path, out):
     assert corpus.select("article_id").distinct().count() == 3
 
 
+@pytest.fixture
+def small_blocks(spark, monkeypatch):
+    """Treat files of over 100 bytes as too large for one task, and read them in many blocks."""
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_FILE_BYTES", 100)
+    with unless_configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        yield
+
+
+def test_a_large_export_is_read_in_blocks_that_cut_through_records(spark, tmp_path, small_blocks):
+    # Made-up texts full of quotes and line breaks; one spans several blocks.
+    rng, expected = random.Random(2), [(0, "small file")]
+    (tmp_path / "fake.csv").mkdir()
+    (tmp_path / "fake.csv" / "small.csv").write_text(",title,text\n0,small,file\n")
+    for label, name, end in ((1, "genuine.csv", "\r\n"), (0, "fake.csv/large.csv", "\n")):
+        texts = ["".join(rng.choices('aé,"\n', k=rng.randint(0, 60))) for _ in range(300)]
+        texts[150] = 'line "x"\r\n\n' * 600
+        with (tmp_path / name).open("w", newline="", encoding="utf-8") as file:
+            rows = [["", "title", "text"], [], *([i, "T", text] for i, text in enumerate(texts))]
+            csv.writer(file, lineterminator=end).writerows(rows)
+        expected += [(label, f"T {text}" if text else None) for text in texts]
+    assert_rows(intake.import_class_exports(spark, str(tmp_path)).drop("article_id"), expected)
+
+
+def test_a_stray_quote_in_a_large_export_is_an_error(spark, tmp_path, small_blocks):
+    (tmp_path / "genuine.csv").write_text('title,text\na 5" disk,b\n' + "c,d\n" * 50)
+    with pytest.raises(PySparkException, match="record 2 has a wrong header or a stray quote"):
+        intake.import_class_exports(spark, str(tmp_path))
+
+
 def test_a_class_export_without_text_is_refused(spark, tmp_path, out):
     (tmp_path / "genuine.csv").write_text("title,body\na,b\n")
     with pytest.raises(SchemaError, match="no text"):

@@ -74,7 +74,7 @@ def test_running_totals_cut_a_hot_group_into_small_slices(spark):
     amount = F.col("order") % 7
     totals = ranking.with_running_totals(sliced, ["group"], ["order"], {"total": amount})
     plain = F.sum(amount).over(Window.partitionBy("group").orderBy("order"))
-    assert_rows(totals, rows_of(rows.withColumn("total", plain)))
+    assert_rows(totals.drop(ranking.SLICE), rows_of(rows.withColumn("total", plain)))
 
 
 def test_sorted_positions_cut_through_a_hot_key(spark):
