@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -74,11 +73,12 @@ def in_arrival_order(frame: DataFrame, arrived_at: str, parts: int) -> list[Data
     """Cut a table into up to `parts` instalments of about equal size along a non-null time."""
     if parts == 1:
         return [frame]
-    instant = F.unix_seconds(arrived_at)
     shares = [part / parts for part in range(1, parts)]
-    cuts = frame.select(instant.alias("instant")).approxQuantile("instant", shares, 0.01)
-    bounds = [-math.inf, *sorted(set(cuts)), math.inf]
-    return [frame.where((instant > start) & (instant <= end)) for start, end in pairwise(bounds)]
+    seconds = frame.select(F.unix_seconds(arrived_at).alias("s")).approxQuantile("s", shares, 0.01)
+    # Comparing the bare column lets the scan skip files that lie outside an instalment.
+    past = [F.col(arrived_at) > F.timestamp_seconds(F.lit(cut)) for cut in sorted(set(seconds))]
+    spans = pairwise([F.lit(True), *past, F.lit(False)])
+    return [frame.where(past_start & ~past_end) for past_start, past_end in spans]
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> pa.Table:

@@ -11,6 +11,7 @@ from newsieve.operators.splits import with_split
 from newsieve.plans import run_reports, words
 from newsieve.plans.inputs import read_corpus
 from newsieve.session import core_count, spread
+from newsieve.sources.tables import in_arrival_order, read_input
 
 
 @pytest.fixture
@@ -52,6 +53,15 @@ def test_no_window_sorts_the_rows_of_a_whole_group(spark, tiny, plan_of, job):
     assert "SinglePartition" not in plan
 
 
+def test_instalments_cover_a_table_and_their_bounds_reach_the_scan(spark, small, plan_of):
+    feed = read_input(spark, small, "article_feed")
+    instalments = in_arrival_order(feed, "received_at", 3)
+    sizes = [instalment.count() for instalment in instalments]
+    assert sum(sizes) == feed.count() and min(sizes) > sum(sizes) / 4
+    assert "GreaterThan(received_at" in plan_of(instalments[1])
+    assert "LessThanOrEqual(received_at" in plan_of(instalments[1])
+
+
 def test_the_worst_errors_are_cut_down_before_the_shuffle(spark, tiny, plan_of):
     plan = plan_of(run_reports.worst_errors(spark, tiny))
     assert "row_number(), 10, Partial" in plan
