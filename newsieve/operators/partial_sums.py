@@ -13,16 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from newsieve.session import core_count, shuffle_width, unless_configured
+from newsieve.session import PROMPT_SHUFFLE_CLEANUP, core_count, shuffle_width, unless_configured
 
 Sums = dict[str, np.ndarray]
 
 # How many values one process should be sent to add up: 16 MiB in double precision.
 MAX_FAN_IN = 2**21
 
-# Callers loop, and every pass would leave its shuffle files behind until a garbage collection.
-_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 _BLOCK_SCHEMA = "block int, name string, start int, dtype string, content binary"
 
 
@@ -66,7 +63,7 @@ def sum_over_tasks(
         reducers = max(core_count(spark), math.ceil(senders * n_values / MAX_FAN_IN))
         reducers = min(reducers, math.ceil(n_values / block_size))
         blocks = blocks.repartitionById(reducers, "block").mapInArrow(merge, _BLOCK_SCHEMA)
-        settings = _PROMPT_CLEANUP
+        settings = PROMPT_SHUFFLE_CLEANUP
     with unless_configured(spark, settings):
         fetched = blocks.toArrow()
 

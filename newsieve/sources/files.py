@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,18 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/newsieve-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared folder, and remove it when the block ends."""
+    folder = new_folder(spark)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or else a new one in the shared folder."""
     return out_dir or new_folder(spark)
