@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from newsieve.llm.arrays import Ragged
 
+Model = TypeVar("Model")
+
 LAST_ID = 2**63 - 1
 
 # Kernels need some tens of bytes per byte of text, so they get less than a whole Arrow batch.
@@ -54,6 +57,15 @@ def map_texts(
     return F.arrow_udf(over_slices, result_type)(whole_text())
 
 
+def broadcast_model(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Send a dataclass of bounded size to each executor once. Tasks call the result to get it.
+
+    Only the fields are broadcast, so that executors need no copy of this package to read them.
+    """
+    kind, fields = type(model), spark.sparkContext.broadcast(dict(vars(model)))
+    return lambda: kind(**fields.value)
+
+
 def unpack(result: Column, *names: str) -> dict[str, Column]:
     """Fields of a struct column, for ``withColumns``. Spark computes the struct only once."""
     return {name: result[name] for name in names}
