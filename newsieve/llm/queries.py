@@ -5,18 +5,81 @@ Texts and token ids are reported as digests, so that two runs can be compared ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsieve.llm import jaccard, substrings
+from newsieve.llm import (
+    bpe,
+    jaccard,
+    language,
+    packing,
+    pii,
+    prefix_forest,
+    substrings,
+    threshold_search,
+    toxicity,
+    warc,
+)
+from newsieve.llm.pii_kinds import BASE_KINDS
+from newsieve.sources import files
 from newsieve.sources.tables import table_path
 
+QUERY_EVERY = 20
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A Parquet table of the data folder, with all its columns."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base kinds, and all spans."""
+    found = pii.find_personal_data(read(spark, data_dir, "documents"))
+    names = [kind.name for kind in BASE_KINDS]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spelled, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in names),
+        F.sha2(listed(of_kinds(*names)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.coalesce(F.array_max("spans.score"), F.lit(0.0)).alias("top_score"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that learned nothing from the held-out fifth."""
+    docs, held_out = read(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
+    coded = bpe.round_trip(read(spark, data_dir, "documents"), bpe.load_vocabulary())
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that learned nothing from the held-out quarter."""
+    docs, held_out = read(spark, data_dir, "documents"), _in_fold(2, of=4)
+    predicted = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at 5-word shingles and a similarity of 0.75."""
     return jaccard.similarity_join(read(spark, data_dir, "documents"))
@@ -28,3 +91,44 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     kept = F.trim(F.regexp_replace(text, r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens."""
+    return packing_plan(read(spark, data_dir, "documents"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """What `packing.pack` returns, with a checksum in place of the ids, which aren't shuffled."""
+    pieces = packing.cut_pieces(docs, bpe.load_vocabulary()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    )
+    return packing.place_pieces(pieces, packing.group_count(docs))
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest integer inner product."""
+    vectors = read(spark, data_dir, "embeddings")
+    return threshold_search.exact_top_k(vectors, _query_vectors(vectors))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product that were found."""
+    vectors = read(spark, data_dir, "embeddings")
+    return prefix_forest.nearest_neighbours(vectors, _query_vectors(vectors))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages as WARC files, and describe each page's record as it is read back."""
+    archives = warc.write_archives(read(spark, data_dir, "pages"), files.output_folder(spark, out_dir))
+    digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
+    records = warc.read_archives(archives)
+    return records.select("page_id", "payload_bytes", digest, "record_type", "refers_to")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
+def _query_vectors(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.col("vec_id") % QUERY_EVERY == 0)

@@ -43,28 +43,15 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
     empty texts have no words and stay. A null id counts as the largest. Rows equal in id and text
     are one document listed twice: neither is earlier, and both get the same result.
     """
-    if window < 1:
-        raise ValueError("a window has at least one word")
-    lengths = [window]
-    while lengths[0] >= 2 * FIRST_WINDOW:
-        lengths.insert(0, (lengths[0] + 1) // 2)
+    row = F.col("row").withField("n_words", F.col("n_words"))
+    row = row.withField("n_removed", F.col("n_removed"))
+    return _cut_rows(docs, window, block_bytes).select(row.alias("row")).select("row.*")
 
-    with scratch_tables(docs.sparkSession) as stage:
-        candidates = _as_passages(docs)
-        for _, survivors in _levels(candidates, lengths[:-1], window, stage, block_bytes):
-            candidates = survivors
-        cuts = staged(
-            _later_occurrences(candidates, window, block_bytes)
-            .groupBy("order_id", "text_key")
-            .agg(F.collect_set(F.struct("first_word", "n_words")).alias("cuts"))
-        )
 
-    rows = docs.select(F.struct("*").alias("row"), *row_keys())
-    cut = F.arrow_udf(_cut_texts, "text string, n_words long, n_removed long")
-    result = cut(whole_text("row.text"), F.coalesce("cuts", F.array()))
-    row = F.col("row").withField("text", F.coalesce(result["text"], F.col("row.text")))
-    row = row.withField("n_words", result["n_words"]).withField("n_removed", result["n_removed"])
-    return rows.join(cuts, ["order_id", "text_key"], "left").select(row.alias("row")).select("row.*")
+def without_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """`remove_repeats` as a filter: no column is added, and a row that loses all its words goes."""
+    something_left = (F.col("n_removed") < F.col("n_words")) | (F.col("n_words") == 0)
+    return _cut_rows(docs, window, block_bytes).where(something_left).select("row.*")
 
 
 def longest_repeats(
@@ -85,6 +72,33 @@ def longest_repeats(
         return staged(reached.groupBy("doc_id").agg(F.max("window").alias("window")))
 
 
+def _cut_rows(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """Each ``row`` as a struct with its text cut, beside its ``n_words`` and ``n_removed``."""
+    if window < 1:
+        raise ValueError("a window has at least one word")
+    lengths = [window]
+    while lengths[0] >= 2 * FIRST_WINDOW:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+
+    with scratch_tables(docs.sparkSession) as stage:
+        candidates = _as_passages(docs)
+        for _, survivors in _levels(candidates, lengths[:-1], window, stage, block_bytes):
+            candidates = survivors
+        cuts = staged(
+            _later_occurrences(candidates, window, block_bytes)
+            .groupBy("order_id", "text_key")
+            .agg(F.collect_set(F.struct("first_word", "n_words")).alias("cuts"))
+        )
+
+    # Marked as it is, the function isn't run a second time for a filter on its result.
+    cut = F.arrow_udf(_cut_texts, "text string, n_words long, n_removed long").asNondeterministic()
+    rows = docs.select(F.struct("*").alias("row"), *row_keys())
+    joined = rows.join(cuts, ["order_id", "text_key"], "left")
+    result = joined.withColumn("cut", cut(whole_text("row.text"), F.coalesce("cuts", F.array())))
+    row = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
+    return result.select(row.alias("row"), "cut.n_words", "cut.n_removed")
+
+
 def _as_passages(docs: DataFrame) -> DataFrame:
     first_word = F.lit(0).cast("long").alias("first_word")
     return docs.select(*row_keys(), first_word, whole_text().alias("text"))
