@@ -55,7 +55,7 @@ _OPTIONS = {
     "model_dir": ("--model", {"help": "folder of the saved model (default: the input folder)"}),
     "inbox": ("--inbox", {"help": "folder where files arrive (default: backfill from the input)"}),
     "pieces_path": ("--pieces", {"help": "sub-word vocabulary: a .txt file or a model folder"}),
-    "vectors_dir": ("--vectors", {"help": "the encoder job's table (default: the input's)"}),
+    "vectors_dir": ("--vectors", {"help": "a table of encoder vectors (default: the input's)"}),
     "sizes": ("--sizes", {"type": _sizes, "help": "TRAIN,DEV,TEST per class, or 'fixed'"}),
     "until_epoch": ("--until-epoch", {"type": int, "help": "stop after this epoch"}),
     "run_ids": ("--runs", {"type": int, "nargs": "+", "help": "runs to publish (default: all)"}),

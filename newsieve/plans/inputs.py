@@ -42,7 +42,7 @@ def train_texts(articles: DataFrame) -> DataFrame:
 
 
 def read_vectors(spark: SparkSession, data_dir: str, vectors_dir: str | None = None) -> DataFrame:
-    """The supplied encoder vectors, or those that the encoder job wrote to `vectors_dir`."""
+    """The data folder's encoder vectors, or those of the table at `vectors_dir`."""
     if vectors_dir is None:
         return read_input(spark, data_dir, "encoder_vectors")
     return read_table(spark, vectors_dir)

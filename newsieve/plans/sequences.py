@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from newsieve.constants import ARTICLE_KEY, SEQUENCE_LENGTH, UNK
 from newsieve.functions.text import tokenize
-from newsieve.models.encoder import FrozenEncoder
 from newsieve.models.neural import load_token_vectors, with_piece_features
 from newsieve.models.saved import load_pieces
 from newsieve.networks.recurrent import Recurrent
@@ -74,25 +73,6 @@ def learn_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replace_table(learn_vectors(texts), f"{output_folder(spark, out_dir)}/word_vectors")
 
 
-def frozen_encoder_inference(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
-) -> DataFrame:
-    """Run a saved, frozen encoder over every article's ids and mask; write `encoder_vectors`.
-
-    That table can be given to the jobs that use encoder vectors as their `vectors_dir`.
-    """
-    encoder = FrozenEncoder.load(spark, model_dir or data_dir)
-    return encode_articles(encoder, spark, data_dir, out_dir)
-
-
-def encode_articles(
-    encoder: FrozenEncoder, spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Store the encoder's first-position `embedding` of every article that has text."""
-    vectors = encoder.encode(read_texts(spark, data_dir))
-    return replace_table(vectors, f"{output_folder(spark, out_dir)}/encoder_vectors")
-
-
 def encoder_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, vectors_dir: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,6 @@ from newsieve.models import saved
 from newsieve.models.neural import HeadModel, SequenceModel
 from newsieve.models.saved import ModelError
 from newsieve.models.word_count import WordCountModel
-from newsieve.networks import encoder
 from newsieve.networks.convolutional import Convolutional
 from newsieve.operators.partial_sums import sum_over_tasks
 from newsieve.plans import gradients, scoring, sequences
@@ -176,27 +175,10 @@ def test_incomplete_models_are_refused(spark, make_data, out):
         WordCountModel.load(spark, out)
 
 
-def test_a_saved_encoder_gives_each_article_its_vector(spark, awkward, pieces, out):
-    rng = np.random.default_rng(2)
-    shapes = encoder.layer_shapes(1, 16)
-    layers = {name: rng.normal(0, 0.2, shape).astype(np.float32) for name, shape in shapes.items()}
-    embedding = rng.integers(-2, 3, (30_522, 768)).astype(np.float32)
-    tables = {
-        "layer_weights": saved.layers_table(spark, layers),
-        "token_vectors": saved.embedding_table(spark, embedding, "encoder_vector"),
-        "word_pieces": saved.pieces_table(spark, pieces),
-    }
-    saved.save_tables(tables, out)
-
-    def vector(text):
-        ids = np.trim_zeros(np.array(by_hand.sequence(text, pieces)))
-        tensors = layers | {encoder.EMBEDDING: embedding}
-        return encoder.first_position_vector(tensors, 1, ids).tolist()
-
-    expected = [(a.label, a.article_id, vector(a.text)) for a in by_hand.with_text(awkward)]
-    assert_rows(sequences.frozen_encoder_inference(spark, awkward, out, out), expected, 1e-4)
-
-    used = {a[:2] for a in by_hand.articles(awkward) if a.split != "unused"}
-    attached = sequences.encoder_features(spark, awkward, vectors_dir=f"{out}/encoder_vectors")
-    usable = attached.where("status = 'ok'").drop("split", "status")
-    assert_rows(usable, [row for row in expected if row[:2] in used], 1e-4)
+def test_vectors_from_another_table_may_be_keyed_by_label_too(spark, awkward, out):
+    used = [a for a in by_hand.articles(awkward) if a.split != "unused"]
+    vectors = [(a.label, a.article_id, [float(a.label)] * 768) for a in used]
+    schema = "label int, article_id bigint, embedding array<float>"
+    spark.createDataFrame(vectors, schema).write.parquet(out)
+    attached = sequences.encoder_features(spark, awkward, vectors_dir=out)
+    assert_rows(attached.drop("split", "status"), vectors)
