@@ -101,7 +101,7 @@ def load_pieces(spark: SparkSession, path: str) -> dict[str, int]:
     `path` is a data or model folder with `word_pieces`, or a ``.txt`` file with a piece per line.
     """
     if path.endswith(".txt"):
-        if files.describe(spark, path)["bytes"] > MAX_PIECES_FILE_BYTES:
+        if files.size(spark, path) > MAX_PIECES_FILE_BYTES:
             raise ModelError(f"{path} is too large for a vocabulary")
         lines = files.read_bytes(spark, path).splitlines()
         pieces = {line.decode(): token_id for token_id, line in enumerate(lines)}

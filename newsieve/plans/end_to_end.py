@@ -77,8 +77,8 @@ class _Run:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, out_dir: str) -> _Run:
-        inputs = [files.describe(spark, table_path(data_dir, table)) for table in CLASS_TABLES]
-        manifest = json.dumps(inputs, indent=2).encode()
+        tables = [table_path(data_dir, table) for table in CLASS_TABLES]
+        manifest = json.dumps({"fingerprint": files.fingerprint(spark, *tables)}).encode()
         runs = versions(spark, f"{out_dir}/runs")
         number = max(runs, default=0)
         if not runs or files.read_bytes(spark, f"{runs[number]}/inputs.json") != manifest:

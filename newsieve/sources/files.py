@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -70,6 +71,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path as it begins the `_metadata.file_path` of the files under it."""
+    _, location = _locate(spark, qualified(spark, path))
+    return location.toUri().toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     file_system, location = _locate(spark, path)
@@ -82,17 +89,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def describe(spark: SparkSession, path: str) -> dict[str, int | str]:
-    """Name, size and age of a file or folder: enough to notice that it has been replaced."""
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file."""
     file_system, location = _locate(spark, path)
-    status = file_system.getFileStatus(location)
-    content = file_system.getContentSummary(location)
-    return {
-        "path": status.getPath().toString(),
-        "files": content.getFileCount(),
-        "bytes": content.getLength(),
-        "modified": status.getModificationTime() if status.isFile() else 0,
-    }
+    return file_system.getFileStatus(location).getLen()
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A hash of the path, size and modification time of every data file at or under `paths`."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    combined = listing.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{(combined or 0) % 2**64:016x}"
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -20,6 +20,7 @@ SCHEMAS = {
     "genuine_articles": _ARTICLES,
     "fake_articles": _ARTICLES,
     "csv_uploads": "file_id bigint, class_name string, uploaded_at timestamp, csv_text string",
+    "class_exports": "chunk_id bigint, class_name string, file_name string, content string",
     "article_feed": (
         "event_id bigint, article_id bigint, title string, text string, outlet string, "
         "label int, edited_at timestamp, received_at timestamp"
@@ -71,12 +72,22 @@ def check_input(spark: SparkSession, folder: str, table: str, columns: Sequence[
 
 def in_arrival_order(frame: DataFrame, arrived_at: str, parts: int) -> list[DataFrame]:
     """Cut a table into up to `parts` instalments of about equal size along a non-null time."""
+    return instalments(frame, arrived_at, arrival_cuts(frame, arrived_at, parts))
+
+
+def arrival_cuts(frame: DataFrame, arrived_at: str, parts: int) -> list[float]:
+    """The times, in seconds, that divide a table into up to `parts` parts of about equal size."""
     if parts == 1:
-        return [frame]
+        return []
     shares = [part / parts for part in range(1, parts)]
     seconds = frame.select(F.unix_seconds(arrived_at).alias("s")).approxQuantile("s", shares, 0.01)
+    return sorted(set(seconds))
+
+
+def instalments(frame: DataFrame, arrived_at: str, cuts: Sequence[float]) -> list[DataFrame]:
+    """The rows up to the first of the rising `cuts`, between each two, and after the last."""
     # Comparing the bare column lets the scan skip files that lie outside an instalment.
-    past = [F.col(arrived_at) > F.timestamp_seconds(F.lit(cut)) for cut in sorted(set(seconds))]
+    past = [F.col(arrived_at) > F.timestamp_seconds(F.lit(cut)) for cut in cuts]
     spans = pairwise([F.lit(True), *past, F.lit(False)])
     return [frame.where(past_start & ~past_end) for past_start, past_end in spans]
 

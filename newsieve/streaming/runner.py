@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql.streaming import DataStreamReader
 from newsieve.session import core_count, spread, unless_configured
 from newsieve.sources import files
 from newsieve.sources.csv_files import read_raw_files
-from newsieve.sources.tables import SCHEMAS, in_arrival_order, read_input
+from newsieve.sources.store import current, new_version, versions
+from newsieve.sources.tables import SCHEMAS, arrival_cuts, instalments, read_input, table_path
 
 BACKFILL_INCREMENTS = 3
 
@@ -46,6 +48,28 @@ class Arrivals:
         """A folder of Parquet files as a stream with the table's declared schema."""
         return reader.schema(SCHEMAS[self.table]).parquet(folder)
 
+    def deliver(self, spark: SparkSession, data_dir: str, inbox: str, ledger: str) -> Iterator[int]:
+        """Copy the stored table to `inbox` in increments, yielding after each.
+
+        `ledger` records where the table's present files were cut and which increments are done, so
+        a restart copies only the others.
+        """
+        stored = read_input(spark, data_dir, self.table)
+        ledger = f"{ledger}/{files.fingerprint(spark, table_path(data_dir, self.table))}"
+        if not versions(spark, f"{ledger}/cuts"):
+            cuts = arrival_cuts(stored, self.arrived_at, BACKFILL_INCREMENTS)
+            with new_version(spark, f"{ledger}/cuts") as path:
+                files.write_bytes(spark, f"{path}/cuts.json", json.dumps(cuts).encode())
+        path = current(spark, f"{ledger}/cuts")
+        cuts = json.loads(files.read_bytes(spark, f"{path}/cuts.json"))
+
+        done = versions(spark, ledger)
+        for number, rows in enumerate(instalments(stored, self.arrived_at, cuts), 1):
+            if number not in done:
+                with new_version(spark, ledger, number):
+                    spread(rows).write.mode("append").parquet(inbox)
+            yield number
+
 
 UPLOADS = Arrivals("csv_uploads", "uploaded_at", read_inbox=read_raw_files)
 FEED = Arrivals("article_feed", "received_at")
@@ -77,9 +101,7 @@ class StreamJob:
         inbox = f"{out_dir}/inbox"
         files.make_folder(spark, inbox)
         stream = self.transform(self.arrivals.read_parquet(reader, inbox))
-        stored = read_input(spark, data_dir, self.arrivals.table)
-        for rows in in_arrival_order(stored, self.arrivals.arrived_at, BACKFILL_INCREMENTS):
-            spread(rows).write.mode("append").parquet(inbox)
+        for _ in self.arrivals.deliver(spark, data_dir, inbox, f"{out_dir}/deliveries"):
             self._catch_up(stream, out_dir)
 
     def _catch_up(self, stream: DataFrame, out_dir: str) -> None:

@@ -8,7 +8,6 @@ from newsieve.operators import csv_records
 from newsieve.session import cached
 from newsieve.sources.files import output_folder
 from newsieve.sources.store import AppendTable
-from newsieve.streaming.copies import once_per_id
 from newsieve.streaming.runner import UPLOADS, StreamJob
 
 PROCESSED_SCHEMA = "file_id bigint, label int, article_id bigint, combined string"
@@ -20,8 +19,8 @@ def stream_prepare_uploads(
     """Label and combine each arriving CSV file and append it to `processed` exactly once.
 
     Files arrive in the inbox as ``<class>/<file id>.csv``. Refused files and rejected records are
-    appended to `quarantine`. A file id that is delivered again is ignored; the same content under
-    a new id is kept.
+    appended to `quarantine`. Class and id identify a file. One that is delivered again is ignored;
+    the same content under a new id is kept.
     """
     out_dir = output_folder(spark, out_dir)
     processed = AppendTable(spark, f"{out_dir}/processed", PROCESSED_SCHEMA)
@@ -29,7 +28,7 @@ def stream_prepare_uploads(
 
     def parse(files: DataFrame) -> DataFrame:
         contents = files.select("file_id", "class_name", "csv_text")
-        return csv_records.parse_files(once_per_id(contents, "file_id"))
+        return csv_records.parse_files(contents.dropDuplicates(["class_name", "file_id"]))
 
     def store(lines: DataFrame, number: int) -> None:
         with cached(lines):

@@ -17,7 +17,7 @@ from newsieve.plans.inputs import read_split
 from newsieve.sources.store import read_table
 from newsieve.sources.tables import SchemaError, small_frame
 from tests import by_hand
-from tests.support import assert_rows, held_out_accuracy, read_rows, rows_of
+from tests.support import assert_rows, held_out_accuracy, read_rows, rows_of, write_rows
 
 
 class WordCountProblem:
@@ -165,6 +165,22 @@ def test_a_stopped_run_reuses_finished_stages(spark, tiny, awkward, out, monkeyp
     assert_rows(end_to_end.corpus_to_report(spark, awkward, out), expected_report(awkward), 1e-5)
 
 
+def test_an_edit_that_keeps_a_folders_size_starts_a_new_run(spark, tmp_path, out):
+    def write(table, word):
+        path = tmp_path / f"{table}.parquet" / "part-0.parquet"
+        write_rows(path, table, [(number, "the", word) for number in range(8)])
+        return path.stat().st_size
+
+    def accuracies():
+        return {row.accuracy for row in end_to_end.corpus_to_report(spark, str(tmp_path), out).collect()}
+
+    write("genuine_articles", "true")
+    size = write("fake_articles", "hoax")
+    assert accuracies() == {1.0}
+    assert write("fake_articles", "true") == size
+    assert accuracies() == {0.5}
+
+
 def test_a_wrong_input_schema_stops_the_run_before_any_work(spark, make_data, out):
     data = make_data(genuine_articles=[(1, "a", "b")])
     pq.write_table(pa.table({"article_id": ["1"], "title": ["a"]}), f"{data}/fake_articles.parquet")

@@ -9,7 +9,8 @@ from newsieve.plans import intake_sql
 from newsieve.sources import files
 from newsieve.sources.store import AppendTable
 from newsieve.streaming import feed, feed_sql, logs, logs_sql, uploads
-from tests.support import assert_matches_sql, read_rows, write_rows
+from tests.awkward_rows import HEADER
+from tests.support import assert_matches_sql, assert_rows, read_rows, write_rows
 
 # A file of zero bytes in the inbox gives no row, so it is neither processed nor quarantined.
 QUARANTINED = {
@@ -75,3 +76,18 @@ def test_days_are_utc_days_in_any_session(spark, awkward, tmp_path, out):
         assert_matches_sql(result, feed_sql.DAILY_FLAGS, awkward)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_files_of_both_classes_may_have_the_same_name(spark, awkward, tmp_path, out):
+    inbox = str(tmp_path / "inbox")
+    both = [(1, name, None, f"{HEADER}\n7,{name},story") for name in ("genuine", "fake")]
+    deliver(inbox, "csv_uploads", "today", both)
+    result = uploads.stream_prepare_uploads(spark, awkward, out, inbox)
+    assert_rows(result, [(1, 1, 7, "genuine story"), (1, 0, 7, "fake story")])
+
+
+def test_a_restarted_backfill_adds_nothing_to_its_inbox(spark, awkward, out):
+    for _ in range(2):
+        result = logs.stream_training_progress(spark, awkward, out)
+    assert spark.read.parquet(f"{out}/inbox").count() == len(read_rows(awkward, "batch_log"))
+    assert_matches_sql(result, logs_sql.TRAINING_PROGRESS, awkward)
