@@ -1,107 +1,64 @@
-"""From whole CSV files, one per row, to typed records, with a reason for everything refused.
-
-Records and fields are cut with Spark's regular expressions. Its CSV parser can't account for every
-record: it doesn't tell short records from wide ones, guesses one line ending per file, and
-`from_csv` takes U+FFFF in a text for the end of the record.
-"""
+"""From uploaded CSV files, one per row, to typed records, with a reason for everything refused."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.constants import CLASS_LABELS
+from newsieve.functions import csv_grammar
 from newsieve.functions.text import combine
 
 # The declared schema of a file: its header must name exactly these fields, in this order.
 FIELDS = {"article_id": "bigint", "title": "string", "text": "string", "subject": "string"}
 HEADER_LINE = ",".join(FIELDS)
 
-# Field values that mean "missing", as in pandas.
-MISSING_MARKERS = (
-    "",
-    "NA",
-    "N/A",
-    "n/a",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "<NA>",
-    "NULL",
-    "null",
-    "None",
-    "NaN",
-    "nan",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "-1.#IND",
-    "1.#QNAN",
-    "-1.#QNAN",
-)
-
 # What became of a line: a file's first line is a header, right or wrong; the rest are records.
 HEADER, WRONG_HEADER = "header", "wrong_header"
 TOO_WIDE, BAD_ID, MISSING_TEXT, USABLE = "too_wide", "bad_id", "missing_text", "usable"
 RECORD_STATUSES = (TOO_WIDE, BAD_ID, MISSING_TEXT, USABLE)
-REFUSALS = (WRONG_HEADER, TOO_WIDE, BAD_ID)
+TORN = "torn"
+REFUSALS = (WRONG_HEADER, TORN, TOO_WIDE, BAD_ID)
 
 QUARANTINE_SCHEMA = (
     "file_id bigint, class_name string, record_number int, reason string, raw string"
 )
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _HEADER = rf"\A{HEADER_LINE}(?:\r?\n|\z)"
-_WELL_QUOTED = r'\A(?:[^"]++|(?<![^,\n])(?:"[^"]*+")++(?![^,\r\n]))*+\z'
 _ID = r"\A[0-9]{1,18}\z"
 
 
-def unless_missing(value: Column) -> Column:
-    """A field's value, or null where it is one of the missing-value markers."""
-    return F.when(~value.isin(*MISSING_MARKERS), value)
-
-
-def is_regular(csv_text: str = "csv_text") -> Column:
-    """Whether a file has the right header and sound quoting, so that another can follow it."""
-    return F.col(csv_text).rlike(_HEADER) & is_well_quoted(csv_text)
-
-
-def is_well_quoted(csv_text: str) -> Column:
-    """Whether quotes only enclose whole fields, or stand doubled inside such fields."""
-    return F.col(csv_text).rlike(_WELL_QUOTED)
-
-
 def parse_files(files: DataFrame) -> DataFrame:
     """One row for each file's header and one for each record after a right header.
 
     In place of `csv_text`, the result has the `record_number`, the typed fields, a `status`, and
-    the `raw` text of what is refused. A bad file never stops the others.
+    the `raw` text of what is refused. Empty lines take a number but give no row. A bad file never
+    stops the others.
     """
-    records = F.transform(
-        F.regexp_extract_all("csv_text", F.lit(_RECORD), 0),
-        lambda raw: F.struct(
-            raw.alias("raw"), F.transform(split_fields(raw), unless_missing).alias("fields")
-        ),
+    text, raw, fields = F.col("csv_text"), F.col("raw"), F.col("fields")
+    accepted = F.col("accepted")
+    records = F.when(accepted, csv_grammar.split_records(text)).otherwise(F.array(text))
+    lines = (
+        files.withColumn("accepted", text.rlike(_HEADER))
+        .select("*", F.posexplode(records).alias("record_number", "raw"))
+        .withColumn("raw", F.when(accepted, csv_grammar.without_carriage_return(raw)).otherwise(raw))
+        .where(~accepted | (raw != ""))
+        .withColumn("fields", F.transform(csv_grammar.split_fields(raw), csv_grammar.unless_missing))
     )
-    whole = F.array(F.struct(F.col("csv_text").alias("raw"), F.lit(None).alias("fields")))
-    content = F.when(F.col("csv_text").rlike(_HEADER), records).otherwise(whole)
-    lines = files.select("*", F.posexplode(content).alias("record_number", "line")).drop("csv_text")
 
-    fields = F.col("line.fields")
     values = {name: F.get(fields, index) for index, name in enumerate(FIELDS)}
     status = (
-        F.when(fields.isNull(), WRONG_HEADER)
+        F.when(~accepted, WRONG_HEADER)
         .when(F.col("record_number") == 0, HEADER)
+        .when(csv_grammar.is_torn(raw), TORN)
         .when(F.size(fields) > len(FIELDS), TOO_WIDE)
         .when(values["article_id"].isNull() | ~values["article_id"].rlike(_ID), BAD_ID)
         .when(values["title"].isNull() | values["text"].isNull(), MISSING_TEXT)
         .otherwise(USABLE)
     )
     typed = {name: values[name].try_cast(kind) for name, kind in FIELDS.items()}
-    evidence = F.when(F.col("status").isin(*REFUSALS), F.col("line.raw"))
-    return lines.withColumns({**typed, "status": status}).withColumn("raw", evidence).drop("line")
+    judged = lines.withColumns({**typed, "status": status}).drop("csv_text", "accepted", "fields")
+    return judged.withColumn("raw", F.when(F.col("status").isin(*REFUSALS), raw))
 
 
 def kept_records(lines: DataFrame) -> DataFrame:
@@ -119,7 +76,8 @@ def labelled_records(lines: DataFrame) -> DataFrame:
 def quarantined(lines: DataFrame) -> DataFrame:
     """Refused files, whole, and rejected records, each with its reason."""
     refused = lines.where(F.col("status").isin(*REFUSALS))
-    return refused.drop(*FIELDS).withColumnRenamed("status", "reason")
+    origin = refused.drop(*FIELDS, "status", "raw").columns
+    return refused.select(*origin, F.col("status").alias("reason"), "raw")
 
 
 def account_for_records(lines: DataFrame) -> DataFrame:

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from newsieve.constants import CLASS_LABELS
 from newsieve.functions.shuffling import shuffle_key
-from newsieve.operators import csv_records
-from newsieve.operators.csv_lines import records_from_lines
+from newsieve.operators import class_exports, csv_blocks, csv_records
 from newsieve.operators.ranking import with_sorted_position
 from newsieve.plans.inputs import read_corpus
 from newsieve.session import spread
 from newsieve.sources import csv_files
 from newsieve.sources.files import checkpoint, output_folder
 from newsieve.sources.store import new_version, replace_table
-from newsieve.sources.tables import SchemaError, read_input, table_path
+from newsieve.sources.tables import read_input, table_path
 
 
 def read_class_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,7 +43,7 @@ def prepare_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = output_folder(spark, out_dir)
     uploads = spread(read_input(spark, data_dir, "csv_uploads"), "file_id")
     with new_version(spark, f"{out_dir}/landed") as landed:
-        csv_files.land_uploads(uploads, landed, joinable=csv_records.is_regular())
+        csv_files.land_uploads(uploads, landed)
     return prepare_raw_files(spark, landed, out_dir)
 
 
@@ -53,13 +52,12 @@ def prepare_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     `data_dir` has the folders `genuine` and `fake`. Each class is written to `processed` in a
     reproducible random order, numbered by `position`. Repeated records and those without text
-    stay. What can't be used goes to `quarantine`, except the repeated header lines of
-    concatenated files.
+    stay. What can't be used goes to `quarantine`. A task holds one whole file at a time, so files
+    of gigabytes belong to `import_export_files`.
     """
     out_dir = output_folder(spark, out_dir)
     lines = checkpoint(csv_records.parse_files(csv_files.read_raw_files(spark.read, data_dir)))
-    repeats_header = F.col("raw") == csv_records.HEADER_LINE
-    replace_table(csv_records.quarantined(lines).where(~repeats_header), f"{out_dir}/quarantine")
+    replace_table(csv_records.quarantined(lines), f"{out_dir}/quarantine")
 
     records = csv_records.labelled_records(lines).select(
         "label", "article_id", "combined", "file_id", "record_number"
@@ -74,29 +72,38 @@ def prepare_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def import_class_exports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn `genuine.csv` and `fake.csv` into the two class tables that the other jobs read.
+    """Turn per-class CSV exports, stored in chunks in `class_exports`, into the two class tables.
 
-    Each is a file, or a folder of files, of any size with at least the columns `title` and `text`.
-    Articles get new ids. `out_dir` can then be given to the command line as any job's input.
+    An export has any size and at least the columns `title` and `text`. An article's id comes from
+    its class, file name and record number, so every run gives the same ids and the same splits.
+    Refused files and records that are torn, too wide, too long or a repeated header go to
+    `quarantine`. `out_dir` can then be given to the command line as any job's input.
     """
-    with new_version(spark, output_folder(spark, out_dir)) as tables:
-        for name, label in CLASS_LABELS.items():
-            article_id = (2 * F.monotonically_increasing_id() + label).alias("article_id")
-            articles = _read_export(spark, f"{data_dir}/{name}.csv").select(article_id, "*")
-            articles.write.parquet(table_path(tables, f"{name}_articles"))
-    return read_corpus(spark, tables)
+    chunks = read_input(spark, data_dir, "class_exports")
+    chunks = chunks.withColumn("file", F.struct("class_name", "file_name"))
+    return _import_blocks(csv_blocks.blocks_from_chunks(chunks), out_dir)
+
 
+def import_export_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Do what `import_class_exports` does for `genuine.csv` and `fake.csv`, files or folders."""
+    return _import_blocks(csv_files.read_export_blocks(spark, data_dir), out_dir)
 
-def _read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Title and text of every record. Only files too large for one task are shuffled."""
-    header, wanted = csv_files.read_header(spark, path), ("title", "text")
-    absent = [name for name in wanted if name not in header]
-    if absent:
-        raise SchemaError(f"{path}: the header has no {' and no '.join(absent)}")
-    large = records_from_lines(csv_files.read_large_file_lines(spark, path), header)
-    records = csv_files.read_small_files(spark, path, header).union(large)
-    values = {name: F.get("fields", header.index(name)) for name in wanted}
-    return records.select(*(csv_records.unless_missing(v).alias(n) for n, v in values.items()))
+
+def _import_blocks(blocks: DataFrame, out_dir: str | None) -> DataFrame:
+    spark = blocks.sparkSession
+    out_dir = output_folder(spark, out_dir)
+    judged = checkpoint(class_exports.judge_records(csv_blocks.records_from_blocks(blocks)))
+    refused = F.col("reason").isNotNull()
+    quarantine = judged.where(refused).select(*class_exports.ORIGIN, "reason", "raw")
+    replace_table(quarantine, f"{out_dir}/quarantine")
+    with new_version(spark, out_dir) as tables:
+        for name in CLASS_LABELS:
+            articles = judged.where(~refused & (F.col("class_name") == name))
+            path = table_path(tables, f"{name}_articles")
+            articles.drop("class_name", "reason", "raw").write.parquet(path)
+    return read_corpus(spark, tables)
 
 
 def _parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the CSV jobs return, stated in DuckDB's SQL over views of the input tables."""
 
-from newsieve.operators.csv_records import MISSING_MARKERS
+from newsieve.functions.csv_grammar import MISSING_MARKERS
 
 _MARKERS = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 

@@ -1,16 +1,19 @@
-"""CSV files on disk: raw uploads, one-file-per-class exports and the processed corpus."""
+"""CSV files on disk: raw uploads, per-class exports and the processed corpus."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
 from newsieve.constants import CLASS_LABELS
+from newsieve.sources.files import as_uri, matching
 from newsieve.sources.store import current, new_version
 
 # Doubled quotes, ordinary backslashes, and no trimming. Left unset, the character that escapes the
@@ -26,36 +29,26 @@ DIALECT = {
 RAW_SCHEMA = "csv_text string"
 PROCESSED_SCHEMA = "position bigint, article_id bigint, combined string, label int"
 
-# A landed file is read whole, so joined uploads make at most 64 MiB.
-MAX_JOINED_UPLOADS = 256
-MAX_JOINED_UPLOAD_BYTES = 256 * 1_024
+BLOCK_BYTES = 2**22
 
-# Spark's CSV reader gives a file with quoted line breaks to one task, which is fine up to here.
-MAX_UNSPLIT_FILE_BYTES = 2**30
 
+def land_uploads(uploads: DataFrame, folder: str) -> None:
+    """Write each upload as a raw CSV file under ``class_name=<class>/upload=<file id>``.
 
-def land_uploads(uploads: DataFrame, folder: str, joinable: Column) -> None:
-    """Write uploads as raw CSV files, in a folder ``class_name=<class>`` for each class.
-
-    A file for every upload would swamp the file system, so the small ones that are `joinable` are
-    concatenated, headers and all. Each of the others gets a sub-folder named after its id. Unknown
-    class names never become paths; they all land as 'other'.
+    Unknown class names never become paths; they all land as 'other'.
     """
-    small = F.octet_length("csv_text") <= MAX_JOINED_UPLOAD_BYTES
-    upload = F.when(small & joinable, "joined").otherwise(F.col("file_id").cast("string"))
     known = F.col("class_name").isin(*CLASS_LABELS)
-    class_name = F.when(known, F.col("class_name")).otherwise("other")
-    rows = uploads.select("csv_text", class_name.alias("class_name"), upload.alias("upload"))
-    writer = rows.write.partitionBy("class_name", "upload")
-    writer.option("maxRecordsPerFile", MAX_JOINED_UPLOADS).text(folder)
+    class_name = F.when(known, F.col("class_name")).otherwise("other").alias("class_name")
+    rows = uploads.select("csv_text", class_name, F.col("file_id").alias("upload"))
+    rows.write.partitionBy("class_name", "upload").text(folder)
 
 
 def read_raw_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """One row per file under `folder`, from a batch or a streaming reader.
 
     A file's class is the name of its own folder, unless it lies under ``class_name=<class>``. A
-    file named like ``123.csv``, or an upload that was landed alone, has that number as `file_id`;
-    any other gets a hash of its `path`. Spark reads no row from a file of zero bytes.
+    file named like ``123.csv``, or a landed upload, has that number as `file_id`; any other
+    gets a hash of its `path`. Spark reads no row from a file of zero bytes.
     """
     files = reader.schema(RAW_SCHEMA).text(folder, wholetext=True, recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
@@ -63,12 +56,15 @@ def read_raw_files(reader: DataFrameReader | DataStreamReader, folder: str) -> D
     def part(pattern: str) -> Column:
         return F.nullif(F.regexp_extract(path, pattern, 1), F.lit(""))
 
-    number = F.coalesce(part(r"/([0-9]+)\.csv$"), part("/upload=(-?[0-9]+)/"))
+    upload, text = part("/upload=(-?[0-9]+)/"), F.col("csv_text")
+    number = F.coalesce(part(r"/(0|[1-9][0-9]*)\.csv$"), upload)
+    # Landing closes every upload with a line feed of its own.
+    as_uploaded = F.when(upload.isNotNull(), F.regexp_replace(text, r"\n\z", "")).otherwise(text)
     return files.select(
         F.coalesce(number.try_cast("bigint"), F.xxhash64(path)).alias("file_id"),
         F.coalesce(part(".*/class_name=([^/]+)/"), part("([^/]+)/[^/]+$")).alias("class_name"),
         path.alias("path"),
-        "csv_text",
+        as_uploaded.alias("csv_text"),
     )
 
 
@@ -87,27 +83,36 @@ def read_processed(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("label", "position", "article_id", "combined")
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the first line of a CSV file, or of one file of a folder."""
-    first = spark.read.options(multiLine=True, **DIALECT).csv(path).first()
-    return [name or "" for name in first or ()]
-
-
-def read_small_files(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """The `fields` of each record in the files that one task can read. Headers must match."""
-    schema = StructType([StructField(name, StringType()) for name in header])
-    reader = spark.read.options(multiLine=True, **DIALECT)
-    rows = reader.csv(path, schema, header=True, enforceSchema=False)
-    small = rows.where(F.col("_metadata.file_size") <= MAX_UNSPLIT_FILE_BYTES)
-    return small.select(F.array("*").alias("fields"))
-
+def read_export_blocks(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The exports in `folder` as blocks of text: `file`, `place` and `content`.
 
-def read_large_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the other files, read block by block, with what is needed to order them."""
-    lines = spark.read.text(path, lineSep="\n")
-    return lines.where(F.col("_metadata.file_size") > MAX_UNSPLIT_FILE_BYTES).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
+    A class's export is ``<class>.csv`` or ``<class>``, a file or a folder of files. A file's name
+    is its path below `folder`. Spark splits large files among tasks, at line feeds.
+    """
+    names = ",".join(f"{name},{name}.csv" for name in CLASS_LABELS)
+    paths = matching(spark, f"{folder}/{{{names}}}")
+    if not paths:
+        raise FileNotFoundError(f"{folder} holds none of {names}")
+    below = F.substr("_metadata.file_path", F.lit(len(as_uri(spark, folder)) + 2))
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
+        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("content"),
+    )
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            filled = np.cumsum(pc.binary_length(batch["content"])) // block_bytes
+            keys = np.stack([batch["file_name"].dictionary_encode().indices, batch["split"], filled])
+            starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+            bounds = pa.array([*starts, len(batch)], pa.int32())
+            content = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["content"]), "")
+            yield batch.drop_columns("content").take(starts).append_column("content", content)
+
+    class_name = F.regexp_extract("file_name", "[^./]+", 0).alias("class_name")
+    return lines.mapInArrow(join_lines, lines.schema).select(
+        F.struct(class_name, "file_name").alias("file"),
+        F.struct("split", "serial").alias("place"),
+        "content",
     )

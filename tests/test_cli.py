@@ -17,7 +17,7 @@ def test_import_train_and_evaluate(spark, tmp_path):
     (tmp_path / "fake.csv").write_text("title,text\n" + "Shock,you will not believe\n" * 12)
     tables = f"--input {tmp_path}/tables --sizes 6,2,2"
 
-    run(spark, f"import_class_exports --input {tmp_path} --output {tmp_path}/tables")
+    run(spark, f"import_export_files --input {tmp_path} --output {tmp_path}/tables")
     run(spark, f"train_logistic {tables} --output {tmp_path}/run --epochs 2")
     folders = f"--model {tmp_path}/run/model --output {tmp_path}/eval"
     report = run(spark, f"evaluate_logistic {tables} {folders}").select("split", "n", "accuracy")

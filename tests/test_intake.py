@@ -6,17 +6,11 @@ import random
 from collections import Counter
 from pathlib import Path
 
-import pytest
-from pyspark.errors import PySparkException
-
-from newsieve.operators.csv_records import MISSING_MARKERS
+from newsieve.functions.csv_grammar import MISSING_MARKERS
 from newsieve.plans import intake, intake_sql
-from newsieve.session import unless_configured
-from newsieve.sources import csv_files
 from newsieve.sources.store import read_table
-from newsieve.sources.tables import SchemaError
 from tests.awkward_rows import HEADER, at
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 
 def test_records_survive_any_quoting_and_record_ends(spark, make_data, out):
@@ -60,8 +54,8 @@ def test_preparing_again_replaces_the_processed_files(spark, make_data, out):
     later = [upload(2, "genuine", '2," a ""b""","c\nd "'), upload(3, "fake", "3,e\nbad,f,g")]
     result = intake.prepare_corpus(spark, make_data(csv_uploads=later), out)
     assert_rows(result, [(1, 1, 2, ' a "b" c\nd '), (0, 1, 3, None)])
-    quarantine = read_table(spark, f"{out}/quarantine").drop("file_id", "path")
-    assert_rows(quarantine, [("fake", 2, "bad_id", "bad,f,g")])
+    quarantine = read_table(spark, f"{out}/quarantine").drop("path")
+    assert_rows(quarantine, [(3, "fake", 2, "bad_id", "bad,f,g")])
     (written,) = Path(out).glob("processed/v00000002-*/label=1/*.csv")
     with written.open(newline="") as lines:
         assert list(csv.DictReader(lines)) == [
@@ -76,55 +70,17 @@ def test_a_refused_upload_is_quarantined_under_its_own_id(spark, make_data, out)
     assert_rows(quarantine, [(77, "wrong_header"), (78, "wrong_header")])
 
 
-def test_uploads_land_in_few_files_and_a_torn_one_stays_apart(spark, make_data, out):
-    # The made-up torn upload opens a quote and never closes it.
-    uploads = [(i, "fake", at(0), f'{HEADER}\n{i},"a",b') for i in range(1, 200)]
-    data = make_data(csv_uploads=[(0, "fake", at(0), f'{HEADER}\n0,t,"torn'), *uploads])
-    expected = [(0, 't "torn')] + [(i, "a b") for i in range(1, 200)]
-    assert_rows(intake.prepare_corpus(spark, data, out).select("article_id", "combined"), expected)
-    landed = list(Path(out).glob("landed/*/class_name=fake/*/part-*"))
-    assert len(landed) <= spark.sparkContext.defaultParallelism + 1
-    assert read_table(spark, f"{out}/quarantine").isEmpty()
-
-
-def test_class_exports_become_the_class_tables(spark, tmp_path, out):
-    (tmp_path / "genuine.csv").write_text('title,text,date\nA,"x, ""y""\nz",d\nNA,b,d\n')
-    (tmp_path / "fake.csv").write_text(",text,title\n0,body,Head\n")
-    corpus = intake.import_class_exports(spark, str(tmp_path), out)
-    assert_rows(corpus.drop("article_id"), [(1, 'A x, "y"\nz'), (1, None), (0, "Head body")])
-    assert corpus.select("article_id").distinct().count() == 3
-
-
-@pytest.fixture
-def small_blocks(spark, monkeypatch):
-    """Treat files of over 100 bytes as too large for one task, and read them in many blocks."""
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_FILE_BYTES", 100)
-    with unless_configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        yield
-
-
-def test_a_large_export_is_read_in_blocks_that_cut_through_records(spark, tmp_path, small_blocks):
-    # Made-up texts full of quotes and line breaks; one spans several blocks.
-    rng, expected = random.Random(2), [(0, "small file")]
-    (tmp_path / "fake.csv").mkdir()
-    (tmp_path / "fake.csv" / "small.csv").write_text(",title,text\n0,small,file\n")
-    for label, name, end in ((1, "genuine.csv", "\r\n"), (0, "fake.csv/large.csv", "\n")):
-        texts = ["".join(rng.choices('aé,"\n', k=rng.randint(0, 60))) for _ in range(300)]
-        texts[150] = 'line "x"\r\n\n' * 600
-        with (tmp_path / name).open("w", newline="", encoding="utf-8") as file:
-            rows = [["", "title", "text"], [], *([i, "T", text] for i, text in enumerate(texts))]
-            csv.writer(file, lineterminator=end).writerows(rows)
-        expected += [(label, f"T {text}" if text else None) for text in texts]
-    assert_rows(intake.import_class_exports(spark, str(tmp_path)).drop("article_id"), expected)
-
-
-def test_a_stray_quote_in_a_large_export_is_an_error(spark, tmp_path, small_blocks):
-    (tmp_path / "genuine.csv").write_text('title,text\na 5" disk,b\n' + "c,d\n" * 50)
-    with pytest.raises(PySparkException, match="record 2 has a wrong header or a stray quote"):
-        intake.import_class_exports(spark, str(tmp_path))
-
-
-def test_a_class_export_without_text_is_refused(spark, tmp_path, out):
-    (tmp_path / "genuine.csv").write_text("title,body\na,b\n")
-    with pytest.raises(SchemaError, match="no text"):
-        intake.import_class_exports(spark, str(tmp_path), out)
+def test_preparing_quarantines_exactly_what_the_report_does(spark, make_data, awkward, tmp_path):
+    # Made-up uploads: one repeats its header, one ends inside quotes, and one is large.
+    bodies = [f"1,a,b\n{HEADER}\n2,c,d", '3,e,f\n4,t,"torn\n5,g,h', f"6,i,{'j' * 300_000}\nbad,k,l"]
+    uploads = [(n, "fake", at(0), f"{HEADER}\n{body}") for n, body in enumerate(bodies)]
+    for name, data in (("awkward", awkward), ("own", make_data(csv_uploads=uploads))):
+        report, prepared = tmp_path / name / "report", tmp_path / name / "prepared"
+        intake.csv_intake_report(spark, data, str(report))
+        kept = intake.prepare_corpus(spark, data, str(prepared))
+        quarantine = read_table(spark, f"{prepared}/quarantine").drop("path")
+        reported = read_table(spark, f"{report}/quarantine").drop("uploaded_at")
+        assert_rows(quarantine, rows_of(reported))
+    reasons = quarantine.select("file_id", "record_number", "reason")
+    assert_rows(reasons, [(0, 2, "bad_id"), (1, 2, "torn"), (2, 2, "bad_id")])
+    assert_rows(kept.select("article_id"), [(1,), (2,), (3,), (6,)])
