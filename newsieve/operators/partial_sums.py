@@ -11,16 +11,18 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from newsieve.session import PROMPT_SHUFFLE_CLEANUP, core_count, shuffle_width, unless_configured
+from newsieve.session import PROMPT_SHUFFLE_CLEANUP, core_count, unless_configured
 
 Sums = dict[str, np.ndarray]
 
 # How many values one process should be sent to add up: 16 MiB in double precision.
 MAX_FAN_IN = 2**21
 
-_BLOCK_SCHEMA = "block int, name string, start int, dtype string, content binary"
+_BLOCK_SCHEMA = "lane int, block int, name string, start int, dtype string, content binary"
 
 
 def sum_over_tasks(
@@ -32,16 +34,18 @@ def sum_over_tasks(
     """Run `task_sums` on each partition and add up the arrays it returns.
 
     `shapes` names the arrays; one that a task leaves out counts as zero. They are cut into blocks
-    and shuffled by block, so the adding is spread over the cluster too. The shuffle is skipped
-    where `n_tasks` is known and all tasks' arrays together are small.
+    and added in a tree, each level joining a bounded number of lanes per block, until what is left
+    is small enough to fetch. A caller that loops can pass the number of partitions as `n_tasks`.
     """
     spark = frame.sparkSession
-    senders = n_tasks or shuffle_width(spark)
+    n_lanes = n_tasks or max(frame.rdd.getNumPartitions(), 1)
     n_values = sum(math.prod(shape) for shape in shapes.values())
-    block_size = min(max(MAX_FAN_IN // senders, 2**9), 2**16)
+    branching = min(n_lanes, math.isqrt(MAX_FAN_IN))
+    block_size = min(MAX_FAN_IN // branching, 2**16)
+    n_blocks = sum(math.ceil(math.prod(shape) / block_size) for shape in shapes.values())
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = task_sums(batches)
+        sums, lane = task_sums(batches), TaskContext.get().partitionId()
         starts = (
             (name, start)
             for name, shape in shapes.items()
@@ -49,7 +53,7 @@ def sum_over_tasks(
         )
         yield _to_batch(
             {
-                (block, name, start): np.ravel(sums[name])[start : start + block_size]
+                (lane, block, name, start): np.ravel(sums[name])[start : start + block_size]
                 for block, (name, start) in enumerate(starts)
                 if name in sums
             }
@@ -59,17 +63,19 @@ def sum_over_tasks(
         yield _to_batch(_add_blocks(batches))
 
     blocks, settings = frame.mapInArrow(emit, _BLOCK_SCHEMA), {}
-    if n_tasks is None or n_tasks * n_values > MAX_FAN_IN:
-        reducers = max(core_count(spark), math.ceil(senders * n_values / MAX_FAN_IN))
-        reducers = min(reducers, math.ceil(n_values / block_size))
-        blocks = blocks.repartitionById(reducers, "block").mapInArrow(merge, _BLOCK_SCHEMA)
-        settings = PROMPT_SHUFFLE_CLEANUP
+    while n_lanes > 1 and n_lanes * n_values > MAX_FAN_IN:
+        n_lanes = math.ceil(n_lanes / branching)
+        n_nodes, nodes_per_task = n_lanes * n_blocks, MAX_FAN_IN // (branching * block_size)
+        reducers = max(min(core_count(spark), n_nodes), math.ceil(n_nodes / nodes_per_task))
+        joined = blocks.withColumn("lane", F.col("lane") % n_lanes)
+        dealt = joined.repartitionById(reducers, F.col("lane") * n_blocks + F.col("block"))
+        blocks, settings = dealt.mapInArrow(merge, _BLOCK_SCHEMA), PROMPT_SHUFFLE_CLEANUP
     with unless_configured(spark, settings):
         fetched = blocks.toArrow()
 
     totals = {name: np.zeros(shape) for name, shape in shapes.items()}
-    for (_, name, start), values in _add_blocks(fetched.to_batches()).items():
-        totals[name].reshape(-1)[start : start + len(values)] = values
+    for (_, _, name, start), values in _add_blocks(fetched.to_batches()).items():
+        totals[name].reshape(-1)[start : start + len(values)] += values
     return totals
 
 
@@ -77,7 +83,7 @@ def _add_blocks(batches: Iterable[pa.RecordBatch]) -> dict[tuple, np.ndarray]:
     """Add equal blocks in double precision, and return them in the precision they came in."""
     totals, dtypes = {}, {}
     for batch in batches:
-        keys = zip(*(batch[column].to_pylist() for column in ("block", "name", "start")))
+        keys = zip(*(batch[column].to_pylist() for column in ("lane", "block", "name", "start")))
         for key, dtype, content in zip(keys, batch["dtype"].to_pylist(), batch["content"]):
             values = np.frombuffer(content.as_buffer(), dtype)
             if key in totals:
@@ -90,9 +96,10 @@ def _add_blocks(batches: Iterable[pa.RecordBatch]) -> dict[tuple, np.ndarray]:
 def _to_batch(blocks: Mapping[tuple, np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            "block": pa.array([key[0] for key in blocks], pa.int32()),
-            "name": pa.array([key[1] for key in blocks], pa.string()),
-            "start": pa.array([key[2] for key in blocks], pa.int32()),
+            "lane": pa.array([key[0] for key in blocks], pa.int32()),
+            "block": pa.array([key[1] for key in blocks], pa.int32()),
+            "name": pa.array([key[2] for key in blocks], pa.string()),
+            "start": pa.array([key[3] for key in blocks], pa.int32()),
             "dtype": pa.array([values.dtype.str for values in blocks.values()], pa.string()),
             "content": pa.array([values.tobytes() for values in blocks.values()], pa.binary()),
         }
