@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsieve.constants import CLASS_LABELS, COUNT_WIDTH
 from newsieve.functions.text import tokenize, with_successors
-from newsieve.operators.terms import count_occurrences
-from newsieve.sources.tables import small_frame
 
-# A frequent-items sketch of 2**16 slots, three quarters of them in use, is off by at most
-# 3.5 / 2**16 of all occurrences: about half of one in ten thousand.
-TRACKED_TERMS = 49_152
+# A summary of this many terms is off by less than one in 20,000 of all occurrences.
+TRACKED_TERMS = 20_000
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8 percent.
 REGISTER_BITS = 14
@@ -31,28 +29,34 @@ def estimate_top_terms(
 ) -> DataFrame:
     """Each label's `size` commonest terms with an estimate of their occurrences.
 
-    The sketch lists only terms that stand clear of its error. A label for which it can't fill the
-    list, having few terms or only rare ones, is counted exactly instead.
+    Every task keeps a Misra-Gries summary of `tracked` terms per label, and summaries merge by
+    adding (Agarwal et al., 2012). A term stays in a summary even when its count has fallen to zero,
+    so the list is always as full as it can be, however flat the vocabulary.
     """
-    terms = articles.select("label", _lane(), F.explode(tokenize()).alias("term"))
-    lanes = terms.groupBy("label", "lane").agg(
-        F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch")
-    )
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {size})")
-    rows = lanes.groupBy("label").agg(top.alias("top")).select("label", F.inline("top")).collect()
-
-    full = [label for label, listed in Counter(row.label for row in rows).items() if listed == size]
-    estimates = small_frame(
-        articles.sparkSession,
-        "label int, term string, n_estimate bigint",
-        *zip(*(row for row in rows if row.label in full)),
-    )
-    if len(full) == len(CLASS_LABELS):
-        return estimates
-    counts = count_occurrences(articles.where(~F.col("label").isin(full)), "label")
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("n"), "term"))
-    exact = counts.withColumn("place", place).where(F.col("place") <= size)
-    return estimates.union(exact.drop("place"))
+
+    def trimmed(counts: pa.Table) -> pa.Table:
+        counts = counts.group_by("term").aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+        if len(counts) <= tracked:
+            return counts
+        counts = counts.sort_by([("n", "descending"), ("term", "ascending")])
+        kept, first_dropped = counts[:tracked], counts["n"][tracked]
+        return pa.table({"term": kept["term"], "n": pc.subtract(kept["n"], first_dropped)})
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = {}
+        for batch in batches:
+            for label in batch["label"].unique():
+                tokens = batch["tokens"].filter(pc.equal(batch["label"], label)).flatten()
+                counts = pa.table(tokens.value_counts().flatten(), ["term", "n"])
+                summaries[label] = trimmed(pa.concat_tables([summaries.get(label, counts[:0]), counts]))
+        for label, counts in summaries.items():
+            yield from counts.append_column("label", pa.repeat(label, len(counts))).to_batches()
+
+    tokens = articles.select("label", tokenize().alias("tokens"))
+    summaries = tokens.mapInArrow(summarise, "term string, n bigint, label int")
+    merged = summaries.groupBy("label", "term").agg(F.sum("n").alias("n_estimate"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("n_estimate"), "term"))
+    return merged.withColumn("place", place).where(F.col("place") <= size).drop("place")
 
 
 def estimate_distinct_terms(articles: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Cutting text into the pieces of a supplied sub-word vocabulary.
 
 Spark cleans and lower-cases the text. It has no Unicode decomposition and no longest-match
-lookup, so those two steps run in an Arrow function, once per distinct space-separated chunk of a
-batch. The vocabulary is broadcast and no token is ever shuffled.
+lookup, so those two steps run in an Arrow function, which remembers the space-separated chunks that
+it met last. The vocabulary is broadcast and no token is ever shuffled.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +21,7 @@ from newsieve.constants import CONTENT_LENGTH, UNK
 
 CONTINUATION = "##"
 MAX_WORD_LENGTH = 100
+REMEMBERED_CHUNKS = 2**17
 
 # Characters that are a word by themselves: punctuation, ASCII symbols and the CJK ideograph blocks.
 _SOLITARY = (
@@ -41,18 +43,22 @@ def piece_ids(spark: SparkSession, pieces: Mapping[str, int], text: str = "combi
     """The ids of all pieces of a whole text, in order; null for a null text."""
     shared = spark.sparkContext.broadcast(dict(pieces))
 
+    def cut_chunk(chunk: str) -> list[int]:
+        return [token for word in _words(chunk) for token in _cut(word, shared.value)]
+
     @F.arrow_udf("array<int>")
-    def cut_texts(texts: pa.Array) -> pa.Array:
-        vocabulary = shared.value
-        chunks = pc.split_pattern(texts.fill_null(""), " ")
-        distinct = chunks.flatten().dictionary_encode()
-        cuts = [
-            [token for word in _words(chunk) for token in _cut(word, vocabulary)]
-            for chunk in distinct.dictionary.to_pylist()
-        ]
-        by_chunk = pa.array(cuts, pa.list_(pa.int32())).take(distinct.indices)
-        offsets = by_chunk.offsets.take(chunks.offsets)
-        return pa.ListArray.from_arrays(offsets, by_chunk.values, mask=texts.is_null())
+    def cut_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        remembered = lru_cache(REMEMBERED_CHUNKS)(cut_chunk)
+        for texts in batches:
+            chunks = pc.split_pattern(texts.fill_null(""), " ")
+            distinct = chunks.flatten().dictionary_encode()
+            cuts = [
+                remembered(chunk) if len(chunk) <= MAX_WORD_LENGTH else cut_chunk(chunk)
+                for chunk in distinct.dictionary.to_pylist()
+            ]
+            by_chunk = pa.array(cuts, pa.list_(pa.int32())).take(distinct.indices)
+            offsets = by_chunk.offsets.take(chunks.offsets)
+            yield pa.ListArray.from_arrays(offsets, by_chunk.values, mask=texts.is_null())
 
     return cut_texts(cleaned(text))
 

@@ -2,47 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsieve.constants import ARTICLE_KEY, TRAIN
 from newsieve.functions.text import distinct_trigrams, tokenize
+from newsieve.session import shuffle_width
 
-# What may be broadcast: this many trigrams, each with at most this many bytes.
-HOT_TRIGRAMS = 20_000
-HOT_TRIGRAM_BYTES = 1_000
 
-# A trigram in fewer train articles than this can't overload a task.
-HOT_FROM = 1_000
-
-
-def known_trigrams(
-    articles: DataFrame, hot_from: int = HOT_FROM, hot_limit: int = HOT_TRIGRAMS
-) -> DataFrame:
+def known_trigrams(articles: DataFrame) -> DataFrame:
     """Each article's distinct trigrams that occur in train, with `n_train_articles`.
 
     A stock phrase can occur in a large share of all articles, and a plain join would bring them
-    all to one task. The commonest trigrams therefore get their count from a broadcast and are
-    routed through the shuffle by article; all others are routed by trigram and joined.
+    all to one task. So every trigram is salted by article: it is counted and joined per salt, and
+    only its few partial counts ever meet.
     """
-    present = articles.withColumn("tokens", tokenize()).select(
-        *ARTICLE_KEY, F.explode(distinct_trigrams("tokens")).alias("trigram"), "split"
-    )
-    by_trigram, by_article = F.xxhash64("trigram"), F.xxhash64("article_id")
-    train = present.where(F.col("split") == TRAIN)
-    counts = train.groupBy(by_trigram.alias("route"), "trigram").count()
-    hot = (
-        counts.where(F.col("count") >= hot_from)
-        .orderBy(F.desc("count"), "trigram")
-        .limit(hot_limit)
-        .where(F.octet_length("trigram") <= HOT_TRIGRAM_BYTES)
-        .select("trigram", F.col("count").alias("hot_count"))
-    )
-    route = F.when(F.col("hot_count").isNull(), by_trigram).otherwise(by_article)
-    routed = present.join(F.broadcast(hot), "trigram", "left").withColumn("route", route)
-    n_train_articles = F.coalesce("hot_count", "count").alias("n_train_articles")
-    return (
-        routed.join(counts, ["route", "trigram"], "left")
-        .select(*ARTICLE_KEY, "trigram", "split", n_train_articles)
-        .where(F.col("n_train_articles").isNotNull())
+    salt = F.pmod(F.xxhash64("article_id"), F.lit(shuffle_width(articles.sparkSession)))
+    present = articles.withColumns({"tokens": tokenize(), "salt": salt}).select(
+        *ARTICLE_KEY, F.explode(distinct_trigrams("tokens")).alias("trigram"), "split", "salt"
     )
+    in_train = F.sum(F.count_if(F.col("split") == TRAIN)).over(Window.partitionBy("trigram"))
+    counts = present.groupBy("trigram", "salt").agg(in_train.alias("n_train_articles"))
+    known = present.join(counts.where(F.col("n_train_articles") > 0), ["trigram", "salt"])
+    return known.select(*ARTICLE_KEY, "trigram", "split", "n_train_articles")

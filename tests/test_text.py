@@ -13,11 +13,12 @@ from newsieve.operators.corpus import with_text
 from newsieve.operators.terms import fit_sequence_vocabulary
 from newsieve.operators.trigrams import known_trigrams
 from newsieve.operators.word_vectors import learn_vectors
-from newsieve.plans import sequences, words, words_sql
+from newsieve.plans import sequences, words
 from newsieve.plans.inputs import read_split
 from newsieve.sources.tables import small_frame
+from newsieve.session import unless_configured
 from tests import by_hand
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from tests.support import assert_rows, rows_of
 
 
 def texts_frame(spark, texts, labels=None):
@@ -67,9 +68,19 @@ def test_word_ids_run_out_at_the_rarest_terms(spark):
     assert_rows(vocabulary.where("n > 0"), [("zz", 1_000, 2), ("aa", 1_001, 1), ("bb", 1_002, 1)])
 
 
-def test_broadcast_trigrams_get_the_same_counts_as_joined_ones(spark, awkward):
-    result = known_trigrams(with_text(read_split(spark, awkward)), hot_from=2, hot_limit=20)
-    assert_matches_sql(result, words_sql.TRIGRAM_PRESENCE, awkward)
+def test_a_trigram_of_any_length_in_every_article_is_spread_over_tasks(spark):
+    phrase = f"{'long' * 500} stock phrase"
+    articles = spark.range(200).select(
+        F.lit(1).alias("label"),
+        F.col("id").alias("article_id"),
+        F.when(F.col("id") < 150, "train").otherwise("dev").alias("split"),
+        F.concat(F.lit(phrase), F.repeat(F.lit(" "), F.col("id").cast("int"))).alias("combined"),
+    )
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with unless_configured(spark, settings):
+        rows = known_trigrams(articles).withColumn("task", F.spark_partition_id()).collect()
+    assert [(row.trigram, row.n_train_articles) for row in rows] == [(phrase, 150)] * 200
+    assert len({row.task for row in rows}) > 2
 
 
 def assert_near_top(estimates, counts):
@@ -119,6 +130,12 @@ def test_top_terms_keep_their_bounds_when_the_sketch_overflows(spark):
         assert_near_top({term: n for own, term, n in top if own == label}, counts)
 
 
+def test_a_flat_vocabulary_fills_the_list_from_the_summary_alone(spark):
+    articles = texts_frame(spark, [" ".join(f"u{n}" for n in range(100, 900))], [1])
+    top = sketches.estimate_top_terms(articles, size=3, tracked=10)
+    assert_rows(top, [(1, "u100", 0), (1, "u101", 0), (1, "u102", 0)])
+
+
 def test_words_with_the_same_neighbours_get_similar_vectors(spark):
     rng = random.Random(5)
     frames = {
