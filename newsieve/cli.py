@@ -23,6 +23,7 @@ from newsieve.plans import (
     splits,
     training,
     words,
+    workflows,
 )
 from newsieve.session import build_session
 from newsieve.sources.store import current, replace_table
@@ -39,6 +40,7 @@ JOB_MODULES = (
     gradients,
     scoring,
     end_to_end,
+    workflows,
     run_reports,
     uploads,
     feed,
@@ -53,6 +55,7 @@ def _sizes(text: str) -> SplitSizes:
 # The option for each job parameter that can be set from the command line.
 _OPTIONS = {
     "model_dir": ("--model", {"help": "folder of the saved model (default: the input folder)"}),
+    "model_dirs": ("--models", {"nargs": 4, "help": "folders of the logistic, cnn, rnn and head"}),
     "inbox": ("--inbox", {"help": "folder where files arrive (default: backfill from the input)"}),
     "pieces_path": ("--pieces", {"help": "sub-word vocabulary: a .txt file or a model folder"}),
     "vectors_dir": ("--vectors", {"help": "a table of encoder vectors (default: the input's)"}),
@@ -61,7 +64,16 @@ _OPTIONS = {
     "run_ids": ("--runs", {"type": int, "nargs": "+", "help": "runs to publish (default: all)"}),
     "decays": ("--decays", {"type": float, "nargs": "+", "help": "the weight decays to try"}),
 }
-_RECIPE_OPTIONS = {"epochs": int, "batch_size": int, "rate": float, "decay": float, "seed": int}
+_RECIPE_OPTIONS = {
+    "epochs": int,
+    "batch_size": int,
+    "rate": float,
+    "decay": float,
+    "seed": int,
+    "shard_rows": int,
+    "min_shards": int,
+    "block_momentum": float,
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from newsieve.constants import EMBEDDING_WIDTH
 from newsieve.functions.text import padded_sequence
 from newsieve.models import saved
+from newsieve.models.training_split import TrainingSplit
 from newsieve.networks.base import Network, Weights
 from newsieve.networks.dense import EncoderHead
 from newsieve.operators.encoder_vectors import checked, vector_key
@@ -48,7 +49,7 @@ class SequenceModel:
         weights[network.embedding] = load_token_vectors(spark, path, network)
         return cls(network, weights, saved.load_pieces(spark, path))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str, split: TrainingSplit | None = None) -> None:
         """Replace the model in `folder`."""
         layers = {name: self.weights[name] for name in self.network.layer_shapes}
         embedding = self.weights[self.network.embedding]
@@ -57,7 +58,7 @@ class SequenceModel:
             "token_vectors": saved.embedding_table(spark, embedding, f"{self.network.name}_vector"),
             "word_pieces": saved.pieces_table(spark, self.pieces),
         }
-        saved.save_tables(tables, folder)
+        saved.save_tables(tables, folder, split)
 
     def score_features(self, examples: DataFrame) -> DataFrame:
         """Add `z`, `score` and `predicted` to rows that have their padded ids as `features`."""
@@ -86,9 +87,9 @@ class HeadModel:
         layers = saved.stored_layers(spark, current(spark, folder))
         return cls(saved.load_layers(layers, network.layer_shapes), network)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str, split: TrainingSplit | None = None) -> None:
         """Replace the model in `folder`."""
-        saved.save_tables({"layer_weights": saved.layers_table(spark, self.weights)}, folder)
+        saved.save_tables({"layer_weights": saved.layers_table(spark, self.weights)}, folder, split)
 
     def score_features(self, examples: DataFrame) -> DataFrame:
         """Add `z`, `score` and `predicted` to rows that have a usable vector as `features`."""

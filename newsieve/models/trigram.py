@@ -16,11 +16,13 @@ from newsieve.functions.text import tokenize
 from newsieve.operators.scoring import with_decision
 from newsieve.session import cached
 from newsieve.sources.store import current, new_version
+from newsieve.sources.tables import small_frame
 
 FEATURES = 2**18
 
-# Each iteration is a pass over train; dev accuracy levels off after about ten.
-ITERATIONS = 20
+# The fit ends when the objective stops falling. The cap only guards against a fit that never does.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 1_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class TrigramModel:
             HashingTF(numFeatures=FEATURES, binary=True, inputCol="trigrams", outputCol="features"),
         ]
         regression = LogisticRegression(
-            regParam=WEIGHT_DECAY, standardization=False, maxIter=ITERATIONS
+            regParam=WEIGHT_DECAY, standardization=False, tol=TOLERANCE, maxIter=MAX_ITERATIONS
         )
         hashed = PipelineModel(patterns).transform(train.withColumn("tokens", tokenize()))
         with cached(hashed.select("label", "features")) as examples:
@@ -56,6 +58,13 @@ class TrigramModel:
         with new_version(spark, folder) as path:
             self.stages.save(f"{path}/stages")
 
+    def convergence(self, spark: SparkSession) -> DataFrame:
+        """For a model just fitted: whether it `converged`, its `passes` and its `objective`."""
+        summary = self.stages.stages[-1].summary
+        passes, objective = summary.totalIterations, summary.objectiveHistory[-1]
+        schema = "converged boolean, passes int, objective double"
+        return small_frame(spark, schema, [passes < MAX_ITERATIONS], [passes], [objective])
+
     def score(self, articles: DataFrame) -> DataFrame:
         """Add `z`, `score` and `predicted` from a non-null `combined`."""
         scored = self.stages.transform(articles.withColumn("tokens", tokenize()))

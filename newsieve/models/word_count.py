@@ -8,10 +8,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsieve.constants import BIAS_TERM, COUNT_WIDTH
 from newsieve.functions.vectors import dot
 from newsieve.models.saved import ModelError, model_table, save_tables
+from newsieve.models.training_split import TrainingSplit
 from newsieve.operators.scoring import with_decision
 from newsieve.operators.word_counts import with_counts
 from newsieve.sources.store import current
@@ -20,7 +22,7 @@ from newsieve.sources.tables import collect_at_most, small_frame
 # The terms travel with every task and each article gets a dense count for each of them.
 MAX_TERMS = 4_096
 
-# A model from elsewhere may lack `idx` and have single-precision weights.
+# A model from elsewhere may lack `idx` and the saved `n_terms`, and have single-precision weights.
 _SCHEMA = "term string, idx int, weight double"
 
 
@@ -40,9 +42,9 @@ class WordCountModel:
     def load(cls, spark: SparkSession, folder: str) -> WordCountModel:
         """Load weights and vocabulary together; nothing is refitted."""
         path = current(spark, folder)
-        stored = model_table(spark, path, "term_weights", _SCHEMA)
+        stored = model_table(spark, path, "term_weights", f"{_SCHEMA}, n_terms int")
         table = collect_at_most(stored, MAX_TERMS + 1, "term_weights")
-        names, indices, values = table.to_pydict().values()
+        names, indices, values, n_terms = table.to_pydict().values()
         weights = dict(zip(names, values))
         if BIAS_TERM not in weights:
             raise ModelError(f"no complete model in {path}: {BIAS_TERM} is missing")
@@ -55,11 +57,20 @@ class WordCountModel:
         model = cls(tuple(terms), np.array([weights[term] for term in (*terms, BIAS_TERM)]))
         if None not in indices and sorted(indices) != model.indices:
             raise ModelError(f"no complete model in {path}: the terms' numbers have gaps")
+        if n_terms[0] not in (None, len(terms)):
+            raise ModelError(f"the model in {path} has {len(terms)} of its {n_terms[0]} terms")
         return model
 
-    def save(self, spark: SparkSession, folder: str, number: int | None = None) -> None:
-        """Replace the model in `folder`."""
-        save_tables({"term_weights": self.table(spark)}, folder, number)
+    def save(
+        self,
+        spark: SparkSession,
+        folder: str,
+        split: TrainingSplit | None = None,
+        number: int | None = None,
+    ) -> None:
+        """Replace the model in `folder`. Every row says how many terms there are."""
+        weights = self.table(spark).withColumn("n_terms", F.lit(len(self.terms)))
+        save_tables({"term_weights": weights}, folder, split, number)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """A row per term and one for the bias, each with its `idx` and `weight`."""

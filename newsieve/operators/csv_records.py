@@ -20,6 +20,7 @@ RECORD_STATUSES = (TOO_WIDE, BAD_ID, MISSING_TEXT, USABLE)
 TORN = "torn"
 REFUSALS = (WRONG_HEADER, TORN, TOO_WIDE, BAD_ID)
 
+LABELLED_SCHEMA = "file_id bigint, label int, article_id bigint, combined string, record_number int"
 QUARANTINE_SCHEMA = (
     "file_id bigint, class_name string, record_number int, reason string, raw string"
 )

@@ -46,10 +46,11 @@ def confusion_counts(
     return scored.groupBy(*by).agg(*cell_counts(threshold)).withColumn("accuracy", accuracy())
 
 
-def summarise(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def summarise(scored: DataFrame, by: Sequence[str], **further: Column) -> DataFrame:
     """Per group: `n` scored rows, their mean `loss`, `accuracy` and the confusion counts.
 
     `n_invalid` of those rows have no loss. Rows with a null score count in `n_unscored` alone.
+    `further` aggregates are added under their names.
     """
     totals = scored.groupBy(*by).agg(
         F.count("score").alias("n"),
@@ -57,10 +58,16 @@ def summarise(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         *cell_counts(),
         (F.count("score") - F.count("loss")).alias("n_invalid"),
         F.count_if(F.col("score").isNull()).alias("n_unscored"),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
     )
-    return totals.select(
-        *by, "n", "loss", accuracy().alias("accuracy"), *CELLS, "n_invalid", "n_unscored"
-    )
+    measures = ["n", "loss", accuracy().alias("accuracy"), *CELLS]
+    return totals.select(*by, *measures, "n_invalid", "n_unscored", *further)
+
+
+def report_columns(*counts: str) -> list[Column | str]:
+    """A summary's sizes, with `n_genuine` and any further `counts`, followed by its measures."""
+    n_genuine = (F.col("tp") + F.col("fn")).alias("n_genuine")
+    return ["n", n_genuine, *counts, "loss", "accuracy", *CELLS]
 
 
 def evaluate_splits(scored: DataFrame) -> DataFrame:
@@ -68,6 +75,12 @@ def evaluate_splits(scored: DataFrame) -> DataFrame:
     return summarise(scored.withColumn("loss", loss_from_logit()), ["split"]).drop("n_invalid")
 
 
+def count_left_out(articles: DataFrame, usable: Column) -> DataFrame:
+    """Per split: its articles, and how many of them aren't `usable`."""
+    counts = F.count("*").alias("n_articles"), F.count_if(~usable).alias("n_left_out")
+    return articles.groupBy("split").agg(*counts)
+
+
 def accuracy_by_class(
     scored: DataFrame, by: Sequence[str], threshold: float = THRESHOLD
 ) -> DataFrame:

@@ -54,8 +54,15 @@ def class_sizes(corpus: DataFrame) -> dict[int, int]:
     return dict(zip(LABELS, counts))
 
 
+def row_key(articles: DataFrame) -> list[str]:
+    """What identifies an article: label and id, and its position where it has one."""
+    return [name for name in ("label", "position", "article_id") if name in articles.columns]
+
+
 def with_position(corpus: DataFrame) -> DataFrame:
-    """Add each article's `position`, from 1, in the seeded shuffle of its class."""
+    """Add each article's `position`, from 1, in the seeded shuffle of its class, unless stored."""
+    if "position" in corpus.columns:
+        return corpus
     return with_shuffled_position(corpus, ["label"], shuffle_key("article_id"), ["article_id"])
 
 
@@ -73,8 +80,11 @@ def with_split(corpus: DataFrame, sizes: SplitSizes | None = None) -> DataFrame:
     """Add the same `split` as :func:`with_position_and_split` without moving any text.
 
     Two passes over the ids find the shuffle key of the last article of each split and class.
-    After that, an article's split is a comparison of its own key with three constants.
+    After that, an article's split is a comparison of its own key with three constants. A corpus
+    that is already shuffled is cut at its stored positions.
     """
+    if "position" in corpus.columns:
+        return with_position_and_split(corpus, sizes)
     keyed = corpus.withColumn("_key", shuffle_key("article_id"))
     cuts = _last_keys(keyed, sizes)
     fake, genuine = (_split_by("_key <=", cuts[label]) for label in LABELS)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsieve.operators import corpus
-from newsieve.plans.inputs import read_articles, read_corpus
+from newsieve.plans.inputs import merged_corpus, read_articles, read_corpus
 from newsieve.sources.files import output_folder
-from newsieve.sources.store import UpsertTable, replace_table
+from newsieve.sources.store import replace_table
 from newsieve.sources.tables import in_arrival_order, read_input
 
 
@@ -46,8 +46,3 @@ def merge_feed_into_corpus(
     for instalment in in_arrival_order(feed, "received_at", instalments):
         table.upsert(corpus.corpus_changes(table.read(), instalment))
     return table.read().drop("edited_at")
-
-
-def merged_corpus(spark: SparkSession, out_dir: str) -> UpsertTable:
-    """The table that :func:`merge_feed_into_corpus` keeps in `out_dir`."""
-    return UpsertTable(spark, f"{out_dir}/merged_corpus", corpus.VERSIONED_SCHEMA, ["article_id"])

@@ -10,21 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsieve.constants import COUNT_WIDTH, TRAIN, UNUSED
+from newsieve.models.training_split import TrainingSplit
 from newsieve.models.word_count import WordCountModel
 from newsieve.operators.corpus import with_text
-from newsieve.operators.metrics import CELLS, evaluate_splits
+from newsieve.operators.metrics import evaluate_splits, report_columns
 from newsieve.operators.newton import fit_logistic
 from newsieve.operators.splits import with_split
 from newsieve.operators.terms import fit_count_vocabulary, vocabulary_terms
 from newsieve.operators.word_counts import with_counts
-from newsieve.plans.inputs import CLASS_TABLES, read_corpus, train_texts
+from newsieve.plans.inputs import CLASS_TABLES, CORPUS_SCHEMA, read_corpus, train_texts
 from newsieve.session import spread
 from newsieve.sources import files
 from newsieve.sources.store import new_version, read_table, replace_table, versions
 from newsieve.sources.tables import check_input, table_path
 
 _STAGE_SCHEMAS = {
-    "corpus": "article_id bigint, combined string, label int",
+    "corpus": CORPUS_SCHEMA,
     "splits": "label int, article_id bigint, combined string, split string",
     "vocabulary": "term string, n bigint, idx int",
     "features": "label int, article_id bigint, features array<float>, split string",
@@ -57,14 +58,13 @@ def corpus_to_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     model_folder = f"{run.out_dir}/model"
     if not run.has_finished("model"):
         (fit,) = fit_logistic(features.where(F.col("split") == TRAIN), COUNT_WIDTH)
-        WordCountModel.from_fit(terms, fit.parameters).save(spark, model_folder, run.number)
+        model = WordCountModel.from_fit(terms, fit.parameters)
+        model.save(spark, model_folder, TrainingSplit.of(splits), run.number)
     return run.stage("report", lambda: _report(WordCountModel.load(spark, model_folder), features))
 
 
 def _report(model: WordCountModel, features: DataFrame) -> DataFrame:
-    n_genuine = (F.col("tp") + F.col("fn")).alias("n_genuine")
-    summary = evaluate_splits(model.score_features(features))
-    return summary.select("split", "n", n_genuine, "loss", "accuracy", *CELLS)
+    return evaluate_splits(model.score_features(features)).select("split", *report_columns())
 
 
 @dataclass(frozen=True)

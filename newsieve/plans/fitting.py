@@ -12,6 +12,7 @@ from newsieve.constants import ARTICLE_KEY, COUNT_WIDTH, DEV, ENCODER_WIDTH, TRA
 from newsieve.functions.decisions import is_positive, loss_from_logit
 from newsieve.models.neural import HeadModel
 from newsieve.models.pooled import PooledModel
+from newsieve.models.training_split import TrainingSplit
 from newsieve.models.trigram import TrigramModel
 from newsieve.models.word_count import WordCountModel
 from newsieve.networks.base import tensor_views
@@ -24,7 +25,7 @@ from newsieve.operators.scoring import with_decision
 from newsieve.operators.terms import fit_count_vocabulary, vocabulary_terms
 from newsieve.operators.word_counts import with_counts
 from newsieve.plans.inputs import read_split, read_vectors, train_texts
-from newsieve.plans.training import SCORE_COLUMNS
+from newsieve.plans.training import score_columns
 from newsieve.session import spread
 from newsieve.sources.files import checkpoint, output_folder
 from newsieve.sources.store import replace_table
@@ -39,8 +40,9 @@ def logistic_optimum(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes `model`, and `convergence` with the objective and the largest remaining gradient.
     """
     out_dir = output_folder(spark, out_dir)
-    ((model, fit),) = _fit_word_counts(train_texts(read_split(spark, data_dir)))
-    model.save(spark, f"{out_dir}/model")
+    articles = read_split(spark, data_dir)
+    ((model, fit),) = _fit_word_counts(train_texts(articles))
+    model.save(spark, f"{out_dir}/model", TrainingSplit.of(articles))
     replace_table(_convergence_table(spark, fit), f"{out_dir}/convergence")
     return model.table(spark)
 
@@ -48,12 +50,12 @@ def logistic_optimum(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save the word-count model, load it again, and score dev and test with both."""
     folder = f"{output_folder(spark, out_dir)}/model"
-    articles = with_text(read_split(spark, data_dir))
+    articles = read_split(spark, data_dir)
     ((fitted, _),) = _fit_word_counts(train_texts(articles))
-    fitted.save(spark, folder)
+    fitted.save(spark, folder, TrainingSplit.of(articles))
     reloaded = WordCountModel.load(spark, folder)
 
-    scored = articles.where(F.col("split") != TRAIN)
+    scored = with_text(articles).where(F.col("split") != TRAIN)
     for column, model in {"score_fitted": fitted, "score_reloaded": reloaded}.items():
         scored = model.score(scored).withColumnRenamed("score", column)
     return scored.select(*ARTICLE_KEY, "split", "score_fitted", "score_reloaded")
@@ -71,18 +73,18 @@ def weight_decay_search(
     split, go to the strongest decay.
     """
     schema = "candidate int, decay double, objective double, dev_loss double, chosen boolean"
-    articles = with_text(read_split(spark, data_dir))
+    articles = read_split(spark, data_dir)
     models, fits = zip(*_fit_word_counts(train_texts(articles), decays))
     if not fits[0].n_rows:
         return small_frame(spark, schema)
 
-    dev = models[0].with_features(articles.where(F.col("split") == DEV))
+    dev = models[0].with_features(with_text(articles).where(F.col("split") == DEV))
     for index, model in enumerate(models):
         dev = model.score_features(dev).withColumn(f"loss_{index}", loss_from_logit())
     losses = dev.agg(*(F.avg(f"loss_{index}") for index in range(len(models)))).first()
 
     best = min(range(len(fits)), key=lambda index: (losses[index] or 0.0, -decays[index]))
-    models[best].save(spark, f"{output_folder(spark, out_dir)}/model")
+    models[best].save(spark, f"{output_folder(spark, out_dir)}/model", TrainingSplit.of(articles))
     rows = [
         (index + 1, fit.decay, fit.objective, losses[index], index == best)
         for index, fit in enumerate(fits)
@@ -116,23 +118,28 @@ def linear_probe(
 ) -> DataFrame:
     """Fit a linear classifier on the frozen encoder's vectors and score all three splits."""
     out_dir = output_folder(spark, out_dir)
-    examples = with_vectors(read_split(spark, data_dir), read_vectors(spark, data_dir, vectors_dir))
+    articles = read_split(spark, data_dir)
+    examples = with_vectors(articles, read_vectors(spark, data_dir, vectors_dir))
     examples = checkpoint(examples).where(F.col("status") == OK)
     (fit,) = fit_logistic(examples.where(F.col("split") == TRAIN), ENCODER_WIDTH)
     network = Logistic(ENCODER_WIDTH)
     model = HeadModel(tensor_views(network.shapes, fit.parameters.astype(np.float32)), network)
-    model.save(spark, f"{out_dir}/model")
+    model.save(spark, f"{out_dir}/model", TrainingSplit.of(articles))
     return _write_scores_and_metrics(model.score_features(examples), out_dir)
 
 
 def trigram_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit a classifier on which three-word patterns occur in an article; score all splits."""
+    """Fit a classifier on which three-word patterns occur in an article; score all splits.
+
+    Writes `model`, `scores`, `metrics`, and `convergence` with whether the fit reached its minimum.
+    """
     out_dir = output_folder(spark, out_dir)
     articles = with_text(read_split(spark, data_dir))
     train = train_texts(articles)
     if train.isEmpty():
         return _write_scores_and_metrics(with_decision(articles, F.lit(0.0)), out_dir)
     model = TrigramModel.fit(train)
+    replace_table(model.convergence(spark), f"{out_dir}/convergence")
     model.save(spark, f"{out_dir}/model")
     return _write_scores_and_metrics(model.score(articles), out_dir)
 
@@ -163,6 +170,6 @@ def _convergence_table(spark: SparkSession, fit: Fit) -> DataFrame:
 
 
 def _write_scores_and_metrics(scored: DataFrame, out_dir: str) -> DataFrame:
-    scores = replace_table(scored.select(*SCORE_COLUMNS, "z"), f"{out_dir}/scores")
+    scores = replace_table(scored.select(*score_columns(scored), "z"), f"{out_dir}/scores")
     replace_table(evaluate_splits(scores), f"{out_dir}/metrics")
     return scores.drop("z")

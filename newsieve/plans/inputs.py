@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsieve.constants import ARTICLE_KEY, TRAIN, UNUSED
-from newsieve.operators.corpus import label_classes, with_text
+from newsieve.models.saved import ModelError
+from newsieve.models.training_split import TrainingSplit
+from newsieve.operators.corpus import VERSIONED_SCHEMA, label_classes, with_text
 from newsieve.operators.splits import SplitSizes, with_split
 from newsieve.session import spread
-from newsieve.sources.store import read_table
-from newsieve.sources.tables import read_input
+from newsieve.sources import files
+from newsieve.sources.csv_files import read_processed
+from newsieve.sources.store import UpsertTable, read_table, versions
+from newsieve.sources.tables import read_input, table_path
 
 CLASS_TABLES = ("genuine_articles", "fake_articles")
+CORPUS_SCHEMA = "article_id bigint, combined string, label int"
 
 
 def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +27,26 @@ def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_classes(*(read_input(spark, data_dir, table) for table in CLASS_TABLES))
 
 
+def merged_corpus(spark: SparkSession, folder: str) -> UpsertTable:
+    """The table that `merge_feed_into_corpus` keeps in its output folder."""
+    return UpsertTable(spark, f"{folder}/merged_corpus", VERSIONED_SCHEMA, ["article_id"])
+
+
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`label`, `article_id` and `combined` of every article."""
-    return read_articles(spark, data_dir).select(*ARTICLE_KEY, "combined")
+    """`label`, `article_id` and `combined` of every article.
+
+    `data_dir` holds the two class tables, or is the output folder of a job that wrote `processed`,
+    `merged_corpus` or `corpus`. Processed articles may repeat an id, and come with their `position`.
+    """
+    columns = [*ARTICLE_KEY, "combined"]
+    if not files.exists(spark, table_path(data_dir, CLASS_TABLES[0])):
+        if versions(spark, f"{data_dir}/processed"):
+            return read_processed(spark, f"{data_dir}/processed").select(*columns, "position")
+        if (merged := merged_corpus(spark, data_dir)).exists():
+            return merged.read().select(*columns)
+        if versions(spark, f"{data_dir}/corpus"):
+            return read_table(spark, f"{data_dir}/corpus", CORPUS_SCHEMA).select(*columns)
+    return read_articles(spark, data_dir).select(*columns)
 
 
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +60,27 @@ def read_split(spark: SparkSession, data_dir: str, sizes: SplitSizes | None = No
     return spread(articles.where(F.col("split") != UNUSED), "article_id")
 
 
+def read_training_split(
+    spark: SparkSession, data_dir: str, model_dirs: Collection[str], sizes: SplitSizes | None = None
+) -> DataFrame:
+    """`read_split` as it was when these models were trained, or an error if that can't be had.
+
+    `sizes` serves for models from elsewhere, which don't say what they were trained on.
+    """
+    trained_on = {TrainingSplit.load(spark, folder) for folder in model_dirs}
+    if len(trained_on) > 1:
+        raise ModelError("the models were trained on different splits")
+    (split,) = trained_on
+    if split is None:
+        return read_split(spark, data_dir, sizes)
+    if sizes not in (None, split.sizes):
+        raise ModelError(f"the model was trained with {split.sizes}")
+    articles = read_split(spark, data_dir, split.sizes)
+    if TrainingSplit.of(articles, split.sizes) != split:
+        raise ModelError(f"the split that the model was trained on can't be rebuilt from {data_dir}")
+    return articles
+
+
 def train_texts(articles: DataFrame) -> DataFrame:
     """The train articles that have text: all that a vocabulary or a model may learn from."""
     return with_text(articles).where(F.col("split") == TRAIN)

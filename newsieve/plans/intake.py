@@ -13,7 +13,7 @@ from newsieve.plans.inputs import read_corpus
 from newsieve.session import spread
 from newsieve.sources import csv_files
 from newsieve.sources.files import checkpoint, output_folder
-from newsieve.sources.store import new_version, replace_table
+from newsieve.sources.store import AppendTable, new_version, replace_table
 from newsieve.sources.tables import read_input, table_path
 
 
@@ -58,15 +58,15 @@ def prepare_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = output_folder(spark, out_dir)
     lines = checkpoint(csv_records.parse_files(csv_files.read_raw_files(spark.read, data_dir)))
     replace_table(csv_records.quarantined(lines), f"{out_dir}/quarantine")
+    return _write_shuffled(csv_records.labelled_records(lines), out_dir)
 
-    records = csv_records.labelled_records(lines).select(
-        "label", "article_id", "combined", "file_id", "record_number"
-    )
-    # File and record number order only identical rows, so that even those can span partitions.
-    order = ["key", "article_id", "combined", "file_id", "record_number"]
-    keyed = records.withColumn("key", shuffle_key("article_id"))
-    csv_files.write_processed(with_sorted_position(keyed, "label", order), f"{out_dir}/processed")
-    return csv_files.read_processed(spark, f"{out_dir}/processed")
+
+def shuffle_streamed_uploads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write what `stream_prepare_uploads` has gathered in `data_dir` as `prepare_corpus` would."""
+    records = AppendTable(spark, f"{data_dir}/records", csv_records.LABELLED_SCHEMA).read()
+    return _write_shuffled(records, output_folder(spark, out_dir))
 
 
 def import_class_exports(
@@ -91,6 +91,14 @@ def import_export_files(
     return _import_blocks(csv_files.read_export_blocks(spark, data_dir), out_dir)
 
 
+def _write_shuffled(records: DataFrame, out_dir: str) -> DataFrame:
+    # File and record number order only identical rows, so that even those can span partitions.
+    order = ["key", "article_id", "combined", "file_id", "record_number"]
+    keyed = records.withColumn("key", shuffle_key("article_id")).select("label", *order)
+    csv_files.write_processed(with_sorted_position(keyed, "label", order), f"{out_dir}/processed")
+    return csv_files.read_processed(records.sparkSession, f"{out_dir}/processed")
+
+
 def _import_blocks(blocks: DataFrame, out_dir: str | None) -> DataFrame:
     spark = blocks.sparkSession
     out_dir = output_folder(spark, out_dir)

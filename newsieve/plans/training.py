@@ -1,12 +1,13 @@
 """Training by epochs of mini-batch Adam.
 
-The four `train_*` jobs write the same set of outputs:
+The `train_*` jobs write the same set of outputs:
 
 ==================  ==========================================================
 `left_out`          per split, the articles and how many had no usable input
 `history`           running train and end-of-epoch dev loss and accuracy
-`model`             the final model, as the scoring and evaluation jobs load it
+`model`             the final model with its vocabulary and training split
 `scores`            the final score of every article used (also returned)
+`metrics`           loss, accuracy and confusion counts of each split
 `threshold_curve`   dev accuracy at 100 thresholds
 `confusion_matrix`  test counts at threshold 0.5
 ==================  ==========================================================
@@ -14,15 +15,16 @@ The four `train_*` jobs write the same set of outputs:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsieve.constants import ARTICLE_KEY, COUNT_WIDTH, DEV, EPOCHS, TEST, TRAIN
+from newsieve.constants import COUNT_WIDTH, DEV, EPOCHS, TEST
 from newsieve.models.neural import HeadModel, SequenceModel, with_piece_features
 from newsieve.models.progress import load_progress, train_to_end
 from newsieve.models.saved import load_pieces
+from newsieve.models.training_split import TrainingSplit
 from newsieve.models.word_count import WordCountModel
 from newsieve.networks.base import Network
 from newsieve.networks.convolutional import Convolutional
@@ -31,7 +33,7 @@ from newsieve.networks.recurrent import Recurrent
 from newsieve.operators import metrics
 from newsieve.operators.encoder_vectors import with_vectors
 from newsieve.operators.shards import shards_by_hash, shards_by_position
-from newsieve.operators.splits import SplitSizes, with_position
+from newsieve.operators.splits import SplitSizes, row_key, with_position
 from newsieve.operators.thresholds import accuracy_curve
 from newsieve.operators.training import HISTORY_SCHEMA, Recipe, TrainingState
 from newsieve.operators.word_counts import with_counts
@@ -41,7 +43,10 @@ from newsieve.sources.files import checkpoint, output_folder
 from newsieve.sources.store import read_table, replace_table
 from newsieve.sources.tables import small_frame
 
-SCORE_COLUMNS = (*ARTICLE_KEY, "split", "score", "predicted")
+
+def score_columns(scored: DataFrame) -> list[str]:
+    """What every classifier reports for an article."""
+    return [*row_key(scored), "split", "score", "predicted"]
 
 
 def train_logistic(
@@ -58,7 +63,8 @@ def train_logistic(
     def as_model(state: TrainingState) -> WordCountModel:
         return WordCountModel.from_fit(terms, state.adam[0])
 
-    return _train(with_counts(articles, terms), Logistic(COUNT_WIDTH), recipe, as_model, out_dir)
+    examples, split = with_counts(articles, terms), TrainingSplit.of(articles, sizes)
+    return _train(examples, split, Logistic(COUNT_WIDTH), recipe, as_model, out_dir, terms)
 
 
 def train_cnn(
@@ -72,7 +78,7 @@ def train_cnn(
     """Train the convolutional classifier, embedding included, on sub-word ids."""
     pieces = load_pieces(spark, pieces_path or data_dir)
     articles = read_split(spark, data_dir, sizes)
-    return _train_on_pieces(articles, pieces, Convolutional(), recipe, out_dir)
+    return _train_on_pieces(articles, sizes, pieces, Convolutional(), recipe, out_dir)
 
 
 def train_rnn(
@@ -86,7 +92,7 @@ def train_rnn(
     """Train the bidirectional recurrent classifier, embedding included, on sub-word ids."""
     pieces = load_pieces(spark, pieces_path or data_dir)
     articles = read_split(spark, data_dir, sizes)
-    return _train_on_pieces(articles, pieces, Recurrent(), recipe, out_dir)
+    return _train_on_pieces(articles, sizes, pieces, Recurrent(), recipe, out_dir)
 
 
 def train_encoder_head(
@@ -100,12 +106,13 @@ def train_encoder_head(
     """Train the two-layer head on the frozen encoder's vectors."""
     network = EncoderHead()
     vectors = read_vectors(spark, data_dir, vectors_dir)
-    examples = with_vectors(read_split(spark, data_dir, sizes), vectors)
+    articles = read_split(spark, data_dir, sizes)
+    examples = with_vectors(articles, vectors)
 
     def as_model(state: TrainingState) -> HeadModel:
         return HeadModel(state.weights(network))
 
-    return _train(examples, network, recipe, as_model, out_dir)
+    return _train(examples, TrainingSplit.of(articles, sizes), network, recipe, as_model, out_dir)
 
 
 def epoch_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -115,12 +122,21 @@ def epoch_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     number can be reproduced exactly elsewhere. Writes `history` and `model`.
     """
     out_dir = output_folder(spark, out_dir)
-    network, recipe = Logistic(COUNT_WIDTH), Recipe(block_momentum=False)
-    terms, examples = _positioned_counts(spark, data_dir)
-    shards = shards_by_position(checkpoint(examples), network)
-    state = train_to_end(shards, network, recipe, f"{out_dir}/progress")
-    WordCountModel.from_fit(terms, state.adam[0]).save(spark, f"{out_dir}/model")
-    return _write_history(spark, state, out_dir)
+    terms, split, examples = _positioned_counts(spark, data_dir)
+    _fit_by_position(checkpoint(examples), split, terms, out_dir)
+    return read_table(spark, f"{out_dir}/history", HISTORY_SCHEMA)
+
+
+def train_on_positions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: SplitSizes | None = None
+) -> DataFrame:
+    """Train as `epoch_history` does, then score and report with the model as it was saved."""
+    out_dir = output_folder(spark, out_dir)
+    terms, split, examples = _positioned_counts(spark, data_dir, sizes)
+    examples = _usable(examples, out_dir)
+    _fit_by_position(examples, split, terms, out_dir)
+    model = WordCountModel.load(spark, f"{out_dir}/model")
+    return _write_reports(model.score_features(examples), out_dir)
 
 
 def continue_training(
@@ -129,22 +145,18 @@ def continue_training(
     """Run the training of `epoch_history` from wherever `out_dir` left off; return its weights.
 
     Vocabulary, parameters, optimiser state and history go to `progress` after every epoch. A
-    half-written state is ignored, and a run that has reached `until_epoch` trains no further.
+    half-written state is ignored, and a run that has reached `until_epoch` trains no further. Once
+    begun, a run keeps to the `examples` that it stored and doesn't read `data_dir` again.
     """
     progress = load_progress(spark, f"{out_dir}/progress")
     if progress:
-        terms = progress.terms
+        terms, split = progress.terms, progress.split
     else:
-        terms, examples = _positioned_counts(spark, data_dir)
+        terms, split, examples = _positioned_counts(spark, data_dir)
         replace_table(examples, f"{out_dir}/examples")
 
-    network = Logistic(COUNT_WIDTH)
-    recipe = Recipe(epochs=until_epoch, block_momentum=False, resumable=True)
-    shards = shards_by_position(read_table(spark, f"{out_dir}/examples"), network)
-    state = train_to_end(shards, network, recipe, f"{out_dir}/progress", terms)
-    _write_history(spark, state, out_dir)
-    model = WordCountModel.from_fit(terms, state.adam[0])
-    model.save(spark, f"{out_dir}/model")
+    examples = read_table(spark, f"{out_dir}/examples")
+    model = _fit_by_position(examples, split, terms, out_dir, epochs=until_epoch, resumable=True)
     return model.table(spark).drop("idx")
 
 
@@ -157,6 +169,7 @@ def resume_training(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _train_on_pieces(
     articles: DataFrame,
+    sizes: SplitSizes | None,
     pieces: Mapping[str, int],
     network: Network,
     recipe: Recipe,
@@ -167,49 +180,72 @@ def _train_on_pieces(
     def as_model(state: TrainingState) -> SequenceModel:
         return SequenceModel(network, state.weights(network), pieces)
 
-    return _train(examples, network, recipe, as_model, out_dir)
+    return _train(examples, TrainingSplit.of(articles, sizes), network, recipe, as_model, out_dir)
 
 
 def _train(
     examples: DataFrame,
+    split: TrainingSplit,
     network: Network,
     recipe: Recipe,
     as_model: Callable[[TrainingState], WordCountModel | SequenceModel | HeadModel],
     out_dir: str | None,
+    terms: Sequence[str] = (),
 ) -> DataFrame:
     """Train on split articles whose `features` are null where they must be left out."""
     spark = examples.sparkSession
     out_dir = output_folder(spark, out_dir)
-    examples = checkpoint(examples.select(*ARTICLE_KEY, "split", "features"))
-    left_out = examples.groupBy("split").agg(
-        F.count("*").alias("n_articles"), F.count_if(F.col("features").isNull()).alias("n_left_out")
-    )
-    replace_table(left_out, f"{out_dir}/left_out")
-    examples = examples.where(F.col("features").isNotNull())
-
-    state = train_to_end(shards_by_hash(examples, network), network, recipe, f"{out_dir}/progress")
+    examples = _usable(examples, out_dir)
+    shards = shards_by_hash(examples, network, recipe.shard_rows, recipe.min_shards)
+    state = train_to_end(shards, network, recipe, f"{out_dir}/progress", split, terms)
     _write_history(spark, state, out_dir)
     model = as_model(state)
-    model.save(spark, f"{out_dir}/model")
-
-    scored = model.score_features(examples).select(*SCORE_COLUMNS)
-    scores = replace_table(scored, f"{out_dir}/scores")
-    curve = accuracy_curve(scores.where(F.col("split") == DEV), ["split"])
-    replace_table(curve.drop("split"), f"{out_dir}/threshold_curve")
-    counts = metrics.confusion_counts(scores.where(F.col("split") == TEST), ["split"])
-    replace_table(metrics.as_matrix(counts, []), f"{out_dir}/confusion_matrix")
-    return scores
+    model.save(spark, f"{out_dir}/model", split)
+    return _write_reports(model.score_features(examples), out_dir)
+
+
+def _fit_by_position(
+    examples: DataFrame, split: TrainingSplit, terms: Sequence[str], out_dir: str, **settings
+) -> WordCountModel:
+    """Train the word-count model by plain averaging; write `history` and `model`."""
+    spark, network = examples.sparkSession, Logistic(COUNT_WIDTH)
+    shards = shards_by_position(examples.where(F.col("features").isNotNull()), network)
+    recipe = Recipe(block_momentum=0.0, **settings)
+    state = train_to_end(shards, network, recipe, f"{out_dir}/progress", split, terms)
+    _write_history(spark, state, out_dir)
+    model = WordCountModel.from_fit(terms, state.adam[0])
+    model.save(spark, f"{out_dir}/model", split)
+    return model
 
 
-def _positioned_counts(spark: SparkSession, data_dir: str) -> tuple[list[str], DataFrame]:
-    """The train vocabulary, and train and dev counts with their position in the shuffled class."""
-    articles = read_split(spark, data_dir).where(F.col("split").isin(TRAIN, DEV))
+def _positioned_counts(
+    spark: SparkSession, data_dir: str, sizes: SplitSizes | None = None
+) -> tuple[list[str], TrainingSplit, DataFrame]:
+    """The train vocabulary, the split, and each article's counts and place in its shuffled class."""
+    articles = read_split(spark, data_dir, sizes)
     terms = train_vocabulary(articles)
-    # Articles without text hold a position too, so they are dropped only after the numbering.
     numbered = with_position(with_counts(articles, terms).drop("combined"))
-    return terms, numbered.where(F.col("features").isNotNull())
+    return terms, TrainingSplit.of(articles, sizes), numbered
+
+
+def _usable(examples: DataFrame, out_dir: str) -> DataFrame:
+    """Compute the features once, write `left_out`, and return the articles that have features."""
+    examples = checkpoint(examples.select(*row_key(examples), "split", "features"))
+    has_features = F.col("features").isNotNull()
+    replace_table(metrics.count_left_out(examples, has_features), f"{out_dir}/left_out")
+    return examples.where(has_features)
+
+
+def _write_reports(scored: DataFrame, out_dir: str) -> DataFrame:
+    scores = replace_table(scored.select(*score_columns(scored), "z"), f"{out_dir}/scores")
+    summary = replace_table(metrics.evaluate_splits(scores), f"{out_dir}/metrics")
+    matrix = metrics.as_matrix(summary.where(F.col("split") == TEST), [])
+    replace_table(matrix, f"{out_dir}/confusion_matrix")
+    curve = accuracy_curve(scores.where(F.col("split") == DEV), ["split"])
+    replace_table(curve.drop("split"), f"{out_dir}/threshold_curve")
+    return scores.drop("z")
 
 
-def _write_history(spark: SparkSession, state: TrainingState, out_dir: str) -> DataFrame:
+def _write_history(spark: SparkSession, state: TrainingState, out_dir: str) -> None:
     history = small_frame(spark, HISTORY_SCHEMA, *zip(*state.history))
-    return replace_table(history, f"{out_dir}/history")
+    replace_table(history, f"{out_dir}/history")

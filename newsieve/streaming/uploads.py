@@ -10,20 +10,18 @@ from newsieve.sources.files import output_folder
 from newsieve.sources.store import AppendTable
 from newsieve.streaming.runner import UPLOADS, StreamJob
 
-PROCESSED_SCHEMA = "file_id bigint, label int, article_id bigint, combined string"
-
 
 def stream_prepare_uploads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Label and combine each arriving CSV file and append it to `processed` exactly once.
+    """Label and combine each arriving CSV file and append it to `records` exactly once.
 
     Files arrive in the inbox as ``<class>/<file id>.csv``. Refused files and rejected records are
     appended to `quarantine`. Class and id identify a file. One that is delivered again is ignored;
     the same content under a new id is kept.
     """
     out_dir = output_folder(spark, out_dir)
-    processed = AppendTable(spark, f"{out_dir}/processed", PROCESSED_SCHEMA)
+    processed = AppendTable(spark, f"{out_dir}/records", csv_records.LABELLED_SCHEMA)
     quarantine = AppendTable(spark, f"{out_dir}/quarantine", csv_records.QUARANTINE_SCHEMA)
 
     def parse(files: DataFrame) -> DataFrame:
@@ -36,4 +34,4 @@ def stream_prepare_uploads(
             quarantine.append(csv_records.quarantined(lines), number)
 
     StreamJob(UPLOADS, parse, store).run(spark, data_dir, out_dir, inbox)
-    return processed.read()
+    return processed.read().drop("record_number")

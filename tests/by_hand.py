@@ -176,9 +176,9 @@ def minimiser(x, y, decay=0.005):
     return w
 
 
-def averaged_training(folder):
+def averaged_training(used):
     """Thirty epochs on shards of 256 positions: the history, and the weights by term."""
-    train, dev = with_text(folder, "train"), with_text(folder, "dev")
+    train, dev = ([a for a in used if a.split == split] for split in ("train", "dev"))
     terms = vocabulary(a.text for a in train)
     x, y = count_matrix([a.text for a in train], terms), np.array([a.label for a in train])
     x_dev = count_matrix([a.text for a in dev], terms)

@@ -140,6 +140,12 @@ def test_held_out_texts_do_not_influence_learned_features(spark, tiny, other_hel
     assert_rows(first, rows_of(second), 1e-6)
 
 
+def test_the_trigram_fit_runs_until_its_objective_stops_falling(spark, tiny, out):
+    fitting.trigram_classifier(spark, tiny, out)
+    (fit,) = read_table(spark, f"{out}/convergence").collect()
+    assert fit.converged and fit.passes > 20
+
+
 def expected_report(folder):
     used = by_hand.with_text(folder)
     logits = WordCountProblem.of(folder).logits([a.text for a in used])

@@ -78,8 +78,8 @@ def test_preparing_quarantines_exactly_what_the_report_does(spark, make_data, aw
         report, prepared = tmp_path / name / "report", tmp_path / name / "prepared"
         intake.csv_intake_report(spark, data, str(report))
         kept = intake.prepare_corpus(spark, data, str(prepared))
-        quarantine = read_table(spark, f"{prepared}/quarantine").drop("path")
-        reported = read_table(spark, f"{report}/quarantine").drop("uploaded_at")
+        quarantine = read_table(spark, f"{prepared}/quarantine").drop("path", "class_name")
+        reported = read_table(spark, f"{report}/quarantine").drop("uploaded_at", "class_name")
         assert_rows(quarantine, rows_of(reported))
     reasons = quarantine.select("file_id", "record_number", "reason")
     assert_rows(reasons, [(0, 2, "bad_id"), (1, 2, "torn"), (2, 2, "bad_id")])

@@ -11,9 +11,10 @@ from newsieve.models.neural import HeadModel, SequenceModel
 from newsieve.models.saved import ModelError
 from newsieve.models.word_count import WordCountModel
 from newsieve.networks.convolutional import Convolutional
+from newsieve.operators import partial_sums
 from newsieve.operators.partial_sums import sum_over_tasks
 from newsieve.plans import gradients, scoring, sequences
-from newsieve.sources.store import read_table
+from newsieve.sources.store import current, read_table
 from newsieve.streaming.feed import stream_latest_verdicts
 from tests import by_hand
 from tests.support import assert_rows, read_rows, rows_of
@@ -140,6 +141,25 @@ def test_partial_sums_agree_whether_fetched_or_shuffled(spark, n_tasks):
     assert not sums["absent"].any()
 
 
+def test_many_tasks_are_summed_in_a_tree_of_bounded_fan_in(spark, monkeypatch):
+    add_blocks, limit = partial_sums._add_blocks, 16
+
+    def add_few_blocks(batches):
+        batches = list(batches)
+        n_bytes = sum(len(content.as_py()) for batch in batches for content in batch["content"])
+        if n_bytes > 8 * limit:
+            raise MemoryError(f"one process was sent {n_bytes} bytes")
+        return add_blocks(batches)
+
+    def task_sums(batches):
+        return {"gradient": sum(batch["id"].to_numpy().sum() for batch in batches) * np.arange(6.0)}
+
+    monkeypatch.setattr(partial_sums, "MAX_FAN_IN", limit)
+    monkeypatch.setattr(partial_sums, "_add_blocks", add_few_blocks)
+    sums = sum_over_tasks(spark.range(0, 101, 1, 50), task_sums, {"gradient": (6,)})
+    assert np.array_equal(sums["gradient"], 5050 * np.arange(6.0))
+
+
 @pytest.mark.parametrize(
     "damage, message",
     [
@@ -175,6 +195,14 @@ def test_incomplete_models_are_refused(spark, make_data, out):
         WordCountModel.load(spark, out)
 
 
+def test_a_model_that_lacks_its_last_terms_is_refused(spark, out):
+    WordCountModel(("aa", "bb", "cc"), np.ones(4)).save(spark, out)
+    stored = spark.read.parquet(f"{current(spark, out)}/term_weights.parquet")
+    saved.save_tables({"term_weights": stored.where("term != 'cc'")}, out)
+    with pytest.raises(ModelError, match="2 of its 3 terms"):
+        WordCountModel.load(spark, out)
+
+
 def test_vectors_from_another_table_may_be_keyed_by_label_too(spark, awkward, out):
     used = [a for a in by_hand.articles(awkward) if a.split != "unused"]
     vectors = [(a.label, a.article_id, [float(a.label)] * 768) for a in used]
