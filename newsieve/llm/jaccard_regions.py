@@ -28,6 +28,8 @@ _NODE_ORDER = [("node.order_id", "ascending"), ("node.set_key", "ascending")]
 # What a member weighs besides its shingles: it has a row and a column in its region's matrices.
 _MEMBER_LOAD = 2**10
 
+_NO_CORE = 0
+
 
 @dataclass(frozen=True)
 class RegionLimits:
@@ -41,6 +43,14 @@ class RegionLimits:
     leaf_size: int = 4
 
 
+def replicate(sets: DataFrame, regions: Column, earlier: Column) -> DataFrame:
+    """A member row for each of a set's `regions`, which all sets must list in the same order."""
+    listed = sets.withColumn("regions", regions).drop("region")
+    members = listed.select("*", F.posexplode("regions").alias("rank", "region"))
+    earlier = F.concat(earlier, F.slice("regions", 1, F.col("rank")))
+    return members.withColumn("earlier", earlier).select(*MEMBER_COLUMNS)
+
+
 def join_regions(
     members: DataFrame, threshold: Fraction, limits: RegionLimits, stage: Stage
 ) -> DataFrame:
@@ -63,37 +73,49 @@ def join_regions(
         found = pa.table({"node": nodes, "root": nodes.take(roots), "n_links": n_links[order]})
         return found.filter(linked.any(axis=1)[order])
 
-    regions = _fit_to_tasks(members, threshold, limits.task_load, stage).groupBy("region")
-    return regions.applyInArrow(join_region, f"node {_NODE}, root {_NODE}, n_links long")
+    def joined(regions: DataFrame) -> DataFrame:
+        schema = f"node {_NODE}, root {_NODE}, n_links long"
+        return regions.select(*MEMBER_COLUMNS).groupBy("region").applyInArrow(join_region, schema)
 
+    fitting, clusters = _split_large(members, threshold, limits.task_load, stage)
+    if clusters is None:
+        return joined(fitting)
+    cores = stage(_cores(clusters))
+    tiles = _tiles(_with_core(clusters, cores), limits.task_load)
+    return joined(_with_core(fitting, cores).unionByName(tiles)).unionByName(_links_within(cores))
 
-def _fit_to_tasks(
+
+def _split_large(
     members: DataFrame, threshold: Fraction, task_load: int, stage: Stage
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame | None]:
     """Replace each region that is too large for a task by its cells, again and again.
 
-    A region that pivots can't divide is one tight cluster. It is cut into tiles instead.
+    Returns the members of the regions that fit, and those of the large ones that pivots can't
+    divide, if there may be any. Such a region is a single cluster.
     """
-    fitting = []
+    fitting, clusters = [], []
     while True:
-        load = F.sum(F.size("shared") + _MEMBER_LOAD)
-        n_slices = F.least(F.ceil(2 * load / task_load), F.count("*")).alias("n_slices")
-        sizes = members.groupBy("region").agg(F.count("*").alias("n_members"), n_slices)
+        sizes = members.groupBy("region").agg(F.count("*").alias("n_members"), _n_slices(task_load))
         large = stage(sizes.where(F.col("n_slices") > 2))
         if large.isEmpty():
-            return reduce(DataFrame.unionByName, fitting, members)
+            fitting.append(members)
+            break
         fitting.append(members.join(large, "region", "left_anti"))
 
         placed = stage(_place_in_cells(members.join(large, "region"), threshold))
         divided = stage(_divided_regions(placed))
-        fitting.append(_tiles(placed.join(divided, "region", "left_anti")))
+        clusters.append(placed.join(divided, "region", "left_anti"))
         if divided.isEmpty():
-            return reduce(DataFrame.unionByName, fitting)
+            break
         members = _cells_as_regions(placed.join(divided, "region", "left_semi"))
+    return _union(fitting), _union(clusters) if clusters else None
 
 
 def _place_in_cells(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add each member's ``cells``. Pivots come from a sample and go to every slice of a region."""
+    """Add each member's ``cells``, and the one that it is ``central`` in, if any.
+
+    Pivots come from a sample and go to every slice of their region.
+    """
 
     def choose(sample: pa.Table) -> pa.Table:
         pivots = space.choose_pivots(_sets(sample.sort_by("tag")), threshold)
@@ -104,21 +126,24 @@ def _place_in_cells(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     def place(rows: pa.Table, pivots: pa.Table) -> pa.Table:
         pivots = Ragged.from_lists(pivots.sort_by("cell")["pivot"])
-        marks = space.cells(_sets(rows), pivots, threshold)
+        to_pivots = space.distances(_sets(rows), space.Sets.whole(pivots))
+        marks = space.cells(to_pivots, threshold)
         cells = Ragged(np.nonzero(marks)[1], bounds_of(marks.sum(axis=1)))
-        return rows.append_column("cells", cells.to_lists())
+        off_centre = ~space.is_central(to_pivots.min(axis=1), threshold)
+        central = pa.array(to_pivots.argmin(axis=1), mask=off_centre)
+        return rows.append_column("cells", cells.to_lists()).append_column("central", central)
 
     draw = F.row_number().over(Window.partitionBy("region").orderBy("tag"))
     sample = members.withColumn("draw", draw).where(F.col("draw") <= space.PIVOT_SAMPLE)
     pivots = (
         sample.groupBy("region")
         .applyInArrow(choose, "region long, n_slices long, pivot array<long>, cell long")
-        .withColumn("slice", F.explode(_all_slices()))
+        .withColumn("slice", F.explode(_below("n_slices")))
     )
-    sliced = members.withColumn("slice", F.pmod(F.xxhash64("region", "tag"), F.col("n_slices")))
+    sliced = members.withColumn("slice", _own_slice())
     together = sliced.groupBy("region", "slice").cogroup(pivots.groupBy("region", "slice"))
     columns = ", ".join(f"{name} {kind}" for name, kind in sliced.dtypes)
-    return together.applyInArrow(place, f"{columns}, cells array<long>")
+    return together.applyInArrow(place, f"{columns}, cells array<long>, central long")
 
 
 def _divided_regions(placed: DataFrame) -> DataFrame:
@@ -134,29 +159,74 @@ def _cells_as_regions(placed: DataFrame) -> DataFrame:
     return replicate(placed, regions, F.col("earlier"))
 
 
-def _tiles(placed: DataFrame) -> DataFrame:
-    """A region for each pair of slices. Pairs within a slice belong to that slice's own tile."""
-    own, other = F.col("slice"), F.col("other")
-    own_tile = F.array(F.xxhash64("region", own, own))
-    tiled = placed.withColumn("other", F.explode(_all_slices())).withColumns(
-        {
-            "region": F.xxhash64("region", F.least(own, other), F.greatest(own, other)),
-            "earlier": F.concat("earlier", F.when(own == other, F.array()).otherwise(own_tile)),
-        }
+def _cores(clusters: DataFrame) -> DataFrame:
+    """Give each set that is central to some pivot one ``core``, from its largest cluster.
+
+    The sets of a core are all linked with each other, so however many they are, they are never
+    compared.
+    """
+    largest = F.max_by(F.xxhash64("central", "region"), F.struct("n_members", "region"))
+    central = clusters.where(F.col("central").isNotNull())
+    return central.groupBy("node", "copies").agg(largest.alias("core"))
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    # The hint gives both sides a shuffle of their own, which lets Spark split a huge core.
+    counted = cores.join(totals.hint("rebalance"), "core")
+    return counted.select("node", "root", (F.col("total") - F.col("copies")).alias("n_links"))
+
+
+def _with_core(members: DataFrame, cores: DataFrame) -> DataFrame:
+    """Add ``core``, which takes precedence over every region."""
+    core = F.col("core")
+    columns = {
+        "earlier": F.concat("earlier", F.array_compact(F.array(core))),
+        "core": F.coalesce(core, F.lit(_NO_CORE)),
+    }
+    return members.select(*MEMBER_COLUMNS).join(cores.drop("copies"), "node", "left").withColumns(columns)
+
+
+def _tiles(clusters: DataFrame, task_load: int) -> DataFrame:
+    """Cut clusters into slices, and make a region of each two that aren't of the same core.
+
+    Pairs within a slice belong to the tile of that slice with itself.
+    """
+    parts = clusters.groupBy("region", "core").agg(_n_slices(task_load))
+    all_parts = F.collect_list(F.struct("core", "n_slices")).over(Window.partitionBy("region"))
+    core = F.col("core")
+    partners = F.filter("partners", lambda part: (part["core"] != core) | (core == _NO_CORE))
+    parts = parts.withColumn("partners", all_parts).withColumn("partners", partners)
+    facing = (
+        clusters.join(parts, ["region", "core"])
+        .withColumn("partner", F.explode("partners"))
+        .withColumn("slice", F.explode(_below("partner.n_slices")))
     )
-    return tiled.select(*MEMBER_COLUMNS)
+    own, other = F.xxhash64(core, _own_slice()), F.xxhash64("partner.core", "slice")
+    own_tile = F.array(F.xxhash64("region", own, own))
+    columns = {
+        "region": F.xxhash64("region", F.least(own, other), F.greatest(own, other)),
+        "earlier": F.concat("earlier", F.when(own == other, F.array()).otherwise(own_tile)),
+    }
+    return facing.withColumns(columns).select(*clusters.columns)
 
 
-def replicate(sets: DataFrame, regions: Column, earlier: Column) -> DataFrame:
-    """A member row for each of a set's `regions`, which all sets must list in the same order."""
-    listed = sets.withColumn("regions", regions).drop("region")
-    members = listed.select("*", F.posexplode("regions").alias("rank", "region"))
-    earlier = F.concat(earlier, F.slice("regions", 1, F.col("rank")))
-    return members.withColumn("earlier", earlier).select(*MEMBER_COLUMNS)
+def _n_slices(task_load: int) -> Column:
+    """Into how many slices a group of members must be cut for any two to fit into a task."""
+    load = F.sum(F.size("shared") + _MEMBER_LOAD)
+    return F.least(F.ceil(2 * load / task_load), F.count("*")).alias("n_slices")
+
+
+def _own_slice() -> Column:
+    return F.pmod(F.xxhash64("region", "tag"), F.col("n_slices"))
+
+
+def _below(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _all_slices() -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col("n_slices") - 1)
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
 def _sets(members: pa.Table) -> space.Sets:

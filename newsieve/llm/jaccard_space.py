@@ -91,20 +91,24 @@ def choose_pivots(sample: Sets, threshold: Fraction) -> Ragged:
     return Ragged.of(pivots)
 
 
-def cells(sets: Sets, pivots: Ragged, threshold: Fraction) -> np.ndarray:
-    """Mark the cells that each set goes to, so that any two linked sets meet in one.
+def cells(to_pivots: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """From its distances to the pivots, mark each set's cells. Any two linked sets meet in one.
 
     There is a column for each pivot, and a last one for the sets that are far from all pivots.
     Of two linked sets, take the one that is nearer to its own pivot. By the triangle inequality,
     the other is at most the link distance further from that pivot than from its own. So each set
     goes to its nearest pivot and is replicated to every pivot within that window.
     """
-    to_pivots = distances(sets, Sets.whole(pivots))
     nearest, radius = to_pivots.min(axis=1, keepdims=True), _cell_radius(threshold)
     window = np.minimum(nearest, radius) + float(1 - threshold) + _ROUNDING
     return np.hstack([to_pivots <= window, nearest > radius])
 
 
+def is_central(to_pivot: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Whether a set is within half the link distance of a pivot. All such sets are linked."""
+    return to_pivot < float(1 - threshold) / 2 - _ROUNDING
+
+
 def join(sets: Sets, threshold: Fraction, leaf_size: int) -> np.ndarray:
     """The same matrix as `links`, found by splitting into cells for as long as that pays."""
     linked = np.zeros((len(sets), len(sets)), bool)
@@ -112,13 +116,14 @@ def join(sets: Sets, threshold: Fraction, leaf_size: int) -> np.ndarray:
     while pending:
         rows = pending.pop()
         region = sets.take(rows)
-        if len(rows) > leaf_size:
-            pivots = choose_pivots(sets.take(rows[:PIVOT_SAMPLE]), threshold)
-            parts = [rows[cell] for cell in cells(region, pivots, threshold).T if cell.sum() > 1]
-            if sum(len(part) ** 2 for part in parts) <= USEFUL_SPLIT * len(rows) ** 2:
-                pending += parts
-                continue
-        linked[np.ix_(rows, rows)] = links(region, threshold)
+        pivots = choose_pivots(sets.take(rows[:PIVOT_SAMPLE]), threshold)
+        to_pivots = distances(region, Sets.whole(pivots))
+        parts = [rows[cell] for cell in cells(to_pivots, threshold).T if cell.sum() > 1]
+        n_pairs = sum(len(part) ** 2 for part in parts)
+        if len(rows) > leaf_size and n_pairs <= USEFUL_SPLIT * len(rows) ** 2:
+            pending += parts
+        elif parts:
+            linked[np.ix_(rows, rows)] = _settle(region, to_pivots, threshold)
     return linked
 
 
@@ -133,6 +138,19 @@ def first_reachable(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _settle(sets: Sets, to_pivots: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Decide pairs by the triangle inequality at their pivots, and compare only what stays open."""
+    to_own, to_others = to_pivots.min(axis=1), to_pivots[:, to_pivots.argmin(axis=1)]
+    near = to_others + to_own < float(1 - threshold) - _ROUNDING
+    far = np.abs(to_others - to_own) > float(1 - threshold) + _ROUNDING
+    linked = near | near.T
+    undecided = ~(linked | far | far.T | np.eye(len(sets), dtype=bool))
+    if len(rows := np.flatnonzero(undecided.any(axis=1))):
+        linked[np.ix_(rows, rows)] = links(sets.take(rows), threshold)
+    np.fill_diagonal(linked, False)
+    return linked
+
+
 def _cell_radius(threshold: Fraction) -> float:
     """Small enough that a cell with its window ends short of 1, where unrelated sets lie."""
     return float(threshold) * 2 / 3

@@ -5,6 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from newsieve.llm import jaccard_regions
 from newsieve.llm import jaccard_space as space
 from newsieve.llm.arrays import Ragged
 from newsieve.llm.components import connected_components
@@ -66,6 +67,23 @@ def test_regions_split_across_tasks_lose_and_repeat_no_link(spark):
     assert in_order(found) == in_order(by_brute_force(rows, width=1, percent=70))
 
 
+def test_a_cluster_too_large_for_a_task_has_a_core_and_a_fringe(spark, monkeypatch):
+    rng, tiled = random.Random(6), []
+    original = prose(rng, 200)
+    rows = [(i, edited(rng, original, 2 if i % 10 else 7)) for i in range(150)] * 2
+    tiles = jaccard_regions._tiles
+
+    def counted_tiles(clusters, task_load):
+        tiled.append(tiles(clusters, task_load).count() / clusters.count())
+        return tiles(clusters, task_load)
+
+    monkeypatch.setattr(jaccard_regions, "_tiles", counted_tiles)
+    found = similarity_join(documents(spark, rows), limits=RegionLimits(task_load=20_000))
+    assert in_order(found.collect()) == in_order(by_brute_force(rows))
+    # Eight sets make a slice, so tiling all pairs would copy each set about twenty times.
+    assert 0 < tiled[0] < 6
+
+
 def test_threshold_is_inclusive_and_long_texts_count_whole(spark):
     numbers = [str(n) for n in range(100_004)]
     rows = [(n, " ".join(numbers[: n + 4])) for n in (100_000, 75_000, 56_249)]
@@ -99,7 +117,8 @@ def test_linked_sets_meet_in_a_cell_and_cells_save_comparisons(seed):
     stretches = [np.arange(start, start + rng.integers(30, 50)) for start in rng.integers(0, 400, 200)]
     sets, threshold = space.Sets.whole(Ragged.of(stretches)), Fraction(3, 4)
     linked = space.links(sets, threshold)
-    cells = space.cells(sets, space.choose_pivots(sets.take(np.arange(24)), threshold), threshold)
+    pivots = space.Sets.whole(space.choose_pivots(sets.take(np.arange(24)), threshold))
+    cells = space.cells(space.distances(sets, pivots), threshold)
     meet = cells.astype(int) @ cells.T > 0
     assert linked.any() and meet[linked].all()
     assert meet.mean() < 0.5 and cells.sum(axis=1).max() > 1
