@@ -21,7 +21,10 @@ from newsieve.llm.sampling import SampleBound, describe_rows, fit_on_sample
 from newsieve.llm.texts import broadcast_model, map_texts, slices, unpack
 
 UNDETERMINED = "und"
-MIN_CONFIDENCE = 0.65
+
+# A language must be likelier than all others together. Texts that quote a second one still pass.
+MIN_CONFIDENCE = 0.5
+
 LONGEST_SUBWORD = 4
 
 # The embedding table has 2**18 rows of 16 floats, 16 MiB, whatever it is trained on.
