@@ -30,7 +30,7 @@ def gradient_step(spark: SparkSession, data_dir: str, model_dir: str | None = No
 
     state = np.zeros((3, len(gradient)))
     state[0] = model.parameters
-    adam_step(state, gradient, 1, LEARNING_RATE)
+    adam_step(state, gradient.copy(), 1, LEARNING_RATE, decay=0.0)
     schema = "term string, gradient double, next_weight double"
     return small_frame(spark, schema, [*model.terms, BIAS_TERM], gradient, state[0])
 
