@@ -31,7 +31,7 @@ def save_tables(
     split: TrainingSplit | None = None,
     number: int | None = None,
 ) -> None:
-    """Write a model's tables, and the split that it learned from, as one new version of `folder`."""
+    """Write a model's tables and the split that it learned from as one new version of `folder`."""
     spark = next(iter(tables.values())).sparkSession
     with new_version(spark, folder, number) as path:
         for name, frame in tables.items():

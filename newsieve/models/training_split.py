@@ -24,7 +24,7 @@ class TrainingSplit(NamedTuple):
 
     @classmethod
     def of(cls, articles: DataFrame, sizes: SplitSizes | None = None) -> TrainingSplit:
-        """Describe train, dev and test articles that were cut by `sizes`, or else proportionally."""
+        """Describe train, dev and test articles cut by `sizes`, or else proportionally."""
         total = F.sum(F.xxhash64(*ARTICLE_KEY, "split", "combined").cast("decimal(20)"))
         counts = (F.count_if(F.col("split") == split) for split in SPLITS)
         hashed, *both_classes = articles.agg(total, *counts).first()

@@ -61,8 +61,8 @@ def records_from_blocks(blocks: DataFrame, max_record_bytes: int = MAX_RECORD_BY
     record = F.when(F.octet_length("record") <= max_record_bytes, F.col("record"))
     inner = parts.where("NOT at_end").drop("place", "at_end").withColumn("record", record)
     records = inner.unionByName(_joined(parts.where("at_end"), max_record_bytes))
-    trimmed = {name: csv_grammar.without_carriage_return(F.col(name)) for name in ("header", "record")}
-    return records.withColumns(trimmed)
+    trim = csv_grammar.without_carriage_return
+    return records.withColumns({name: trim(F.col(name)) for name in ("header", "record")})
 
 
 def _joined(fragments: DataFrame, max_record_bytes: int) -> DataFrame:
@@ -76,8 +76,8 @@ def _joined(fragments: DataFrame, max_record_bytes: int) -> DataFrame:
     kept = F.when(F.col("size") <= max_record_bytes, F.struct("place", "record"))
     in_order = F.sort_array(F.collect_list(kept))
     whole = F.when(F.size(in_order) > 0, F.array_join(in_order["record"], ""))
-    weighed = fragments.join(sizes, [*key, "place"])
-    return weighed.groupBy(*key).agg(F.max_by("header", "place").alias("header"), whole.alias("record"))
+    header = F.max_by("header", "place").alias("header")
+    return fragments.join(sizes, [*key, "place"]).groupBy(*key).agg(header, whole.alias("record"))
 
 
 def _block_starts(blocks: DataFrame) -> DataFrame:
@@ -101,7 +101,8 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
                 if not line.endswith("\n") and len(line) <= MAX_HEADER_CHARACTERS:
                     line += block["line"]
                 header = line.removesuffix("\n")
-                starts.append((state, number, header if len(header) <= MAX_HEADER_CHARACTERS else None))
+                fits = len(header) <= MAX_HEADER_CHARACTERS
+                starts.append((state, number, header if fits else None))
                 state, number = block["states"][state], number + block["counts"][state]
             found = map(pa.array, zip(*starts), (pa.int32(), pa.int64(), pa.string()))
             yield pa.record_batch([*batch.columns[:2], *found], names=layout.names)

@@ -39,12 +39,14 @@ def parse_files(files: DataFrame) -> DataFrame:
     text, raw, fields = F.col("csv_text"), F.col("raw"), F.col("fields")
     accepted = F.col("accepted")
     records = F.when(accepted, csv_grammar.split_records(text)).otherwise(F.array(text))
+    trimmed = F.when(accepted, csv_grammar.without_carriage_return(raw)).otherwise(raw)
+    split = F.transform(csv_grammar.split_fields(raw), csv_grammar.unless_missing)
     lines = (
         files.withColumn("accepted", text.rlike(_HEADER))
         .select("*", F.posexplode(records).alias("record_number", "raw"))
-        .withColumn("raw", F.when(accepted, csv_grammar.without_carriage_return(raw)).otherwise(raw))
+        .withColumn("raw", trimmed)
         .where(~accepted | (raw != ""))
-        .withColumn("fields", F.transform(csv_grammar.split_fields(raw), csv_grammar.unless_missing))
+        .withColumn("fields", split)
     )
 
     values = {name: F.get(fields, index) for index, name in enumerate(FIELDS)}

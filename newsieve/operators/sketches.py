@@ -48,7 +48,8 @@ def estimate_top_terms(
             for label in batch["label"].unique():
                 tokens = batch["tokens"].filter(pc.equal(batch["label"], label)).flatten()
                 counts = pa.table(tokens.value_counts().flatten(), ["term", "n"])
-                summaries[label] = trimmed(pa.concat_tables([summaries.get(label, counts[:0]), counts]))
+                so_far = summaries.get(label, counts[:0])
+                summaries[label] = trimmed(pa.concat_tables([so_far, counts]))
         for label, counts in summaries.items():
             yield from counts.append_column("label", pa.repeat(label, len(counts))).to_batches()
 

@@ -36,7 +36,7 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """`label`, `article_id` and `combined` of every article.
 
     `data_dir` holds the two class tables, or is the output folder of a job that wrote `processed`,
-    `merged_corpus` or `corpus`. Processed articles may repeat an id, and come with their `position`.
+    `merged_corpus` or `corpus`. Processed articles may repeat an id, and have a `position`.
     """
     columns = [*ARTICLE_KEY, "combined"]
     if not files.exists(spark, table_path(data_dir, CLASS_TABLES[0])):
@@ -77,7 +77,7 @@ def read_training_split(
         raise ModelError(f"the model was trained with {split.sizes}")
     articles = read_split(spark, data_dir, split.sizes)
     if TrainingSplit.of(articles, split.sizes) != split:
-        raise ModelError(f"the split that the model was trained on can't be rebuilt from {data_dir}")
+        raise ModelError(f"the model's training split can't be rebuilt from {data_dir}")
     return articles
 
 

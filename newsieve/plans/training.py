@@ -221,7 +221,7 @@ def _fit_by_position(
 def _positioned_counts(
     spark: SparkSession, data_dir: str, sizes: SplitSizes | None = None
 ) -> tuple[list[str], TrainingSplit, DataFrame]:
-    """The train vocabulary, the split, and each article's counts and place in its shuffled class."""
+    """The train vocabulary, the split, and each article's counts and shuffled `position`."""
     articles = read_split(spark, data_dir, sizes)
     terms = train_vocabulary(articles)
     numbered = with_position(with_counts(articles, terms).drop("combined"))

@@ -83,7 +83,7 @@ def read_processed(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("label", "position", "article_id", "combined")
 
 
-def read_export_blocks(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def read_export_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """The exports in `folder` as blocks of text: `file`, `place` and `content`.
 
     A class's export is ``<class>.csv`` or ``<class>``, a file or a folder of files. A file's name
@@ -103,8 +103,9 @@ def read_export_blocks(spark: SparkSession, folder: str, block_bytes: int = BLOC
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            filled = np.cumsum(pc.binary_length(batch["content"])) // block_bytes
-            keys = np.stack([batch["file_name"].dictionary_encode().indices, batch["split"], filled])
+            filled = np.cumsum(pc.binary_length(batch["content"])) // BLOCK_BYTES
+            file = batch["file_name"].dictionary_encode().indices
+            keys = np.stack([file, batch["split"], filled])
             starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
             bounds = pa.array([*starts, len(batch)], pa.int32())
             content = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["content"]), "")

@@ -98,7 +98,7 @@ def size(spark: SparkSession, path: str) -> int:
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A hash of the path, size and modification time of every data file at or under `paths`."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    combined = listing.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    (combined,) = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{(combined or 0) % 2**64:016x}"
 
 

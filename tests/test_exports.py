@@ -31,8 +31,10 @@ def by_csv_module(files):
         if records.pop() != ["end"]:
             refused.append((*file, len(records) + 1, "torn"))
         for number, fields in enumerate(records, 1):
-            if len(fields) > len(header) or fields == header:
-                refused.append((*file, number, "repeated_header" if fields == header else "too_wide"))
+            if len(fields) > len(header):
+                refused.append((*file, number, "too_wide"))
+            elif fields == header:
+                refused.append((*file, number, "repeated_header"))
             elif fields:
                 values = {name: v for name, v in zip(header, fields) if v not in MISSING_MARKERS}
                 articles.append((*file, number, values.get("title"), values.get("text")))
@@ -71,7 +73,8 @@ def test_chunks_may_be_cut_anywhere(spark, make_data, files, out):
         cuts = sorted([0, 1, 4, len(content), *rng.choices(range(len(content)), k=60)])
         for start, end in pairwise(cuts):
             chunks.append((len(chunks) * 150 - 999, *file, content[start:end]))
-    intake.import_class_exports(spark, make_data(class_exports=rng.sample(chunks, len(chunks))), out)
+    rng.shuffle(chunks)
+    intake.import_class_exports(spark, make_data(class_exports=chunks), out)
     assert_imported(spark, out, files)
 
 
@@ -99,7 +102,8 @@ def test_the_sample_exports(spark, small, out):
 
 @pytest.mark.parametrize("chunks_per_block", [3, 1000])
 def test_an_overlong_record_is_not_put_together(spark, chunks_per_block):
-    chunks = spark.createDataFrame(enumerate('h\nshort\n"far\ntoo long"\nok'), ["chunk_id", "content"])
+    characters = enumerate('h\nshort\n"far\ntoo long"\nok')
+    chunks = spark.createDataFrame(characters, ["chunk_id", "content"])
     blocks = csv_blocks.blocks_from_chunks(chunks.withColumn("file", F.lit(1)), chunks_per_block)
     records = csv_blocks.records_from_blocks(blocks, max_record_bytes=8)
     assert_rows(records.select("record_number", "record"), enumerate(["h", "short", None, "ok"]))

@@ -178,7 +178,8 @@ def test_an_edit_that_keeps_a_folders_size_starts_a_new_run(spark, tmp_path, out
         return path.stat().st_size
 
     def accuracies():
-        return {row.accuracy for row in end_to_end.corpus_to_report(spark, str(tmp_path), out).collect()}
+        report = end_to_end.corpus_to_report(spark, str(tmp_path), out)
+        return {row.accuracy for row in report.collect()}
 
     write("genuine_articles", "true")
     size = write("fake_articles", "hoax")

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from newsieve.functions.text import tokenize
 from newsieve.operators import sketches, subwords
-from newsieve.operators.corpus import with_text
 from newsieve.operators.terms import fit_sequence_vocabulary
 from newsieve.operators.trigrams import known_trigrams
 from newsieve.operators.word_vectors import learn_vectors
 from newsieve.plans import sequences, words
-from newsieve.plans.inputs import read_split
 from newsieve.sources.tables import small_frame
 from newsieve.session import unless_configured
 from tests import by_hand

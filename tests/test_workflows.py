@@ -36,10 +36,11 @@ def test_uploads_are_split_by_position_so_repeated_ids_survive(spark, small, out
     assert len({a[:2] for a in used}) < len(used)
     weights = dict(by_hand.averaged_training(used)[1])
     scores = [float(by_hand.sigmoid(logit(weights, a.text))) for a in used]
-    assert_rows(
-        workflows.uploads_to_model(spark, small, out),
-        [(a.label, a.position, a.article_id, a.split, s, int(s >= 0.5)) for a, s in zip(used, scores)],
-    )
+    expected = [
+        (a.label, a.position, a.article_id, a.split, score, int(score >= 0.5))
+        for a, score in zip(used, scores)
+    ]
+    assert_rows(workflows.uploads_to_model(spark, small, out), expected)
     again = scoring.evaluate_logistic(spark, f"{out}/prepared", model_dir=f"{out}/training/model")
     assert_rows(read_table(spark, f"{out}/training/metrics").drop("n_unscored"), rows_of(again))
 
@@ -65,8 +66,9 @@ def test_four_trained_models_are_compared_as_their_trainings_scored(spark, tiny,
     vectors, expected = by_hand.usable_vectors(tiny), []
     common = {a[:2] for a in by_hand.with_text(tiny, "train", "dev", "test") if a[1] in vectors}
     for name in scoring.MODELS:
-        scores = [row for row in read_table(spark, f"{out}/{name}/scores").collect() if row[:2] in common]
-        expected += [(name, *row) for row in by_hand.evaluation([(r.split, r.label, r.z) for r in scores])]
+        scores = read_table(spark, f"{out}/{name}/scores").collect()
+        logits = [(row.split, row.label, row.z) for row in scores if row[:2] in common]
+        expected += [(name, *row) for row in by_hand.evaluation(logits)]
     assert_rows(result.drop("n_genuine", "place"), expected, 1e-5)
     left_out = read_table(spark, f"{out}/left_out").collect()
     assert sum(row.n_articles - row.n_left_out for row in left_out) == len(common)
