@@ -31,6 +31,7 @@ LONGEST_SUBWORD = 4
 BUCKET_BITS = 18
 DIMENSIONS = 16
 
+_FIELDS = ("lang_pred", "score", "rejected")
 _GAP = 0
 _PASSAGE_SUBWORDS = (16, 2048)
 _MAX_CALIBRATION_PASSAGES = 4000
@@ -58,20 +59,19 @@ class LanguageModel:
     sharpness: float = 1.0
     half_trust: float = 1.0
 
-    def logits(self, texts: Ragged) -> np.ndarray:
-        """The linear layer over each text's mean subword embedding."""
+    def evidence(self, texts: Ragged) -> np.ndarray:
+        """The linear layer over the sum of each text's subword embeddings."""
         sums = np.zeros((len(texts), DIMENSIONS))
         ones = np.ones(_ROWS_AT_ONCE, np.float32)
         for total, buckets in zip(sums, texts):
             for start in range(0, len(buckets), _ROWS_AT_ONCE):
                 rows = self.embeddings.take(buckets[start : start + _ROWS_AT_ONCE], axis=0)
                 total += ones[: len(rows)] @ rows
-        return np.einsum("td,dl->tl", sums / np.maximum(texts.lengths, 1)[:, None], self.output)
+        return np.einsum("td,dl->tl", sums, self.output)
 
-    def calibrated(self, logits: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
-        """The probability of each language for each text."""
-        trust = self.sharpness * n_subwords / (n_subwords + self.half_trust)
-        return _softmax(logits * trust[:, None])
+    def calibrated(self, evidence: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
+        """The probability of each language for each text, from its average over subwords."""
+        return _softmax(evidence * (self.sharpness / (n_subwords + self.half_trust))[:, None])
 
     def predict(self, texts: pa.Array, min_confidence: float) -> pa.Array:
         """The struct of ``lang_pred``, ``score`` and ``rejected`` for each text."""
@@ -79,13 +79,17 @@ class LanguageModel:
         n_letters = _count(spelled, spelled.values != _GAP)
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            buckets, readable = subwords(spelled), n_letters > 0
-            chances = self.calibrated(self.logits(buckets), buckets.lengths)[readable]
+            evidence, n_subwords, readable = 0, 0, n_letters > 0
+            for start in range(0, len(spelled.values), _SLICE_BYTES):
+                buckets = subwords(spelled, start, start + _SLICE_BYTES)
+                evidence += self.evidence(buckets)
+                n_subwords += buckets.lengths
+            chances = self.calibrated(evidence, n_subwords)[readable]
             best[readable], score[readable] = chances.argmax(axis=1), chances.max(axis=1)
         n_familiar = _count(spelled, np.isin(spelled.values, self.alphabet, kind="table"))
         rejected = (score < min_confidence) | (2 * n_familiar <= n_letters)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, score, rejected], ["lang_pred", "score", "rejected"])
+        return pa.StructArray.from_arrays([names, score, rejected], _FIELDS)
 
 
 def fit_languages(docs: DataFrame, settings: Sgd = Sgd()) -> LanguageModel:
@@ -112,7 +116,7 @@ def identify_languages(
     learn from. No other column is read, and nothing is shuffled.
     """
     prediction = _prediction(docs, model, min_confidence)
-    return docs.withColumns(unpack(prediction, "lang_pred", "score", "rejected"))
+    return docs.withColumns(unpack(prediction, *_FIELDS))
 
 
 def drop_rejected(
@@ -135,10 +139,13 @@ def letters(texts: pa.Array) -> Ragged:
     return Ragged(np.insert(folded.take(points), ends, _GAP), bounds_of(lengths + 2))
 
 
-def subwords(spelled: Ragged) -> Ragged:
-    """The bucket of every run of up to four characters within a word and the gaps around it."""
-    n = len(spelled.values)
-    points = np.append(spelled.values, np.zeros(LONGEST_SUBWORD, np.uint32))
+def subwords(spelled: Ragged, start: int = 0, end: int | None = None) -> Ragged:
+    """The bucket of every run of up to four characters within a word and the gaps around it.
+
+    With `start` and `end`, only the runs that begin in that part of the code points are listed.
+    """
+    n = len(spelled.values[start:end])
+    points = np.pad(spelled.values[start : start + n + LONGEST_SUBWORD], (0, LONGEST_SUBWORD))
     is_letter = points != _GAP
     buckets, valid = np.empty((n, LONGEST_SUBWORD), np.uint32), np.empty((n, LONGEST_SUBWORD), bool)
     hashes, inner_letters = np.ones(n, np.uint32), np.ones(n, bool)
@@ -149,7 +156,7 @@ def subwords(spelled: Ragged) -> Ragged:
             valid[:, last] = is_letter[:n] | is_letter[last : last + n]
         else:
             valid[:, last] = inner_letters = inner_letters & is_letter[last - 1 : last - 1 + n]
-    places = Ragged(valid.ravel(), spelled.bounds * LONGEST_SUBWORD)
+    places = Ragged(valid.ravel(), (spelled.bounds - start).clip(0, n) * LONGEST_SUBWORD)
     return Ragged(buckets[valid], bounds_of(_count(places, places.values)))
 
 
@@ -187,8 +194,8 @@ def train(texts: pa.Array, labels: list[str], settings: Sgd) -> LanguageModel:
         embeddings[buckets] = rows - shares[:, None] * (output @ error)
         output -= mean[:, None] * error
 
-    alphabet = np.array(sorted({p for part in spelled for p in np.unique(part.values)} - {_GAP}), int)
-    model = LanguageModel(languages, alphabet, embeddings, output)
+    alphabet = {point for part in spelled for point in np.unique(part.values)} - {_GAP}
+    model = LanguageModel(languages, np.array(sorted(alphabet), int), embeddings, output)
     return _calibrate(model, held) if held else model
 
 
@@ -201,12 +208,12 @@ def _prediction(docs: DataFrame, model: LanguageModel, min_confidence: float) ->
 def _calibrate(model: LanguageModel, held: list[tuple[np.ndarray, int]]) -> LanguageModel:
     """The scaling with the least log loss. Softened targets keep it finite if nothing is wrong."""
     passages = Ragged.of([passage for passage, _ in held])
-    logits, doubt = model.logits(passages), 1 / (len(held) + 2)
+    evidence, doubt = model.evidence(passages), 1 / (len(held) + 2)
     truth = np.eye(len(model.languages))[[language for _, language in held]]
     targets = truth * (1 - doubt) + doubt / len(model.languages)
 
     def loss(scaled: LanguageModel) -> float:
-        return -(targets * np.log(scaled.calibrated(logits, passages.lengths) + 1e-300)).sum()
+        return -(targets * np.log(scaled.calibrated(evidence, passages.lengths) + 1e-300)).sum()
 
     grid = product(np.geomspace(1 / 4, 32, 22), np.geomspace(1, 1024, 11))
     return min((replace(model, sharpness=a, half_trust=b) for a, b in grid), key=loss)
