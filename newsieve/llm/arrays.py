@@ -32,7 +32,7 @@ class Ragged:
     def from_bytes(cls, column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> Ragged:
         """A view of an Arrow string or binary column without nulls as values of `dtype`."""
         column = in_one_piece(column)
-        offset_type = np.int64 if column.type in (pa.large_string(), pa.large_binary()) else np.int32
+        offset_type = "i8" if column.type in (pa.large_string(), pa.large_binary()) else "i4"
         _, offsets, data = column.buffers()
         bounds = np.frombuffer(offsets, offset_type, column.offset + len(column) + 1)
         bounds = bounds[column.offset :].astype(np.int64)

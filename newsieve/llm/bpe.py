@@ -40,8 +40,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     empty texts have no tokens. Rows are encoded each on its own, whatever their other columns hold.
     """
     shared = broadcast_model(docs.sparkSession, vocabulary)
-    ids = map_texts(lambda texts: encode_texts(texts, shared()).to_lists(), "array<int>", CHUNK_BYTES)
-    return docs.withColumn("ids", ids)
+
+    def encoded(texts: pa.Array) -> pa.Array:
+        return encode_texts(texts, shared()).to_lists()
+
+    return docs.withColumn("ids", map_texts(encoded, "array<int>", CHUNK_BYTES))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

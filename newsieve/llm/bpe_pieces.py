@@ -78,8 +78,8 @@ class PieceSplitter:
         spare_bits = np.uint32(8) * (data[leads] < 0xE0) + np.uint32(8) * (data[leads] < 0xF0)
         fours = np.ndarray(len(data) - 3, ">u4", data, strides=(1,))
         which, distinct = pd.factorize(fours[leads].astype(np.uint32) >> spare_bits)
-        characters = (int(code).to_bytes(4, "big").decode(errors="replace")[-1] for code in distinct)
-        kinds[leads] = _kinds(list(characters))[which]
+        spellings = (int(code).to_bytes(4, "big") for code in distinct)
+        kinds[leads] = _kinds([utf8.decode(errors="replace")[-1] for utf8 in spellings])[which]
         return kinds
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 
@@ -38,7 +37,8 @@ class Vocabulary:
         ids = {token: number for number, token in enumerate(tokens)}
         if len(tokens) > MAX_TOKENS or any(bytes([byte]) not in ids for byte in range(256)):
             raise ValueError(f"a vocabulary has all 256 bytes and at most {MAX_TOKENS} tokens")
-        if any(b.startswith(a[i:]) for a, b in product(specials, repeat=2) for i in range(1, len(a))):
+        endings = tuple(token[at:] for token in specials for at in range(1, len(token)))
+        if any(token.startswith(endings) for token in specials):
             raise ValueError("special tokens that can overlap have no bounded lookahead")
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)

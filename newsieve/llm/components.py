@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, stage: Stage) -> DataFrame:
 
 
 def with_extremes(frame: DataFrame, key: str, value: str) -> DataFrame:
-    """Add the ``lowest`` and ``highest`` value of each row's key, salted so that a key may be hot."""
+    """Add the ``lowest`` and ``highest`` value of each row's key. A hot key is salted."""
     salt = F.pmod(F.xxhash64(value), F.lit(shuffle_width(frame.sparkSession)))
     salted = frame.withColumn("salt", salt)
     of_key = Window.partitionBy(key)

@@ -136,7 +136,7 @@ def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
         kept = (counts > 1) & np.repeat(n_rarest > 0, sets.lengths)
         shared, keys = sets.where(kept), []
         for row, holders, size in zip(shared, Ragged(counts[kept], shared.bounds), sets.lengths):
-            keys.append(xxhash.xxh3_128_digest(row.tobytes() + size.tobytes()) if len(row) else None)
+            keys.append(xxhash.xxh3_128_digest(row, seed=int(size)) if len(row) else None)
             row[:] = row[np.argsort(holders, kind="stable")]
         columns = {
             "n_shingles": sets.lengths,

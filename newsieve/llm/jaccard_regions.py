@@ -184,7 +184,8 @@ def _with_core(members: DataFrame, cores: DataFrame) -> DataFrame:
         "earlier": F.concat("earlier", F.array_compact(F.array(core))),
         "core": F.coalesce(core, F.lit(_NO_CORE)),
     }
-    return members.select(*MEMBER_COLUMNS).join(cores.drop("copies"), "node", "left").withColumns(columns)
+    joined = members.select(*MEMBER_COLUMNS).join(cores.drop("copies"), "node", "left")
+    return joined.withColumns(columns)
 
 
 def _tiles(clusters: DataFrame, task_load: int) -> DataFrame:

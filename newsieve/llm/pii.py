@@ -39,7 +39,7 @@ class Span(NamedTuple):
 def find_personal_data(
     docs: DataFrame, min_score: float = MIN_SCORE, kinds: Sequence[Kind] = KINDS
 ) -> DataFrame:
-    """Add ``spans``: the findings in each whole ``text``, by start and then in the order of `kinds`.
+    """Add ``spans``: the findings in each whole ``text``, ordered by start and then by kind.
 
     Within a kind, proposals are the leftmost non-overlapping matches, and one that fails its check
     isn't retried. Spans of different base kinds may overlap, but a span of another kind is left out
@@ -85,7 +85,9 @@ def spans_in(text: str, min_score: float = MIN_SCORE, kinds: Sequence[Kind] = KI
     return sorted(spans, key=lambda span: span.start)
 
 
-def _spans_by_row(texts: pa.Array, min_score: float, kinds: Sequence[Kind]) -> dict[int, list[Span]]:
+def _spans_by_row(
+    texts: pa.Array, min_score: float, kinds: Sequence[Kind]
+) -> dict[int, list[Span]]:
     any_kind = "|".join(f"(?:{kind.pattern})" for kind in kinds)
     rows = pc.indices_nonzero(pc.match_substring_regex(texts, any_kind))
     suspects = texts.take(rows)

@@ -93,7 +93,8 @@ def _iban_pattern() -> str:
     for length, countries in _IBAN_LENGTHS.items():
         groups, rest = divmod(length - 4, 4)
         last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
-        forms.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: [A-Z0-9]{{4}}){{{groups}}}{last}")
+        codes = "|".join(countries.split())
+        forms.append(f"(?:{codes})[0-9]{{2}}(?: [A-Z0-9]{{4}}){{{groups}}}{last}")
     return "|".join(forms)
 
 

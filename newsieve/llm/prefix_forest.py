@@ -97,12 +97,13 @@ class Forest:
         keys = np.empty((len(self._planes), len(points)), np.int64)
         spelled = np.zeros((len(points), 8), np.uint8)
         for tree, planes in enumerate(self._planes):
-            spelled[:, -HASH_BITS // 8 :] = np.packbits(points @ planes > 0).reshape(len(points), -1)
+            sides = np.packbits(points @ planes > 0)
+            spelled[:, -HASH_BITS // 8 :] = sides.reshape(len(points), -1)
             keys[tree] = spelled.view(">i8")[:, 0] + (tree << HASH_BITS)
         return keys
 
     def _ascend(self, key: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """From the longest prefix match up to the roots: each depth, and the rows first met there."""
+        """From the longest prefix match up to the roots: each depth and its new rows."""
         low = high = np.searchsorted(self._keys, key)
         beside = self._keys.take([low - 1, low], mode="clip")
         deepest = HASH_BITS - int((beside ^ key).min()).bit_length()

@@ -120,7 +120,8 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive all pages as WARC files, and describe each page's record as it is read back."""
-    archives = warc.write_archives(read(spark, data_dir, "pages"), files.output_folder(spark, out_dir))
+    pages = read(spark, data_dir, "pages")
+    archives = warc.write_archives(pages, files.output_folder(spark, out_dir))
     digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
     records = warc.read_archives(archives)
     return records.select("page_id", "payload_bytes", digest, "record_type", "refers_to")

@@ -1,4 +1,4 @@
-"""Fitting an online learner, which is sequential by nature, on a bounded sample of labelled texts."""
+"""Fitting an online learner, sequential by nature, on a bounded sample of labelled texts."""
 
 from __future__ import annotations
 

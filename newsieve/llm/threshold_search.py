@@ -23,10 +23,10 @@ def exact_top_k(
 ) -> DataFrame:
     """Each query's `k` highest integer inner products, or all if there are fewer.
 
-    Each component x becomes floor(`scale` * x). Ties go to the smaller ``vec_id``, and a query never
-    finds its own id. Null vectors and those with null or non-finite components take no part; zero
-    and empty ones do. A score beyond 64 bits is clamped. Without vectors or queries the result is
-    empty. `search_grid` tells the columns, and what becomes of repeated and missing ids.
+    Each component x becomes floor(`scale` * x). Ties go to the smaller ``vec_id``, and a query
+    never finds its own id. Null vectors and those with null or non-finite components take no part;
+    zero and empty ones do. A score beyond 64 bits is clamped. Without vectors or queries the result
+    is empty. `search_grid` tells the columns, and what becomes of repeated and missing ids.
     """
 
     def search(shard: Vectors, block: Vectors) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -77,8 +77,8 @@ def search_grid(
         other_places = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
         placed = rows.select("*", own_place, other_places)
         tile = (F.col("shard").cast("long") * n_blocks + F.col("block")).alias("tile")
-        # Tiles are small but slow, so their number is fixed before Spark can merge them.
-        tiles = placed.select(*(F.col(name).alias(name) for name in rows.columns), tile)
+        tiles = placed.select(*rows.columns, tile)
+        # Tiles are small but slow, so the number of tasks is fixed before Spark can merge them.
         return tiles.repartition(_task_count(n_shards * n_blocks), "tile").groupBy("tile")
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -88,7 +88,8 @@ def search_grid(
             rows, found_scores = zip(*search(candidates, asked))
             query_ids = np.repeat(asked.ids, [len(found) for found in rows])
             vec_ids, scores = candidates.ids[np.concatenate(rows)], np.concatenate(found_scores)
-        return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores.astype(score_type)})
+        columns = [query_ids, vec_ids, scores.astype(score_type)]
+        return pa.table(columns, ["query_id", "vec_id", "score"])
 
     one_per_id = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     shards = tiled(usable(vectors), "shard", n_shards, "block", n_blocks)
@@ -97,8 +98,8 @@ def search_grid(
         search_tile, f"query_id long, vec_id long, score {score_type}"
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _task_count(n_tiles: int) -> int:

@@ -44,7 +44,7 @@ def write_archives(
     file_bytes: int = 2**30,
     compression: int = 3,
 ) -> DataFrame:
-    """Write one record per row of ``page_id``, ``url`` and ``html``, and return the files' ``path``.
+    """Write a record per row of ``page_id``, ``url`` and ``html``; return each file's ``path``.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a
     response and the others are revisits of it. A null html is an empty payload and a null url is
@@ -79,7 +79,7 @@ def write_archives(
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each file in a folder's manifest or, without one, of each archive under it."""
+    """The ``path`` of each file in a folder's manifest, or else of each archive under it."""
     if files.exists(spark, f"{folder}/{MANIFEST}"):
         return spark.read.schema("path string").parquet(f"{folder}/{MANIFEST}")
     listing = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)

@@ -38,8 +38,8 @@ def sha1_digest(content: bytes) -> str:
 
 def compose(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     """One gzip member that holds one record. Fields whose value is None are left out."""
-    framing = {"WARC-Block-Digest": sha1_digest(block), "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in {**fields, **framing}.items() if value is not None]
+    fields = {**fields, "WARC-Block-Digest": sha1_digest(block), "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     header = "\r\n".join(["WARC/1.1", *lines]).encode()
     deflater = zlib.compressobj(level, wbits=_GZIP)
     return deflater.compress(header + _BLANK_LINE + block + _BLANK_LINE) + deflater.flush()
@@ -151,5 +151,6 @@ def _verify(fields: Mapping[str, str], name: str, content: bytes) -> None:
     if algorithm not in _DIGEST_ALGORITHMS:
         raise DamagedRecord(f"{name} names an unknown algorithm")
     digest = hashlib.new(algorithm, content).digest()
-    if claimed.rstrip("=") not in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")):
+    base32 = base64.b32encode(digest).decode().lower().rstrip("=")
+    if claimed.rstrip("=") not in (base32, digest.hex()):
         raise DamagedRecord(f"{name} doesn't match")

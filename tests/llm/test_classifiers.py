@@ -31,8 +31,9 @@ def comment(rng, toxic):
 def spoken(spark):
     rng = random.Random(1)
     rows = [(i, speech(rng, lang, 150), lang) for i, lang in enumerate(list(SYLLABLES) * 60)]
-    rows += [(900, None, "dd"), (901, "123", "dd"), (None, "kalo", "aa"), (902, "zzz", None), rows[0]]
-    return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    rows += [(900, None, "dd"), (901, "123", "dd"), (None, "kalo", "aa"), (902, "zzz", None)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string")
+    return with_clashing_columns(docs)
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,8 @@ def toxicity_model(spark):
     rng = random.Random(2)
     rows = [(number, comment(rng, number % 4 == 0)) for number in range(1200)]
     rows += [(None, "blockhead"), (1201, None), rows[0]]
-    marks = [(number, int(number % 4 == 0)) for number in range(1300)] + [(1, None), (2, 7), (None, 1)]
+    marks = [(number, int(number % 4 == 0)) for number in range(1300)]
+    marks += [(1, None), (2, 7), (None, 1)]
     labels = spark.createDataFrame(marks, "doc_id long, toxic int")
     docs = documents(spark, rows)
     return toxicity.fit_toxicity(with_clashing_columns(docs), with_clashing_columns(labels))
@@ -70,8 +72,9 @@ def test_confidence_matches_accuracy_and_doubtful_words_are_rejected(language_mo
 
 def test_language_of_odd_rows(spark, language_model):
     ends_in_another_language = "kalo mitu " * 1000 + "schöber unach " * 50_000
-    rows = [(1, None), (2, ""), (3, "12 ?! 😀"), *[(None, "рано")] * 2, (4, ends_in_another_language)]
-    docs = with_clashing_columns(documents(spark, [*rows, (5, "未知の文字 ka")]))
+    rows = [(1, None), (2, ""), (3, "12 ?! 😀"), *[(None, "рано")] * 2]
+    rows += [(4, ends_in_another_language), (5, "未知の文字 ka")]
+    docs = with_clashing_columns(documents(spark, rows))
     found = language.identify_languages(docs, language_model).collect()
     assert in_order((r.doc_id, r.lang_pred, r.score > 0, r.rejected) for r in found) == [
         *[(number, "und", False, True) for number in (1, 2, 3)],
@@ -110,7 +113,8 @@ def test_ftrl_step_by_hand():
 
 
 def test_toxicity_of_odd_rows(spark, toxicity_model):
-    rows = [(1, None), (2, ""), (3, "get"), (4, "lost"), *[(None, "so " * 500_000 + "get lost")] * 2]
+    rows = [(1, None), (2, ""), (3, "get"), (4, "lost")]
+    rows += [(None, "so " * 500_000 + "get lost")] * 2
     docs = with_clashing_columns(documents(spark, rows, 1))
     scored = toxicity.score_toxicity(docs, toxicity_model).select("doc_id", F.round("score"))
     assert in_order(scored.collect()) == [(1, 0), (2, 0), (3, 0), (4, 0), (None, 1), (None, 1)]

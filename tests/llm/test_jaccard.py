@@ -114,7 +114,7 @@ def test_empty_table(spark):
 @pytest.mark.parametrize("seed", range(5))
 def test_linked_sets_meet_in_a_cell_and_cells_save_comparisons(seed):
     rng = np.random.default_rng(seed)
-    stretches = [np.arange(start, start + rng.integers(30, 50)) for start in rng.integers(0, 400, 200)]
+    stretches = [at + np.arange(rng.integers(30, 50)) for at in rng.integers(0, 400, 200)]
     sets, threshold = space.Sets.whole(Ragged.of(stretches)), Fraction(3, 4)
     linked = space.links(sets, threshold)
     pivots = space.Sets.whole(space.choose_pivots(sets.take(np.arange(24)), threshold))

@@ -31,7 +31,9 @@ def test_every_id_lies_in_one_piece_of_one_gapless_sequence(spark, vocabulary, t
     pieces = pack(docs, vocabulary, capacity=64, group_documents=100).collect()
 
     tokens = [(i, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0]) for i, t in rows]
-    wanted = [(i, at, ids[at : at + 64], len(ids)) for i, ids in tokens for at in range(0, len(ids), 64)]
+    wanted = [
+        (i, at, ids[at : at + 64], len(ids)) for i, ids in tokens for at in range(0, len(ids), 64)
+    ]
     found = [(piece.doc_id, piece.start, as_ids(piece.ids), piece.doc_tokens) for piece in pieces]
     assert in_order(found) == in_order(wanted)
 

@@ -40,7 +40,7 @@ def found(text):
 
 def test_base_spans_equal_the_plain_patterns_whatever_stands_around(spark):
     rng = random.Random(1)
-    parts = [*"a@b.c 1.2 .255 .256 .007 +4 ( ) 4111111111111111 0000 12345 order version npm".split()]
+    parts = "a@b.c 1.2 .255 .256 .007 +4 ( ) 4111111111111111 0000 12345 order version npm".split()
     parts += [*" -._@+😀é٣\n", " ", "call ", "555-010-0199"]
     rows = [(number, "".join(rng.choices(parts, k=25))) for number in range(4000)]
     kinds = set()

@@ -25,7 +25,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass_untouched(spark, toke
     passage = " ".join(clean[0][1].split()[:60])
     unreadable = [(30, None, "aa"), (31, "", None), (32, "未知の文字", None)]
     copies = [clean[1], (33, clean[2][1], "aa"), (34, f"{clean[3][1]} nase", "bb")]
-    edited = [(35, f"{passage} {own}", "aa"), (36, passage, "aa"), (37, f"{other} a@b.example", "bb")]
+    edited = [(35, f"{passage} {own}", "aa"), (36, passage, "aa")]
+    edited += [(37, f"{other} a@b.example", "bb")]
     rows = [(*row, None, 0) for row in clean + unreadable + copies + edited]
     docs, pieces = run(spark, rows, tmp_path)
 

@@ -8,6 +8,7 @@ from newsieve.llm.threshold_search import SortedLists, exact_top_k
 from newsieve.llm.vector_grid import Grid, Vectors
 from tests.llm.corpora import with_clashing_columns
 
+SCHEMA = "vec_id long, embedding array<float>"
 ODD_ROWS = [
     (1000, None),
     (1010, [1.0, None, 1.0]),
@@ -22,7 +23,7 @@ ODD_ROWS = [
 
 
 def search(operator, spark, rows, **settings):
-    frame = with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    frame = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     return sorted(map(tuple, operator(frame, frame.where("vec_id % 10 = 0"), **settings).collect()))
 
 
@@ -50,11 +51,12 @@ def quantised(x):
 @pytest.mark.parametrize("grid", [Grid(), Grid(shard_rows=90, block_rows=20)])
 def test_exact_search_equals_brute_force_among_many_ties(spark, grid):
     rows = numbered(np.random.default_rng(1).integers(-3, 4, (400, 3)) / 100) + ODD_ROWS
-    assert search(exact_top_k, spark, rows, k=7, grid=grid) == list(by_brute_force(rows, 7, quantised))
+    found = search(exact_top_k, spark, rows, k=7, grid=grid)
+    assert found == list(by_brute_force(rows, 7, quantised))
 
 
 def test_exact_search_stays_exact_beyond_double_precision(spark):
-    rows = [(0, [2.0**24, 1 / 64]), (1, [2.0**24, 1 / 64]), (2, [2.0**24, 3 / 64]), (3, [-(2.0**99)])]
+    rows = list(enumerate([[2.0**24, 1 / 64], [2.0**24, 1 / 64], [2.0**24, 3 / 64], [-(2.0**99)]]))
     assert search(exact_top_k, spark, rows) == list(by_brute_force(rows, 20, quantised))
 
 

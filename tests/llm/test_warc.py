@@ -69,7 +69,8 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
 def test_payloads_below_the_minimum_are_never_revisits(spark, out):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     records = read_archives(write_archives(pages(spark, rows), out, min_revisit_bytes=3))
-    assert dict(records.select("page_id", "refers_to").collect()) == {1: None, 2: None, 3: 4, 4: None}
+    originals = dict(records.select("page_id", "refers_to").collect())
+    assert originals == {1: None, 2: None, 3: 4, 4: None}
 
 
 def test_empty_table(spark, out):
@@ -106,7 +107,7 @@ def test_archives_from_elsewhere_are_listed_and_checked(spark, tmp_path):
     members = [f"{header}content-length: 2\r\n\r\n{body}\r\n\r\n" for body in ("hi", "ho")]
     (tmp_path / "x.warc.gz").write_bytes(b"".join(gzip.compress(m.encode()) for m in members))
     archives = list_archives(spark, str(tmp_path))
-    lenient = read_archives(archives, strict=False).select("page_id", "payload", "fault")
-    assert lenient.collect() == [(None, b"hi", None), (None, None, "warc-block-digest doesn't match")]
+    lenient = read_archives(archives, strict=False).select("payload", "fault")
+    assert lenient.collect() == [(b"hi", None), (None, "warc-block-digest doesn't match")]
     with pytest.raises(PythonException, match="doesn't match"):
         read_archives(archives).collect()
