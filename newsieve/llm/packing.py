@@ -27,7 +27,7 @@ _ID_BYTES = 4
 
 
 class TournamentTree:
-    """The free room of a row of bins. Each inner node holds the larger value of its two children."""
+    """The free room of a row of bins. An inner node holds the larger of its two children."""
 
     def __init__(self, n_bins: int, capacity: int):
         self._leaves, self._capacity = 1 << max(n_bins - 1, 0).bit_length(), capacity
@@ -71,8 +71,9 @@ def cut_pieces(
 
     result = map_texts(cut, "doc_tokens long, pieces array<binary>", bpe.CHUNK_BYTES)
     documents = docs.select("doc_id", result.alias("cut")).select("doc_id", "cut.*")
-    pieces = documents.select("doc_id", "doc_tokens", F.posexplode("pieces").alias("number", "ids"))
-    return pieces.select(
+    # For a plain explode Spark would tokenise everything twice, once just to skip empty lists.
+    numbered = F.posexplode_outer("pieces").alias("number", "ids")
+    return documents.select("doc_id", "doc_tokens", numbered).select(
         "doc_id",
         (F.col("number").cast("long") * capacity).alias("start"),
         (F.length("ids") / _ID_BYTES).cast("long").alias("length"),
