@@ -7,11 +7,14 @@ text. Nulls, repeated rows and empty tables are treated as the operator of each
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsieve.llm import jaccard, language, pii, queries, substrings
 from newsieve.llm.staging import staged
+from newsieve.session import build_session
 from newsieve.sources import files
 
 
@@ -57,7 +60,20 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line and show the first pieces."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="new folder for the stages' tables")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.out).show()
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
