@@ -1,6 +1,7 @@
 """The tokenizer that the tests share, as read by this library and by the `tokenizers` library."""
 
 import os
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
@@ -9,10 +10,17 @@ from newsieve.llm import bpe
 
 
 @pytest.fixture(scope="session")
-def vocabulary():
+def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR must name the folder of the tokenizer files")
+    return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture(scope="session")
+def vocabulary(tokenizer_dir):
     return bpe.load_vocabulary()
 
 
 @pytest.fixture(scope="session")
-def tokenizer():
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_TOKENIZER))
+def tokenizer(tokenizer_dir):
+    return Tokenizer.from_file(str(tokenizer_dir / bpe.DEFAULT_TOKENIZER))

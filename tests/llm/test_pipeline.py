@@ -43,7 +43,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass_untouched(spark, toke
 
 
 @pytest.mark.parametrize("rows", [[], [(None,) * 5] * 2], ids=["empty", "nulls"])
-def test_each_stage_copes_with_a_table_that_has_no_text(spark, rows):
+def test_each_stage_copes_with_a_table_that_has_no_text(spark, tokenizer_dir, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     sizes = [len(stage(spark, docs, "").collect()) for _, stage in corpus_pipeline.STAGES]
     assert sizes == ([0, 1, 2, 2, 2] if rows else [0] * 5)
