@@ -8,9 +8,10 @@ newest committed version, so a rerun replaces a table whole and a half-written o
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,20 +63,32 @@ def read_table(spark: SparkSession, folder: str, schema: str | None = None) -> D
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by numbered increments. Appending a number again adds nothing."""
+    """A table that grows by increments of rising numbers. Appending a number again adds nothing.
+
+    Every `max_pending` increments are folded into one segment of well-sized files.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
+    max_pending: int = 100
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add the increment with the given number."""
-        with new_version(self.spark, self.folder, number) as path:
+        with new_version(self.spark, self._log().pending_folder, number) as path:
             rows.select(*StructType.fromDDL(self.schema).names).write.parquet(path)
+        pending = self._log().pending
+        if len(pending) >= self.max_pending:
+            with new_version(self.spark, f"{self.folder}/segments", max(pending)) as path:
+                _read(self.spark, self.schema, pending.values()).write.parquet(path)
 
     def read(self) -> DataFrame:
         """All committed increments."""
-        return _read(self.spark, self.schema, list(versions(self.spark, self.folder).values()))
+        log = self._log()
+        return _read(self.spark, self.schema, [*log.folded.values(), *log.pending.values()])
+
+    def _log(self) -> _Log:
+        return _Log.of(self.spark, self.folder, "segments")
 
 
 @dataclass(frozen=True)
@@ -95,47 +108,63 @@ class UpsertTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._write("snapshots", rows, self._last_number() + 1)
+        self._write(f"{self.folder}/snapshots", rows, self._log().last_number + 1)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Apply one change. Numbers start at 1 and rise; repeating the last one is harmless."""
-        number = number or self._last_number() + 1
-        self._write("changes", rows, number)
-        if len(self._parts()[1]) >= self.max_pending:
-            self._write("snapshots", self.read(), number)
+        log = self._log()
+        number = number or log.last_number + 1
+        self._write(log.pending_folder, rows, number)
+        if len({*log.pending, number}) >= self.max_pending:
+            self._write(f"{self.folder}/snapshots", self.read(), number)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._last_number() > 0
+        return self._log().last_number > 0
 
     def read(self) -> DataFrame:
         """The table as of its last committed change."""
-        snapshot, pending = self._parts()
-        stored = _read(self.spark, self.schema, snapshot)
-        if not pending:
+        log = self._log()
+        stored = _read(self.spark, self.schema, list(log.folded.values())[-1:])
+        if not log.pending:
             return stored
-        changes = _read(self.spark, f"{self.schema}, _version bigint", pending)
+        changes = _read(self.spark, f"{self.schema}, _version bigint", log.pending.values())
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
         changed = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         untouched = stored.join(changes, list(self.key), "left_anti")
         return untouched.select(*stored.columns).union(changed.select(*stored.columns))
 
-    def _parts(self) -> tuple[list[str], list[str]]:
-        """The path of the newest snapshot, if any, and those of the changes made since."""
-        snapshots = versions(self.spark, f"{self.folder}/snapshots")
-        changes = versions(self.spark, f"{self.folder}/changes")
-        folded = max(snapshots, default=0)
-        pending = [path for number, path in changes.items() if number > folded]
-        return [snapshots[folded]] if snapshots else [], pending
+    def _log(self) -> _Log:
+        return _Log.of(self.spark, self.folder, "snapshots")
 
-    def _last_number(self) -> int:
-        return max(versions(self.spark, f"{self.folder}/{{snapshots,changes}}"), default=0)
-
-    def _write(self, kind: str, rows: DataFrame, number: int) -> None:
+    def _write(self, folder: str, rows: DataFrame, number: int) -> None:
         version = F.lit(number).cast("bigint").alias("_version")
-        with new_version(self.spark, f"{self.folder}/{kind}", number) as path:
+        with new_version(self.spark, folder, number) as path:
             rows.select(*StructType.fromDDL(self.schema).names, version).write.parquet(path)
 
 
-def _read(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
+class _Log(NamedTuple):
+    """A table's folded versions, and the small ones written since the last of them.
+
+    Those lie in a folder of their own, so the ones that are already folded are never listed again.
+    """
+
+    folded: dict[int, str]
+    pending: dict[int, str]
+    pending_folder: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, folded_name: str) -> _Log:
+        folded = versions(spark, f"{folder}/{folded_name}")
+        last = max(folded, default=0)
+        since = f"{folder}/after-{last:08d}"
+        pending = {number: path for number, path in versions(spark, since).items() if number > last}
+        return cls(folded, pending, since)
+
+    @property
+    def last_number(self) -> int:
+        return max([0, *self.folded, *self.pending])
+
+
+def _read(spark: SparkSession, schema: str, paths: Iterable[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)

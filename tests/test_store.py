@@ -54,12 +54,14 @@ def test_files_already_in_the_output_folder_are_left_alone(spark, rows, tmp_path
     assert current(spark, str(tmp_path)) == versions(spark, str(tmp_path))[2]
 
 
-def test_appending_a_number_again_adds_nothing(spark, rows, out):
-    table = AppendTable(spark, out, SCHEMA)
+@pytest.mark.parametrize("max_pending", [2, 99])
+def test_appending_a_number_again_adds_nothing(spark, rows, out, max_pending):
+    table = AppendTable(spark, out, SCHEMA, max_pending)
     assert_rows(table.read(), [])
-    for number, pair in [(1, (1, "a")), (2, (1, "a")), (2, (1, "a"))]:
+    for number, pair in [(1, (1, "a")), (2, (1, "a")), (2, (1, "a")), (3, (2, "b"))]:
         table.append(rows(pair), number)
-    assert_rows(table.read(), [(1, "a"), (1, "a")])
+    assert_rows(table.read(), [(1, "a"), (1, "a"), (2, "b")])
+    assert len(versions(spark, f"{out}/segments")) == (max_pending == 2)
 
 
 @pytest.mark.parametrize("max_pending", [2, 99])
