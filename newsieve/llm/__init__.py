@@ -1,6 +1,7 @@
 """Preparing text for training language models: filter, de-duplicate, tokenise, pack and search.
 
-Text operators take a DataFrame with the columns ``doc_id`` (an integer) and ``text``. Those that
-add columns keep all others, and replace one that already has the name of a result column. The rest
-of the library doesn't depend on this subpackage.
+Text operators take a DataFrame with the columns ``doc_id`` (an integer) and ``text``. They read
+each text whole, however long it is, and give an empty result for an empty table. Those that add
+columns keep all others, and replace one that already has the name of a result column. The rest of
+the library doesn't depend on this subpackage.
 """

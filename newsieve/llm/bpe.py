@@ -37,7 +37,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``.
 
     No token is added, but a special token that is spelled out in a text becomes its id. Null and
-    empty texts have no tokens. Rows are encoded each on its own, whatever their other columns hold.
+    empty texts have no tokens. Rows are encoded each on its own, repeated or not and whatever their
+    other columns hold. Those are kept, but for an existing ``ids``. An empty table stays empty.
     """
     shared = broadcast_model(docs.sparkSession, vocabulary)
 

@@ -50,7 +50,8 @@ def similarity_join(
     links, its own included) and ``n_links`` (how many other rows it is linked with). Null, empty
     and blank texts have no shingles and no links. Repeated rows are copies like any others, and
     rows that only share an id are judged each by its own text. A null id counts as the largest, so
-    ``component_id`` is null only where a whole component lacks ids. Other columns are ignored.
+    ``component_id`` is null only where a whole component lacks ids. Other columns are ignored,
+    and an empty table gives no rows.
     """
     smallest = F.col("component.order_id")
     component_id = F.when(F.col("doc_id").isNotNull() | (smallest != LAST_ID), smallest)

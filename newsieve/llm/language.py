@@ -113,7 +113,8 @@ def identify_languages(
     A text is rejected if its score is below `min_confidence`, or if at least half of its letters
     never occurred in training; ``lang_pred`` still names the best guess. A null text or one without
     a letter is ``und``, scores 0 and is rejected, and so is every text if the model had nothing to
-    learn from. No other column is read, and nothing is shuffled.
+    learn from. Of tied languages the first by name wins, repeated rows get the same answer, and an
+    empty table stays empty. No other column is read; all are kept but those with a result's name.
     """
     prediction = _prediction(docs, model, min_confidence)
     return docs.withColumns(unpack(prediction, *_FIELDS))

@@ -44,7 +44,8 @@ def find_personal_data(
     Within a kind, proposals are the leftmost non-overlapping matches, and one that fails its check
     isn't retried. Spans of different base kinds may overlap, but a span of another kind is left out
     if it lies wholly in earlier kinds' spans. Null and empty texts have no spans. Rows are judged
-    each on its own, whatever their other columns hold.
+    each on its own, repeated or not and whatever their other columns hold. Those are kept, but for
+    an existing ``spans``. An empty table stays empty.
     """
 
     def find(texts: pa.Array) -> pa.Array:

@@ -41,7 +41,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
     Returns all rows with ``text`` cut, plus ``n_words`` (before cutting) and ``n_removed``. A cut
     takes the white space up to the next word with it; everything else stays as it is. Null and
     empty texts have no words and stay. A null id counts as the largest. Rows equal in id and text
-    are one document listed twice: neither is earlier, and both get the same result.
+    are one document listed twice: neither is earlier, and both get the same result. Other columns
+    are kept unless they have a result's name, and an empty table stays empty.
     """
     row = F.col("row").withField("n_words", F.col("n_words"))
     row = row.withField("n_removed", F.col("n_removed"))

@@ -34,7 +34,9 @@ _ASCII_PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for
 class Ftrl:
     """A feature's rate is `alpha` / (`beta` + the root of its summed squared gradients).
 
-    Features of fewer than `min_documents` sampled documents get no weight.
+    Features of fewer than `min_documents` sampled documents get no weight. Each step hides a
+    `dropout` share of the example's features, so that a rare insult gets a weight of its own even
+    if it always stands beside a common one.
     """
 
     alpha: float = 1.5
@@ -43,6 +45,7 @@ class Ftrl:
     l2: float = 0.0
     epochs: int = 8
     min_documents: int = 3
+    dropout: float = 0.3
     sample: SampleBound = SampleBound(documents=20_000, text_bytes=2**25)
 
 
@@ -83,7 +86,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Ftrl = Ftrl()) ->
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, which depends on the whole ``text`` and on nothing else.
 
-    Null, empty and word-free texts get the score of the bias alone. Nothing is shuffled.
+    Null, empty and word-free texts get the score of the bias alone. Equal texts, as in repeated
+    rows, get equal scores, and an empty table stays empty. Other columns may hold anything and are
+    kept, except that an existing ``score`` is replaced. Nothing is shuffled.
     """
     shared = broadcast_model(docs.sparkSession, model)
     score = map_texts(lambda texts: pa.array(shared().probabilities(texts)), "double")
@@ -113,8 +118,7 @@ def train(texts: pa.Array, labels: list[int], settings: Ftrl) -> ToxicityModel:
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0, np.float32), 0.0)
     parts = [_distinct(hashed_features(part)) for part in slices(texts)]
     features = _common_features(parts, settings.min_documents)
-    bias_slot = np.int32(len(features))
-    examples = [np.append(slots, bias_slot) for part in parts for slots in _slots(part, features)]
+    examples = [slots for part in parts for slots in _slots(part, features)]
     values = _feature_values(examples, labels, len(features) + 1)
     z, root_n = np.zeros(len(values)), np.zeros(len(values))
 
@@ -127,7 +131,8 @@ def train(texts: pa.Array, labels: list[int], settings: Ftrl) -> ToxicityModel:
     rng = np.random.default_rng(0)
     for _ in range(settings.epochs):
         for example in rng.permutation(len(examples)):
-            slots = examples[example].astype(np.intp)
+            shown = _thinned(examples[example], values, settings.dropout, rng)
+            slots = np.append(shown, len(features))
             weights, inputs, before = weights_of(slots), values[slots], root_n[slots]
             gradient = (0.5 + 0.5 * math.tanh(weights @ inputs / 2) - labels[example]) * inputs
             root_n[slots] = after = np.sqrt(before**2 + gradient**2)
@@ -154,6 +159,14 @@ def _feature_values(examples: list[np.ndarray], labels: list[int], n_slots: int)
     return values
 
 
+def _thinned(
+    slots: np.ndarray, values: np.ndarray, dropout: float, rng: np.random.Generator
+) -> np.ndarray:
+    """A random part of an example's features, or all if that part has lost every strong one."""
+    shown = slots[rng.random(len(slots), np.float32) >= dropout]
+    return shown if 2 * values[shown].max(initial=0) >= values[slots].max(initial=0) else slots
+
+
 def _distinct(features: Ragged) -> Ragged:
     for row in features:
         row.sort()

@@ -11,6 +11,9 @@ CLASHING_NAMES = (
     "score label ids spans group start length offset rejected digest vector shard rank"
 ).split()
 
+# Three made-up languages, of which the first two share some words.
+SYLLABLES = {"aa": "ka lo mi tu na se", "bb": "schö ber un ach na se", "cc": "ра но ми ту"}
+
 
 def documents(spark, rows, partitions=3):
     """A frame of (doc_id, text) rows."""
@@ -29,6 +32,10 @@ def prose(rng: random.Random, n_words, vocabulary=5000):
     return " ".join(f"w{rng.randrange(vocabulary)}" for _ in range(n_words))
 
 
+def speech(rng, lang, n_words):
+    return " ".join("".join(rng.choices(SYLLABLES[lang].split(), k=2)) for _ in range(n_words))
+
+
 def edited(rng: random.Random, text, n_edits):
     """The text with some words replaced, dropped or added."""
     parts = text.split()

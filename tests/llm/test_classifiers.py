@@ -9,16 +9,11 @@ from pyspark.sql import functions as F
 
 from newsieve.llm import language, toxicity
 from newsieve.llm.sampling import SampleBound
-from tests.llm.corpora import documents, in_order, prose, with_clashing_columns
+from tests.llm.corpora import SYLLABLES, documents, in_order, prose, speech, with_clashing_columns
 
-SYLLABLES = {"aa": "ka lo mi tu na se", "bb": "schö ber un ach na se", "cc": "ра но ми ту"}
 QUICK = language.Sgd(steps=4000)
 
 
-def speech(rng, lang, n_words):
-    return " ".join("".join(rng.choices(SYLLABLES[lang].split(), k=2)) for _ in range(n_words))
-
-
 def comment(rng, toxic):
     """Toxic ones have a rude word, bigram or skip-gram; the others have their harmless parts."""
     filler = prose(rng, 1, 300)
@@ -105,9 +100,9 @@ def test_rude_words_bigrams_and_skip_grams_are_learned_with_few_weights(toxicity
 
 def test_ftrl_step_by_hand():
     """One example with one feature: the gradient is -x / 2, and the weight follows from it."""
-    settings = toxicity.Ftrl(alpha=2, beta=1, l1=0.01, l2=3, epochs=1, min_documents=1)
+    settings = toxicity.Ftrl(alpha=2, beta=1, l1=0.01, l2=3, epochs=1, min_documents=1, dropout=0)
     model = toxicity.train(pa.array(["word"]), [1], settings)
-    x = np.log((1 / 0.75 + 16) / 16)
+    x = np.log((3 / 2 + 16) / 16)
     assert model.weights == pytest.approx([x * (x / 2 - 0.01) / ((1 + x / 2) / 2 + 3)])
     assert model.bias == pytest.approx(0.5 / (1.5 / 2 + 3))
 

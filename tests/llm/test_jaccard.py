@@ -1,5 +1,4 @@
 import random
-import string
 from fractions import Fraction
 
 import numpy as np
@@ -12,29 +11,8 @@ from newsieve.llm.components import connected_components
 from newsieve.llm.jaccard import drop_near_duplicates, similarity_join
 from newsieve.llm.jaccard_regions import RegionLimits
 from newsieve.llm.staging import staged
-from tests.llm.corpora import documents, edited, in_order, prose, with_clashing_columns, words
-
-ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-
-def by_brute_force(rows, width=5, percent=75):
-    sets = []
-    for _, text in rows:
-        parts = words((text or "").translate(ASCII_LOWER))
-        starts = range(max(len(parts) - width + 1, min(len(parts), 1)))
-        sets.append({tuple(parts[start : start + width]) for start in starts})
-    partners = [
-        [j for j, b in enumerate(sets) if a and i != j and 100 * len(a & b) >= percent * len(a | b)]
-        for i, a in enumerate(sets)
-    ]
-    for i, (doc_id, _) in enumerate(rows):
-        reached, pending = {i}, [i]
-        while pending:
-            new = set(partners[pending.pop()]) - reached
-            reached |= new
-            pending += new
-        ids = [rows[j][0] for j in reached if rows[j][0] is not None]
-        yield doc_id, len(sets[i]), min(ids, default=None), len(partners[i])
+from tests.llm import by_hand
+from tests.llm.corpora import documents, edited, in_order, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +32,7 @@ def rows():
 
 def test_join_equals_brute_force(spark, rows):
     found = similarity_join(with_clashing_columns(documents(spark, rows))).collect()
-    assert in_order(found) == in_order(by_brute_force(rows))
+    assert in_order(found) == in_order(by_hand.similarity_join(rows))
 
 
 def test_regions_split_across_tasks_lose_and_repeat_no_link(spark):
@@ -64,7 +42,7 @@ def test_regions_split_across_tasks_lose_and_repeat_no_link(spark):
     rows = [(i, edited(rng, rng.choice(themes), rng.randrange(6))) for i in range(300)]
     limits = RegionLimits(task_load=24_000)
     found = similarity_join(documents(spark, rows), 1, 0.7, limits).collect()
-    assert in_order(found) == in_order(by_brute_force(rows, width=1, percent=70))
+    assert in_order(found) == in_order(by_hand.similarity_join(rows, width=1, percent=70))
 
 
 def test_a_cluster_too_large_for_a_task_has_a_core_and_a_fringe(spark, monkeypatch):
@@ -79,7 +57,7 @@ def test_a_cluster_too_large_for_a_task_has_a_core_and_a_fringe(spark, monkeypat
 
     monkeypatch.setattr(jaccard_regions, "_tiles", counted_tiles)
     found = similarity_join(documents(spark, rows), limits=RegionLimits(task_load=20_000))
-    assert in_order(found.collect()) == in_order(by_brute_force(rows))
+    assert in_order(found.collect()) == in_order(by_hand.similarity_join(rows))
     # Eight sets make a slice, so tiling all pairs would copy each set about twenty times.
     assert 0 < tiled[0] < 6
 

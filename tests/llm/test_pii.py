@@ -1,39 +1,14 @@
 """Every address and number in these tests is made up."""
 
 import random
-import re
 
 import pytest
 
 from newsieve.llm.pii import find_personal_data, mask_personal_data, spans_in
+from tests.llm import by_hand
 from tests.llm.corpora import documents, in_order, with_clashing_columns
 
 
-def base_spans(text):
-    """The four base kinds by their plain patterns."""
-
-    def digits(span):
-        return [int(digit) for digit in re.findall("[0-9]", span)]
-
-    def luhn(numbers):
-        steps = enumerate(reversed(numbers))
-        return sum(n if i % 2 == 0 else 2 * n - 9 * (n > 4) for i, n in steps) % 10 == 0
-
-    kinds = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda s: max(map(int, s.split("."))) <= 255),
-        "card": ("[0-9]([ -]?[0-9])+", lambda s: 12 <= len(digits(s)) <= 19 and luhn(digits(s))),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15),
-    }
-    spans = [
-        (kind, *match.span())
-        for kind, (pattern, holds) in kinds.items()
-        for match in re.finditer(pattern, text or "")
-        if holds(match[0])
-    ]
-    return sorted(spans, key=lambda span: span[1])
-
-
 def found(text):
     return [(span.kind, text[span.start : span.end]) for span in spans_in(text)]
 
@@ -46,7 +21,7 @@ def test_base_spans_equal_the_plain_patterns_whatever_stands_around(spark):
     kinds = set()
     for row in find_personal_data(documents(spark, rows)).collect():
         spans = [span[:3] for span in row.spans if span.kind in ("email", "ip", "card", "phone")]
-        assert spans == base_spans(row.text)
+        assert spans == by_hand.base_spans(row.text)
         kinds.update(span.kind for span in row.spans)
     assert len(kinds) > 4
 

@@ -5,8 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import in_order, with_clashing_columns
-from tests.llm.test_classifiers import speech
+from tests.llm.corpora import in_order, speech, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 

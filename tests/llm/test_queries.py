@@ -8,8 +8,7 @@ import numpy as np
 import pytest
 
 from newsieve.llm import queries, queries_sql
-from tests.llm.test_jaccard import by_brute_force
-from tests.llm.test_pii import base_spans
+from tests.llm import by_hand
 from tests.support import assert_matches_sql, assert_rows, read_rows, rows_of
 
 
@@ -41,7 +40,7 @@ def test_a_job_matches_its_statement(spark, small, job, statement):
 def test_personal_data_report(spark, small):
     expected = []
     for doc_id, text in texts(small):
-        spans = base_spans(text)
+        spans = by_hand.base_spans(text)
         counts, listed = Counter(span[0] for span in spans), ",".join("%s:%d:%d" % s for s in spans)
         by_kind = [counts[kind] for kind in ("email", "ip", "card", "phone")]
         expected.append((doc_id, *by_kind, sha256(listed), listed))
@@ -63,7 +62,7 @@ def test_tokens_and_their_pieces(spark, tiny, tokenizer):
 
 
 def test_near_duplicate_groups(spark, tiny):
-    assert_rows(queries.near_duplicate_groups(spark, tiny), by_brute_force(texts(tiny)))
+    assert_rows(queries.near_duplicate_groups(spark, tiny), by_hand.similarity_join(texts(tiny)))
 
 
 def test_approximate_neighbours_reach_their_recall(spark, medium):

@@ -6,6 +6,7 @@ import pytest
 from newsieve.llm.prefix_forest import Forest, ForestShape, nearest_neighbours
 from newsieve.llm.threshold_search import SortedLists, exact_top_k
 from newsieve.llm.vector_grid import Grid, Vectors
+from tests.llm import by_hand
 from tests.llm.corpora import with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -27,19 +28,6 @@ def search(operator, spark, rows, **settings):
     return sorted(map(tuple, operator(frame, frame.where("vec_id % 10 = 0"), **settings).collect()))
 
 
-def by_brute_force(rows, k, convert=float, takes_part=lambda vector: True):
-    usable = [
-        (vec_id, [convert(x) for x in vector])
-        for vec_id, vector in rows
-        if None not in (vec_id, vector) and takes_part(vector)
-        if all(x is not None and math.isfinite(x) for x in vector)
-    ]
-    for query_id, query in sorted({i: vector for i, vector in usable if i % 10 == 0}.items()):
-        products = ((sum(a * b for a, b in zip(query, v)), i) for i, v in usable if i != query_id)
-        best = sorted((-min(max(score, -(2**63)), 2**63 - 1), i) for score, i in products)[:k]
-        yield from ((query_id, rank, i, -score) for rank, (score, i) in enumerate(best, 1))
-
-
 def numbered(matrix):
     return list(enumerate(matrix.astype(np.float32).tolist()))
 
@@ -52,12 +40,12 @@ def quantised(x):
 def test_exact_search_equals_brute_force_among_many_ties(spark, grid):
     rows = numbered(np.random.default_rng(1).integers(-3, 4, (400, 3)) / 100) + ODD_ROWS
     found = search(exact_top_k, spark, rows, k=7, grid=grid)
-    assert found == list(by_brute_force(rows, 7, quantised))
+    assert found == list(by_hand.top_k(rows, 7, quantised))
 
 
 def test_exact_search_stays_exact_beyond_double_precision(spark):
     rows = list(enumerate([[2.0**24, 1 / 64], [2.0**24, 1 / 64], [2.0**24, 3 / 64], [-(2.0**99)]]))
-    assert search(exact_top_k, spark, rows) == list(by_brute_force(rows, 20, quantised))
+    assert search(exact_top_k, spark, rows) == list(by_hand.top_k(rows, 20, quantised))
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -75,7 +63,7 @@ def test_forest_finds_nine_in_ten_neighbours_with_their_exact_scores(spark, spre
     rng = np.random.default_rng(2)
     rows = numbered(rng.normal(size=(1000, 24)) * rng.lognormal(0, spread_of_norms, (1000, 1)))
     found = search(nearest_neighbours, spark, rows, k=10, grid=Grid(shard_rows=600))
-    true = {(query, vec_id): score for query, _, vec_id, score in by_brute_force(rows, 10)}
+    true = {(query, vec_id): score for query, _, vec_id, score in by_hand.top_k(rows, 10)}
     hits = [(score, true[query, i]) for query, _, i, score in found if (query, i) in true]
     assert len(found) == len(true) and len(hits) >= 0.9 * len(true)
     assert np.allclose(*zip(*hits), rtol=1e-13)
@@ -95,7 +83,7 @@ def test_forest_with_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     rows = [(number, [1.0, 0.5, 0.25]) for number in range(12)] + [(12, [-1.0, -0.5, -0.25])]
     for k in (3, 50):
         found = search(nearest_neighbours, spark, rows + ODD_ROWS, k=k, shape=ForestShape(recall=1))
-        assert found == list(by_brute_force(rows + ODD_ROWS, k, takes_part=any))
+        assert found == list(by_hand.top_k(rows + ODD_ROWS, k, takes_part=any))
 
 
 @pytest.mark.parametrize("operator", [exact_top_k, nearest_neighbours])
