@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given, with ``n_chars`` following any change of the
-text. Nulls, repeated rows and empty tables are treated as the operator of each stage describes.
+text; a column is never lost to a name that an operator uses. Texts are read whole, and an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,27 +20,39 @@ from newsieve.sources import files
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn languages from the documents that name theirs, and drop what the model rejects."""
+    """Learn languages from the documents that name theirs, and drop what the model rejects.
+
+    Null and letterless texts go. Other nulls and repeated rows make no difference.
+    """
     return language.drop_rejected(docs, language.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A null id counts as the largest, one of repeated rows stays, and texts without words stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 words or more that occur earlier. A document with nothing left goes."""
+    """Cut passages of 20 words or more that occur earlier. A document with nothing left goes.
+
+    Null and empty texts stay, a null id counts as the largest, and repeated rows are cut alike.
+    """
     return _recounted(substrings.without_repeats(docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers. Every document stays."""
+    """Replace personal data by markers. Every row stays, and a null text stays null."""
     return _recounted(pii.mask_personal_data(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences of 1,024 tokens."""
+    """Tokenise the documents and place their pieces in sequences of 1,024 tokens.
+
+    Every row is a document, whatever its id, and a null text is an empty one.
+    """
     return queries.packing_plan(docs)
 
 
