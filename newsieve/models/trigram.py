@@ -21,7 +21,7 @@ from newsieve.sources.tables import small_frame
 FEATURES = 2**18
 
 # The fit ends when the objective stops falling. The cap only guards against a fit that never does.
-TOLERANCE = 1e-6
+TOLERANCE = 1e-4
 MAX_ITERATIONS = 1_000
 
 

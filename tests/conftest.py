@@ -18,6 +18,12 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Tiny jobs spend their time creating files and compiling, so both are kept cheap.
+        "spark.driver.extraJavaOptions": (
+            "-XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+        ),
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     # A task may be tried twice, so that the tests can show what a retry does.
     session = build_session("local[*,2]", settings)
