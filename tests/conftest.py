@@ -74,7 +74,7 @@ def awkward(make_data):
 
 @pytest.fixture(scope="session")
 def empty(make_data):
-    return make_data(**dict.fromkeys(awkward_rows.tables(), ()))
+    return make_data(**dict.fromkeys([*awkward_rows.tables(), "class_exports"], ()))
 
 
 @pytest.fixture(scope="session")
