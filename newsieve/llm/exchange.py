@@ -3,13 +3,18 @@
 A row per word position would make a shuffle many times as large as the text. Instead, texts are
 dealt into blocks of bounded size and fingerprints into as many buckets. A block sends each bucket
 one packed row with its distinct fingerprints, and gets one packed row of answers in the same order,
-so no position travels. A fingerprint that occurs everywhere costs its bucket one entry per block.
+so no position travels.
+
+Nobody writes to more than `FAN_OUT` others, or packets would dwindle as the corpus grows. More
+buckets are reached through relays, each hop settling one digit of the bucket's number. A relay
+pools equal questions, so a fingerprint that occurs everywhere costs at most `FAN_OUT` entries in
+any one place.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsieve.llm.arrays import Ragged
+from newsieve.llm.arrays import Ragged, changes
 from newsieve.session import core_count
 
 BLOCK_BYTES = 6 * 2**20
 
+# One hop serves 192 GiB of text, and two serve 6 PiB.
+FAN_OUT = 2**15
+
 _ROW_BYTES = 64
-_PACKETS = "block int, bucket int, packed binary"
+_REPLIES = "sender int, receiver int, packed binary"
+_PACKETS = f"{_REPLIES}, buckets binary"
 
 # The bucket stands for a fingerprint's upper half, so the lower half is all that is sent.
 _TALLY = np.dtype([("fingerprint", "<u4"), ("count", "u1")])
@@ -32,46 +41,51 @@ _TOTAL = np.dtype("<u4")
 
 @dataclass(frozen=True)
 class Inquiry:
-    """The three steps of an exchange, and the layout of one question and of one answer.
+    """The steps of an exchange, and the layout of one question and of one answer.
 
     `ask` gives a block's distinct 64-bit fingerprints in rising order, and a question for each.
     `answer` gives one answer for each of a bucket's questions. `conclude` makes the result rows of
     a block from the answers to its questions.
+
+    At a relay, `pool` takes the questions' buckets and the questions. It gives one question per
+    fingerprint, ordered by bucket, and the index of the one that stands for each original.
+    `share` takes the originals and the answers to those that stood for them, and answers each.
     """
 
     question_type: np.dtype
     answer_type: np.dtype
     ask: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+    pool: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
     answer: Callable[[np.ndarray], np.ndarray]
+    share: Callable[[np.ndarray, np.ndarray], np.ndarray]
     conclude: Callable[[pa.Table, np.ndarray], pa.Table]
 
 
 def exchange(texts: DataFrame, inquiry: Inquiry, schema: str, block_bytes: int) -> DataFrame:
     """Run an inquiry over rows with ``order_id``, ``text_key`` and a non-null ``text``."""
     size = texts.select(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0]
-    width = max(core_count(texts.sparkSession), math.ceil((size or 0) / block_bytes))
+    n_blocks = max(core_count(texts.sparkSession), math.ceil((size or 0) / block_bytes))
+    width, *strides = route(n_blocks)
 
     def ask(block: pa.Table) -> pa.Table:
         fingerprints, questions = inquiry.ask(block)
-        addresses = ((fingerprints >> 32) * width >> 32).astype(np.int32)
-        starts = np.flatnonzero(np.diff(addresses, prepend=-1))
-        packets = Ragged(questions, np.append(starts, len(questions))).to_bytes()
-        sender = pa.repeat(block["block"][0], len(starts))
-        return pa.table({"block": sender, "bucket": addresses[starts], "packed": packets})
+        buckets = ((fingerprints >> 32) * width >> 32).astype(np.int32)
+        return _packets(block["block"][0], buckets, questions, strides[0])
 
-    def answer(packets: pa.Table) -> pa.Table:
-        questions = Ragged.from_bytes(packets["packed"], inquiry.question_type)
-        answers = inquiry.answer(questions.values).astype(inquiry.answer_type)
-        return packets.set_column(2, "packed", Ragged(answers, questions.bounds).to_bytes())
-
-    def conclude(block: pa.Table, packets: pa.Table) -> pa.Table:
-        packed = b"".join(packets.sort_by("bucket")["packed"].to_pylist())
-        return inquiry.conclude(block, np.frombuffer(packed, inquiry.answer_type))
+    def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
+        return inquiry.conclude(block, _answers(replies, inquiry.answer_type))
 
     block = F.pmod(F.xxhash64("order_id", "text_key"), F.lit(width)).cast("int")
     blocks = texts.withColumn("block", block).groupBy("block")
-    answers = blocks.applyInArrow(ask, _PACKETS).groupBy("bucket").applyInArrow(answer, _PACKETS)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
+    replies = _replies(blocks.applyInArrow(ask, _PACKETS), inquiry, strides[1:])
+    return blocks.cogroup(replies.groupBy("sender")).applyInArrow(conclude, schema)
+
+
+def route(n_blocks: int) -> list[int]:
+    """How many buckets a question may still be bound for: at first, and after each hop."""
+    n_hops = max(math.ceil(math.log(n_blocks, FAN_OUT)), 1)
+    fan_out = math.ceil(n_blocks ** (1 / n_hops))
+    return [fan_out**hops_left for hops_left in range(n_hops, -1, -1)]
 
 
 def count_fingerprints(
@@ -85,22 +99,86 @@ def count_fingerprints(
 
     The counts serve as a filter and as an order. Equal fingerprints get equal counts, and a count
     of 1 proves that a fingerprint is unique. About one in 4,000 is counted together with another,
-    whatever the size of the corpus, and a block adds at most 255 to a count.
+    whatever the size of the corpus, and a block or a relay adds at most 255 to a count.
     """
 
     def ask(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         distinct, counts = np.unique(fingerprints_of(block).values, return_counts=True)
-        tallies = np.empty(len(distinct), _TALLY)
-        tallies["fingerprint"], tallies["count"] = distinct, np.minimum(counts, 255)
-        return distinct, tallies
+        return distinct, _tallies(distinct, counts)
+
+    def pool(buckets: np.ndarray, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        whole = buckets.astype(np.uint64) << 32 | tallies["fingerprint"]
+        distinct, group = np.unique(whole, return_inverse=True)
+        return _tallies(distinct, np.bincount(group, tallies["count"])), group
 
     def add_up(tallies: np.ndarray) -> np.ndarray:
         _, group = np.unique(tallies["fingerprint"], return_inverse=True)
         return np.minimum(np.bincount(group, tallies["count"]), np.iinfo(_TOTAL).max)[group]
 
+    def share(_: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        return totals
+
     def hand_out(block: pa.Table, totals: np.ndarray) -> pa.Table:
         fingerprints = fingerprints_of(block)
         _, group = np.unique(fingerprints.values, return_inverse=True)
         return conclude(block, fingerprints, totals[group])
 
-    return exchange(texts, Inquiry(_TALLY, _TOTAL, ask, add_up, hand_out), schema, block_bytes)
+    inquiry = Inquiry(_TALLY, _TOTAL, ask, pool, add_up, share, hand_out)
+    return exchange(texts, inquiry, schema, block_bytes)
+
+
+def _replies(packets: DataFrame, inquiry: Inquiry, strides: Sequence[int]) -> DataFrame:
+    """A reply to each packet, from its bucket or, with `strides` left to go, from its relay."""
+
+    def questions_in(received: pa.Table) -> Ragged:
+        return Ragged.from_bytes(received["packed"], inquiry.question_type)
+
+    def pooled(received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        buckets = Ragged.from_bytes(received["buckets"], np.int32).values
+        questions, group = inquiry.pool(buckets, questions_in(received).values)
+        bound_for = np.empty(len(questions), np.int32)
+        bound_for[group] = buckets
+        return bound_for, questions, group
+
+    def reply(received: pa.Table, answers: np.ndarray) -> pa.Table:
+        packed = Ragged(answers.astype(inquiry.answer_type), questions_in(received).bounds)
+        return received.select(["sender", "receiver"]).append_column("packed", packed.to_bytes())
+
+    def answer(received: pa.Table) -> pa.Table:
+        return reply(received, inquiry.answer(questions_in(received).values))
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        buckets, questions, _ = pooled(received)
+        return _packets(received["receiver"][0], buckets, questions, strides[0])
+
+    def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+        *_, group = pooled(received)
+        answers = _answers(replies, inquiry.answer_type)[group]
+        return reply(received, inquiry.share(questions_in(received).values, answers))
+
+    receivers = packets.groupBy("receiver")
+    if not strides:
+        return receivers.applyInArrow(answer, _REPLIES)
+    onward = _replies(receivers.applyInArrow(pass_on, _PACKETS), inquiry, strides[1:])
+    return receivers.cogroup(onward.groupBy("sender")).applyInArrow(pass_back, _REPLIES)
+
+
+def _packets(sender: pa.Scalar, buckets: np.ndarray, asked: np.ndarray, stride: int) -> pa.Table:
+    """One row for each run of `stride` buckets. Only a relay needs to be told the buckets."""
+    receivers = buckets - buckets % stride + sender.as_py() % stride
+    starts = np.flatnonzero(changes(receivers))
+    bounds = np.append(starts, len(asked))
+    told = Ragged(buckets, bounds).to_bytes() if stride > 1 else pa.nulls(len(starts), pa.binary())
+    columns = [pa.repeat(sender, len(starts)), receivers[starts], Ragged(asked, bounds).to_bytes()]
+    return pa.table([*columns, told], ["sender", "receiver", "packed", "buckets"])
+
+
+def _answers(replies: pa.Table, answer_type: np.dtype) -> np.ndarray:
+    """The answers to one sender, in the order in which it asked."""
+    return np.frombuffer(b"".join(replies.sort_by("receiver")["packed"].to_pylist()), answer_type)
+
+
+def _tallies(fingerprints: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    tallies = np.empty(len(fingerprints), _TALLY)
+    tallies["fingerprint"], tallies["count"] = fingerprints, np.minimum(counts, 255)
+    return tallies

@@ -153,9 +153,15 @@ def _later_occurrences(passages: DataFrame, length: int, block_bytes: int) -> Da
         earliest, _ = _earliest(claims_of(block).values)
         return earliest["high"], earliest
 
+    def pool(_: np.ndarray, claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _earliest(claims)
+
     def lost(claims: np.ndarray) -> np.ndarray:
         return _is_later(claims, *_earliest(claims))
 
+    def share(claims: np.ndarray, lost_elsewhere: np.ndarray) -> np.ndarray:
+        return lost_elsewhere | lost(claims)
+
     def to_cuts(block: pa.Table, lost_elsewhere: np.ndarray) -> pa.Table:
         claims = claims_of(block)
         earliest, group = _earliest(claims.values)
@@ -163,7 +169,7 @@ def _later_occurrences(passages: DataFrame, length: int, block_bytes: int) -> Da
         passage, first, n_words = _covered(Ragged(later, claims.bounds), length)
         return _located(block, passage, first).append_column("n_words", pa.array(n_words))
 
-    inquiry = Inquiry(_CLAIM, np.dtype(bool), ask, lost, to_cuts)
+    inquiry = Inquiry(_CLAIM, np.dtype(bool), ask, pool, lost, share, to_cuts)
     # A claim takes several times the memory of a counted fingerprint.
     return exchange(passages, inquiry, _CUTS, max(block_bytes // 2, 1))
 

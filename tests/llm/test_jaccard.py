@@ -4,7 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from newsieve.llm import jaccard_regions
+from newsieve.llm import exchange, jaccard_regions
 from newsieve.llm import jaccard_space as space
 from newsieve.llm.arrays import Ragged
 from newsieve.llm.components import connected_components
@@ -35,6 +35,12 @@ def test_join_equals_brute_force(spark, rows):
     assert in_order(found) == in_order(by_hand.similarity_join(rows))
 
 
+def test_relays_change_no_link(spark, rows, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN_OUT", 2)
+    found = similarity_join(documents(spark, rows)).collect()
+    assert in_order(found) == in_order(by_hand.similarity_join(rows))
+
+
 def test_regions_split_across_tasks_lose_and_repeat_no_link(spark):
     """With single words from a small vocabulary no shingle is rare, so pivots do the dividing."""
     rng = random.Random(4)
