@@ -62,7 +62,10 @@ class Inquiry:
 
 
 def exchange(texts: DataFrame, inquiry: Inquiry, schema: str, block_bytes: int) -> DataFrame:
-    """Run an inquiry over rows with ``order_id``, ``text_key`` and a non-null ``text``."""
+    """Run an inquiry over rows with ``order_id``, ``text_key`` and a non-null ``text``.
+
+    Rows that are equal in both keys share a block, unless a column ``copy`` tells them apart.
+    """
     size = texts.select(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0]
     n_blocks = max(core_count(texts.sparkSession), math.ceil((size or 0) / block_bytes))
     width, *strides = route(n_blocks)
@@ -75,7 +78,8 @@ def exchange(texts: DataFrame, inquiry: Inquiry, schema: str, block_bytes: int)
     def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
         return inquiry.conclude(block, _answers(replies, inquiry.answer_type))
 
-    block = F.pmod(F.xxhash64("order_id", "text_key"), F.lit(width)).cast("int")
+    keys = [name for name in ("order_id", "text_key", "copy") if name in texts.columns]
+    block = F.pmod(F.xxhash64(*keys), F.lit(width)).cast("int")
     blocks = texts.withColumn("block", block).groupBy("block")
     replies = _replies(blocks.applyInArrow(ask, _PACKETS), inquiry, strides[1:])
     return blocks.cogroup(replies.groupBy("sender")).applyInArrow(conclude, schema)

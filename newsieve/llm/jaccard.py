@@ -17,9 +17,10 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsieve.llm import copies
 from newsieve.llm.arrays import Ragged, bounds_of, changes
 from newsieve.llm.components import connected_components, with_extremes
 from newsieve.llm.exchange import count_fingerprints
@@ -74,11 +75,13 @@ def drop_near_duplicates(
     found = _components(docs, shingle_words, threshold, limits)
     linked = found.where(F.col("n_links") > 0)
     firsts = linked.groupBy("component").agg(F.min(F.struct(*keys)).alias("first"))
-    dropped = linked.select(*keys).join(firsts.select("first.*"), keys, "left_anti")
+    dropped = linked.select(*keys).distinct().join(firsts.select("first.*"), keys, "left_anti")
 
-    rows = docs.select(F.struct("*").alias("row"), *row_keys()).join(dropped, keys, "left_anti")
-    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
-    return rows.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), *row_keys())
+    single, others = copies.split_by_id(rows, "order_id")
+    listed_once = single.union(others.dropDuplicates(keys))
+    # Stored, the keys have a known size, and while that is small Spark moves no text for the join.
+    return listed_once.join(staged(dropped), keys, "left_anti").select("row.*")
 
 
 def shingle_sets(texts: Ragged, shingle_words: int) -> Ragged:
@@ -149,7 +152,7 @@ def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
 
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     texts = docs.select(doc_id, *row_keys(), whole_text().alias("text"))
-    return count_fingerprints(texts, sets_of, profile, _PROFILES)
+    return count_fingerprints(copies.numbered(texts, "order_id"), sets_of, profile, _PROFILES)
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsieve.llm import copies
 from newsieve.llm.arrays import Ragged, bounds_of, changes, ranges, runs
 from newsieve.llm.exchange import BLOCK_BYTES, Inquiry, count_fingerprints, exchange
 from newsieve.llm.staging import Stage, scratch_tables, staged
@@ -65,7 +66,7 @@ def longest_repeats(
     twice that. Rows without an id take no part, and a repeated row repeats all its words.
     """
     lengths = (first_window * 2**level for level in count())
-    passages = _as_passages(docs.where(F.col("doc_id").isNotNull()))
+    passages = _as_passages(docs.where(F.col("doc_id").isNotNull()), listings=2)
     reached = docs.sparkSession.createDataFrame([], "doc_id long, window long")
     with scratch_tables(docs.sparkSession) as stage:
         for length, survivors in _levels(passages, lengths, first_window, stage, block_bytes):
@@ -82,7 +83,7 @@ def _cut_rows(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
         lengths.insert(0, (lengths[0] + 1) // 2)
 
     with scratch_tables(docs.sparkSession) as stage:
-        candidates = _as_passages(docs)
+        candidates = _as_passages(docs, listings=1)
         for _, survivors in _levels(candidates, lengths[:-1], window, stage, block_bytes):
             candidates = survivors
         cuts = staged(
@@ -100,9 +101,11 @@ def _cut_rows(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     return result.select(row.alias("row"), "cut.n_words", "cut.n_removed")
 
 
-def _as_passages(docs: DataFrame) -> DataFrame:
+def _as_passages(docs: DataFrame, listings: int) -> DataFrame:
+    """Each whole text as one passage. Of a repeated row, only so many `listings` can matter."""
     first_word = F.lit(0).cast("long").alias("first_word")
-    return docs.select(*row_keys(), first_word, whole_text().alias("text"))
+    passages = docs.select(*row_keys(), first_word, whole_text().alias("text"))
+    return copies.at_most(passages, "order_id", listings)
 
 
 def _levels(

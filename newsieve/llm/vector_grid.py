@@ -1,8 +1,8 @@
 """Searching many vectors for many queries, tile by tile.
 
-Vectors are dealt into shards and queries into blocks, both by id, so equal vectors don't pile up.
-Each pair of a shard and a block is one tile of bounded size. It returns at most `k` rows per query,
-and those are merged. Nothing is broadcast or fetched.
+Vectors are dealt into shards and queries into blocks, by id and content, so neither a common vector
+nor a common id piles up. Each pair of a shard and a block is one tile of bounded size. It returns
+at most `k` rows per query, and those are merged. Nothing is broadcast or fetched.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsieve.llm import copies
 from newsieve.llm.arrays import Ragged
 from newsieve.session import core_count
 
@@ -68,12 +69,12 @@ def search_grid(
         math.ceil(core_count(vectors.sparkSession) / n_shards),
     )
 
-    def usable(frame: DataFrame) -> DataFrame:
+    def with_id(frame: DataFrame) -> DataFrame:
         rows = frame.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-        return rows.where(F.col("vec_id").isNotNull() & takes_part(F.col("embedding")))
+        return rows.where(F.col("vec_id").isNotNull())
 
     def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        own_place = F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int").alias(own)
+        own_place = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_own)).cast("int").alias(own)
         other_places = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
         placed = rows.select("*", own_place, other_places)
         tile = (F.col("shard").cast("long") * n_blocks + F.col("block")).alias("tile")
@@ -91,8 +92,12 @@ def search_grid(
         columns = [query_ids, vec_ids, scores.astype(score_type)]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
-    one_per_id = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    shards = tiled(usable(vectors), "shard", n_shards, "block", n_blocks)
+    usable = takes_part(F.col("embedding"))
+    smallest = F.min("embedding").alias("embedding")
+    one_per_id = with_id(queries).where(usable).groupBy("vec_id").agg(smallest)
+    # Rows equal in id and vector give equal results, of which no list has room for more than k.
+    contenders = copies.at_most(with_id(vectors), "vec_id", k).where(usable)
+    shards = tiled(contenders, "shard", n_shards, "block", n_blocks)
     blocks = tiled(one_per_id, "block", n_blocks, "shard", n_shards)
     found = shards.cogroup(blocks).applyInArrow(
         search_tile, f"query_id long, vec_id long, score {score_type}"

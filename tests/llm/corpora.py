@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # Names that operators use for their own results or intermediate columns.
 CLASHING_NAMES = (
     "row block bucket order_id text_key cuts copy n_words n_removed n_shingles component "
-    "score label ids spans group start length offset rejected digest vector shard rank"
+    "score label ids spans group start length offset rejected digest vector shard rank "
+    "doc_key shared_id n_copies first_copy count"
 ).split()
 
 # Three made-up languages, of which the first two share some words.

@@ -6,19 +6,20 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsieve.llm import exchange
+from newsieve.llm import copies, exchange
 from newsieve.llm.arrays import Ragged
 from newsieve.llm.texts import row_keys
 from newsieve.llm.words import Words
 from tests.llm.corpora import documents, prose
 
 
+def words_of(block):
+    return Words.of(Ragged.from_bytes(block["text"])).hashes()
+
+
 def word_counts(spark, rows, block_bytes):
     """For each id, how often the corpus holds each word of its text."""
 
-    def words_of(block):
-        return Words.of(Ragged.from_bytes(block["text"])).hashes()
-
     def listed(block, words, counts):
         counts = Ragged(counts.astype(np.int64), words.bounds).to_lists()
         return pa.table({"doc_id": block["order_id"], "counts": counts})
@@ -54,6 +55,16 @@ def test_a_word_that_is_everywhere_crowds_neither_relay_nor_bucket(spark, monkey
     assert len(largest_loads) >= 3 and max(largest_loads) == 3
 
 
+def test_numbered_copies_of_one_row_are_spread_over_the_blocks(spark):
+    def size_of(block, words, counts):
+        return pa.table({"n_rows": [len(block)]})
+
+    texts = documents(spark, [(7, "the same row")] * 800).select(*row_keys(), "text")
+    texts = copies.numbered(texts, "order_id")
+    blocks = exchange.count_fingerprints(texts, words_of, size_of, "n_rows long", 7600).collect()
+    assert sum(n_rows for (n_rows,) in blocks) == 800 and max(blocks).n_rows < 140
+
+
 @pytest.mark.parametrize("size, n_hops", [(1, 1), (10**11, 1), (10**12, 2), (10**14, 2)])
 def test_a_route_reaches_every_bucket_within_the_fan_out(size, n_hops):
     n_blocks = -(-size // exchange.BLOCK_BYTES)

@@ -5,7 +5,7 @@ import pytest
 
 from newsieve.llm.prefix_forest import Forest, ForestShape, nearest_neighbours
 from newsieve.llm.threshold_search import SortedLists, exact_top_k
-from newsieve.llm.vector_grid import Grid, Vectors
+from newsieve.llm.vector_grid import Grid, Vectors, is_finite, search_grid
 from tests.llm import by_hand
 from tests.llm.corpora import with_clashing_columns
 
@@ -43,6 +43,21 @@ def test_exact_search_equals_brute_force_among_many_ties(spark, grid):
     assert found == list(by_hand.top_k(rows, 7, quantised))
 
 
+def test_a_common_id_fills_no_shard_and_changes_no_result(spark):
+    rows = numbered(np.random.default_rng(4).normal(size=(400, 3)))
+    rows = rows[:200] + [(3, vector) for _, vector in rows[200:]] + [(5, [2.0, 2.0, 2.0])] * 200
+    grid = Grid(shard_rows=100)
+    found = search(exact_top_k, spark, rows, k=7, grid=grid)
+    assert found == list(by_hand.top_k(rows, 7, quantised))
+
+    def shard_size(shard, block):
+        return [(np.zeros(1, int), np.array([len(shard.ids)]))] * len(block.ids)
+
+    frame = spark.createDataFrame(rows, SCHEMA)
+    sizes = search_grid(frame, frame.where("vec_id = 0"), is_finite, shard_size, "long", 7, grid)
+    assert max(row.score for row in sizes.collect()) <= grid.shard_rows
+
+
 def test_exact_search_stays_exact_beyond_double_precision(spark):
     rows = list(enumerate([[2.0**24, 1 / 64], [2.0**24, 1 / 64], [2.0**24, 3 / 64], [-(2.0**99)]]))
     assert search(exact_top_k, spark, rows) == list(by_hand.top_k(rows, 20, quantised))
