@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from newsieve.llm import bpe
+from newsieve.llm import bpe, copies
 from newsieve.llm.arrays import Ragged, bounds_of, ranges
 from newsieve.llm.bpe_vocabulary import Vocabulary
-from newsieve.llm.texts import broadcast_model, map_texts
+from newsieve.llm.texts import broadcast_model, map_texts, whole_text
 
 SEQUENCE_TOKENS = 1024
 GROUP_DOCUMENTS = 8192
+GROUP_BYTES = 2**25
 
 _ID_BYTES = 4
 
@@ -52,10 +53,10 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenise each whole text, append `separator`, and cut after every `capacity` tokens.
 
-    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, which holds little-endian
-    unsigned 32-bit numbers. A document that fits into a sequence isn't cut. A null or empty text is
-    just the separator. Every row is a document, even with a null or repeated id, and other columns
-    are ignored.
+    Returns ``doc_id``, ``doc_key``, ``start``, ``length``, ``doc_tokens`` and ``ids``, which holds
+    little-endian unsigned 32-bit numbers. A document that fits into a sequence isn't cut. A null or
+    empty text is just the separator. Every row is a document, even with a null or repeated id, and
+    ``doc_key`` is a hash that tells such rows apart. Other columns are ignored.
     """
     shared = broadcast_model(docs.sparkSession, vocabulary)
 
@@ -70,11 +71,14 @@ def cut_pieces(
         return pa.StructArray.from_arrays([doc_tokens, by_document], ["doc_tokens", "pieces"])
 
     result = map_texts(cut, "doc_tokens long, pieces array<binary>", bpe.CHUNK_BYTES)
-    documents = docs.select("doc_id", result.alias("cut")).select("doc_id", "cut.*")
+    texts = copies.numbered(docs.select("doc_id", whole_text().alias("text")), "doc_id")
+    doc_key = F.xxhash64("doc_id", "text", "copy").alias("doc_key")
+    documents = texts.select("doc_id", doc_key, result.alias("cut"))
     # For a plain explode Spark would tokenise everything twice, once just to skip empty lists.
-    numbered = F.posexplode_outer("pieces").alias("number", "ids")
-    return documents.select("doc_id", "doc_tokens", numbered).select(
+    numbered = F.posexplode_outer("cut.pieces").alias("number", "ids")
+    return documents.select("doc_id", "doc_key", "cut.doc_tokens", numbered).select(
         "doc_id",
+        "doc_key",
         (F.col("number").cast("long") * capacity).alias("start"),
         (F.length("ids") / _ID_BYTES).cast("long").alias("length"),
         "doc_tokens",
@@ -88,11 +92,11 @@ def place_pieces(
     """Add each piece's ``sequence_id`` and its ``offset`` there, which runs gapless from 0.
 
     All columns of `pieces` are shuffled once. The upper half of a sequence id is its group. Pieces
-    of equal length go by id and start, so the result depends only on the rows and the seed.
+    of equal length go by id, start and key, so the result depends only on the rows and the seed.
     """
     kept = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     placement = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    ties = [(f"piece.{name}", "ascending") for name in ("doc_id", "start", "doc_tokens")]
+    ties = [(f"piece.{name}", "ascending") for name in ("doc_id", "start", "doc_key")]
 
     def first_fit_decreasing(group: pa.Table) -> pa.Table:
         order = pc.sort_indices(group.flatten(), [("piece.length", "descending"), *ties])
@@ -103,15 +107,22 @@ def place_pieces(
         return pa.table({"piece": piece, "sequence_id": sequences, "offset": offsets})
 
     # Pieces that fill a sequence need no partner, so a very long document is spread over groups.
-    draw = F.xxhash64(F.lit(seed), "piece.doc_id", "piece.start", "piece.doc_tokens")
+    draw = F.xxhash64(F.lit(seed), "piece.doc_key", "piece.start")
     groups = kept.withColumn("group", F.pmod(draw, F.lit(n_groups))).groupBy("group")
     placed = groups.applyInArrow(first_fit_decreasing, StructType([*kept.schema, *placement]))
     return placed.select("piece.*", "sequence_id", "offset")
 
 
-def group_count(docs: DataFrame, group_documents: int = GROUP_DOCUMENTS) -> int:
-    """How many groups these documents need, for `place_pieces`."""
-    return max(math.ceil(docs.count() / group_documents), 1)
+def group_count(
+    docs: DataFrame, group_documents: int = GROUP_DOCUMENTS, group_bytes: int = GROUP_BYTES
+) -> int:
+    """How many groups `place_pieces` needs to keep both their documents and their text bounded.
+
+    A token has at least one byte, so this bounds a group's ids even where every document is a book.
+    """
+    size = F.octet_length(F.col("text").cast("string"))
+    n_documents, n_bytes = docs.select(F.count("*"), F.sum(size)).first()
+    return math.ceil(max(n_documents / group_documents, (n_bytes or 0) / group_bytes, 1))
 
 
 def pack(
@@ -119,11 +130,12 @@ def pack(
     vocabulary: Vocabulary,
     capacity: int = SEQUENCE_TOKENS,
     group_documents: int = GROUP_DOCUMENTS,
+    group_bytes: int = GROUP_BYTES,
     seed: int = 0,
 ) -> DataFrame:
     """`cut_pieces` and `place_pieces` together. An empty table gives no pieces."""
     pieces = cut_pieces(docs, vocabulary, capacity)
-    return place_pieces(pieces, group_count(docs, group_documents), capacity, seed)
+    return place_pieces(pieces, group_count(docs, group_documents, group_bytes), capacity, seed)
 
 
 def sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:

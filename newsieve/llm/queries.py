@@ -101,9 +101,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_plan(docs: DataFrame) -> DataFrame:
     """What `packing.pack` returns, with a checksum in place of the ids, which aren't shuffled."""
     pieces = packing.cut_pieces(docs, bpe.load_vocabulary()).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+        "doc_id", "doc_key", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
-    return packing.place_pieces(pieces, packing.group_count(docs))
+    return packing.place_pieces(pieces, packing.group_count(docs)).drop("doc_key")
 
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

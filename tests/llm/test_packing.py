@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -57,5 +57,21 @@ def test_longest_pieces_go_first_and_only_odd_lengths_are_padded(spark, vocabula
     ]
 
 
+@pytest.mark.parametrize(
+    "rows, bound",
+    [
+        ([(7, "the same row")] * 400, {"group_documents": 50}),
+        ([(None, f"row {number}") for number in range(400)], {"group_documents": 50}),
+        ([(1, " a" * 1599), (2, " b" * 1599)], {"group_bytes": 800}),
+    ],
+    ids=["one row repeated", "no ids", "two long texts"],
+)
+def test_no_group_gets_much_more_than_its_share(spark, vocabulary, rows, bound):
+    pieces = pack(documents(spark, rows), vocabulary, capacity=8, **bound).collect()
+    sizes = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert len({(piece.doc_key, piece.start) for piece in pieces}) == len(pieces) == 400
+    assert len(sizes) == 8 and max(sizes.values()) < 75
+
+
 def test_empty_table(spark, vocabulary):
     assert pack(documents(spark, []), vocabulary).collect() == []
