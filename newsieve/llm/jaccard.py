@@ -25,7 +25,7 @@ from newsieve.llm.arrays import Ragged, bounds_of, changes
 from newsieve.llm.components import connected_components, with_extremes
 from newsieve.llm.exchange import count_fingerprints
 from newsieve.llm.jaccard_regions import RegionLimits, join_regions, replicate
-from newsieve.llm.staging import scratch_tables, staged
+from newsieve.llm.staging import broadcast_if_small, scratch_tables, staged
 from newsieve.llm.texts import LAST_ID, row_keys, whole_text
 from newsieve.llm.words import Words, windows
 
@@ -80,8 +80,8 @@ def drop_near_duplicates(
     rows = docs.select(F.struct("*").alias("row"), *row_keys())
     single, others = copies.split_by_id(rows, "order_id")
     listed_once = single.union(others.dropDuplicates(keys))
-    # Stored, the keys have a known size, and while that is small Spark moves no text for the join.
-    return listed_once.join(staged(dropped), keys, "left_anti").select("row.*")
+    dropped = broadcast_if_small(staged(dropped), F.lit(1))
+    return listed_once.join(dropped, keys, "left_anti").select("row.*")
 
 
 def shingle_sets(texts: Ragged, shingle_words: int) -> Ragged:

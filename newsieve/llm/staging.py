@@ -6,13 +6,17 @@ import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsieve.session import PROMPT_SHUFFLE_CLEANUP, unless_configured
 from newsieve.sources import files
 
 Stage = Callable[[DataFrame], DataFrame]
 
+# An entry is a pair of longs, so the hash table of a broadcast stays within about 100 MB.
+MAX_BROADCAST_ENTRIES = 2**20
+
 
 def staged(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write a frame as Parquet, free the shuffle files that made it, and read it back."""
@@ -23,6 +27,12 @@ def staged(frame: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, entries_of_row: Column) -> DataFrame:
+    """Mark a stored table for broadcast if it has few enough entries. Else its join shuffles."""
+    (n_entries,) = table.select(F.sum(entries_of_row)).first()
+    return F.broadcast(table) if (n_entries or 0) <= MAX_BROADCAST_ENTRIES else table
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function like `staged` whose tables last only until the end of the block."""
