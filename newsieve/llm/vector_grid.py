@@ -20,6 +20,9 @@ from newsieve.llm import copies
 from newsieve.llm.arrays import Ragged
 from newsieve.session import core_count
 
+# Beyond this many tiles, each task works through several.
+MAX_TASKS = 2**17
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -68,6 +71,7 @@ def search_grid(
         math.ceil(queries.count() / grid.block_rows),
         math.ceil(core_count(vectors.sparkSession) / n_shards),
     )
+    n_tasks = min(n_shards * n_blocks, MAX_TASKS)
 
     def with_id(frame: DataFrame) -> DataFrame:
         rows = frame.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
@@ -77,10 +81,11 @@ def search_grid(
         own_place = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_own)).cast("int").alias(own)
         other_places = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
         placed = rows.select("*", own_place, other_places)
-        tile = (F.col("shard").cast("long") * n_blocks + F.col("block")).alias("tile")
-        tiles = placed.select(*rows.columns, tile)
-        # Tiles are small but slow, so the number of tasks is fixed before Spark can merge them.
-        return tiles.repartition(_task_count(n_shards * n_blocks), "tile").groupBy("tile")
+        tile = F.col("shard").cast("long") * n_blocks + F.col("block")
+        task = (tile % n_tasks).cast("int")
+        tiles = placed.select(*rows.columns, task.alias("task"), tile.alias("tile"))
+        # Tiles are small but slow: dealt by hash or merged by size, they would queue in few tasks.
+        return tiles.repartitionById(n_tasks, "task").groupBy("task", "tile")
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         query_ids = vec_ids = scores = np.empty(0, np.int64)
@@ -107,11 +112,6 @@ def search_grid(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _task_count(n_tiles: int) -> int:
-    """Enough tasks that few get more than one tile, within what a scheduler handles well."""
-    return min(4 * n_tiles, 2**17)
-
-
 def _as_matrices(*tables: pa.Table) -> list[Vectors]:
     tables = [table.sort_by("vec_id") for table in tables]
     lists = [Ragged.from_lists(table["embedding"]) for table in tables]

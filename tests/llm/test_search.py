@@ -1,11 +1,15 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
+from newsieve.llm import vector_grid
 from newsieve.llm.prefix_forest import Forest, ForestShape, nearest_neighbours
 from newsieve.llm.threshold_search import SortedLists, exact_top_k
 from newsieve.llm.vector_grid import Grid, Vectors, is_finite, search_grid
+from newsieve.session import core_count
 from tests.llm import by_hand
 from tests.llm.corpora import with_clashing_columns
 
@@ -58,6 +62,21 @@ def test_a_common_id_fills_no_shard_and_changes_no_result(spark):
     assert max(row.score for row in sizes.collect()) <= grid.shard_rows
 
 
+@pytest.mark.parametrize("tiles_per_task", [1, 2])
+def test_every_task_gets_equally_many_tiles(spark, monkeypatch, tiles_per_task):
+    n_tiles = 2 * core_count(spark)
+    monkeypatch.setattr(vector_grid, "MAX_TASKS", n_tiles // tiles_per_task)
+
+    def task_number(shard, block):
+        return [(np.zeros(1, int), np.array([TaskContext.get().partitionId()]))]
+
+    frame = spark.createDataFrame(numbered(np.ones((30 * n_tiles, 2))), SCHEMA)
+    query, grid = frame.where("vec_id = 0"), Grid(shard_rows=30)
+    tiles = search_grid(frame, query, is_finite, task_number, "long", n_tiles, grid).collect()
+    assert len(tiles) == n_tiles
+    assert set(Counter(tile.score for tile in tiles).values()) == {tiles_per_task}
+
+
 def test_exact_search_stays_exact_beyond_double_precision(spark):
     rows = list(enumerate([[2.0**24, 1 / 64], [2.0**24, 1 / 64], [2.0**24, 3 / 64], [-(2.0**99)]]))
     assert search(exact_top_k, spark, rows) == list(by_hand.top_k(rows, 20, quantised))
