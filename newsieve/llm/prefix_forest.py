@@ -2,8 +2,8 @@
 
 Each tree is a sorted array of long random-hyperplane hash strings, in which the strings that share
 a prefix lie side by side (Bawa, Condie and Ganesan, "LSH Forest", 2005). A query descends to its
-longest prefix match in every tree. Then all trees ascend together, one bit at a time, until a
-vector as good as the k-th found would probably have turned up.
+longest prefix match in every tree. Then all trees ascend together, from one branching to the next,
+until a vector as good as the k-th found would probably have turned up.
 """
 
 from __future__ import annotations
@@ -72,7 +72,8 @@ class Forest:
         for tree, rows in zip(keys, self._rows):
             rows[:] = np.argsort(tree)
             tree[:] = tree[rows]
-        self._keys, self._rows = keys.ravel(), self._rows.ravel()
+        # A last key that belongs to no tree is the neighbour beyond both ends of the array.
+        self._keys, self._rows = np.append(keys, shape.n_trees << HASH_BITS), self._rows.ravel()
         self.n_scored = 0
 
     def search(self, queries: Vectors, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -103,19 +104,26 @@ class Forest:
         return keys
 
     def _ascend(self, key: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """From the longest prefix match up to the roots: each depth and its new rows."""
+        """From the longest prefix match up to the roots: a depth and the rows that complete it.
+
+        Depths at which no tree has a further row are passed in the same step.
+        """
         low = high = np.searchsorted(self._keys, key)
-        beside = self._keys.take([low - 1, low], mode="clip")
-        deepest = HASH_BITS - int((beside ^ key).min()).bit_length()
-        seen = np.zeros(len(self._vectors.ids), bool)
-        for depth in range(deepest, -1, -1):
+        depth, seen = self._longest_match(key, low, high), np.zeros(len(self._vectors.ids), bool)
+        while depth >= 0:
             span = 1 << (HASH_BITS - depth)
             first, end = np.searchsorted(self._keys, [key & -span, (key & -span) + span])
             added = ranges(np.append(first, high), np.append(low - first, end - high))
             low, high, met = first, end, self._rows[added]
             met = np.sort(met[~seen[met]])
             seen[met] = True
-            yield depth, met[changes(met)]
+            depth = self._longest_match(key, low, high)
+            yield depth + 1, met[changes(met)]
+
+    def _longest_match(self, key: np.ndarray, low: np.ndarray, high: np.ndarray) -> int:
+        """The longest prefix shared with a row outside the trees' ranges, or -1 if none is left."""
+        beside = self._keys.take([low - 1, high])
+        return max(HASH_BITS - int((beside ^ key).min()).bit_length(), -1)
 
     def _is_enough(self, cosine: float, depth: int) -> bool:
         """Whether a vector at this angle would by now have been met with the wanted chance."""
