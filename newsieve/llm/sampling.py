@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from newsieve.llm.texts import Model, row_keys, whole_text
@@ -18,7 +19,11 @@ MAX_CLASSES = 1000
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most documents and the most bytes of text that a learner gets, shared among classes."""
+    """The most documents and the most bytes of text that a learner gets, shared among classes.
+
+    Texts are never cut. A class whose drawn texts each exceed its share of the bytes is taught by
+    the shortest of them alone, so that it isn't lost.
+    """
 
     documents: int
     text_bytes: int
@@ -76,10 +81,24 @@ def _draw(labelled: DataFrame, bound: SampleBound) -> list[tuple]:
     near_front = rows.where(F.col("turn") <= bound.documents / len(classes)).distinct()
     candidates = near_front.orderBy("turn", "label").limit(bound.documents)
 
-    room = dict.fromkeys(classes["label"].to_pylist(), bound.text_bytes // len(classes))
-    chosen = []
+    by_class = defaultdict(list)
     for row in candidates.withColumn("draw", F.xxhash64("turn").cast("double")).collect():
-        if row.size <= room[row.label]:
-            room[row.label] -= row.size
-            chosen.append((row.order_id, row.text_key, row.label, row.draw))
-    return chosen
+        by_class[row.label].append(row)
+    return [
+        (row.order_id, row.text_key, row.label, row.draw)
+        for drawn in by_class.values()
+        for row in _within_share(drawn, bound.text_bytes // len(classes))
+    ]
+
+
+def _within_share(drawn: list[Row], share: int) -> list[Row]:
+    """The rows that fit, taken in turn; if they hold no text, also the shortest of the others."""
+    taken, room = [], share
+    for row in drawn:
+        if row.size <= room:
+            room -= row.size
+            taken.append(row)
+    too_long = [row for row in drawn if row.size > share]
+    if room == share and too_long:
+        taken.append(min(too_long, key=lambda row: row.size))
+    return taken

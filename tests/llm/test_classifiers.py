@@ -91,6 +91,18 @@ def test_sample_is_bounded_balanced_and_the_same_in_any_partitioning(spark):
     assert np.array_equal(one.embeddings, other.embeddings)
 
 
+def test_a_language_with_only_very_long_texts_is_learned_from_its_shortest(spark):
+    rows = [(1, "kalo mitu " * 20, "aa"), (2, "zyx " * 900, "aa")]
+    rows += [(3, "", "cc"), (4, "рано миту " * 100, "cc"), (5, "рано ю " * 900, "cc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    settings = language.Sgd(steps=200, sample=SampleBound(documents=100, text_bytes=1000))
+    model = language.fit_languages(docs, settings)
+    assert set(map(chr, model.alphabet)) == set("kalomitu" + "раномиту")
+    found = model.predict(pa.array(["mitu kalo", rows[-1][1]]), language.MIN_CONFIDENCE)
+    assert found.field("lang_pred").to_pylist() == ["aa", "cc"]
+    assert not any(found.field("rejected").to_pylist())
+
+
 def test_rude_words_bigrams_and_skip_grams_are_learned_with_few_weights(toxicity_model):
     rng, truth = random.Random(5), [True, False] * 200
     scores = toxicity_model.probabilities(pa.array(comment(rng, toxic) for toxic in truth))
