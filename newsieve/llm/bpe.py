@@ -52,7 +52,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text of ``ids`` with special tokens spelled out.
 
     Null and unknown ids are skipped, a null list gives the empty text, and bytes that form no
-    character become U+FFFD.
+    character become U+FFFD. Every row stays, repeated or not, with all its columns but an existing
+    ``decoded``. An empty table stays empty.
     """
     shared = broadcast_model(rows.sparkSession, vocabulary)
 

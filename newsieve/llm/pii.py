@@ -62,7 +62,8 @@ def mask_personal_data(
     """Replace each span of `find_personal_data` in ``text`` by a marker such as ``[EMAIL]``.
 
     Overlapping spans become one marker, named for the first. Texts without spans stay as they are,
-    null included.
+    null and empty ones included. Every row stays, repeated or not, with its other columns
+    untouched, and an empty table stays empty.
     """
 
     def mask(texts: pa.Array) -> pa.Array:

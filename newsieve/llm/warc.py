@@ -92,7 +92,8 @@ def read_archives(archives: DataFrame, strict: bool = True) -> DataFrame:
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also for a revisit, whose
     ``payload`` is null and whose ``refers_to`` is the id of the response's page. Page ids are null
     in archives from elsewhere. A damaged record fails the job if `strict`; otherwise it becomes a
-    row with ``path``, ``offset`` and ``fault``.
+    row with ``path``, ``offset`` and ``fault``. Null paths and other columns are ignored, a path
+    listed twice is read twice, and an empty file or table gives no rows.
     """
     layout = to_arrow_schema(StructType.fromDDL(_RECORDS))
 

@@ -72,4 +72,5 @@ def test_masking_and_odd_rows(spark):
     ]
     sizes = find_personal_data(docs).selectExpr("doc_id", "size(spans)").collect()
     assert in_order(sizes) == [(1, 0), (2, 0), (3, 3), (3, 3), (None, 1)]
-    assert find_personal_data(documents(spark, [])).collect() == []
+    for operator in (find_personal_data, mask_personal_data):
+        assert operator(documents(spark, [])).collect() == []

@@ -73,6 +73,14 @@ def test_payloads_below_the_minimum_are_never_revisits(spark, out):
     assert originals == {1: None, 2: None, 3: 4, 4: None}
 
 
+def test_null_and_repeated_paths_and_an_empty_file(spark, tmp_path):
+    (tmp_path / "one.warc.gz").write_bytes(compose({"WARC-Type": "resource"}, b"hi", 6))
+    (tmp_path / "empty.warc.gz").touch()
+    paths = [(f"{tmp_path}/{name}.warc.gz",) for name in ("one", "one", "empty")]
+    archives = with_clashing_columns(spark.createDataFrame([*paths, (None,)], "path string"))
+    assert [record.payload for record in read_archives(archives).collect()] == [b"hi", b"hi"]
+
+
 def test_empty_table(spark, out):
     assert read_archives(write_archives(pages(spark, []), out)).collect() == []
 
