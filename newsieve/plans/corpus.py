@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsieve.operators import corpus
@@ -37,12 +39,12 @@ def merge_feed_into_corpus(
 
     The table starts from the class tables unless it already exists. An article's newest reviewed
     version replaces its rows in either class; `event_id` names that version. Only changed
-    articles are written, so an instalment never rewrites the corpus.
+    articles are written, so an instalment never rewrites the corpus. Merges may run at once.
     """
     table = merged_corpus(spark, output_folder(spark, out_dir))
     if not table.exists():
-        table.replace(corpus.unedited(read_corpus(spark, data_dir)))
+        table.create(corpus.unedited(read_corpus(spark, data_dir)))
     feed = read_input(spark, data_dir, "article_feed")
     for instalment in in_arrival_order(feed, "received_at", instalments):
-        table.upsert(corpus.corpus_changes(table.read(), instalment))
+        table.merge(partial(corpus.corpus_changes, feed=instalment))
     return table.read().drop("edited_at")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -112,6 +113,29 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def create_if_absent(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Make a small file appear whole, unless it exists. Of several callers exactly one succeeds.
+
+    This rests on a rename that refuses an existing target, as in HDFS. A local rename would
+    overwrite it, so a hard link is made instead.
+    """
+    file_system, target = _locate(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+    write_bytes(spark, draft.toString(), content)
+    try:
+        if file_system.getUri().getScheme() != "file":
+            created = file_system.rename(draft, target)
+            if not created and not file_system.exists(target):
+                raise OSError(f"{path} can't be created")
+            return created
+        os.link(*(file_system.pathToFile(name).getPath() for name in (draft, target)))
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        file_system.delete(draft, False)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     file_system, location = _locate(spark, path)

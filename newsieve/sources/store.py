@@ -3,21 +3,23 @@
 Nothing is overwritten or deleted. Each write goes to a new numbered sub-folder such as
 ``v00000003-9f2c41aa`` and counts only once its ``_COMMITTED`` marker exists. Readers take the
 newest committed version, so a rerun replaces a table whole and a half-written one is ignored.
+
+Tables that change bit by bit keep a `commit_log`, so that writers who overlap all take effect.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsieve.sources import files
+from newsieve.sources.commit_log import CommitLog, TableState
 
 MARKER = "_COMMITTED"
 
@@ -62,109 +64,132 @@ def read_table(spark: SparkSession, folder: str, schema: str | None = None) -> D
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A table that grows by increments of rising numbers. Appending a number again adds nothing.
-
-    Every `max_pending` increments are folded into one segment of well-sized files.
-    """
+class _LoggedTable:
+    """Parquet folders of one schema, of which the commit log says which ones count."""
 
     spark: SparkSession
     folder: str
     schema: str
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self._log.head().number > 0
+
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.folder)
+
+    def _add(
+        self, rows: DataFrame, batch: int | None, only_after: TableState | None = None
+    ) -> TableState | None:
+        """Commit a pending change, unless its batch is in or the table has left `only_after`."""
+        name = f"changes/{uuid.uuid4().hex}"
+        self._write(rows, f"{self.folder}/{name}")
+
+        def added(state: TableState) -> TableState | None:
+            if (batch is not None and batch <= state.last_batch) or only_after not in (None, state):
+                return None
+            last_batch = batch or state.last_batch
+            return replace(state, pending=[*state.pending, name], last_batch=last_batch)
+
+        return self._log.commit(added)
+
+    def _fold(self, base: TableState, folded: list[str]) -> None:
+        """Let `folded` stand for all of `base`. Changes made meanwhile stay pending."""
+
+        def swapped(state: TableState) -> TableState | None:
+            if state.folded != base.folded:
+                return None
+            return replace(state, folded=folded, pending=state.pending[len(base.pending) :])
+
+        self._log.commit(swapped)
+
+    def _compacted(self, rows: DataFrame, kind: str) -> str:
+        with new_version(self.spark, f"{self.folder}/{kind}") as path:
+            self._write(rows, path)
+        return path.removeprefix(f"{self.folder}/")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.select(*StructType.fromDDL(self.schema).names).write.parquet(path)
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{n}" for n in names))
+
+
+@dataclass(frozen=True)
+class AppendTable(_LoggedTable):
+    """A table that grows by increments, from one writer or from several at once.
+
+    Every `max_pending` increments are folded into one segment of well-sized files.
+    """
+
     max_pending: int = 100
 
-    def append(self, rows: DataFrame, number: int) -> None:
-        """Add the increment with the given number."""
-        with new_version(self.spark, self._log().pending_folder, number) as path:
-            rows.select(*StructType.fromDDL(self.schema).names).write.parquet(path)
-        pending = self._log().pending
-        if len(pending) >= self.max_pending:
-            with new_version(self.spark, f"{self.folder}/segments", max(pending)) as path:
-                _read(self.spark, self.schema, pending.values()).write.parquet(path)
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        """Add an increment. A stream numbers its own from 1; a number again adds nothing."""
+        state = self._add(rows, number)
+        if state and len(state.pending) >= self.max_pending:
+            segment = self._compacted(self._read(state.pending), "segments")
+            self._fold(state, [*state.folded, segment])
 
     def read(self) -> DataFrame:
         """All committed increments."""
-        log = self._log()
-        return _read(self.spark, self.schema, [*log.folded.values(), *log.pending.values()])
-
-    def _log(self) -> _Log:
-        return _Log.of(self.spark, self.folder, "segments")
+        state = self._log.head()
+        return self._read([*state.folded, *state.pending])
 
 
 @dataclass(frozen=True)
-class UpsertTable:
+class UpsertTable(_LoggedTable):
     """A table in which new rows replace all stored rows with the same, non-null, key.
 
     An upsert writes only the changed rows, so its cost doesn't depend on the size of the table.
     Reading lays the changes over the last snapshot; after `max_pending` of them they are folded
-    into a new snapshot. A key is expected to have few rows.
+    into a new snapshot. A key is expected to have few rows. Writers may overlap: all their changes
+    take effect, in the order of their commits.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: str
     key: Sequence[str]
     max_pending: int = 24
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._write(f"{self.folder}/snapshots", rows, self._log().last_number + 1)
+        snapshot = self._compacted(rows, "snapshots")
+        self._log.commit(lambda state: replace(state, folded=[snapshot], pending=[]))
+
+    def create(self, rows: DataFrame) -> None:
+        """Start the table with `rows`, unless it exists or another writer starts it meanwhile."""
+        if not self.exists():
+            snapshot = self._compacted(rows, "snapshots")
+            self._log.commit(lambda state: None if state.number else TableState(folded=[snapshot]))
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Apply one change. Numbers start at 1 and rise; repeating the last one is harmless."""
-        log = self._log()
-        number = number or log.last_number + 1
-        self._write(log.pending_folder, rows, number)
-        if len({*log.pending, number}) >= self.max_pending:
-            self._write(f"{self.folder}/snapshots", self.read(), number)
+        """Apply one change. A stream numbers its own from 1; a number again changes nothing."""
+        self._fold_if_due(self._add(rows, number))
 
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return self._log().last_number > 0
+    def merge(self, changes_to: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert rows that depend on the stored ones, working them out anew if those change."""
+        state = None
+        while state is None:
+            base = self._log.head()
+            state = self._add(changes_to(self._as_of(base)), None, only_after=base)
+        self._fold_if_due(state)
 
     def read(self) -> DataFrame:
         """The table as of its last committed change."""
-        log = self._log()
-        stored = _read(self.spark, self.schema, list(log.folded.values())[-1:])
-        if not log.pending:
+        return self._as_of(self._log.head())
+
+    def _as_of(self, state: TableState) -> DataFrame:
+        stored = self._read(state.folded)
+        if not state.pending:
             return stored
-        changes = _read(self.spark, f"{self.schema}, _version bigint", log.pending.values())
+        changes = self._read(state.pending)
+        name = F.regexp_extract("_metadata.file_path", "(changes/[^/]+)/[^/]+$", 1)
+        changes = changes.withColumn("_version", F.array_position(F.lit(state.pending), name))
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
         changed = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         untouched = stored.join(changes, list(self.key), "left_anti")
         return untouched.select(*stored.columns).union(changed.select(*stored.columns))
 
-    def _log(self) -> _Log:
-        return _Log.of(self.spark, self.folder, "snapshots")
-
-    def _write(self, folder: str, rows: DataFrame, number: int) -> None:
-        version = F.lit(number).cast("bigint").alias("_version")
-        with new_version(self.spark, folder, number) as path:
-            rows.select(*StructType.fromDDL(self.schema).names, version).write.parquet(path)
-
-
-class _Log(NamedTuple):
-    """A table's folded versions, and the small ones written since the last of them.
-
-    Those lie in a folder of their own, so the ones that are already folded are never listed again.
-    """
-
-    folded: dict[int, str]
-    pending: dict[int, str]
-    pending_folder: str
-
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str, folded_name: str) -> _Log:
-        folded = versions(spark, f"{folder}/{folded_name}")
-        last = max(folded, default=0)
-        since = f"{folder}/after-{last:08d}"
-        pending = {number: path for number, path in versions(spark, since).items() if number > last}
-        return cls(folded, pending, since)
-
-    @property
-    def last_number(self) -> int:
-        return max([0, *self.folded, *self.pending])
-
-
-def _read(spark: SparkSession, schema: str, paths: Iterable[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths)
+    def _fold_if_due(self, state: TableState | None) -> None:
+        if state and len(state.pending) >= self.max_pending:
+            self._fold(state, [self._compacted(self._as_of(state), "snapshots")])

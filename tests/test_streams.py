@@ -47,18 +47,18 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(
     spark, awkward, tmp_path, out, monkeypatch, job, table, statement, stop_after_commit
 ):
     inbox, rows = str(tmp_path / "inbox"), read_rows(awkward, table)
-    write_bytes = files.write_bytes
+    commit = files.create_if_absent
 
     def crash(*arguments):
         if stop_after_commit:
-            write_bytes(*arguments)
+            commit(*arguments)
         raise OSError("power cut")
 
     deliver(inbox, table, "first", rows[::-2])
     job(spark, awkward, out, inbox)
     deliver(inbox, table, "second", rows[-2::-2] + rows[::5])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(files, "write_bytes", crash)
+        patch.setattr(files, "create_if_absent", crash)
         job(spark, awkward, out, inbox)
     assert_matches_sql(job(spark, awkward, out, inbox), statement, awkward)
 
