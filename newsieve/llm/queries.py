@@ -10,21 +10,26 @@ from pyspark.sql import functions as F
 
 from newsieve.llm import (
     bpe,
+    fill_in_middle,
     jaccard,
     language,
     packing,
+    periodic_runs,
     pii,
     prefix_forest,
     substrings,
     threshold_search,
+    token_counts,
     toxicity,
     warc,
 )
 from newsieve.llm.pii_kinds import BASE_KINDS
+from newsieve.llm.token_counters import TokenizerFile
 from newsieve.sources import files
 from newsieve.sources.tables import table_path
 
 QUERY_EVERY = 20
+TOKEN_LIMIT = 512
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -88,9 +93,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier 20-word passages, and a digest of the rest."""
     cut = substrings.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
-    text = F.coalesce("text", F.lit(""))
-    kept = F.trim(F.regexp_replace(text, r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _words_digest().alias("kept_sha256"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +130,57 @@ def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None =
     return records.select("page_id", "payload_bytes", digest, "record_type", "refers_to")
 
 
+def loop_report(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the longest, and digests of all and of the rest.
+
+    Of equally long runs the earliest counts, and then that with the smaller period.
+    """
+    collapsed = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    ranked = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+    )
+    return collapsed.withColumn("longest", F.array_min(ranked)["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _words_digest().alias("collapsed_sha256"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-middle cuts, with digests of the output and of its restored text."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return fill_in_middle.restore(fill_in_middle.fill_in_middle(docs)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        *(F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")),
+    )
+
+
+def token_lengths(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has over 512 of them.
+
+    Without `cache_dir` the run starts a new cache in the shared folder.
+    """
+    docs, cache_dir = read(spark, data_dir, "documents"), files.output_folder(spark, cache_dir)
+    counted = token_counts.count_tokens(docs, TokenizerFile.load(), cache_dir)
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "cache_hit")
+
+
+def _words_digest() -> Column:
+    text = F.coalesce("text", F.lit(""))
+    return F.sha2(F.trim(F.regexp_replace(text, r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " ")), 256)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
 

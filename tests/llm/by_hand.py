@@ -82,3 +82,16 @@ def base_spans(text):
         if holds(match[0])
     ]
     return sorted(spans, key=lambda span: span[1])
+
+
+def periodic_runs(parts, min_words=6, min_repeats=4):
+    """Start, period and length of every run, by trying each period at each word."""
+    found = {}
+    for period in range(1, len(parts) // min_repeats + 1):
+        start = 0
+        for at in range(len(parts) - period + 1):
+            if at + period == len(parts) or parts[at] != parts[at + period]:
+                if at + period - start >= max(min_words, min_repeats * period):
+                    found.setdefault((start, at + period - start), period)
+                start = at + 1
+    return sorted((start, period, length) for (start, length), period in found.items())

@@ -30,8 +30,9 @@ def texts(folder):
         (queries.repeated_passage_removal, queries_sql.REPEATED_PASSAGE_REMOVAL),
         (queries.exact_neighbours, queries_sql.EXACT_NEIGHBOURS),
         (queries.archive_round_trip, queries_sql.ARCHIVED_PAGES),
+        (queries.infilling_examples, queries_sql.INFILLING_EXAMPLES),
     ],
-    ids=["passages", "neighbours", "archives"],
+    ids=["passages", "neighbours", "archives", "infilling"],
 )
 def test_a_job_matches_its_statement(spark, small, job, statement):
     assert_matches_sql(job(spark, small), statement, small)
