@@ -25,8 +25,8 @@ CACHE_SCHEMA = "content_digest binary, tokenizer_digest string, n_tokens long"
 
 _KEY = ["content_digest", "tokenizer_digest"]
 
-# In a broadcast, the two digests weigh as much as this many pairs of longs.
-_ENTRIES_PER_KEY = 6
+# In a broadcast, a digest weighs as much as this many pairs of longs.
+_ENTRIES_PER_DIGEST = 3
 
 
 def count_cache(spark: SparkSession, cache_dir: str) -> AppendTable:
@@ -67,7 +67,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
         hits, misses = looked_up.where(hit), looked_up.where(~hit).drop("n_tokens")
         if not misses.isEmpty():
             with unless_configured(spark, PROMPT_SHUFFLE_CLEANUP):
-                cache.append(_encoded_once(texts, misses.select(*_KEY), tokenizer))
+                cache.append(_encoded_once(texts, misses.select("content_digest"), tokenizer))
         fresh = _with_count(misses, stored()).withColumn("cache_hit", F.lit(False))
         counts = staged(hits.withColumn("cache_hit", F.lit(True)).unionByName(fresh))
 
@@ -84,12 +84,16 @@ def _with_count(contents: DataFrame, stored: DataFrame) -> DataFrame:
 def _encoded_once(texts: DataFrame, misses: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """A cache row for each miss.
 
-    Each task drops its own copies before texts are shuffled. Few enough misses are broadcast, and
-    then no other text is shuffled at all.
+    Each task drops its own copies before the one shuffle of texts, which the join reuses. Few enough
+    misses are broadcast, and then no other text is shuffled at all.
     """
-    distinct = texts.groupBy(*_KEY).agg(F.first("text").alias("text"))
-    missing = distinct.join(broadcast_if_small(misses, F.lit(_ENTRIES_PER_KEY)), _KEY, "left_semi")
-    return missing.select(*_KEY, _token_count(texts.sparkSession, tokenizer).alias("n_tokens"))
+    distinct = texts.groupBy("content_digest").agg(F.first("text").alias("text"))
+    misses = broadcast_if_small(misses, F.lit(_ENTRIES_PER_DIGEST))
+    return distinct.join(misses, "content_digest", "left_semi").select(
+        "content_digest",
+        F.lit(tokenizer.version).alias("tokenizer_digest"),
+        _token_count(texts.sparkSession, tokenizer).alias("n_tokens"),
+    )
 
 
 def _token_count(spark: SparkSession, tokenizer: TokenizerFile) -> Column:
