@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsieve.operators.csv_blocks import CsvLimits
 from newsieve.operators.splits import FIXED_SIZES, SplitSizes
 from newsieve.operators.training import Recipe
 from newsieve.plans import (
@@ -54,7 +55,7 @@ def _sizes(text: str) -> SplitSizes:
 
 # The option for each job parameter that can be set from the command line.
 _OPTIONS = {
-    "model_dir": ("--model", {"help": "folder of the saved model (default: the input folder)"}),
+    "model_dir": ("--model", {"help": "folder of the saved model, if not the input folder"}),
     "model_dirs": ("--models", {"nargs": 4, "help": "folders of the logistic, cnn, rnn and head"}),
     "inbox": ("--inbox", {"help": "folder where files arrive (default: backfill from the input)"}),
     "pieces_path": ("--pieces", {"help": "sub-word vocabulary: a .txt file or a model folder"}),
@@ -102,7 +103,14 @@ def build_parser() -> argparse.ArgumentParser:
         )
         for parameter, (flag, settings) in _OPTIONS.items():
             if parameter in parameters:
-                command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **settings)
+                required = parameters[parameter].default is inspect.Parameter.empty
+                command.add_argument(
+                    flag, dest=parameter, required=required, default=argparse.SUPPRESS, **settings
+                )
+        if "limits" in parameters:
+            for field, default in vars(CsvLimits()).items():
+                flag = f"--{field.replace('_', '-')}"
+                command.add_argument(flag, type=int, default=default, help="default: %(default)s")
         if "recipe" in parameters:
             for field, kind in _RECIPE_OPTIONS.items():
                 flag, default = f"--{field.replace('_', '-')}", getattr(Recipe, field)
@@ -119,6 +127,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if "recipe" in parameters:
         chosen = {field: given[field] for field in _RECIPE_OPTIONS}
         options["recipe"] = Recipe(**chosen, resumable=arguments.resumable)
+    if "limits" in parameters:
+        options["limits"] = CsvLimits(**{field: given[field] for field in vars(CsvLimits())})
     if "out_dir" in parameters:
         options["out_dir"] = arguments.output
     result = job(spark, current(spark, arguments.input), **options)

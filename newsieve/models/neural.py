@@ -9,17 +9,20 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsieve.constants import EMBEDDING_WIDTH
+from newsieve.constants import EMBEDDING_WIDTH, ENCODER_WIDTH
 from newsieve.functions.text import padded_sequence
 from newsieve.models import saved
+from newsieve.models.description import SEQUENCE_FEATURES, VECTOR_FEATURES, Description
 from newsieve.models.training_split import TrainingSplit
 from newsieve.networks.base import Network, Weights
-from newsieve.networks.dense import EncoderHead
-from newsieve.operators.encoder_vectors import checked, vector_key
+from newsieve.networks.dense import EncoderHead, Logistic
+from newsieve.operators.encoder_vectors import checked, usable_vector, vector_key
 from newsieve.operators.scoring import network_logits, with_decision
 from newsieve.operators.subwords import piece_ids
 from newsieve.sources.store import current
 
+PROBE = Logistic(ENCODER_WIDTH)
+
 
 def with_piece_features(articles: DataFrame, pieces: Mapping[str, int]) -> DataFrame:
     """Add the padded sub-word ids of `combined` as `features`; null where it is null."""
@@ -41,6 +44,11 @@ class SequenceModel:
     weights: Weights
     pieces: Mapping[str, int]
 
+    @property
+    def description(self) -> Description:
+        """The kind is the network's name."""
+        return Description(self.network.name, SEQUENCE_FEATURES)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str, network: Network) -> SequenceModel:
         """Load the given network's tensors, refusing missing or misshapen ones."""
@@ -58,7 +66,7 @@ class SequenceModel:
             "token_vectors": saved.embedding_table(spark, embedding, f"{self.network.name}_vector"),
             "word_pieces": saved.pieces_table(spark, self.pieces),
         }
-        saved.save_tables(tables, folder, split)
+        saved.save_tables(tables, folder, self.description, split)
 
     def score_features(self, examples: DataFrame) -> DataFrame:
         """Add `z`, `score` and `predicted` to rows that have their padded ids as `features`."""
@@ -81,6 +89,12 @@ class HeadModel:
     weights: Weights
     network: Network = EncoderHead()
 
+    @property
+    def description(self) -> Description:
+        """The kind is 'head' or 'probe'."""
+        kind = "head" if isinstance(self.network, EncoderHead) else "probe"
+        return Description(kind, VECTOR_FEATURES)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str, network: Network = EncoderHead()) -> HeadModel:
         """Load the given network's tensors, refusing missing or misshapen ones."""
@@ -89,13 +103,18 @@ class HeadModel:
 
     def save(self, spark: SparkSession, folder: str, split: TrainingSplit | None = None) -> None:
         """Replace the model in `folder`."""
-        saved.save_tables({"layer_weights": saved.layers_table(spark, self.weights)}, folder, split)
+        tables = {"layer_weights": saved.layers_table(spark, self.weights)}
+        saved.save_tables(tables, folder, self.description, split)
 
     def score_features(self, examples: DataFrame) -> DataFrame:
         """Add `z`, `score` and `predicted` to rows that have a usable vector as `features`."""
         z = network_logits(examples.sparkSession, self.network, self.weights)
         return with_decision(examples, z)
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `z`, `score` and `predicted` from `embedding`; they are null where it is unusable."""
+        return self.score_features(rows.withColumn("features", usable_vector())).drop("features")
+
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
         """One row per article of a vector table: its `status`, and its score if that is 'ok'.
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from newsieve.constants import EMBEDDING_WIDTH, SEP, TOKEN_COUNT
 from newsieve.functions.vectors import dot, to_matrix
 from newsieve.models import saved
+from newsieve.models.description import SEQUENCE_FEATURES, WORD_FEATURES, Description
+from newsieve.models.training_split import TrainingSplit
 from newsieve.networks.base import flatten, tensor_views
 from newsieve.networks.dense import Logistic
 from newsieve.operators.newton import fit_logistic
@@ -33,6 +35,8 @@ class PooledModel:
     embedding: np.ndarray
     parameters: np.ndarray
 
+    description = Description("pooled", WORD_FEATURES | SEQUENCE_FEATURES)
+
     @classmethod
     def fit(cls, train: DataFrame) -> PooledModel:
         """Fit all three parts on articles with `label` and non-null `combined`."""
@@ -55,14 +59,14 @@ class PooledModel:
         embedding = saved.load_embedding(vectors, "vector", EMBEDDING_WIDTH)
         return cls(vocabulary, embedding, flatten(_SHAPES, saved.load_layers(layers, _SHAPES)))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str, split: TrainingSplit | None = None) -> None:
         """Replace the model in `folder`."""
         tables = {
             "vocabulary": self.vocabulary,
             "token_vectors": saved.embedding_table(spark, self.embedding, "vector"),
             "layer_weights": saved.layers_table(spark, tensor_views(_SHAPES, self.parameters)),
         }
-        saved.save_tables(tables, folder)
+        saved.save_tables(tables, folder, self.description, split)
 
     def score(self, articles: DataFrame) -> DataFrame:
         """Add `z`, `score` and `predicted` from a non-null `combined`."""

@@ -12,32 +12,28 @@ from pyspark.sql import functions as F
 
 from newsieve.constants import MARKERS, TOKEN_COUNT
 from newsieve.functions.vectors import to_lists, to_matrix
+from newsieve.models.description import Description, ModelError, new_model
 from newsieve.models.training_split import TrainingSplit
 from newsieve.networks.base import Weights
 from newsieve.sources import files
-from newsieve.sources.store import current, new_version
+from newsieve.sources.store import current
 from newsieve.sources.tables import SCHEMAS, collect_at_most, small_frame, table_path
 
 MAX_PIECES_FILE_BYTES = 2**22
 
 
-class ModelError(ValueError):
-    """A saved model is incomplete or doesn't have the expected shape."""
-
-
 def save_tables(
     tables: Mapping[str, DataFrame],
     folder: str,
+    description: Description | None = None,
     split: TrainingSplit | None = None,
     number: int | None = None,
 ) -> None:
-    """Write a model's tables and the split that it learned from as one new version of `folder`."""
+    """Write a model's tables, its description and its split as one new version of `folder`."""
     spark = next(iter(tables.values())).sparkSession
-    with new_version(spark, folder, number) as path:
+    with new_model(spark, folder, description, split, number) as path:
         for name, frame in tables.items():
             frame.write.parquet(table_path(path, name))
-        if split:
-            split.write(spark, path)
 
 
 def model_table(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:

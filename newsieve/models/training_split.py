@@ -15,6 +15,15 @@ from newsieve.sources.store import current
 
 FILE_NAME = "training_split.json"
 
+ROW_HASH = "row_hash"
+
+
+def with_row_hash(articles: DataFrame) -> DataFrame:
+    """Add each article's share of the fingerprint, which can then be taken without the texts."""
+    if ROW_HASH in articles.columns:
+        return articles
+    return articles.withColumn(ROW_HASH, F.xxhash64(*ARTICLE_KEY, "split", "combined"))
+
 
 class TrainingSplit(NamedTuple):
     """The sizes that rebuild a split, and a hash of its articles' keys, texts and splits."""
@@ -25,9 +34,9 @@ class TrainingSplit(NamedTuple):
     @classmethod
     def of(cls, articles: DataFrame, sizes: SplitSizes | None = None) -> TrainingSplit:
         """Describe train, dev and test articles cut by `sizes`, or else proportionally."""
-        total = F.sum(F.xxhash64(*ARTICLE_KEY, "split", "combined").cast("decimal(20)"))
+        total = F.sum(F.col(ROW_HASH).cast("decimal(20)"))
         counts = (F.count_if(F.col("split") == split) for split in SPLITS)
-        hashed, *both_classes = articles.agg(total, *counts).first()
+        hashed, *both_classes = with_row_hash(articles).agg(total, *counts).first()
         sizes = sizes or SplitSizes(*(count // 2 for count in both_classes))
         return cls(sizes, f"{int(hashed or 0) % 2**64:016x}")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from newsieve.constants import WEIGHT_DECAY
 from newsieve.functions.text import tokenize
+from newsieve.models.description import WORD_FEATURES, Description, new_model
+from newsieve.models.training_split import TrainingSplit
 from newsieve.operators.scoring import with_decision
 from newsieve.session import cached
-from newsieve.sources.store import current, new_version
+from newsieve.sources.store import current
 from newsieve.sources.tables import small_frame
 
 FEATURES = 2**18
@@ -34,9 +36,11 @@ class TrigramModel:
 
     stages: PipelineModel
 
+    description = Description("trigram", WORD_FEATURES)
+
     @classmethod
     def fit(cls, train: DataFrame) -> TrigramModel:
-        """Fit on a non-empty set of articles with `label` and non-null `combined`."""
+        """Fit on articles with `label` and non-null `combined`. Without any, all scores are 0.5."""
         patterns = [
             NGram(n=3, inputCol="tokens", outputCol="trigrams"),
             HashingTF(numFeatures=FEATURES, binary=True, inputCol="trigrams", outputCol="features"),
@@ -46,27 +50,34 @@ class TrigramModel:
         )
         hashed = PipelineModel(patterns).transform(train.withColumn("tokens", tokenize()))
         with cached(hashed.select("label", "features")) as examples:
-            return cls(PipelineModel([*patterns, regression.fit(examples)]))
+            fitted = [] if examples.isEmpty() else [regression.fit(examples)]
+        return cls(PipelineModel([*patterns, *fitted]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrigramModel:
         """Load the feature definition and the weights together."""
         return cls(PipelineModel.load(f"{current(spark, folder)}/stages"))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str, split: TrainingSplit | None = None) -> None:
         """Replace the model in `folder`."""
-        with new_version(spark, folder) as path:
+        with new_model(spark, folder, self.description, split) as path:
             self.stages.save(f"{path}/stages")
 
     def convergence(self, spark: SparkSession) -> DataFrame:
         """For a model just fitted: whether it `converged`, its `passes` and its `objective`."""
+        schema = "converged boolean, passes int, objective double"
+        if not self._has_weights:
+            return small_frame(spark, schema)
         summary = self.stages.stages[-1].summary
         passes, objective = summary.totalIterations, summary.objectiveHistory[-1]
-        schema = "converged boolean, passes int, objective double"
         return small_frame(spark, schema, [passes < MAX_ITERATIONS], [passes], [objective])
 
     def score(self, articles: DataFrame) -> DataFrame:
         """Add `z`, `score` and `predicted` from a non-null `combined`."""
         scored = self.stages.transform(articles.withColumn("tokens", tokenize()))
-        z = vector_to_array(F.col("rawPrediction"))[1]
+        z = vector_to_array(F.col("rawPrediction"))[1] if self._has_weights else F.lit(0.0)
         return with_decision(scored.select(*articles.columns, z.alias("z")), F.col("z"))
+
+    @property
+    def _has_weights(self) -> bool:
+        return isinstance(self.stages.stages[-1], LogisticRegressionModel)

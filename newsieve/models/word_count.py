@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from newsieve.constants import BIAS_TERM, COUNT_WIDTH
 from newsieve.functions.vectors import dot
-from newsieve.models.saved import ModelError, model_table, save_tables
+from newsieve.models.description import WORD_FEATURES, Description, ModelError
+from newsieve.models.saved import model_table, save_tables
 from newsieve.models.training_split import TrainingSplit
 from newsieve.operators.scoring import with_decision
 from newsieve.operators.word_counts import with_counts
@@ -33,6 +34,8 @@ class WordCountModel:
     terms: tuple[str, ...]
     parameters: np.ndarray
 
+    description = Description("logistic", WORD_FEATURES)
+
     @classmethod
     def from_fit(cls, terms: Sequence[str], fitted: np.ndarray) -> WordCountModel:
         """From parameters fitted on full-width features, of which `terms` may use only some."""
@@ -70,7 +73,7 @@ class WordCountModel:
     ) -> None:
         """Replace the model in `folder`. Every row says how many terms there are."""
         weights = self.table(spark).withColumn("n_terms", F.lit(len(self.terms)))
-        save_tables({"term_weights": weights}, folder, split, number)
+        save_tables({"term_weights": weights}, folder, self.description, split, number)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """A row per term and one for the bias, each with its `idx` and `weight`."""

@@ -6,48 +6,84 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.constants import CLASS_LABELS
-from newsieve.functions.csv_grammar import is_torn, split_fields, unless_missing
-from newsieve.operators.csv_records import TOO_WIDE, TORN, WRONG_HEADER
+from newsieve.functions.csv_grammar import (
+    is_torn,
+    split_fields,
+    unless_missing,
+    without_carriage_return,
+)
+from newsieve.operators.csv_records import TOO_LONG, TOO_WIDE, TORN, WRONG_HEADER
+from newsieve.sources.files import stored
 
-UNKNOWN_CLASS, TOO_LONG, REPEATED_HEADER = "unknown_class", "too_long", "repeated_header"
+UNKNOWN_CLASS, REPEATED_HEADER = "unknown_class", "repeated_header"
 
 ORIGIN = ("class_name", "file_name", "record_number")
 
+_WANTED = ("title", "text")
+_BYTE_ORDER_MARK = "﻿"
+
 
 def judge_records(records: DataFrame) -> DataFrame:
-    """A row for each article, for each bad record and for each refused file, with its origin.
+    """A row for each article and for everything refused, with its origin and `part`.
 
     An article has `article_id`, `title` and `text`. Its id is a hash of its origin, so it is the
     same on every run and stays when other files come or go. Anything else has a `reason` and its
-    `raw` text; for a refused file that is its first line. Empty lines give no row.
+    `raw` text. Joined in the order of record number and part, these texts give back a rejected
+    record without its line end, or a refused file whole. Empty lines of other files give no row.
     """
-    record, names, fields = F.col("record"), F.col("names"), F.col("fields")
-    header = F.regexp_replace("header", r"\A\uFEFF", "")
-    rows = records.select("file.*", "record_number", "record", "header").withColumns(
-        {"names": split_fields(header), "fields": split_fields(record)}
+    record, fields, too_long = F.col("record"), F.col("fields"), F.col("too_long")
+    refused, number = F.col("refusal").isNotNull(), F.col("record_number")
+    line_feed = F.when((number > 0) & (F.col("part") == 0), "\n").otherwise("")
+    text = (
+        F.when(refused, F.concat(line_feed, record))
+        .when(too_long, record)
+        .otherwise(without_carriage_return(record))
     )
+    # Stored, the few bytes per file have a known size, by which Spark broadcasts or shuffles them.
+    rows = records.join(stored(_layouts(records)), "file").withColumn("record", text)
+    rows = rows.where(refused | too_long | ((number > 0) & (record != "")))
+    rows = rows.withColumn("fields", F.when(~refused & ~too_long, split_fields(record)))
 
-    def value(name: str) -> Column:
-        return unless_missing(F.get(fields, (F.array_position(names, name) - 1).cast("int")))
-
-    is_first = F.col("record_number") == 0
-    readable = F.array_contains(names, "title") & F.array_contains(names, "text") & ~is_torn(header)
-    file_fault = F.when(~F.col("class_name").isin(*CLASS_LABELS), UNKNOWN_CLASS).when(
-        ~F.coalesce(readable, F.lit(False)), WRONG_HEADER
-    )
-    record_fault = (
-        F.when(record.isNull(), TOO_LONG)
+    is_header = (F.xxhash64(fields) == F.col("names_hash")) | (F.xxhash64(record) == F.col("marked"))
+    reason = (
+        F.when(refused, F.col("refusal"))
+        .when(too_long, TOO_LONG)
         .when(is_torn(record), TORN)
-        .when(F.size(fields) > F.size(names), TOO_WIDE)
-        .when((fields == names) | (record == F.concat(F.lit("\ufeff"), header)), REPEATED_HEADER)
+        .when(F.size(fields) > F.col("n_names"), TOO_WIDE)
+        .when(is_header, REPEATED_HEADER)
     )
-    judged = rows.withColumns({"refusal": file_fault, "fault": record_fault})
-    refused, reason = F.col("refusal").isNotNull(), F.coalesce("refusal", "fault")
-    gets_a_row = F.when(refused, is_first).otherwise(~is_first & ~record.eqNullSafe(""))
-    return judged.where(gets_a_row).select(
+    kept = F.col("reason").isNull()
+    values = {name: unless_missing(F.get(fields, F.col(f"{name}_at"))) for name in _WANTED}
+    return rows.select("*", "file.*", reason.alias("reason")).select(
         *ORIGIN,
+        "part",
         F.xxhash64(*ORIGIN).alias("article_id"),
-        *(F.when(reason.isNull(), value(name)).alias(name) for name in ("title", "text")),
-        reason.alias("reason"),
-        F.when(refused, F.col("header")).when(reason.isNotNull(), record).alias("raw"),
+        *(F.when(kept, value).alias(name) for name, value in values.items()),
+        "reason",
+        F.when(~kept, record).alias("raw"),
+    )
+
+
+def _layouts(records: DataFrame) -> DataFrame:
+    """What each file's header says, in a few numbers however wide it is, or its `refusal`."""
+    first = records.where((F.col("record_number") == 0) & (F.col("part") == 0))
+    line = F.when(~F.col("too_long"), without_carriage_return(F.col("record")))
+    header, names = F.col("header"), F.col("names")
+    first = first.withColumn("header", F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}", ""))
+
+    def place(name: str) -> Column:
+        return (F.array_position(names, name) - 1).cast("int")
+
+    refusal = (
+        F.when(~F.col("file.class_name").isin(*CLASS_LABELS), UNKNOWN_CLASS)
+        .when(F.col("too_long"), TOO_LONG)
+        .when((F.least(*map(place, _WANTED)) < 0) | is_torn(header), WRONG_HEADER)
+    )
+    return first.withColumn("names", split_fields(header)).select(
+        "file",
+        refusal.alias("refusal"),
+        F.size(names).alias("n_names"),
+        *(place(name).alias(f"{name}_at") for name in _WANTED),
+        F.xxhash64(names).alias("names_hash"),
+        F.xxhash64(F.concat(F.lit(_BYTE_ORDER_MARK), header)).alias("marked"),
     )

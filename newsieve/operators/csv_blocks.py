@@ -1,113 +1,168 @@
 """Cutting CSV files of any size into records, from blocks that many tasks read at once.
 
 A task that starts in the middle of a file doesn't know whether it is inside quotes. But a reader
-has only three states, so each block is summed up for all three, and one pass over these small
-summaries tells every block its true state. After that only the records that cross a block's ends
-have to move.
-
-Blocks have a `file` struct, a `place` that orders a file's blocks, and their `content`.
+has only three states, so each block is summed up for all three. Summaries compose: first within
+sections of a file, then over the sections, and that tells every block its true state. Each block is
+then cut once, and only the records that cross its ends have to move.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.functions import csv_grammar
-
-# A longer record is never put together. It is nearly always the rest of a file after a lost quote.
-MAX_RECORD_BYTES = 2**26
-MAX_HEADER_CHARACTERS = 2**14
+from newsieve.sources.byte_ranges import with_text
+from newsieve.sources.files import stored
 
 CHUNKS_PER_BLOCK = 256
 
+# A section has up to 2**10 blocks. No group holds more than its summaries, or one for each section.
+SECTION_BITS = 10
+
+# Where a stretch of text leaves a reader: in which state, after how many record ends, and with how
+# many bytes of an unfinished record. A summary has this for each state that the reader began in.
+_PROGRESS = pa.struct({"state": pa.int32(), "number": pa.int64(), "carried": pa.int64()})
+_SUMMARIES = "array<array<struct<state: int, number: bigint, carried: bigint>>>"
+
+
+@dataclass(frozen=True)
+class CsvLimits:
+    """What one task holds of a file.
+
+    Files are read in blocks of `block_bytes`, which changes no result. A record of more than
+    `max_record_bytes` is nearly always the rest of a file after a lost quote. It isn't put together,
+    but goes to the quarantine in parts, with all its text. The limit may be raised as far as the
+    executors' memory and Spark's 2 GiB for a row allow.
+    """
+
+    block_bytes: int = 2**22
+    max_record_bytes: int = 2**26
 
-def blocks_from_chunks(chunks: DataFrame, chunks_per_block: int = CHUNKS_PER_BLOCK) -> DataFrame:
+
+@dataclass(frozen=True)
+class Blocks:
+    """`rows` has a `file` struct, a whole-numbered `place` in that file, and the `content` there.
+
+    `fetch` adds the content to any other rows of `file` and `place`.
+    """
+
+    rows: DataFrame
+    fetch: Callable[[DataFrame], DataFrame]
+
+
+def blocks_from_chunks(chunks: DataFrame, chunks_per_block: int = CHUNKS_PER_BLOCK) -> Blocks:
     """Join the `content` of each `file`'s chunks, a fixed range of `chunk_id` to a block."""
-    place = F.expr(f"chunk_id div {chunks_per_block}").alias("place")
+    # With a key that can't be null, all uses of the blocks share one shuffle.
+    place = F.coalesce(F.expr(f"chunk_id div {chunks_per_block}"), F.lit(0)).alias("place")
     in_order = F.sort_array(F.collect_list(F.struct("chunk_id", "content")))
-    return chunks.groupBy("file", place).agg(F.array_join(in_order["content"], "").alias("content"))
+    rows = chunks.groupBy("file", place).agg(F.array_join(in_order["content"], "").alias("content"))
+    return Blocks(rows, lambda places: rows.join(places, ["file", "place"]))
 
 
-def records_from_blocks(blocks: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """Every `record` with its `file`, its `record_number` from 0, and its file's first line.
+def blocks_from_files(listing: DataFrame, block_bytes: int, n_tasks: int) -> Blocks:
+    """The listed files as byte ranges. A listing's row becomes `file`; text is never shuffled."""
 
-    Empty lines are records too. A record beyond the size limit is null, and so is a first line
-    (`header`) beyond `MAX_HEADER_CHARACTERS`. Nothing depends on where blocks begin and end.
-    """
-    lead_in = F.get(F.lit(list(csv_grammar.LEAD_INS)), F.col("state"))
-    cut = blocks.join(_block_starts(blocks), ["file", "place"]).select(
-        "file",
-        "place",
-        "header",
-        "first_number",
-        F.length(lead_in).alias("n_lead"),
-        csv_grammar.split_records(F.concat(lead_in, "content")).alias("records"),
-    )
-    cut = cut.withColumn("last", F.size("records") - 1)
-    index, text = F.col("index"), F.col("text")
-    parts = cut.select("*", F.posexplode("records").alias("index", "text")).select(
-        "file",
-        (F.col("first_number") + index).alias("record_number"),
-        "header",
-        F.when(index == 0, F.substr(text, F.col("n_lead") + 1)).otherwise(text).alias("record"),
-        "place",
-        ((index == 0) | (index == F.col("last"))).alias("at_end"),
-    )
+    def fetch(places: DataFrame) -> DataFrame:
+        start, dealt = F.col("place") * block_bytes, places.repartition(n_tasks, "file", "place")
+        return with_text(dealt, "content", F.col("file"), start, start + block_bytes)
+
+    last = F.greatest(F.expr(f"(size - 1) div {block_bytes}"), F.lit(0))
+    place = F.explode(F.sequence(F.lit(0), last)).alias("place")
+    return Blocks(fetch(listing.select(F.struct("*").alias("file"), place)), fetch)
 
-    record = F.when(F.octet_length("record") <= max_record_bytes, F.col("record"))
-    inner = parts.where("NOT at_end").drop("place", "at_end").withColumn("record", record)
-    records = inner.unionByName(_joined(parts.where("at_end"), max_record_bytes))
-    trim = csv_grammar.without_carriage_return
-    return records.withColumns({name: trim(F.col(name)) for name in ("header", "record")})
 
+def records_from_blocks(blocks: Blocks, max_record_bytes: int) -> DataFrame:
+    """Every `record` with its `file` and its `record_number` from 0, wherever the blocks were cut.
 
-def _joined(fragments: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Put together the records that touch a block's end, after weighing them."""
-    key = ["file", "record_number"]
-    sizes = fragments.groupBy(*key).agg(
-        F.sum(F.octet_length("record")).alias("size"), F.collect_list("place").alias("places")
+    A file is exactly its records with a line feed between each two, so empty lines are records and
+    carriage returns stay. A record that is `too_long` takes several rows, in the order of `part`.
+    For any other, `part` is 0.
+    """
+    text, index = F.col("text"), F.col("index")
+    lead_in = F.get(F.lit(list(csv_grammar.LEAD_INS)), F.col("start.state"))
+    texts = csv_grammar.split_records(F.concat(lead_in, "content"))
+    cut = blocks.fetch(_block_starts(blocks.rows)).withColumn("texts", texts)
+    cut = cut.withColumns({"n_lead": F.length(lead_in), "last": F.size("texts") - 1})
+    # Fragments are pooled by how far into their record they begin, so no pool outgrows the limit
+    # by more than a block, and a first pool within the limit is a whole record.
+    part = F.when(index == 0, F.expr(f"start.carried div {max_record_bytes + 1}")).otherwise(0)
+    fragments = stored(
+        cut.select("*", F.posexplode_outer("texts").alias("index", "text")).select(
+            "file",
+            (F.col("start.number") + index).alias("record_number"),
+            part.alias("part"),
+            F.when(index == 0, F.substr(text, F.col("n_lead") + 1)).otherwise(text).alias("record"),
+            "place",
+            ((index == 0) | (index == F.col("last"))).alias("at_end"),
+        )
     )
-    # Joined by place too, the fragments of an endless record stay spread until they are dropped.
-    sizes = sizes.select(*key, "size", F.explode("places").alias("place"))
-    kept = F.when(F.col("size") <= max_record_bytes, F.struct("place", "record"))
-    in_order = F.sort_array(F.collect_list(kept))
-    whole = F.when(F.size(in_order) > 0, F.array_join(in_order["record"], ""))
-    header = F.max_by("header", "place").alias("header")
-    return fragments.join(sizes, [*key, "place"]).groupBy(*key).agg(header, whole.alias("record"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("place", "record")))
+    pools = fragments.where("at_end").groupBy("file", "record_number", "part")
+    joined = pools.agg(F.array_join(in_order["record"], "").alias("record"))
+    records = fragments.where("NOT at_end").select(joined.columns).union(joined)
+    too_long = (F.col("part") > 0) | (F.octet_length("record") > max_record_bytes)
+    return records.withColumn("too_long", too_long)
 
 
 def _block_starts(blocks: DataFrame) -> DataFrame:
-    """For each block: its `state`, the `first_number` of its records, and the `header` so far."""
-    texts = [F.concat(F.lit(lead_in), "content") for lead_in in csv_grammar.LEAD_INS]
-    summaries = blocks.select(
-        "file",
-        "place",
-        F.array(*map(csv_grammar.state_after, texts)).alias("states"),
-        F.array(*map(csv_grammar.count_record_ends, texts)).alias("counts"),
-        F.regexp_extract("content", rf"[^\n]{{0,{MAX_HEADER_CHARACTERS + 1}}}\n?", 0).alias("line"),
+    """For each block, as `start`, the progress of a reader who has come from the file's start."""
+    running = F.arrow_udf(_running_summaries, _SUMMARIES)
+    summaries = blocks.select("file", "place", _summary().alias("summary"))
+    sections = summaries.groupBy("file", F.shiftright("place", SECTION_BITS).alias("section")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "summary"))).alias("blocks")
     )
+    totals = sections.withColumn("summary", F.element_at(running("blocks.summary"), -1))
+    by_file = totals.groupBy("file").agg(
+        F.sort_array(F.collect_list(F.struct("section", "summary"))).alias("sections")
+    )
+
+    def before_each(keys: Column, first: Column, following: Column) -> Column:
+        so_far = F.slice(running(F.array_prepend(following, first)), 1, F.size(keys))
+        return F.inline_outer(F.arrays_zip(keys, so_far))
+
+    states = range(len(csv_grammar.LEAD_INS))
+    nothing = F.array(*(_progress(F.lit(state), F.lit(0), F.lit(0)) for state in states))
+    earlier = before_each(F.col("sections.section"), nothing, F.col("sections.summary"))
+    section_starts = by_file.select("file", earlier.alias("section", "before"))
+    placed = sections.join(section_starts, ["file", "section"])
+    earlier = before_each(F.col("blocks.place"), F.col("before"), F.col("blocks.summary"))
+    start = F.col("so_far")[csv_grammar.FIELD_START].alias("start")
+    return placed.select("file", earlier.alias("place", "so_far")).select("file", "place", start)
+
+
+def _summary() -> Column:
+    def progress(lead_in: Column, records: Column) -> Column:
+        unfinished, n_ends = F.element_at(records, -1), F.size(records) - 1
+        carried = F.octet_length(unfinished) - F.when(n_ends == 0, F.length(lead_in)).otherwise(0)
+        return _progress(csv_grammar.state_after(unfinished), n_ends, carried)
+
+    lead_ins = F.lit(list(csv_grammar.LEAD_INS))
+    cuts = F.transform(lead_ins, lambda text: csv_grammar.split_records(F.concat(text, "content")))
+    return F.zip_with(lead_ins, cuts, progress)
+
+
+def _progress(state: Column, number: Column, carried: Column) -> Column:
+    counts = number.cast("bigint").alias("number"), carried.cast("bigint").alias("carried")
+    return F.struct(state.alias("state"), *counts)
+
+
+def _running_summaries(rows: pa.Array) -> pa.Array:
+    """For each list of summaries, that of its first one, of its first two, and so on."""
+
+    def step(so_far: dict, summary: list[dict]) -> dict:
+        more = summary[so_far["state"]]
+        carried = more["carried"] + (0 if more["number"] else so_far["carried"])
+        return {**more, "number": so_far["number"] + more["number"], "carried": carried}
+
+    def compose(first: list[dict], second: list[dict]) -> list[dict]:
+        return [step(so_far, second) for so_far in first]
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file = None
-        for batch in batches:
-            starts = []
-            for block in batch.to_pylist():
-                if block["file"] != file:
-                    file, state, number, line = block["file"], csv_grammar.FIELD_START, 0, ""
-                if not line.endswith("\n") and len(line) <= MAX_HEADER_CHARACTERS:
-                    line += block["line"]
-                header = line.removesuffix("\n")
-                fits = len(header) <= MAX_HEADER_CHARACTERS
-                starts.append((state, number, header if fits else None))
-                state, number = block["states"][state], number + block["counts"][state]
-            found = map(pa.array, zip(*starts), (pa.int32(), pa.int64(), pa.string()))
-            yield pa.record_batch([*batch.columns[:2], *found], names=layout.names)
-
-    layout = summaries.select("file", "place").schema
-    layout = layout.add("state", "integer").add("first_number", "long").add("header", "string")
-    in_order = summaries.repartition("file").sortWithinPartitions("file", "place")
-    return in_order.mapInArrow(follow, layout)
+    composed = [list(accumulate(summaries.as_py(), compose)) for summaries in rows]
+    return pa.array(composed, pa.list_(pa.list_(_PROGRESS)))

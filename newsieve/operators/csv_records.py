@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.constants import CLASS_LABELS
@@ -17,12 +17,15 @@ HEADER_LINE = ",".join(FIELDS)
 HEADER, WRONG_HEADER = "header", "wrong_header"
 TOO_WIDE, BAD_ID, MISSING_TEXT, USABLE = "too_wide", "bad_id", "missing_text", "usable"
 RECORD_STATUSES = (TOO_WIDE, BAD_ID, MISSING_TEXT, USABLE)
-TORN = "torn"
-REFUSALS = (WRONG_HEADER, TORN, TOO_WIDE, BAD_ID)
+TORN, TOO_LONG = "torn", "too_long"
+REFUSALS = (WRONG_HEADER, TOO_LONG, TORN, TOO_WIDE, BAD_ID)
 
-LABELLED_SCHEMA = "file_id bigint, label int, article_id bigint, combined string, record_number int"
+LABELLED_SCHEMA = (
+    "file_id bigint, label int, article_id bigint, combined string, record_number bigint"
+)
 QUARANTINE_SCHEMA = (
-    "file_id bigint, class_name string, record_number int, reason string, raw string"
+    "file_id bigint, class_name string, record_number bigint, part bigint, reason string, "
+    "raw string"
 )
 
 _HEADER = rf"\A{HEADER_LINE}(?:\r?\n|\z)"
@@ -32,27 +35,46 @@ _ID = r"\A[0-9]{1,18}\z"
 def parse_files(files: DataFrame) -> DataFrame:
     """One row for each file's header and one for each record after a right header.
 
-    In place of `csv_text`, the result has the `record_number`, the typed fields, a `status`, and
-    the `raw` text of what is refused. Empty lines take a number but give no row. A bad file never
-    stops the others.
+    In place of `csv_text`, the result has the `record_number` and `part`, the typed fields, a
+    `status`, and the `raw` text of what is refused. Empty lines take a number but give no row. A bad
+    file never stops the others.
     """
-    text, raw, fields = F.col("csv_text"), F.col("raw"), F.col("fields")
-    accepted = F.col("accepted")
-    records = F.when(accepted, csv_grammar.split_records(text)).otherwise(F.array(text))
-    trimmed = F.when(accepted, csv_grammar.without_carriage_return(raw)).otherwise(raw)
+    text = F.col("csv_text")
+    records = F.when(F.col("accepted"), csv_grammar.split_records(text)).otherwise(F.array(text))
+    cut = files.withColumn("accepted", has_header("csv_text")).select(
+        "*", F.posexplode(records).alias("record_number", "record")
+    )
+    whole = {
+        "record_number": F.col("record_number").cast("bigint"),
+        "part": F.lit(0).cast("bigint"),
+        "too_long": F.lit(False),
+    }
+    return judge_records(cut.withColumns(whole).drop("csv_text"))
+
+
+def has_header(text: str) -> Column:
+    """Whether the text in a column begins with the line that an upload must begin with."""
+    return F.col(text).rlike(_HEADER)
+
+
+def judge_records(records: DataFrame) -> DataFrame:
+    """The second half of `parse_files`, for rows of `accepted`, `record` and `too_long`."""
+    raw, fields, accepted = F.col("raw"), F.col("fields"), F.col("accepted")
+    is_line = accepted & ~F.col("too_long")
+    trimmed = F.when(is_line, csv_grammar.without_carriage_return(raw)).otherwise(raw)
     split = F.transform(csv_grammar.split_fields(raw), csv_grammar.unless_missing)
     lines = (
-        files.withColumn("accepted", text.rlike(_HEADER))
-        .select("*", F.posexplode(records).alias("record_number", "raw"))
+        records.withColumnRenamed("record", "raw")
         .withColumn("raw", trimmed)
-        .where(~accepted | (raw != ""))
-        .withColumn("fields", split)
+        .where(~is_line | (raw != ""))
+        .withColumn("fields", F.when(is_line, split))
     )
 
     values = {name: F.get(fields, index) for index, name in enumerate(FIELDS)}
     status = (
         F.when(~accepted, WRONG_HEADER)
         .when(F.col("record_number") == 0, HEADER)
+        .when(F.col("too_long"), TOO_LONG)
         .when(csv_grammar.is_torn(raw), TORN)
         .when(F.size(fields) > len(FIELDS), TOO_WIDE)
         .when(values["article_id"].isNull() | ~values["article_id"].rlike(_ID), BAD_ID)
@@ -60,7 +82,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         .otherwise(USABLE)
     )
     typed = {name: values[name].try_cast(kind) for name, kind in FIELDS.items()}
-    judged = lines.withColumns({**typed, "status": status}).drop("csv_text", "accepted", "fields")
+    judged = lines.withColumns({**typed, "status": status}).drop("accepted", "too_long", "fields")
     return judged.withColumn("raw", F.when(F.col("status").isin(*REFUSALS), raw))
 
 
@@ -77,7 +99,7 @@ def labelled_records(lines: DataFrame) -> DataFrame:
 
 
 def quarantined(lines: DataFrame) -> DataFrame:
-    """Refused files, whole, and rejected records, each with its reason."""
+    """Refused files and rejected records with their reason and all their text, by `part`."""
     refused = lines.where(F.col("status").isin(*REFUSALS))
     origin = refused.drop(*FIELDS, "status", "raw").columns
     return refused.select(*origin, F.col("status").alias("reason"), "raw")
@@ -91,14 +113,3 @@ def account_for_records(lines: DataFrame) -> DataFrame:
         F.count_if(status.isin(*RECORD_STATUSES)).alias("n_records"),
         *(F.count_if(status == fate).alias(f"n_{fate}") for fate in RECORD_STATUSES),
     )
-
-
-def split_fields(record: Column) -> Column:
-    """A record's values, unquoted."""
-
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(fields, unquoted)

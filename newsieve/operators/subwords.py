@@ -63,28 +63,33 @@ def piece_ids(spark: SparkSession, pieces: Mapping[str, int], text: str = "combi
     return cut_texts(cleaned(text))
 
 
-def segment_words(articles: DataFrame, pieces: Mapping[str, int]) -> DataFrame:
-    """Every distinct normalised `word` with its occurrences `n` and its `token_ids`.
+def count_words(articles: DataFrame) -> DataFrame:
+    """Every distinct normalised `word` with its occurrences `n`.
 
-    Chunks are counted first, so Python sees each distinct chunk and each distinct word once.
+    Chunks are counted first, so Python sees each distinct chunk once.
     """
-    shared = articles.sparkSession.sparkContext.broadcast(dict(pieces))
 
     @F.arrow_udf("array<string>")
     def split_chunks(chunks: pa.Array) -> pa.Array:
         return pa.array([_words(chunk) for chunk in chunks.to_pylist()], pa.list_(pa.string()))
 
+    chunks = articles.select(F.explode(F.split(cleaned(), " ")).alias("chunk"))
+    counted = chunks.groupBy("chunk").count()
+    words = counted.select(F.explode(split_chunks("chunk")).alias("word"), "count")
+    return words.groupBy("word").agg(F.sum("count").alias("n"))
+
+
+def segment_words(articles: DataFrame, pieces: Mapping[str, int]) -> DataFrame:
+    """`count_words`, with each word's `token_ids`."""
+    shared = articles.sparkSession.sparkContext.broadcast(dict(pieces))
+
     @F.arrow_udf("array<bigint>")
     def cut_words(words: pa.Array) -> pa.Array:
         vocabulary = shared.value
         cuts = [_cut(word, vocabulary) for word in words.to_pylist()]
         return pa.array(cuts, pa.list_(pa.int64()))
 
-    chunks = articles.select(F.explode(F.split(cleaned(), " ")).alias("chunk"))
-    counted = chunks.groupBy("chunk").count()
-    words = counted.select(F.explode(split_chunks("chunk")).alias("word"), "count")
-    totals = words.groupBy("word").agg(F.sum("count").alias("n"))
-    return totals.withColumn("token_ids", cut_words("word"))
+    return count_words(articles).withColumn("token_ids", cut_words("word"))
 
 
 def measure_truncation(articles: DataFrame, pieces: Mapping[str, int]) -> DataFrame:

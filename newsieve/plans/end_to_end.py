@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +19,7 @@ from newsieve.operators.word_counts import with_counts
 from newsieve.plans.inputs import CLASS_TABLES, CORPUS_SCHEMA, read_corpus, train_texts
 from newsieve.session import spread
 from newsieve.sources import files
-from newsieve.sources.store import new_version, read_table, replace_table, versions
+from newsieve.sources.runs import Run
 from newsieve.sources.tables import check_input, table_path
 
 _STAGE_SCHEMAS = {
@@ -45,54 +43,27 @@ def corpus_to_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     for table in CLASS_TABLES:
         check_input(spark, data_dir, table, ["article_id", "title", "text"])
-    run = _Run.open(spark, data_dir, files.output_folder(spark, out_dir))
+    fingerprint = files.fingerprint(spark, *(table_path(data_dir, table) for table in CLASS_TABLES))
+    run = Run.open(spark, files.output_folder(spark, out_dir), {"fingerprint": fingerprint})
 
-    corpus = run.stage("corpus", lambda: read_corpus(spark, data_dir), ["label"])
+    def stage(name: str, build: Callable[[], DataFrame], *partition_by: str) -> DataFrame:
+        return run.stage(name, build, _STAGE_SCHEMAS[name], partition_by)
+
+    corpus = stage("corpus", lambda: read_corpus(spark, data_dir), "label")
     used = F.col("split") != UNUSED
-    splits = run.stage("splits", lambda: with_split(corpus).where(used), ["split"])
+    splits = stage("splits", lambda: with_split(corpus).where(used), "split")
     texts = spread(with_text(splits), "article_id")
-    vocabulary = run.stage("vocabulary", lambda: fit_count_vocabulary(train_texts(texts)))
+    vocabulary = stage("vocabulary", lambda: fit_count_vocabulary(train_texts(texts)))
     terms = vocabulary_terms(vocabulary)
-    features = run.stage("features", lambda: with_counts(texts, terms).drop("combined"), ["split"])
+    features = stage("features", lambda: with_counts(texts, terms).drop("combined"), "split")
 
     model_folder = f"{run.out_dir}/model"
     if not run.has_finished("model"):
         (fit,) = fit_logistic(features.where(F.col("split") == TRAIN), COUNT_WIDTH)
         model = WordCountModel.from_fit(terms, fit.parameters)
         model.save(spark, model_folder, TrainingSplit.of(splits), run.number)
-    return run.stage("report", lambda: _report(WordCountModel.load(spark, model_folder), features))
+    return stage("report", lambda: _report(WordCountModel.load(spark, model_folder), features))
 
 
 def _report(model: WordCountModel, features: DataFrame) -> DataFrame:
     return evaluate_splits(model.score_features(features)).select("split", *report_columns())
-
-
-@dataclass(frozen=True)
-class _Run:
-    """A run's stages are all committed under its number, which changes only with the input."""
-
-    spark: SparkSession
-    out_dir: str
-    number: int
-
-    @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, out_dir: str) -> _Run:
-        tables = [table_path(data_dir, table) for table in CLASS_TABLES]
-        manifest = json.dumps({"fingerprint": files.fingerprint(spark, *tables)}).encode()
-        runs = versions(spark, f"{out_dir}/runs")
-        number = max(runs, default=0)
-        if not runs or files.read_bytes(spark, f"{runs[number]}/inputs.json") != manifest:
-            number += 1
-            with new_version(spark, f"{out_dir}/runs", number) as path:
-                files.write_bytes(spark, f"{path}/inputs.json", manifest)
-        return cls(spark, out_dir, number)
-
-    def has_finished(self, stage: str) -> bool:
-        return self.number in versions(self.spark, f"{self.out_dir}/{stage}")
-
-    def stage(
-        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        if not self.has_finished(name):
-            replace_table(build(), f"{self.out_dir}/{name}", partition_by, self.number)
-        return read_table(self.spark, f"{self.out_dir}/{name}", _STAGE_SCHEMAS[name])

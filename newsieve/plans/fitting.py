@@ -10,18 +10,16 @@ from pyspark.sql import functions as F
 
 from newsieve.constants import ARTICLE_KEY, COUNT_WIDTH, DEV, ENCODER_WIDTH, TRAIN, WEIGHT_DECAY
 from newsieve.functions.decisions import is_positive, loss_from_logit
-from newsieve.models.neural import HeadModel
+from newsieve.models.neural import PROBE, HeadModel
 from newsieve.models.pooled import PooledModel
-from newsieve.models.training_split import TrainingSplit
+from newsieve.models.training_split import TrainingSplit, with_row_hash
 from newsieve.models.trigram import TrigramModel
 from newsieve.models.word_count import WordCountModel
 from newsieve.networks.base import tensor_views
-from newsieve.networks.dense import Logistic
 from newsieve.operators.corpus import with_text
 from newsieve.operators.encoder_vectors import OK, with_vectors
 from newsieve.operators.metrics import evaluate_splits
 from newsieve.operators.newton import Fit, fit_logistic
-from newsieve.operators.scoring import with_decision
 from newsieve.operators.terms import fit_count_vocabulary, vocabulary_terms
 from newsieve.operators.word_counts import with_counts
 from newsieve.plans.inputs import read_split, read_vectors, train_texts
@@ -118,12 +116,11 @@ def linear_probe(
 ) -> DataFrame:
     """Fit a linear classifier on the frozen encoder's vectors and score all three splits."""
     out_dir = output_folder(spark, out_dir)
-    articles = read_split(spark, data_dir)
-    examples = with_vectors(articles, read_vectors(spark, data_dir, vectors_dir))
-    examples = checkpoint(examples).where(F.col("status") == OK)
+    articles = with_row_hash(read_split(spark, data_dir))
+    articles = checkpoint(with_vectors(articles, read_vectors(spark, data_dir, vectors_dir)))
+    examples = articles.where(F.col("status") == OK)
     (fit,) = fit_logistic(examples.where(F.col("split") == TRAIN), ENCODER_WIDTH)
-    network = Logistic(ENCODER_WIDTH)
-    model = HeadModel(tensor_views(network.shapes, fit.parameters.astype(np.float32)), network)
+    model = HeadModel(tensor_views(PROBE.shapes, fit.parameters.astype(np.float32)), PROBE)
     model.save(spark, f"{out_dir}/model", TrainingSplit.of(articles))
     return _write_scores_and_metrics(model.score_features(examples), out_dir)
 
@@ -134,23 +131,20 @@ def trigram_classifier(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes `model`, `scores`, `metrics`, and `convergence` with whether the fit reached its minimum.
     """
     out_dir = output_folder(spark, out_dir)
-    articles = with_text(read_split(spark, data_dir))
-    train = train_texts(articles)
-    if train.isEmpty():
-        return _write_scores_and_metrics(with_decision(articles, F.lit(0.0)), out_dir)
-    model = TrigramModel.fit(train)
+    articles = read_split(spark, data_dir)
+    model = TrigramModel.fit(train_texts(articles))
     replace_table(model.convergence(spark), f"{out_dir}/convergence")
-    model.save(spark, f"{out_dir}/model")
-    return _write_scores_and_metrics(model.score(articles), out_dir)
+    model.save(spark, f"{out_dir}/model", TrainingSplit.of(articles))
+    return _write_scores_and_metrics(model.score(with_text(articles)), out_dir)
 
 
 def pooled_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn word vectors, pool them by their maximum, fit a classifier; score all splits."""
     out_dir = output_folder(spark, out_dir)
-    articles = with_text(read_split(spark, data_dir))
+    articles = read_split(spark, data_dir)
     model = PooledModel.fit(train_texts(articles))
-    model.save(spark, f"{out_dir}/model")
-    return _write_scores_and_metrics(model.score(articles), out_dir)
+    model.save(spark, f"{out_dir}/model", TrainingSplit.of(articles))
+    return _write_scores_and_metrics(model.score(with_text(articles)), out_dir)
 
 
 def _fit_word_counts(

@@ -13,8 +13,7 @@ from newsieve.models.training_split import TrainingSplit
 from newsieve.operators.corpus import VERSIONED_SCHEMA, label_classes, with_text
 from newsieve.operators.splits import SplitSizes, with_split
 from newsieve.session import spread
-from newsieve.sources import files
-from newsieve.sources.csv_files import read_processed
+from newsieve.sources import buckets, files, processed_corpus
 from newsieve.sources.store import UpsertTable, read_table, versions
 from newsieve.sources.tables import read_input, table_path
 
@@ -39,9 +38,9 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     `merged_corpus` or `corpus`. Processed articles may repeat an id, and have a `position`.
     """
     columns = [*ARTICLE_KEY, "combined"]
+    if folder := _processed_folder(spark, data_dir):
+        return processed_corpus.read_processed(spark, folder).select(*columns, "position")
     if not files.exists(spark, table_path(data_dir, CLASS_TABLES[0])):
-        if versions(spark, f"{data_dir}/processed"):
-            return read_processed(spark, f"{data_dir}/processed").select(*columns, "position")
         if (merged := merged_corpus(spark, data_dir)).exists():
             return merged.read().select(*columns)
         if versions(spark, f"{data_dir}/corpus"):
@@ -55,7 +54,15 @@ def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_split(spark: SparkSession, data_dir: str, sizes: SplitSizes | None = None) -> DataFrame:
-    """The train, dev and test articles with their `split`, whether or not they have text."""
+    """The train, dev and test articles with their `split`, whether or not they have text.
+
+    Of a processed corpus only the positions of these splits are read, and they are parsed once
+    however often the result is used.
+    """
+    if folder := _processed_folder(spark, data_dir):
+        sizes = sizes or SplitSizes.proportional(processed_corpus.class_sizes(spark, folder))
+        wanted = processed_corpus.read_processed(spark, folder, last=sum(sizes))
+        return files.checkpoint(with_split(wanted, sizes))
     articles = with_split(read_corpus(spark, data_dir), sizes)
     return spread(articles.where(F.col("split") != UNUSED), "article_id")
 
@@ -87,7 +94,17 @@ def train_texts(articles: DataFrame) -> DataFrame:
 
 
 def read_vectors(spark: SparkSession, data_dir: str, vectors_dir: str | None = None) -> DataFrame:
-    """The data folder's encoder vectors, or those of the table at `vectors_dir`."""
+    """The data folder's encoder vectors, or the plain or bucketed table at `vectors_dir`."""
     if vectors_dir is None:
         return read_input(spark, data_dir, "encoder_vectors")
+    if buckets.bucket_count(spark, vectors_dir):
+        return buckets.read_bucketed(spark, vectors_dir)
     return read_table(spark, vectors_dir)
+
+
+def _processed_folder(spark: SparkSession, data_dir: str) -> str | None:
+    """The newest processed corpus of a folder that has no class tables."""
+    if files.exists(spark, table_path(data_dir, CLASS_TABLES[0])):
+        return None
+    written = versions(spark, f"{data_dir}/processed")
+    return written[max(written)] if written else None

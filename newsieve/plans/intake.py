@@ -1,4 +1,8 @@
-"""Taking in raw CSV files."""
+"""Taking in raw CSV files.
+
+Whatever a job refuses goes to its `quarantine` with all its text. Something too large for one row
+takes several there, which give it back when joined in the order of `record_number` and `part`.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +12,17 @@ from pyspark.sql import functions as F
 from newsieve.constants import CLASS_LABELS
 from newsieve.functions.shuffling import shuffle_key
 from newsieve.operators import class_exports, csv_blocks, csv_records
+from newsieve.operators.corpus import label_classes
+from newsieve.operators.csv_blocks import Blocks, CsvLimits
 from newsieve.operators.ranking import with_sorted_position
-from newsieve.plans.inputs import read_corpus
+from newsieve.operators.upload_files import parse_listed
+from newsieve.plans.inputs import CLASS_TABLES, read_corpus
 from newsieve.session import spread
 from newsieve.sources import csv_files
-from newsieve.sources.files import checkpoint, output_folder
-from newsieve.sources.store import AppendTable, new_version, replace_table
+from newsieve.sources.byte_ranges import task_count
+from newsieve.sources.files import checkpoint, exists, output_folder
+from newsieve.sources.processed_corpus import read_processed, write_processed
+from newsieve.sources.store import AppendTable, current, new_version, replace_table
 from newsieve.sources.tables import read_input, table_path
 
 
@@ -38,25 +47,38 @@ def csv_intake_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return csv_records.account_for_records(lines)
 
 
-def prepare_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def land_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every upload as ``<class>/<file id>.csv`` under `landed`, and return the manifest.
+
+    Tasks write the files in place and list them, so millions of uploads cost the driver no more
+    than a few. `path` is given below the folder of the landing.
+    """
+    uploads = spread(read_input(spark, data_dir, "csv_uploads"), "file_id")
+    with new_version(spark, f"{output_folder(spark, out_dir)}/landed") as landed:
+        listing = csv_files.land_uploads(uploads, landed)
+    return listing.withColumn("path", F.substring_index("path", "/", -2))
+
+
+def prepare_corpus(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: CsvLimits = CsvLimits()
+) -> DataFrame:
     """Land the uploads as CSV files under `landed`, then prepare them with `prepare_raw_files`."""
     out_dir = output_folder(spark, out_dir)
-    uploads = spread(read_input(spark, data_dir, "csv_uploads"), "file_id")
-    with new_version(spark, f"{out_dir}/landed") as landed:
-        csv_files.land_uploads(uploads, landed)
-    return prepare_raw_files(spark, landed, out_dir)
+    land_uploads(spark, data_dir, out_dir)
+    return prepare_raw_files(spark, current(spark, f"{out_dir}/landed"), out_dir, limits)
 
 
-def prepare_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn folders of raw CSV files into labelled, combined and shuffled CSV output.
+def prepare_raw_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: CsvLimits = CsvLimits()
+) -> DataFrame:
+    """Turn folders of raw CSV files, of any size, into labelled, combined and shuffled CSV output.
 
     `data_dir` has the folders `genuine` and `fake`. Each class is written to `processed` in a
     reproducible random order, numbered by `position`. Repeated records and those without text
-    stay. What can't be used goes to `quarantine`. A task holds one whole file at a time, so files
-    of gigabytes belong to `import_export_files`.
+    stay. What can't be used goes to `quarantine`.
     """
     out_dir = output_folder(spark, out_dir)
-    lines = checkpoint(csv_records.parse_files(csv_files.read_raw_files(spark.read, data_dir)))
+    lines = checkpoint(parse_listed(csv_files.list_uploads(spark, data_dir), limits))
     replace_table(csv_records.quarantined(lines), f"{out_dir}/quarantine")
     return _write_shuffled(csv_records.labelled_records(lines), out_dir)
 
@@ -70,47 +92,76 @@ def shuffle_streamed_uploads(
 
 
 def import_class_exports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: CsvLimits = CsvLimits()
 ) -> DataFrame:
     """Turn per-class CSV exports, stored in chunks in `class_exports`, into the two class tables.
 
-    An export has any size and at least the columns `title` and `text`. An article's id comes from
-    its class, file name and record number, so every run gives the same ids and the same splits.
+    An export has any size and any number of columns, among them `title` and `text`. An article's id
+    comes from its class, file name and record number, so every run gives the same ids and splits.
     Refused files and records that are torn, too wide, too long or a repeated header go to
     `quarantine`. `out_dir` can then be given to the command line as any job's input.
     """
     chunks = read_input(spark, data_dir, "class_exports")
     chunks = chunks.withColumn("file", F.struct("class_name", "file_name"))
-    return _import_blocks(csv_blocks.blocks_from_chunks(chunks), out_dir)
+    return _import_blocks(csv_blocks.blocks_from_chunks(chunks), limits, out_dir)
 
 
 def import_export_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: CsvLimits = CsvLimits()
 ) -> DataFrame:
     """Do what `import_class_exports` does for `genuine.csv` and `fake.csv`, files or folders."""
-    return _import_blocks(csv_files.read_export_blocks(spark, data_dir), out_dir)
+    listing = csv_files.list_exports(spark, data_dir)
+    n_tasks = task_count(spark, *listing.select(F.count("*"), F.sum("size")).first())
+    blocks = csv_blocks.blocks_from_files(listing, limits.block_bytes, n_tasks)
+    return _import_blocks(blocks, limits, out_dir)
+
+
+def prepare_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: CsvLimits = CsvLimits()
+) -> DataFrame:
+    """Turn per-class exports, in a table or on disk, into the shuffled CSV under `processed`.
+
+    An article's place in its class comes from a hash of its file name and record number. `origins`,
+    which is also returned, gives both for every position. `imported` holds the two class tables
+    and the quarantine.
+    """
+    out_dir = output_folder(spark, out_dir)
+    in_table = exists(spark, table_path(data_dir, "class_exports"))
+    take_in = import_class_exports if in_table else import_export_files
+    take_in(spark, data_dir, f"{out_dir}/imported", limits)
+
+    tables = current(spark, f"{out_dir}/imported")
+    articles = label_classes(*(spark.read.parquet(table_path(tables, t)) for t in CLASS_TABLES))
+    origin = ["file_name", "record_no"]
+    keyed = articles.withColumnRenamed("record_number", "record_no").select(
+        "label", shuffle_key(*origin).alias("key"), *origin, "article_id", "combined"
+    )
+    shuffled = with_sorted_position(keyed, "label", ["key", *origin])
+    write_processed(shuffled, f"{out_dir}/processed")
+    return replace_table(shuffled.select("label", "position", *origin), f"{out_dir}/origins")
 
 
 def _write_shuffled(records: DataFrame, out_dir: str) -> DataFrame:
     # File and record number order only identical rows, so that even those can span partitions.
     order = ["key", "article_id", "combined", "file_id", "record_number"]
     keyed = records.withColumn("key", shuffle_key("article_id")).select("label", *order)
-    csv_files.write_processed(with_sorted_position(keyed, "label", order), f"{out_dir}/processed")
-    return csv_files.read_processed(records.sparkSession, f"{out_dir}/processed")
+    write_processed(with_sorted_position(keyed, "label", order), f"{out_dir}/processed")
+    return read_processed(records.sparkSession, f"{out_dir}/processed")
 
 
-def _import_blocks(blocks: DataFrame, out_dir: str | None) -> DataFrame:
-    spark = blocks.sparkSession
+def _import_blocks(blocks: Blocks, limits: CsvLimits, out_dir: str | None) -> DataFrame:
+    spark = blocks.rows.sparkSession
     out_dir = output_folder(spark, out_dir)
-    judged = checkpoint(class_exports.judge_records(csv_blocks.records_from_blocks(blocks)))
+    records = csv_blocks.records_from_blocks(blocks, limits.max_record_bytes)
+    judged = checkpoint(class_exports.judge_records(records))
     refused = F.col("reason").isNotNull()
-    quarantine = judged.where(refused).select(*class_exports.ORIGIN, "reason", "raw")
+    quarantine = judged.where(refused).select(*class_exports.ORIGIN, "part", "reason", "raw")
     replace_table(quarantine, f"{out_dir}/quarantine")
     with new_version(spark, out_dir) as tables:
         for name in CLASS_LABELS:
             articles = judged.where(~refused & (F.col("class_name") == name))
             path = table_path(tables, f"{name}_articles")
-            articles.drop("class_name", "reason", "raw").write.parquet(path)
+            articles.drop("class_name", "part", "reason", "raw").write.parquet(path)
     return read_corpus(spark, tables)
 
 

@@ -65,3 +65,18 @@ SELECT label,
        article_id, combined
 FROM ({LABELLED_RECORDS})
 """
+
+LANDED_UPLOADS = """
+SELECT file_id, class_name,
+       if(class_name IN ('genuine', 'fake'), class_name, 'other') || '/' || file_id || '.csv' AS path,
+       strlen(csv_text) AS size
+FROM csv_uploads
+"""
+
+FIXED_SPLIT_OF_UPLOADS = f"""
+SELECT *,
+       CASE WHEN position <= 15000 THEN 'train' WHEN position <= 17500 THEN 'dev' ELSE 'test' END
+           AS split
+FROM ({PREPARED_CORPUS})
+WHERE position <= 20000
+"""

@@ -8,18 +8,38 @@ from pyspark.sql import functions as F
 from newsieve.constants import ARTICLE_KEY, SEQUENCE_LENGTH, UNK
 from newsieve.functions.text import tokenize
 from newsieve.models.neural import load_token_vectors, with_piece_features
-from newsieve.models.saved import load_pieces
+from newsieve.models.saved import load_pieces, save_tables
 from newsieve.networks.recurrent import Recurrent
 from newsieve.operators import subwords
 from newsieve.operators.corpus import with_text
-from newsieve.operators.encoder_vectors import OK, with_vectors
+from newsieve.operators.encoder_vectors import OK, checked, vector_key, with_vectors
 from newsieve.operators.sequences import max_pooled, with_sequence, word_ids
+from newsieve.operators.shards import power_of_two
+from newsieve.operators.splits import SplitSizes
+from newsieve.operators.subword_learning import learn_pieces
 from newsieve.operators.terms import fit_sequence_vocabulary
+from newsieve.operators.training import Recipe
 from newsieve.operators.word_vectors import learn_vectors
 from newsieve.plans.inputs import read_split, read_texts, read_vectors, train_texts
+from newsieve.sources.buckets import write_bucketed
 from newsieve.sources.files import output_folder
 from newsieve.sources.store import replace_table
 
+# About 200 MB of vectors, and several training shards.
+BUCKET_ROWS = 2**16
+
+
+def learn_subword_vocab(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: SplitSizes | None = None
+) -> DataFrame:
+    """Learn up to 30,522 sub-word ids from the train texts, by joining the commonest pairs.
+
+    Saves `vocabulary`, a folder that encoding and training take as `pieces_path`.
+    """
+    learned = learn_pieces(subwords.count_words(train_texts(read_split(spark, data_dir, sizes))))
+    save_tables({"word_pieces": learned}, f"{output_folder(spark, out_dir)}/vocabulary")
+    return learned
+
 
 def subword_segments(
     spark: SparkSession, data_dir: str, pieces_path: str | None = None
@@ -73,6 +93,21 @@ def learn_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None =
     return replace_table(learn_vectors(texts), f"{output_folder(spark, out_dir)}/word_vectors")
 
 
+def store_encoder_vectors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, vectors_dir: str | None = None
+) -> DataFrame:
+    """Store each article's encoder vector once, in buckets by key; return them with their status.
+
+    Jobs that get `vectors` as their `vectors_dir` send the articles' keys to the buckets, and don't
+    shuffle a single vector.
+    """
+    vectors = read_vectors(spark, data_dir, vectors_dir)
+    key, folder = vector_key(vectors), f"{output_folder(spark, out_dir)}/vectors"
+    n_buckets = power_of_two(max(Recipe.min_shards, vectors.count() / BUCKET_ROWS))
+    once = vectors.select(*key, "embedding").dropDuplicates(key)
+    return checked(write_bucketed(once, folder, key, n_buckets))
+
+
 def encoder_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, vectors_dir: str | None = None
 ) -> DataFrame:

@@ -114,6 +114,11 @@ SELECT DISTINCT ON (article_id) article_id, embedding,
 FROM encoder_vectors
 """
 
+STORED_VECTORS = f"""
+SELECT article_id, verdict AS status, CASE WHEN verdict = 'ok' THEN embedding END AS features
+FROM ({CHECKED_VECTORS})
+"""
+
 ENCODER_FEATURES = f"""
 SELECT label, article_id, split, coalesce(verdict, 'no_row') AS status,
        CASE WHEN verdict = 'ok' THEN embedding END AS features

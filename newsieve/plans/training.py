@@ -15,7 +15,8 @@ The `train_*` jobs write the same set of outputs:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,24 +25,27 @@ from newsieve.constants import COUNT_WIDTH, DEV, EPOCHS, TEST
 from newsieve.models.neural import HeadModel, SequenceModel, with_piece_features
 from newsieve.models.progress import load_progress, train_to_end
 from newsieve.models.saved import load_pieces
-from newsieve.models.training_split import TrainingSplit
+from newsieve.models.training_split import ROW_HASH, TrainingSplit, with_row_hash
 from newsieve.models.word_count import WordCountModel
 from newsieve.networks.base import Network
 from newsieve.networks.convolutional import Convolutional
 from newsieve.networks.dense import EncoderHead, Logistic
 from newsieve.networks.recurrent import Recurrent
 from newsieve.operators import metrics
-from newsieve.operators.encoder_vectors import with_vectors
-from newsieve.operators.shards import shards_by_hash, shards_by_position
+from newsieve.operators.encoder_vectors import vector_key, with_vectors
+from newsieve.operators.shards import Shards, shards_by_bucket, shards_by_hash, shards_by_position
 from newsieve.operators.splits import SplitSizes, row_key, with_position
+from newsieve.operators.subword_learning import learn_pieces
+from newsieve.operators.subwords import count_words
 from newsieve.operators.thresholds import accuracy_curve
 from newsieve.operators.training import HISTORY_SCHEMA, Recipe, TrainingState
 from newsieve.operators.word_counts import with_counts
-from newsieve.plans.inputs import read_split, read_vectors
+from newsieve.plans.inputs import read_split, read_vectors, train_texts
 from newsieve.plans.words import train_vocabulary
-from newsieve.sources.files import checkpoint, output_folder
+from newsieve.sources.buckets import bucket_count
+from newsieve.sources.files import checkpoint, exists, output_folder
 from newsieve.sources.store import read_table, replace_table
-from newsieve.sources.tables import small_frame
+from newsieve.sources.tables import small_frame, table_path
 
 
 def score_columns(scored: DataFrame) -> list[str]:
@@ -63,8 +67,8 @@ def train_logistic(
     def as_model(state: TrainingState) -> WordCountModel:
         return WordCountModel.from_fit(terms, state.adam[0])
 
-    examples, split = with_counts(articles, terms), TrainingSplit.of(articles, sizes)
-    return _train(examples, split, Logistic(COUNT_WIDTH), recipe, as_model, out_dir, terms)
+    examples = _computed(with_counts(with_row_hash(articles), terms))
+    return _train(examples, sizes, Logistic(COUNT_WIDTH), recipe, as_model, out_dir, terms)
 
 
 def train_cnn(
@@ -75,10 +79,11 @@ def train_cnn(
     recipe: Recipe = Recipe(),
     pieces_path: str | None = None,
 ) -> DataFrame:
-    """Train the convolutional classifier, embedding included, on sub-word ids."""
-    pieces = load_pieces(spark, pieces_path or data_dir)
-    articles = read_split(spark, data_dir, sizes)
-    return _train_on_pieces(articles, sizes, pieces, Convolutional(), recipe, out_dir)
+    """Train the convolutional classifier, embedding included, on sub-word ids.
+
+    Without `pieces_path` or a table `word_pieces`, the sub-words are first learned from train.
+    """
+    return _train_on_pieces(spark, data_dir, out_dir, sizes, recipe, pieces_path, Convolutional())
 
 
 def train_rnn(
@@ -89,10 +94,11 @@ def train_rnn(
     recipe: Recipe = Recipe(),
     pieces_path: str | None = None,
 ) -> DataFrame:
-    """Train the bidirectional recurrent classifier, embedding included, on sub-word ids."""
-    pieces = load_pieces(spark, pieces_path or data_dir)
-    articles = read_split(spark, data_dir, sizes)
-    return _train_on_pieces(articles, sizes, pieces, Recurrent(), recipe, out_dir)
+    """Train the bidirectional recurrent classifier, embedding included, on sub-word ids.
+
+    Without `pieces_path` or a table `word_pieces`, the sub-words are first learned from train.
+    """
+    return _train_on_pieces(spark, data_dir, out_dir, sizes, recipe, pieces_path, Recurrent())
 
 
 def train_encoder_head(
@@ -103,16 +109,22 @@ def train_encoder_head(
     recipe: Recipe = Recipe(),
     vectors_dir: str | None = None,
 ) -> DataFrame:
-    """Train the two-layer head on the frozen encoder's vectors."""
+    """Train the two-layer head on the frozen encoder's vectors.
+
+    The number of shards is rounded up to a power of two. Vectors from `store_encoder_vectors` then
+    go from their buckets into shards without a shuffle or a copy, and give the same model.
+    """
     network = EncoderHead()
     vectors = read_vectors(spark, data_dir, vectors_dir)
-    articles = read_split(spark, data_dir, sizes)
-    examples = with_vectors(articles, vectors)
+    n_buckets = vectors_dir and bucket_count(spark, vectors_dir)
+    joined = with_vectors(with_row_hash(read_split(spark, data_dir, sizes)), vectors)
+    examples = joined if n_buckets else _computed(joined)
+    deal = partial(shards_by_bucket, key=vector_key(vectors), n_buckets=n_buckets)
 
     def as_model(state: TrainingState) -> HeadModel:
         return HeadModel(state.weights(network))
 
-    return _train(examples, TrainingSplit.of(articles, sizes), network, recipe, as_model, out_dir)
+    return _train(examples, sizes, network, recipe, as_model, out_dir, deal=deal)
 
 
 def epoch_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,8 +134,9 @@ def epoch_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     number can be reproduced exactly elsewhere. Writes `history` and `model`.
     """
     out_dir = output_folder(spark, out_dir)
-    terms, split, examples = _positioned_counts(spark, data_dir)
-    _fit_by_position(checkpoint(examples), split, terms, out_dir)
+    terms, examples = _positioned_counts(spark, data_dir)
+    examples = _computed(examples)
+    _fit_by_position(examples, TrainingSplit.of(examples), terms, out_dir)
     return read_table(spark, f"{out_dir}/history", HISTORY_SCHEMA)
 
 
@@ -132,8 +145,8 @@ def train_on_positions(
 ) -> DataFrame:
     """Train as `epoch_history` does, then score and report with the model as it was saved."""
     out_dir = output_folder(spark, out_dir)
-    terms, split, examples = _positioned_counts(spark, data_dir, sizes)
-    examples = _usable(examples, out_dir)
+    terms, examples = _positioned_counts(spark, data_dir, sizes)
+    examples, split = _usable(_computed(examples), sizes, out_dir)
     _fit_by_position(examples, split, terms, out_dir)
     model = WordCountModel.load(spark, f"{out_dir}/model")
     return _write_reports(model.score_features(examples), out_dir)
@@ -152,8 +165,8 @@ def continue_training(
     if progress:
         terms, split = progress.terms, progress.split
     else:
-        terms, split, examples = _positioned_counts(spark, data_dir)
-        replace_table(examples, f"{out_dir}/examples")
+        terms, examples = _positioned_counts(spark, data_dir)
+        split = TrainingSplit.of(replace_table(examples, f"{out_dir}/examples"))
 
     examples = read_table(spark, f"{out_dir}/examples")
     model = _fit_by_position(examples, split, terms, out_dir, epochs=until_epoch, resumable=True)
@@ -168,35 +181,43 @@ def resume_training(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _train_on_pieces(
-    articles: DataFrame,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
     sizes: SplitSizes | None,
-    pieces: Mapping[str, int],
-    network: Network,
     recipe: Recipe,
-    out_dir: str | None,
+    pieces_path: str | None,
+    network: Network,
 ) -> DataFrame:
-    examples = with_piece_features(articles, pieces)
+    articles = read_split(spark, data_dir, sizes)
+    if pieces_path or exists(spark, table_path(data_dir, "word_pieces")):
+        pieces = load_pieces(spark, pieces_path or data_dir)
+    else:
+        learned = learn_pieces(count_words(train_texts(articles)))
+        pieces = dict(learned.select("piece", "token_id").collect())
+    examples = _computed(with_piece_features(with_row_hash(articles), pieces))
 
     def as_model(state: TrainingState) -> SequenceModel:
         return SequenceModel(network, state.weights(network), pieces)
 
-    return _train(examples, TrainingSplit.of(articles, sizes), network, recipe, as_model, out_dir)
+    return _train(examples, sizes, network, recipe, as_model, out_dir)
 
 
 def _train(
     examples: DataFrame,
-    split: TrainingSplit,
+    sizes: SplitSizes | None,
     network: Network,
     recipe: Recipe,
     as_model: Callable[[TrainingState], WordCountModel | SequenceModel | HeadModel],
     out_dir: str | None,
     terms: Sequence[str] = (),
+    deal: Callable[[DataFrame, Network, int, int], Shards] = shards_by_hash,
 ) -> DataFrame:
     """Train on split articles whose `features` are null where they must be left out."""
     spark = examples.sparkSession
     out_dir = output_folder(spark, out_dir)
-    examples = _usable(examples, out_dir)
-    shards = shards_by_hash(examples, network, recipe.shard_rows, recipe.min_shards)
+    examples, split = _usable(examples, sizes, out_dir)
+    shards = deal(examples, network, recipe.shard_rows, recipe.min_shards)
     state = train_to_end(shards, network, recipe, f"{out_dir}/progress", split, terms)
     _write_history(spark, state, out_dir)
     model = as_model(state)
@@ -220,20 +241,25 @@ def _fit_by_position(
 
 def _positioned_counts(
     spark: SparkSession, data_dir: str, sizes: SplitSizes | None = None
-) -> tuple[list[str], TrainingSplit, DataFrame]:
-    """The train vocabulary, the split, and each article's counts and shuffled `position`."""
+) -> tuple[list[str], DataFrame]:
+    """The train vocabulary, and each article's counts and shuffled `position`."""
     articles = read_split(spark, data_dir, sizes)
     terms = train_vocabulary(articles)
-    numbered = with_position(with_counts(articles, terms).drop("combined"))
-    return terms, TrainingSplit.of(articles, sizes), numbered
+    return terms, with_position(with_counts(with_row_hash(articles), terms).drop("combined"))
+
+
+def _computed(examples: DataFrame) -> DataFrame:
+    """Make features and row hashes in one pass over the texts, and keep nothing else of those."""
+    return checkpoint(examples.select(*row_key(examples), "split", ROW_HASH, "features"))
 
 
-def _usable(examples: DataFrame, out_dir: str) -> DataFrame:
-    """Compute the features once, write `left_out`, and return the articles that have features."""
-    examples = checkpoint(examples.select(*row_key(examples), "split", "features"))
+def _usable(
+    examples: DataFrame, sizes: SplitSizes | None, out_dir: str
+) -> tuple[DataFrame, TrainingSplit]:
+    """Write `left_out`; return the articles that have features, and the split of all."""
     has_features = F.col("features").isNotNull()
     replace_table(metrics.count_left_out(examples, has_features), f"{out_dir}/left_out")
-    return examples.where(has_features)
+    return examples.where(has_features), TrainingSplit.of(examples, sizes)
 
 
 def _write_reports(scored: DataFrame, out_dir: str) -> DataFrame:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsieve.constants import UNUSED
+from newsieve.functions.text import padded_sequence
+from newsieve.models.classifier import NewsClassifier
 from newsieve.models.word_count import WordCountModel
 from newsieve.operators import metrics
 from newsieve.operators.corpus import with_text
-from newsieve.operators.splits import FIXED_SIZES, with_split
+from newsieve.operators.splits import FIXED_SIZES, SplitSizes, with_split
+from newsieve.operators.subwords import piece_ids
 from newsieve.operators.training import Recipe
-from newsieve.plans import corpus, fitting, intake, scoring, training
-from newsieve.plans.inputs import merged_corpus
+from newsieve.plans import corpus, fitting, intake, scoring, sequences, training
+from newsieve.plans.inputs import merged_corpus, read_split
 from newsieve.sources.files import output_folder
 from newsieve.sources.store import replace_table
 
@@ -29,6 +33,82 @@ def uploads_to_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return training.train_on_positions(spark, f"{out_dir}/prepared", f"{out_dir}/training")
 
 
+def uploads_to_fixed_split(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: SplitSizes = FIXED_SIZES
+) -> DataFrame:
+    """Prepare the uploads in `prepared`, and draw splits of fixed sizes from those files.
+
+    The draw goes by the files' index, so its cost depends on `sizes` and not on the corpus. It is
+    written to `splits`, partitioned so that one split can be read alone.
+    """
+    out_dir = output_folder(spark, out_dir)
+    intake.prepare_corpus(spark, data_dir, f"{out_dir}/prepared")
+    drawn = read_split(spark, f"{out_dir}/prepared", sizes)
+    return replace_table(drawn, f"{out_dir}/splits", partition_by=["split"])
+
+
+def exports_to_sequence_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, recipe: Recipe = Recipe()
+) -> DataFrame:
+    """Go from per-class CSV exports alone to a learned vocabulary and a convolutional classifier.
+
+    `prepared` holds what `prepare_exports` writes, `vocabulary` the sub-words learned from train,
+    and `training` what `train_cnn` writes. The result, also in `scores`, is each split article's
+    origin, the pieces in its whole text, and its score from raw text by the model as it was saved.
+    """
+    out_dir = output_folder(spark, out_dir)
+    prepared, trained = f"{out_dir}/prepared", f"{out_dir}/training"
+    origins = intake.prepare_exports(spark, data_dir, prepared)
+    sequences.learn_subword_vocab(spark, prepared, out_dir)
+    training.train_cnn(spark, prepared, trained, recipe=recipe, pieces_path=f"{out_dir}/vocabulary")
+
+    reloaded = NewsClassifier.from_folder(spark, f"{trained}/model")
+    articles = with_text(read_split(spark, prepared, reloaded.split.sizes))
+    encoded = articles.withColumn("ids", piece_ids(spark, reloaded.model.pieces)).withColumns(
+        {"n_pieces": F.size("ids").cast("bigint"), "features": padded_sequence("ids")}
+    )
+    scored = reloaded.model.score_features(encoded).join(origins, ["label", "position"])
+    columns = ["label", "file_name", "record_no", "split", "n_pieces", "score", "predicted"]
+    return replace_table(scored.select(columns), f"{out_dir}/scores")
+
+
+def train_on_stored_vectors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, recipe: Recipe = Recipe()
+) -> DataFrame:
+    """Store the encoder vectors in buckets once, then fit both the head and the probe from there.
+
+    `head` and `probe` hold what their own jobs write. Returns the scores of both, by `model`.
+    """
+    out_dir = output_folder(spark, out_dir)
+    sequences.store_encoder_vectors(spark, data_dir, out_dir)
+    stored = {"vectors_dir": f"{out_dir}/vectors"}
+    head = training.train_encoder_head(spark, data_dir, f"{out_dir}/head", recipe=recipe, **stored)
+    probe = fitting.linear_probe(spark, data_dir, f"{out_dir}/probe", **stored)
+    return _by_model({"head": head, "probe": probe})
+
+
+def evaluate_any_saved_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fit the trigram, pooled and probe models, then evaluate each from its folder alone.
+
+    Each has a folder of its name, in which `evaluation` holds what `evaluate_model` writes.
+    """
+    out_dir = output_folder(spark, out_dir)
+    fits = {
+        "trigram": fitting.trigram_classifier,
+        "pooled": fitting.pooled_classifier,
+        "probe": fitting.linear_probe,
+    }
+    reports = {}
+    for name, fit in fits.items():
+        run = f"{out_dir}/{name}"
+        fit(spark, data_dir, run)
+        report = scoring.evaluate_model(spark, data_dir, f"{run}/evaluation", f"{run}/model")
+        reports[name] = report.select("split", *metrics.report_columns())
+    return _by_model(reports)
+
+
 def evaluate_on_training_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -86,3 +166,8 @@ def retrain_on_merged_corpus(
     summary = scoring.summarise_models(logits, list(folders), n_from_feed=F.count("event_id"))
     report = summary.select("model", "split", *metrics.report_columns("n_from_feed"))
     return replace_table(report, f"{out_dir}/comparison")
+
+
+def _by_model(tables: Mapping[str, DataFrame]) -> DataFrame:
+    named = (table.select(F.lit(name).alias("model"), "*") for name, table in tables.items())
+    return reduce(DataFrame.union, named)

@@ -1,119 +1,105 @@
-"""CSV files on disk: raw uploads, per-class exports and the processed corpus."""
+"""Raw CSV files on disk: landing uploads, and listing uploads and per-class exports.
+
+Listings name files without reading them; see `byte_ranges`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from newsieve.constants import CLASS_LABELS
-from newsieve.sources.files import as_uri, matching
-from newsieve.sources.store import current, new_version
-
-# Doubled quotes, ordinary backslashes, and no trimming. Left unset, the character that escapes the
-# escape is NUL, which the reader would then drop from texts.
-DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from newsieve.sources import files, manifests
+from newsieve.sources.task_files import TaskFiles
 
-RAW_SCHEMA = "csv_text string"
-PROCESSED_SCHEMA = "position bigint, article_id bigint, combined string, label int"
+UPLOAD_LISTING = "file_id bigint, class_name string, path string, size bigint"
 
-BLOCK_BYTES = 2**22
+_FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def land_uploads(uploads: DataFrame, folder: str) -> None:
-    """Write each upload as a raw CSV file under ``class_name=<class>/upload=<file id>``.
+class UploadFiles(manifests.ManifestSource):
+    """Writes rows of ``file_id``, ``class_name`` and ``csv_text`` as ``<class>/<file id>.csv``.
 
-    Unknown class names never become paths; they all land as 'other'.
+    Unknown class names never become paths. Their files lie under ``other``, and only the manifest
+    has the name. Ids must be unique within a folder.
     """
-    known = F.col("class_name").isin(*CLASS_LABELS)
-    class_name = F.when(known, F.col("class_name")).otherwise("other").alias("class_name")
-    rows = uploads.select("csv_text", class_name, F.col("file_id").alias("upload"))
-    rows.write.partitionBy("class_name", "upload").text(folder)
 
+    ENTRY = pa.schema(
+        {"file_id": pa.int64(), "class_name": pa.string(), "path": pa.string(), "size": pa.int64()}
+    )
+
+    @classmethod
+    def name(cls) -> str:
+        """The name to give to ``format``."""
+        return "newsieve_uploads"
+
+    def write_files(self, batches: Iterator[pa.RecordBatch], target: TaskFiles) -> Iterator[dict]:
+        """Write each upload byte for byte."""
+        for batch in batches:
+            keys = batch.select(["file_id", "class_name"]).to_pylist()
+            for key, text in zip(keys, batch["csv_text"].fill_null("")):
+                folder = key["class_name"] if key["class_name"] in CLASS_LABELS else "other"
+                path, content = f"{folder}/{key['file_id']:d}.csv", text.as_buffer()
+                with target.create(f"{self.options['path']}/{path}") as stream:
+                    stream.write(content)
+                yield {**key, "path": path, "size": content.size}
+
+
+def land_uploads(uploads: DataFrame, folder: str) -> DataFrame:
+    """Write uploads as `UploadFiles` to a new folder, and return its listing."""
+    rows = uploads.select("file_id", "class_name", "csv_text")
+    return manifests.write_with_manifest(rows, UploadFiles, folder)
+
+
+def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing of a folder of uploads: its manifest if it was landed, else `find_uploads`."""
+    if manifests.has_manifest(spark, folder):
+        return manifests.read_manifest(spark, UploadFiles, folder)
+    return find_uploads(spark.read, folder)
 
-def read_raw_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """One row per file under `folder`, from a batch or a streaming reader.
+
+def find_uploads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """List the files under `folder`, with a batch or a streaming reader.
 
     A file's class is the name of its own folder, unless it lies under ``class_name=<class>``. A
-    file named like ``123.csv``, or a landed upload, has that number as `file_id`; any other
-    gets a hash of its `path`. Spark reads no row from a file of zero bytes.
+    file named like ``123.csv`` has that number as `file_id`; any other gets a hash of its `path`.
+    Spark doesn't list files of zero bytes.
     """
-    files = reader.schema(RAW_SCHEMA).text(folder, wholetext=True, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
 
     def part(pattern: str) -> Column:
-        return F.nullif(F.regexp_extract(path, pattern, 1), F.lit(""))
-
-    upload, text = part("/upload=(-?[0-9]+)/"), F.col("csv_text")
-    number = F.coalesce(part(r"/(0|[1-9][0-9]*)\.csv$"), upload)
-    # Landing closes every upload with a line feed of its own.
-    as_uploaded = F.when(upload.isNotNull(), F.regexp_replace(text, r"\n\z", "")).otherwise(text)
-    return files.select(
-        F.coalesce(number.try_cast("bigint"), F.xxhash64(path)).alias("file_id"),
+        return F.nullif(F.regexp_extract("path", pattern, 1), F.lit(""))
+
+    number = part(r"/(0|-?[1-9][0-9]*)\.csv$").try_cast("bigint")
+    return _find(reader, folder).select(
+        F.coalesce(number, F.xxhash64("path")).alias("file_id"),
         F.coalesce(part(".*/class_name=([^/]+)/"), part("([^/]+)/[^/]+$")).alias("class_name"),
-        path.alias("path"),
-        as_uploaded.alias("csv_text"),
+        "path",
+        "size",
     )
 
 
-def write_processed(corpus: DataFrame, folder: str) -> None:
-    """Replace the processed corpus: one CSV data set per class, each file with a header."""
-    rows = corpus.select("position", "article_id", "combined", "label")
-    with new_version(corpus.sparkSession, folder) as path:
-        writer = rows.sortWithinPartitions("label", "position").write.partitionBy("label")
-        writer.options(**DIALECT).csv(path, header=True, quoteAll=True, lineSep="\n")
-
-
-def read_processed(spark: SparkSession, folder: str) -> DataFrame:
-    """The processed corpus, with quotes, line breaks and outer spaces as they were written."""
-    reader = spark.read.schema(PROCESSED_SCHEMA).options(**DIALECT)
-    rows = reader.csv(current(spark, folder), header=True, multiLine=True, lineSep="\n")
-    return rows.select("label", "position", "article_id", "combined")
-
-
-def read_export_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """The exports in `folder` as blocks of text: `file`, `place` and `content`.
+def list_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """List the exports in `folder`, with their `class_name` and `file_name`.
 
     A class's export is ``<class>.csv`` or ``<class>``, a file or a folder of files. A file's name
-    is its path below `folder`. Spark splits large files among tasks, at line feeds.
+    is its path below `folder`.
     """
     names = ",".join(f"{name},{name}.csv" for name in CLASS_LABELS)
-    paths = matching(spark, f"{folder}/{{{names}}}")
+    paths = files.matching(spark, f"{folder}/{{{names}}}")
     if not paths:
         raise FileNotFoundError(f"{folder} holds none of {names}")
-    below = F.substr("_metadata.file_path", F.lit(len(as_uri(spark, folder)) + 2))
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.concat(F.make_valid_utf8("value"), F.lit("\n")).alias("content"),
+    file_name = F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2))
+    class_name = F.regexp_extract(file_name, "[^./]+", 0)
+    return _find(spark.read, paths).select(
+        class_name.alias("class_name"), file_name.alias("file_name"), "path", "size"
     )
 
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            filled = np.cumsum(pc.binary_length(batch["content"])) // BLOCK_BYTES
-            file = batch["file_name"].dictionary_encode().indices
-            keys = np.stack([file, batch["split"], filled])
-            starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
-            bounds = pa.array([*starts, len(batch)], pa.int32())
-            content = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["content"]), "")
-            yield batch.drop_columns("content").take(starts).append_column("content", content)
-
-    class_name = F.regexp_extract("file_name", "[^./]+", 0).alias("class_name")
-    return lines.mapInArrow(join_lines, lines.schema).select(
-        F.struct(class_name, "file_name").alias("file"),
-        F.struct("split", "serial").alias("place"),
-        "content",
-    )
+
+def _find(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    found = reader.load(paths, "binaryFile", _FILE_STATUS, recursiveFileLookup=True)
+    return found.select("path", F.col("length").alias("size"))

@@ -60,6 +60,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, so that readers know its size and skip what they can."""
+    path = new_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
@@ -72,12 +79,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def as_uri(spark: SparkSession, path: str) -> str:
-    """A path as it begins the `_metadata.file_path` of the files under it."""
-    _, location = _locate(spark, qualified(spark, path))
-    return location.toUri().toString()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     file_system, location = _locate(spark, path)
@@ -96,6 +97,22 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def inventory(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each visible file under a folder that has few, by its path below the folder."""
+    file_system, location = _locate(spark, folder)
+    sizes = {}
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            below = inventory(spark, f"{folder}/{name}")
+            sizes |= {f"{name}/{path}": size for path, size in below.items()}
+        else:
+            sizes[name] = status.getLen()
+    return sizes
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A hash of the path, size and modification time of every data file at or under `paths`."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from newsieve.session import core_count, spread, unless_configured
-from newsieve.sources import files
-from newsieve.sources.csv_files import read_raw_files
+from newsieve.sources import csv_files, files
 from newsieve.sources.store import current, new_version, versions
 from newsieve.sources.tables import SCHEMAS, arrival_cuts, instalments, read_input, table_path
 
@@ -35,19 +34,23 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Arrivals:
-    """An input table that grows over time, and the column that says when a row arrived.
-
-    An inbox holds Parquet files with the table's schema, unless `read_inbox` reads another format.
-    """
+    """An input table that grows over time, and the column that says when a row arrived."""
 
     table: str
     arrived_at: str
-    read_inbox: Callable[[DataStreamReader, str], DataFrame] | None = None
 
-    def read_parquet(self, reader: DataStreamReader, folder: str) -> DataFrame:
-        """A folder of Parquet files as a stream with the table's declared schema."""
+    def read_inbox(self, reader: DataStreamReader, folder: str) -> DataFrame:
+        """A folder where others put new rows, as Parquet files with the table's schema."""
+        return self.read_deliveries(reader, folder)
+
+    def read_deliveries(self, reader: DataStreamReader, folder: str) -> DataFrame:
+        """The folder that `deliver` writes to, with the same columns as `read_inbox`."""
         return reader.schema(SCHEMAS[self.table]).parquet(folder)
 
+    def as_delivered(self, rows: DataFrame, own_folder: str) -> DataFrame:
+        """What `deliver` writes for one increment, which may put more into a folder of its own."""
+        return rows
+
     def deliver(self, spark: SparkSession, data_dir: str, inbox: str, ledger: str) -> Iterator[int]:
         """Copy the stored table to `inbox` in increments, yielding after each.
 
@@ -66,12 +69,28 @@ class Arrivals:
         done = versions(spark, ledger)
         for number, rows in enumerate(instalments(stored, self.arrived_at, cuts), 1):
             if number not in done:
-                with new_version(spark, ledger, number):
-                    spread(rows).write.mode("append").parquet(inbox)
+                with new_version(spark, ledger, number) as path:
+                    self.as_delivered(spread(rows), path).write.mode("append").parquet(inbox)
             yield number
 
 
-UPLOADS = Arrivals("csv_uploads", "uploaded_at", read_inbox=read_raw_files)
+class FileArrivals(Arrivals):
+    """Uploads arrive as CSV files. Their stream is a listing, so it carries no text."""
+
+    def read_inbox(self, reader: DataStreamReader, folder: str) -> DataFrame:
+        """The files that appear under a folder."""
+        return csv_files.find_uploads(reader, folder)
+
+    def read_deliveries(self, reader: DataStreamReader, folder: str) -> DataFrame:
+        """The listings of the increments."""
+        return reader.schema(csv_files.UPLOAD_LISTING).parquet(folder)
+
+    def as_delivered(self, rows: DataFrame, own_folder: str) -> DataFrame:
+        """Land an increment as files, and announce them."""
+        return csv_files.land_uploads(rows, own_folder)
+
+
+UPLOADS = FileArrivals("csv_uploads", "uploaded_at")
 FEED = Arrivals("article_feed", "received_at")
 SCORES = Arrivals("score_log", "logged_at")
 BATCHES = Arrivals("batch_log", "logged_at")
@@ -94,13 +113,12 @@ class StreamJob:
         limit = BYTES_PER_CORE_AND_BATCH * core_count(spark)
         reader = spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge=MAX_FILE_AGE)
         if inbox is not None:
-            read = self.arrivals.read_inbox or self.arrivals.read_parquet
-            self._catch_up(self.transform(read(reader, inbox)), out_dir)
+            self._catch_up(self.transform(self.arrivals.read_inbox(reader, inbox)), out_dir)
             return
 
         inbox = f"{out_dir}/inbox"
         files.make_folder(spark, inbox)
-        stream = self.transform(self.arrivals.read_parquet(reader, inbox))
+        stream = self.transform(self.arrivals.read_deliveries(reader, inbox))
         for _ in self.arrivals.deliver(spark, data_dir, inbox, f"{out_dir}/deliveries"):
             self._catch_up(stream, out_dir)
 

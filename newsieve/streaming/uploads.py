@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsieve.operators import csv_records
+from newsieve.operators.csv_blocks import CsvLimits
+from newsieve.operators.upload_files import parse_listed
 from newsieve.session import cached
 from newsieve.sources.files import output_folder
 from newsieve.sources.store import AppendTable
@@ -12,26 +14,30 @@ from newsieve.streaming.runner import UPLOADS, StreamJob
 
 
 def stream_prepare_uploads(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    limits: CsvLimits = CsvLimits(),
 ) -> DataFrame:
     """Label and combine each arriving CSV file and append it to `records` exactly once.
 
     Files arrive in the inbox as ``<class>/<file id>.csv``. Refused files and rejected records are
-    appended to `quarantine`. Class and id identify a file. One that is delivered again is ignored;
-    the same content under a new id is kept.
+    appended to `quarantine`. Class and id identify a file. One that is delivered again is ignored
+    without being opened; the same content under a new id is kept. Files may be of any size, as they
+    are read in byte ranges.
     """
     out_dir = output_folder(spark, out_dir)
     processed = AppendTable(spark, f"{out_dir}/records", csv_records.LABELLED_SCHEMA)
     quarantine = AppendTable(spark, f"{out_dir}/quarantine", csv_records.QUARANTINE_SCHEMA)
 
-    def parse(files: DataFrame) -> DataFrame:
-        contents = files.select("file_id", "class_name", "csv_text")
-        return csv_records.parse_files(contents.dropDuplicates(["class_name", "file_id"]))
+    def first_deliveries(listing: DataFrame) -> DataFrame:
+        return listing.dropDuplicates(["class_name", "file_id"])
 
-    def store(lines: DataFrame, number: int) -> None:
-        with cached(lines):
+    def store(listing: DataFrame, number: int) -> None:
+        with cached(listing), cached(parse_listed(listing, limits)) as lines:
             processed.append(csv_records.labelled_records(lines), number)
             quarantine.append(csv_records.quarantined(lines), number)
 
-    StreamJob(UPLOADS, parse, store).run(spark, data_dir, out_dir, inbox)
+    StreamJob(UPLOADS, first_deliveries, store).run(spark, data_dir, out_dir, inbox)
     return processed.read().drop("record_number")

@@ -1,6 +1,7 @@
 """Per-class exports give the same articles and the same quarantine however they are cut up."""
 
 import csv
+import hashlib
 import io
 import random
 from collections import defaultdict
@@ -10,11 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsieve.functions.csv_grammar import MISSING_MARKERS
+from newsieve.models.classifier import NewsClassifier
 from newsieve.operators import csv_blocks
+from newsieve.operators.csv_blocks import CsvLimits
 from newsieve.operators.splits import with_split
-from newsieve.plans import intake
-from newsieve.session import unless_configured
+from newsieve.operators.training import Recipe
+from newsieve.plans import intake, scoring, workflows
 from newsieve.sources.store import current, read_table
+from tests import by_hand
 from tests.support import assert_rows, read_rows, rows_of
 
 
@@ -41,12 +45,26 @@ def by_csv_module(files):
     return articles, refused
 
 
+def quarantined_texts(spark, out):
+    """What was refused, put together again. A refused file stands under its first record."""
+    texts = defaultdict(str)
+    for row in read_table(spark, f"{out}/quarantine").orderBy("record_number", "part").collect():
+        number = 0 if row.reason == "wrong_header" else row.record_number
+        texts[row.class_name, row.file_name, number, row.reason] += row.raw
+    return texts
+
+
 def assert_imported(spark, out, files):
     articles, refused = by_csv_module(files)
     for name in ("genuine", "fake"):
         table = spark.read.parquet(f"{current(spark, out)}/{name}_articles.parquet")
         assert_rows(table.drop("article_id"), [row[1:] for row in articles if row[0] == name])
-    assert_rows(read_table(spark, f"{out}/quarantine").drop("raw"), refused)
+    texts = quarantined_texts(spark, out)
+    assert sorted(texts) == sorted(refused)
+    for (*file, _, reason), text in texts.items():
+        content = files[tuple(file)]
+        assert text == content if reason == "wrong_header" else f"\n{text}" in content
+        assert reason != "torn" or content.removesuffix("\r").endswith(text)
 
 
 @pytest.fixture(scope="module")
@@ -83,27 +101,101 @@ def test_files_give_the_same_ids_and_splits_at_any_block_size(spark, files, tmp_
     for (_, name), content in files.items():
         (raw / name).parent.mkdir(parents=True, exist_ok=True)
         (raw / name).write_bytes(content.encode())
-    for size in ("500", "128m"):
-        with unless_configured(spark, {"spark.sql.files.maxPartitionBytes": size}):
-            corpus = intake.import_export_files(spark, str(raw), str(tmp_path / size))
-        assert_imported(spark, str(tmp_path / size), files)
+    for size in (3, 2**22):
+        corpus = intake.import_export_files(spark, str(raw), f"{tmp_path}/{size}", CsvLimits(size))
+        assert_imported(spark, f"{tmp_path}/{size}", files)
         results.append(with_split(corpus))
     assert_rows(results[0], rows_of(results[1]))
     assert corpus.select("article_id").distinct().count() == corpus.count()
 
 
-def test_the_sample_exports(spark, small, out):
+def sample_files(folder):
     files = defaultdict(str)
-    for _, class_name, file_name, content in sorted(read_rows(small, "class_exports")):
+    for _, class_name, file_name, content in sorted(read_rows(folder, "class_exports")):
         files[class_name, file_name] += content
+    return files
+
+
+def test_the_sample_exports(spark, small, out):
     intake.import_class_exports(spark, small, out)
-    assert_imported(spark, out, files)
+    assert_imported(spark, out, sample_files(small))
 
 
-@pytest.mark.parametrize("chunks_per_block", [3, 1000])
-def test_an_overlong_record_is_not_put_together(spark, chunks_per_block):
-    characters = enumerate('h\nshort\n"far\ntoo long"\nok')
-    chunks = spark.createDataFrame(characters, ["chunk_id", "content"])
+@pytest.mark.parametrize("chunks_per_block", [1, 3, 1000])
+def test_an_overlong_record_stays_in_bounded_parts(spark, monkeypatch, chunks_per_block):
+    monkeypatch.setattr(csv_blocks, "SECTION_BITS", 2)
+    texts = ["h", "8 bytes!", "9 bytes!!", '"far,\ntoo long' + " é" * 20 + '"\r', "", "ok"]
+    chunks = spark.createDataFrame(enumerate("\n".join(texts)), ["chunk_id", "content"])
     blocks = csv_blocks.blocks_from_chunks(chunks.withColumn("file", F.lit(1)), chunks_per_block)
-    records = csv_blocks.records_from_blocks(blocks, max_record_bytes=8)
-    assert_rows(records.select("record_number", "record"), enumerate(["h", "short", None, "ok"]))
+    rows = csv_blocks.records_from_blocks(blocks, 8).orderBy("record_number", "part").collect()
+    for number, text in enumerate(texts):
+        parts = [row for row in rows if row.record_number == number]
+        assert "".join(row.record for row in parts) == text
+        assert {row.too_long for row in parts} == {len(text) > 8}
+        assert len(parts) == 1 or len(text) > 8
+    assert max(len(row.record) for row in rows) <= 8 + chunks_per_block
+
+
+def test_wide_exports_import_and_nothing_refused_loses_its_text(spark, make_data, out):
+    extra = [f'"column\n{number}"' for number in range(5000)]
+    wide = ",".join([*extra, "text", "title"]) + "\n" + "x," * 5000 + "body,headline"
+    lost_quote = 'a,"never closed\n' + "more,text\n" * 30_000
+    files = {"wide.csv": wide, "torn.csv": f"title,text\nb,c\n{lost_quote}", "one.csv": "y" * 10**6}
+    chunks = [
+        (number * 10**7 + start, "fake", name, content[start : start + 9000])
+        for number, (name, content) in enumerate(files.items())
+        for start in range(0, len(content), 9000)
+    ]
+    data = make_data(class_exports=[*chunks, (-1, "satire", "s.csv", "title,text")])
+    corpus = intake.import_class_exports(spark, data, out, CsvLimits(max_record_bytes=100_000))
+    assert_rows(corpus.select("combined"), [("headline body",), ("b c",)])
+    assert quarantined_texts(spark, out) == {
+        ("fake", "torn.csv", 2, "too_long"): lost_quote,
+        ("fake", "one.csv", 0, "too_long"): files["one.csv"],
+        ("satire", "s.csv", 0, "unknown_class"): "title,text",
+    }
+
+
+def test_text_is_shuffled_once_and_cut_once(spark, tiny, monkeypatch):
+    plans, stored = [], csv_blocks.stored
+
+    def explained(frame):
+        frame.collect()
+        plans.append(frame._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString())
+        return stored(frame)
+
+    monkeypatch.setattr(csv_blocks, "stored", explained)
+    intake.import_class_exports(spark, tiny)
+    (plan,) = plans
+    assert plan.count("FileScan") == plan.count("posexplode") == 1
+
+
+def test_exports_alone_lead_to_a_sequence_model(spark, tiny, out):
+    articles, _ = by_csv_module(sample_files(tiny))
+    articles.sort(key=lambda row: hashlib.md5(f"229:{row[1]}:{row[2]}".encode()).hexdigest())
+    classes = [[row for row in articles if row[0] == name] for name in ("fake", "genuine")]
+    m = min(map(len, classes))
+    splits = ["train"] * (3 * m // 4) + ["dev"] * (m // 8) + ["test"] * (m // 8)
+    used = {
+        (label, name, number, split): f"{title} {text}"
+        for label, rows in enumerate(classes)
+        for (_, name, number, title, text), split in zip(rows, splits)
+        if None not in (title, text)
+    }
+
+    result = workflows.exports_to_sequence_model(spark, tiny, out, Recipe(epochs=2, rate=0.01))
+    model = NewsClassifier.from_folder(spark, f"{out}/training/model").model
+    words = {True: set(), False: set()}
+    for key, text in used.items():
+        words[key[3] == "train"] |= {w for w in by_hand.normalised_words(text) if len(w) <= 100}
+    unseen = {w for w in words[False] if not any(seen.startswith(w) for seen in words[True])}
+    assert words[True] <= model.pieces.keys() and unseen and unseen.isdisjoint(model.pieces)
+
+    expected = []
+    for key, text in used.items():
+        z = by_hand.cnn_logit(model.weights, by_hand.sequence(text, model.pieces))
+        n_pieces = len(by_hand.piece_ids(text, model.pieces))
+        expected.append((*key, n_pieces, float(by_hand.sigmoid(z)), int(z >= 0)))
+    assert_rows(result, expected, 1e-5)
+    again = scoring.evaluate_model(spark, f"{out}/prepared", None, f"{out}/training/model")
+    assert_rows(read_table(spark, f"{out}/training/metrics").drop("n_unscored"), rows_of(again))

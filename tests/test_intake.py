@@ -55,7 +55,7 @@ def test_preparing_again_replaces_the_processed_files(spark, make_data, out):
     result = intake.prepare_corpus(spark, make_data(csv_uploads=later), out)
     assert_rows(result, [(1, 1, 2, ' a "b" c\nd '), (0, 1, 3, None)])
     quarantine = read_table(spark, f"{out}/quarantine").drop("path")
-    assert_rows(quarantine, [(3, "fake", 2, "bad_id", "bad,f,g")])
+    assert_rows(quarantine, [(3, "fake", 2, 0, "bad_id", "bad,f,g")])
     (written,) = Path(out).glob("processed/v00000002-*/label=1/*.csv")
     with written.open(newline="") as lines:
         assert list(csv.DictReader(lines)) == [
