@@ -2,7 +2,8 @@
 
 Pivots divide a region into Voronoi cells, triangle-inequality windows replicate the sets near a
 border, and cells are joined in the same way until they are small enough to compare exactly
-(`jaccard_regions`, `jaccard_space`).
+(`jaccard_regions`, `jaccard_space`). A large region that pivots can't divide is one cluster, and is
+joined in slices (`jaccard_clusters`).
 
 Unrelated documents are all at distance 1 from each other and from any pivot, so the triangle
 inequality can't tell them apart. The first regions therefore come from the shingles themselves:
@@ -20,12 +21,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsieve.llm import copies
+from newsieve.llm import copies, jaccard_clusters
 from newsieve.llm.arrays import Ragged, bounds_of, changes
 from newsieve.llm.components import connected_components, with_extremes
 from newsieve.llm.exchange import count_fingerprints
-from newsieve.llm.jaccard_regions import RegionLimits, join_regions, replicate
-from newsieve.llm.staging import broadcast_if_small, scratch_tables, staged
+from newsieve.llm.jaccard_regions import RegionLimits, join_regions, replicate, split_large
+from newsieve.llm.staging import Stage, broadcast_if_small, scratch_tables, staged
 from newsieve.llm.texts import LAST_ID, row_keys, whole_text
 from newsieve.llm.words import Words, windows
 
@@ -108,8 +109,8 @@ def _components(
     with scratch_tables(docs.sparkSession) as stage:
         profiles = stage(_profiles(docs, shingle_words, exact))
         sets = stage(_distinct_sets(profiles))
-        members = _first_regions(sets, stage(_anchors(sets)))
-        found = stage(join_regions(members, exact, limits, stage))
+        members = stage(_first_regions(sets, stage(_anchors(sets))))
+        found = stage(_join(members, sets, exact, limits, stage))
         roots = connected_components(found.select("node", "root"), stage)
         outcomes = stage(_outcomes(sets, found, roots, exact))
 
@@ -178,7 +179,34 @@ def _anchors(sets: DataFrame) -> DataFrame:
 
 
 def _first_regions(sets: DataFrame, anchors: DataFrame) -> DataFrame:
-    return replicate(sets.join(anchors, "tag"), F.col("anchors"), F.array().cast("array<long>"))
+    """A region for each anchor, merged with another if that is the first of most of its members.
+
+    The regions of one group of near copies are much the same. Merged, they hold each set once.
+    """
+    home = F.element_at("anchors", 1).alias("home")
+    anchored = anchors.select("tag", home, F.explode("anchors").alias("anchor"))
+    favourite = F.max_by("home", "count")
+    region = F.when(2 * F.max("count") > F.sum("count"), favourite).otherwise(F.col("anchor"))
+    merged = anchored.groupBy("anchor", "home").count().groupBy("anchor").agg(region.alias("region"))
+    # The hint gives both sides a shuffle of their own, which lets Spark split a huge region.
+    by_tag = anchored.join(merged.hint("rebalance"), "anchor").groupBy("tag")
+    listed = by_tag.agg(F.array_sort(F.collect_set("region")).alias("regions"))
+    nodes = sets.select("tag", "node", F.col("n_shared").alias("n_values")).join(listed, "tag")
+    return replicate(nodes, F.col("regions"), F.array().cast("array<long>"))
+
+
+def _join(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, limits: RegionLimits, stage: Stage
+) -> DataFrame:
+    """Rows of ``node``, ``root`` and ``n_links`` from all regions and clusters."""
+    fitting, clusters = split_large(members, sets, threshold, limits.task_load, stage)
+    if clusters is None:
+        return join_regions(fitting, sets, threshold, limits.leaf_size)
+    clusters = stage(clusters)
+    cores = stage(jaccard_clusters.central_cores(clusters))
+    in_clusters = jaccard_clusters.count_links(clusters, cores, threshold, limits.task_load)
+    fitting = jaccard_clusters.with_core(fitting, cores)
+    return join_regions(fitting, sets, threshold, limits.leaf_size).unionByName(in_clusters)
 
 
 def _outcomes(

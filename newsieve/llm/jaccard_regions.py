@@ -1,7 +1,9 @@
 """Joining overlapping regions of sets: split by pivots across the cluster, then inside tasks.
 
-A member row is one set in one ``region``. Its ``earlier`` column lists regions that also hold the
-set and take precedence, so a pair that meets in several regions is counted in only one of them.
+A member row places one set, its ``node``, in one ``region``. It holds no shingles, only their number
+as ``n_values``; they are fetched for the task that needs them. Its ``earlier`` column lists regions
+that also hold the set and take precedence, so a pair that meets in several regions is counted in
+only one of them.
 """
 
 from __future__ import annotations
@@ -20,15 +22,14 @@ from newsieve.llm import jaccard_space as space
 from newsieve.llm.arrays import Ragged, bounds_of
 from newsieve.llm.staging import Stage
 
-MEMBER_COLUMNS = ("region", "earlier", "node", "tag", "copies", "n_shingles", "shared")
+MEMBER_COLUMNS = ("region", "earlier", "node", "n_values")
 
 _NODE = "struct<order_id: long, set_key: binary>"
 _NODE_ORDER = [("node.order_id", "ascending"), ("node.set_key", "ascending")]
+FOUND = f"node {_NODE}, root {_NODE}, n_links long"
 
 # What a member weighs besides its shingles: it has a row and a column in its region's matrices.
-_MEMBER_LOAD = 2**10
-
-_NO_CORE = 0
+MEMBER_LOAD = 2**10
 
 
 @dataclass(frozen=True)
@@ -43,76 +44,89 @@ class RegionLimits:
     leaf_size: int = 4
 
 
-def replicate(sets: DataFrame, regions: Column, earlier: Column) -> DataFrame:
-    """A member row for each of a set's `regions`, which all sets must list in the same order."""
-    listed = sets.withColumn("regions", regions).drop("region")
+def replicate(nodes: DataFrame, regions: Column, earlier: Column) -> DataFrame:
+    """A member row for each of a node's `regions`, which all nodes must list in the same order."""
+    listed = nodes.withColumn("regions", regions).drop("region")
     members = listed.select("*", F.posexplode("regions").alias("rank", "region"))
     earlier = F.concat(earlier, F.slice("regions", 1, F.col("rank")))
     return members.withColumn("earlier", earlier).select(*MEMBER_COLUMNS)
 
 
-def join_regions(
-    members: DataFrame, threshold: Fraction, limits: RegionLimits, stage: Stage
-) -> DataFrame:
-    """For each linked ``node`` of each region: its ``root`` there and its ``n_links`` there.
-
-    Pairs never leave a task. The roots keep all connections, and a node's link counts add up to
-    the number of documents in other nodes that it is linked with.
-    """
-
-    def join_region(region: pa.Table) -> pa.Table:
-        region = region.sort_by("tag")
-        linked = space.join(_sets(region), threshold, limits.leaf_size)
-        earlier = Ragged.from_lists(region["earlier"])
-        counted_here = linked & (space.overlaps(earlier, earlier) == 0)
-        n_links = counted_here @ region["copies"].to_numpy()
-
-        order = pc.sort_indices(region.flatten(), _NODE_ORDER).to_numpy()
-        roots = space.first_reachable(linked[np.ix_(order, order)])
-        nodes = region["node"].take(order)
-        found = pa.table({"node": nodes, "root": nodes.take(roots), "n_links": n_links[order]})
-        return found.filter(linked.any(axis=1)[order])
-
-    def joined(regions: DataFrame) -> DataFrame:
-        schema = f"node {_NODE}, root {_NODE}, n_links long"
-        return regions.select(*MEMBER_COLUMNS).groupBy("region").applyInArrow(join_region, schema)
-
-    fitting, clusters = _split_large(members, threshold, limits.task_load, stage)
-    if clusters is None:
-        return joined(fitting)
-    cores = stage(_cores(clusters))
-    tiles = _tiles(_with_core(clusters, cores), limits.task_load)
-    return joined(_with_core(fitting, cores).unionByName(tiles)).unionByName(_links_within(cores))
-
-
-def _split_large(
-    members: DataFrame, threshold: Fraction, task_load: int, stage: Stage
+def split_large(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, task_load: int, stage: Stage
 ) -> tuple[DataFrame, DataFrame | None]:
     """Replace each region that is too large for a task by its cells, again and again.
 
     Returns the members of the regions that fit, and those of the large ones that pivots can't
-    divide, if there may be any. Such a region is a single cluster.
+    divide, if there may be any. Such a region is a single cluster. Its members have the columns of
+    `sets`, with their ``difference`` from its main pivot in place of their shingles.
     """
     fitting, clusters = [], []
     while True:
-        sizes = members.groupBy("region").agg(F.count("*").alias("n_members"), _n_slices(task_load))
+        sizes = members.groupBy("region").agg(F.count("*").alias("n_members"), n_slices(task_load))
         large = stage(sizes.where(F.col("n_slices") > 2))
         if large.isEmpty():
             fitting.append(members)
             break
         fitting.append(members.join(large, "region", "left_anti"))
 
-        placed = stage(_place_in_cells(members.join(large, "region"), threshold))
+        placed = stage(_place_in_cells(members.join(large, "region").join(sets, "node"), threshold))
         divided = stage(_divided_regions(placed))
-        clusters.append(placed.join(divided, "region", "left_anti"))
+        clusters.append(placed.join(divided, "region", "left_anti").drop("n_slices", "slice"))
         if divided.isEmpty():
             break
         members = _cells_as_regions(placed.join(divided, "region", "left_semi"))
     return _union(fitting), _union(clusters) if clusters else None
 
 
+def join_regions(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, leaf_size: int
+) -> DataFrame:
+    """Join regions that each fit into a task, and report `links_found` for them."""
+
+    def join_region(region: pa.Table) -> pa.Table:
+        region = region.sort_by("tag")
+        return links_found(region, space.join(_sets(region), threshold, leaf_size))
+
+    filled = members.select(*MEMBER_COLUMNS).join(sets, "node")
+    return filled.groupBy("region").applyInArrow(join_region, FOUND)
+
+
+def links_found(region: pa.Table, linked: np.ndarray) -> pa.Table:
+    """For each linked ``node`` of a region: its ``root`` there and its ``n_links`` there.
+
+    Pairs never leave a task. The roots keep all connections, and a node's link counts add up to
+    the number of documents in other nodes that it is linked with.
+    """
+    earlier = Ragged.from_lists(region["earlier"])
+    counted_here = linked & (space.overlaps(earlier, earlier) == 0)
+    n_links = counted_here @ region["copies"].to_numpy()
+
+    order = pc.sort_indices(region.flatten(), _NODE_ORDER).to_numpy()
+    roots = space.first_reachable(linked[np.ix_(order, order)])
+    nodes = region["node"].take(order)
+    found = pa.table({"node": nodes, "root": nodes.take(roots), "n_links": n_links[order]})
+    return found.filter(linked.any(axis=1)[order])
+
+
+def n_slices(task_load: int) -> Column:
+    """Into how many slices a group of members must be cut for any two to fit into a task."""
+    load = F.sum(F.col("n_values") + MEMBER_LOAD)
+    return F.least(F.ceil(2 * load / task_load), F.count("*")).alias("n_slices")
+
+
+def own_slice() -> Column:
+    """The one of ``n_slices`` that a member is dealt to."""
+    return F.pmod(F.xxhash64("region", "node"), F.col("n_slices"))
+
+
+def each_slice(count: str = "n_slices") -> Column:
+    """A row for every slice number below the given column."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+
 def _place_in_cells(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add each member's ``cells``, and the one that it is ``central`` in, if any.
+    """Swap a member's shingles for its ``cells``, the one it is ``central`` in, and ``difference``.
 
     Pivots come from a sample and go to every slice of their region.
     """
@@ -125,25 +139,30 @@ def _place_in_cells(members: DataFrame, threshold: Fraction) -> DataFrame:
         )
 
     def place(rows: pa.Table, pivots: pa.Table) -> pa.Table:
-        pivots = Ragged.from_lists(pivots.sort_by("cell")["pivot"])
-        to_pivots = space.distances(_sets(rows), space.Sets.whole(pivots))
+        sets, pivots = _sets(rows), Ragged.from_lists(pivots.sort_by("cell")["pivot"])
+        to_pivots = space.distances(sets, space.Sets.whole(pivots))
         marks = space.cells(to_pivots, threshold)
-        cells = Ragged(np.nonzero(marks)[1], bounds_of(marks.sum(axis=1)))
         off_centre = ~space.is_central(to_pivots.min(axis=1), threshold)
-        central = pa.array(to_pivots.argmin(axis=1), mask=off_centre)
-        return rows.append_column("cells", cells.to_lists()).append_column("central", central)
+        added = {
+            "cells": Ragged(np.nonzero(marks)[1], bounds_of(marks.sum(axis=1))).to_lists(),
+            "central": pa.array(to_pivots.argmin(axis=1), mask=off_centre),
+            "difference": space.differences(sets.shared, next(iter(pivots))).to_lists(),
+        }
+        return pa.table({name: rows[name] for name, _ in kept} | added)
 
     draw = F.row_number().over(Window.partitionBy("region").orderBy("tag"))
     sample = members.withColumn("draw", draw).where(F.col("draw") <= space.PIVOT_SAMPLE)
     pivots = (
         sample.groupBy("region")
         .applyInArrow(choose, "region long, n_slices long, pivot array<long>, cell long")
-        .withColumn("slice", F.explode(_below("n_slices")))
+        .withColumn("slice", each_slice())
     )
-    sliced = members.withColumn("slice", _own_slice())
+    sliced = members.withColumn("slice", own_slice())
+    kept = sliced.drop("shared").dtypes
     together = sliced.groupBy("region", "slice").cogroup(pivots.groupBy("region", "slice"))
-    columns = ", ".join(f"{name} {kind}" for name, kind in sliced.dtypes)
-    return together.applyInArrow(place, f"{columns}, cells array<long>, central long")
+    columns = ", ".join(f"{name} {kind}" for name, kind in kept)
+    schema = f"{columns}, cells array<long>, central long, difference array<long>"
+    return together.applyInArrow(place, schema)
 
 
 def _divided_regions(placed: DataFrame) -> DataFrame:
@@ -159,73 +178,6 @@ def _cells_as_regions(placed: DataFrame) -> DataFrame:
     return replicate(placed, regions, F.col("earlier"))
 
 
-def _cores(clusters: DataFrame) -> DataFrame:
-    """Give each set that is central to some pivot one ``core``, from its largest cluster.
-
-    The sets of a core are all linked with each other, so however many they are, they are never
-    compared.
-    """
-    largest = F.max_by(F.xxhash64("central", "region"), F.struct("n_members", "region"))
-    central = clusters.where(F.col("central").isNotNull())
-    return central.groupBy("node", "copies").agg(largest.alias("core"))
-
-
-def _links_within(cores: DataFrame) -> DataFrame:
-    totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
-    # The hint gives both sides a shuffle of their own, which lets Spark split a huge core.
-    counted = cores.join(totals.hint("rebalance"), "core")
-    return counted.select("node", "root", (F.col("total") - F.col("copies")).alias("n_links"))
-
-
-def _with_core(members: DataFrame, cores: DataFrame) -> DataFrame:
-    """Add ``core``, which takes precedence over every region."""
-    core = F.col("core")
-    columns = {
-        "earlier": F.concat("earlier", F.array_compact(F.array(core))),
-        "core": F.coalesce(core, F.lit(_NO_CORE)),
-    }
-    joined = members.select(*MEMBER_COLUMNS).join(cores.drop("copies"), "node", "left")
-    return joined.withColumns(columns)
-
-
-def _tiles(clusters: DataFrame, task_load: int) -> DataFrame:
-    """Cut clusters into slices, and make a region of each two that aren't of the same core.
-
-    Pairs within a slice belong to the tile of that slice with itself.
-    """
-    parts = clusters.groupBy("region", "core").agg(_n_slices(task_load))
-    all_parts = F.collect_list(F.struct("core", "n_slices")).over(Window.partitionBy("region"))
-    core = F.col("core")
-    partners = F.filter("partners", lambda part: (part["core"] != core) | (core == _NO_CORE))
-    parts = parts.withColumn("partners", all_parts).withColumn("partners", partners)
-    facing = (
-        clusters.join(parts, ["region", "core"])
-        .withColumn("partner", F.explode("partners"))
-        .withColumn("slice", F.explode(_below("partner.n_slices")))
-    )
-    own, other = F.xxhash64(core, _own_slice()), F.xxhash64("partner.core", "slice")
-    own_tile = F.array(F.xxhash64("region", own, own))
-    columns = {
-        "region": F.xxhash64("region", F.least(own, other), F.greatest(own, other)),
-        "earlier": F.concat("earlier", F.when(own == other, F.array()).otherwise(own_tile)),
-    }
-    return facing.withColumns(columns).select(*clusters.columns)
-
-
-def _n_slices(task_load: int) -> Column:
-    """Into how many slices a group of members must be cut for any two to fit into a task."""
-    load = F.sum(F.size("shared") + _MEMBER_LOAD)
-    return F.least(F.ceil(2 * load / task_load), F.count("*")).alias("n_slices")
-
-
-def _own_slice() -> Column:
-    return F.pmod(F.xxhash64("region", "tag"), F.col("n_slices"))
-
-
-def _below(count: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -67,25 +67,38 @@ def distances(left: Sets, right: Sets) -> np.ndarray:
 
 def links(sets: Sets, threshold: Fraction) -> np.ndarray:
     """Which pairs of different sets are at least `threshold` alike, decided in integers."""
-    common = overlaps(sets.shared, sets.shared)
-    union = sets.sizes[:, None] + sets.sizes - common
-    linked = threshold.denominator * common >= threshold.numerator * union
-    np.fill_diagonal(linked, False)
-    return linked
+    return _alike(overlaps(sets.shared, sets.shared), sets.sizes, threshold)
+
+
+def differences(shared: Ragged, pivot: np.ndarray) -> Ragged:
+    """For each row, the elements that either it or the pivot holds, but not both."""
+    if not len(shared):
+        return shared
+    return Ragged.of([np.setxor1d(row, pivot, assume_unique=True) for row in shared])
+
+
+def links_by_difference(
+    from_pivot: Ragged, n_shared: np.ndarray, sizes: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """`links` from the sets' `differences`: two sets differ exactly where those do."""
+    n_apart = np.add.outer(from_pivot.lengths, from_pivot.lengths)
+    n_apart -= 2 * overlaps(from_pivot, from_pivot)
+    return _alike((np.add.outer(n_shared, n_shared) - n_apart) // 2, sizes, threshold)
 
 
 def choose_pivots(sample: Sets, threshold: Fraction) -> Ragged:
-    """One pivot for each cluster of a sample: the elements that at least half of it hold.
+    """A pivot for each cluster of a sample, largest first: what at least half of it holds.
 
     A pivot needn't be a document. The centre of a cluster is nearer to its members than they are
     to each other, and a single pivot per cluster keeps cell borders from running through it.
     """
     near = distances(sample, sample) <= _cell_radius(threshold)
     np.fill_diagonal(near, True)
-    pivots, free = [], np.ones(len(sample), bool)
+    clusters, pivots, free = [], [], np.ones(len(sample), bool)
     while free.any():
-        cluster = np.flatnonzero(near[free.argmax()] & free)
-        free[cluster] = False
+        clusters.append(np.flatnonzero(near[free.argmax()] & free))
+        free[clusters[-1]] = False
+    for cluster in sorted(clusters, key=len, reverse=True):
         elements, holders = np.unique(sample.shared.take(cluster).values, return_counts=True)
         pivots.append(elements[2 * holders >= len(cluster)])
     return Ragged.of(pivots)
@@ -151,6 +164,13 @@ def _settle(sets: Sets, to_pivots: np.ndarray, threshold: Fraction) -> np.ndarra
     return linked
 
 
+def _alike(common: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    union = sizes[:, None] + sizes - common
+    linked = threshold.denominator * common >= threshold.numerator * union
+    np.fill_diagonal(linked, False)
+    return linked
+
+
 def _cell_radius(threshold: Fraction) -> float:
     """Small enough that a cell with its window ends short of 1, where unrelated sets lie."""
     return float(threshold) * 2 / 3

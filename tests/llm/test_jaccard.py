@@ -4,7 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from newsieve.llm import exchange, jaccard_regions
+from newsieve.llm import exchange, jaccard_clusters
 from newsieve.llm import jaccard_space as space
 from newsieve.llm.arrays import Ragged
 from newsieve.llm.components import connected_components
@@ -55,13 +55,13 @@ def test_a_cluster_too_large_for_a_task_has_a_core_and_a_fringe(spark, monkeypat
     rng, tiled = random.Random(6), []
     original = prose(rng, 200)
     rows = [(i, edited(rng, original, 2 if i % 10 else 7)) for i in range(150)] * 2
-    tiles = jaccard_regions._tiles
+    tiles = jaccard_clusters._tiles
 
     def counted_tiles(clusters, task_load):
         tiled.append(tiles(clusters, task_load).count() / clusters.count())
         return tiles(clusters, task_load)
 
-    monkeypatch.setattr(jaccard_regions, "_tiles", counted_tiles)
+    monkeypatch.setattr(jaccard_clusters, "_tiles", counted_tiles)
     found = similarity_join(documents(spark, rows), limits=RegionLimits(task_load=20_000))
     assert in_order(found.collect()) == in_order(by_hand.similarity_join(rows))
     # Eight sets make a slice, so tiling all pairs would copy each set about twenty times.
