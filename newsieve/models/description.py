@@ -35,7 +35,7 @@ class Description(NamedTuple):
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Description:
-        """Describe the model in `folder`, refusing one whose files aren't all as they were saved."""
+        """Describe the model in `folder`, unless its files aren't all as they were saved."""
         path = current(spark, folder)
         if not files.exists(spark, f"{path}/{FILE_NAME}"):
             raise ModelError(f"no complete model in {path}: {FILE_NAME} is missing")

@@ -20,7 +20,7 @@ UNKNOWN_CLASS, REPEATED_HEADER = "unknown_class", "repeated_header"
 ORIGIN = ("class_name", "file_name", "record_number")
 
 _WANTED = ("title", "text")
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def judge_records(records: DataFrame) -> DataFrame:
@@ -44,13 +44,13 @@ def judge_records(records: DataFrame) -> DataFrame:
     rows = rows.where(refused | too_long | ((number > 0) & (record != "")))
     rows = rows.withColumn("fields", F.when(~refused & ~too_long, split_fields(record)))
 
-    is_header = (F.xxhash64(fields) == F.col("names_hash")) | (F.xxhash64(record) == F.col("marked"))
+    has_the_names = F.xxhash64(fields) == F.col("names_hash")
     reason = (
         F.when(refused, F.col("refusal"))
         .when(too_long, TOO_LONG)
         .when(is_torn(record), TORN)
         .when(F.size(fields) > F.col("n_names"), TOO_WIDE)
-        .when(is_header, REPEATED_HEADER)
+        .when(has_the_names | (F.xxhash64(record) == F.col("marked_hash")), REPEATED_HEADER)
     )
     kept = F.col("reason").isNull()
     values = {name: unless_missing(F.get(fields, F.col(f"{name}_at"))) for name in _WANTED}
@@ -85,5 +85,5 @@ def _layouts(records: DataFrame) -> DataFrame:
         F.size(names).alias("n_names"),
         *(place(name).alias(f"{name}_at") for name in _WANTED),
         F.xxhash64(names).alias("names_hash"),
-        F.xxhash64(F.concat(F.lit(_BYTE_ORDER_MARK), header)).alias("marked"),
+        F.xxhash64(F.concat(F.lit(_BYTE_ORDER_MARK), header)).alias("marked_hash"),
     )

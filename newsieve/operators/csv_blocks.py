@@ -36,9 +36,9 @@ class CsvLimits:
     """What one task holds of a file.
 
     Files are read in blocks of `block_bytes`, which changes no result. A record of more than
-    `max_record_bytes` is nearly always the rest of a file after a lost quote. It isn't put together,
-    but goes to the quarantine in parts, with all its text. The limit may be raised as far as the
-    executors' memory and Spark's 2 GiB for a row allow.
+    `max_record_bytes` is nearly always the rest of a file after a lost quote. It isn't put
+    together, but goes to the quarantine in parts, with all its text. The limit may be raised as far
+    as the executors' memory and Spark's 2 GiB for a row allow.
     """
 
     block_bytes: int = 2**22

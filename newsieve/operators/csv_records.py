@@ -36,8 +36,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     """One row for each file's header and one for each record after a right header.
 
     In place of `csv_text`, the result has the `record_number` and `part`, the typed fields, a
-    `status`, and the `raw` text of what is refused. Empty lines take a number but give no row. A bad
-    file never stops the others.
+    `status`, and the `raw` text of what is refused. Empty lines take a number but give no row. A
+    bad file never stops the others.
     """
     text = F.col("csv_text")
     records = F.when(F.col("accepted"), csv_grammar.split_records(text)).otherwise(F.array(text))

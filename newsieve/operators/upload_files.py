@@ -15,8 +15,8 @@ def parse_listed(listing: DataFrame, limits: CsvLimits = CsvLimits()) -> DataFra
     """What `csv_records.parse_files` gives, for files that are listed by `path` and `size`.
 
     A file of a single block needs no help to know its state, so it is read and cut in one step. The
-    others go through `csv_blocks`, by the same grammar and with the same records. Of those, a refused
-    one takes a row for each block, in the order of `part`.
+    others go through `csv_blocks`, by the same grammar and with the same records. Of those, a
+    refused one takes a row for each block, in the order of `part`.
     """
     spark, size, file = listing.sparkSession, F.col("size"), F.struct("path", "size")
     is_small = size <= min(limits.block_bytes, limits.max_record_bytes)
@@ -34,7 +34,8 @@ def _parse_large(listing: DataFrame, limits: CsvLimits, n_tasks: int) -> DataFra
     header_end = F.lit(len(f"{csv_records.HEADER_LINE}\r\n"))
     dealt = listing.repartition(n_tasks, "path")
     opened = with_text(dealt, "opening", F.struct("path", "size"), F.lit(0), header_end)
-    judged = stored(opened.withColumn("accepted", csv_records.has_header("opening")).drop("opening"))
+    has_header = csv_records.has_header("opening").alias("accepted")
+    judged = stored(opened.select(*listing.columns, has_header))
 
     accepted = blocks_from_files(judged.where("accepted"), limits.block_bytes, n_tasks)
     refused = blocks_from_files(judged.where("NOT accepted"), limits.block_bytes, n_tasks)

@@ -68,7 +68,8 @@ FROM ({LABELLED_RECORDS})
 
 LANDED_UPLOADS = """
 SELECT file_id, class_name,
-       if(class_name IN ('genuine', 'fake'), class_name, 'other') || '/' || file_id || '.csv' AS path,
+       if(class_name IN ('genuine', 'fake'), class_name, 'other') || '/' || file_id || '.csv'
+           AS path,
        strlen(csv_text) AS size
 FROM csv_uploads
 """

@@ -70,3 +70,18 @@ def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Itera
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+@contextmanager
+def as_active(spark: SparkSession) -> Iterator[None]:
+    """Make a session this thread's active one for a block, where Spark looks up data sources."""
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession")
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        if before.isDefined():
+            sessions.setActiveSession(before.get())
+        else:
+            sessions.clearActiveSession()

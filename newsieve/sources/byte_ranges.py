@@ -28,14 +28,15 @@ _LONGEST_CHARACTER = 4
 
 def task_count(spark: SparkSession, n_files: int, n_bytes: int | None) -> int:
     """How many tasks should share the reading of so many files or ranges."""
-    return max(math.ceil(((n_bytes or 0) + n_files * OPENING_BYTES) / TASK_BYTES), core_count(spark))
+    effort = (n_bytes or 0) + n_files * OPENING_BYTES
+    return max(math.ceil(effort / TASK_BYTES), core_count(spark))
 
 
 def with_text(rows: DataFrame, name: str, file: Column, start: Column, end: Column) -> DataFrame:
     """Add as `name` the characters of a listed `file` that begin in a range of its bytes.
 
-    Consecutive ranges thus give the whole text, wherever they are cut. Invalid UTF-8 becomes U+FFFD.
-    A file whose size has changed since it was listed fails the job.
+    Consecutive ranges thus give the whole text, wherever they are cut. Invalid UTF-8 becomes
+    U+FFFD. A file whose size has changed since it was listed fails the job.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

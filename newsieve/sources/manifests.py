@@ -1,9 +1,9 @@
 """A kind of Spark data source whose tasks write files in their final place, and list them.
 
-Spark's own file sinks choose the files' names, and have the driver move every one of them on commit.
-Here each task writes its files where they belong, and one Parquet part with an entry for each. The
-commit is a single small file that names the parts of the successful attempts. Readers go by this
-manifest, which is a distributed table, so the driver never touches the files one by one.
+Spark's own file sinks choose the files' names, and have the driver move every one of them on
+commit. Here each task writes its files where they belong, and one Parquet part with an entry for
+each. The commit is a single small file that names the parts of the successful attempts. Readers go
+by this manifest, which is a distributed table, so the driver never touches the files one by one.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsieve.session import as_active
 from newsieve.sources import files
 from newsieve.sources.task_files import TaskFiles
 
@@ -60,7 +61,8 @@ def write_with_manifest(
     if source not in _registered.setdefault(spark, set()):
         spark.dataSource.register(source)
         _registered[spark].add(source)
-    rows.write.save(files.qualified(spark, folder), source.name(), "append", **options)
+    with as_active(spark):
+        rows.write.save(files.qualified(spark, folder), source.name(), "append", **options)
     return read_manifest(spark, source, folder)
 
 

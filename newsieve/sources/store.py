@@ -54,7 +54,8 @@ def replace_table(
     spark = frame.sparkSession
     with new_version(spark, folder, number) as path:
         frame.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    written = spark.read.schema(frame.schema).parquet(path)
+    return written.select(*frame.columns) if partition_by else written
 
 
 def read_table(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:

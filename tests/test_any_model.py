@@ -113,4 +113,4 @@ def test_unusable_vectors_get_no_score(spark, fitted):
     rows = list(enumerate([[0.5] * 768, None, [0.5], [float("nan")] * 768]))
     stage = NewsClassifier.from_folder(spark, f"{fitted[0]}/probe/model")
     scored = stage.transform(spark.createDataFrame(rows, "features int, embedding array<float>"))
-    assert_rows(scored.selectExpr("features", "score IS NULL"), enumerate([False, True, True, True]))
+    assert_rows(scored.selectExpr("features", "score IS NULL"), [(n, n > 0) for n, _ in rows])

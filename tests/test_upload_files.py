@@ -69,7 +69,7 @@ def test_uploads_land_byte_for_byte_even_if_every_task_fails_once(spark, tmp_pat
 
 @pytest.mark.parametrize("block_bytes", [1, 7])
 def test_byte_ranges_give_the_whole_text_from_many_tasks(spark, tmp_path, block_bytes):
-    content = "﻿aé文😀\n".encode() * 9 + b"\x80" * 6 + b"\xf0\x9f broken on purpose \xe6"
+    content = "\ufeffaé文😀\n".encode() * 9 + b"\x80" * 6 + b"\xf0\x9f broken on purpose \xe6"
     (tmp_path / "1.csv").write_bytes(content)
     blocks = blocks_from_files(csv_files.list_uploads(spark, str(tmp_path)), block_bytes, 4).rows
     rows = sorted(blocks.select("place", "content", F.spark_partition_id()).collect())
@@ -117,7 +117,7 @@ def test_a_stream_of_large_uploads_survives_a_crash(spark, make_data, tmp_path,
         stream_prepare_uploads(spark, "", out, str(inbox), limits)
     result = stream_prepare_uploads(spark, "", out, str(inbox), limits)
 
-    data = make_data(csv_uploads=[(file_id, "fake", at(0), text) for file_id, text in texts.items()])
+    data = make_data(csv_uploads=[(number, "fake", at(0), text) for number, text in texts.items()])
     assert_matches_sql(result, intake_sql.LABELLED_RECORDS, data)
     quarantine = AppendTable(spark, f"{out}/quarantine", csv_records.QUARANTINE_SCHEMA).read()
     assert rebuilt(quarantine) == {(3, 2, "too_long"): huge} and quarantine.count() > 2
