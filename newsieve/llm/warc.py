@@ -7,6 +7,7 @@ every executor: a shared mount, HDFS or an object store.
 from __future__ import annotations
 
 import string
+import io
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -99,7 +100,7 @@ def read_archives(archives: DataFrame, strict: bool = True) -> DataFrame:
 
     def rows_of(path: str) -> Iterator[dict]:
         file_system, location = _locate(path)
-        with file_system.open_input_stream(location, None, _BATCH_BYTES) as archive:
+        with io.BufferedReader(file_system.open_input_file(location), _BATCH_BYTES) as archive:
             for record in warc_records.read_records(archive):
                 if strict and record.fault:
                     raise DamagedRecord(f"{path} at byte {record.offset}: {record.fault}")

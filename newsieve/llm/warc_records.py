@@ -6,13 +6,14 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import BinaryIO
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 _READ_BYTES = 2**14
-_MAX_HEADER_BYTES = 2**24
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -48,8 +49,8 @@ def compose(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
 def read_records(stream: BinaryIO) -> Iterator[Record]:
     """Read a file from front to back, holding one record at a time.
 
-    A damaged record comes with its `fault`, and reading goes on at the next member. Only broken
-    compression ends the file early, as nothing then tells where the next member begins.
+    A damaged record comes with its `fault`, and reading goes on at the next member. Where the
+    compression is broken, that member is searched for; only then is the stream asked to seek.
     """
     members = _Members(stream)
     while (offset := members.open_next()) is not None:
@@ -60,8 +61,8 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
                 record = Record(offset, fault=str(damage))
                 members.skip_rest()
         except (zlib.error, EOFError) as damage:
-            yield Record(offset, fault=f"unreadable from here on: {damage}")
-            return
+            record = Record(offset, fault=f"broken compression: {damage}")
+            members.skip_to_record(offset + 1)
         yield record
 
 
@@ -95,6 +96,23 @@ class _Members:
         while self.read(_READ_BYTES):
             pass
 
+    def skip_to_record(self, offset: int) -> None:
+        """Move to the first member from `offset` on that begins like a record, or to the end."""
+        while True:
+            self._move_to(offset)
+            ahead = self._fetch()
+            if len(ahead) < len(_GZIP_MAGIC):
+                return
+            with suppress(zlib.error):
+                if zlib.decompressobj(_GZIP).decompress(ahead, 5) == b"WARC/":
+                    return self._move_to(offset)
+            found = ahead.find(_GZIP_MAGIC, 1)
+            offset += found if found > 0 else len(ahead) - len(_GZIP_MAGIC) + 1
+
+    def _move_to(self, offset: int) -> None:
+        self._stream.seek(offset)
+        self._n_fetched, self._inflater = offset, zlib.decompressobj(_GZIP)
+
     def _fetch(self) -> bytes:
         compressed = self._stream.read(_READ_BYTES)
         self._n_fetched += len(compressed)
@@ -105,7 +123,7 @@ def _read_record(member: _Members, offset: int) -> Record:
     start = b""
     while _BLANK_LINE not in start:
         more = member.read(max(len(start), _READ_BYTES))
-        if not more or len(start) > _MAX_HEADER_BYTES:
+        if not more:
             raise DamagedRecord("the header doesn't end")
         start += more
     header, _, rest = start.partition(_BLANK_LINE)

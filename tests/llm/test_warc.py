@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import http.client
 import io
 import os
 import random
@@ -14,6 +15,7 @@ from pyspark.errors import PythonException
 from newsieve.llm.warc import list_archives, read_archives, write_archives
 from newsieve.llm.warc_records import compose, read_records
 from tests.llm.corpora import in_order, with_clashing_columns
+from tests.support import read_rows
 
 LOOKS_LIKE_A_RECORD = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
 LONG = random.Random(1).randbytes(2**20).hex()
@@ -102,11 +104,43 @@ def test_a_damaged_record_is_reported_and_the_next_is_read(old, new, fault):
     assert faults(good, damaged, good) == [None, fault, None]
 
 
-def test_broken_compression_ends_the_file_with_a_fault():
+def test_broken_compression_costs_only_its_own_record():
     good = compose({"WARC-Type": "resource"}, LONG.encode(), 1)
-    for broken in (good[:-3], good[:-8] + bytes(8) + good, b"no gzip" + good):
-        first, last = faults(good, broken)
-        assert first is None and last.startswith("unreadable from here on")
+    for broken in (good[:-3], good[:-8] + bytes(8), b"no gzip \x1f\x8b\x08 at all", good[:999]):
+        for n_after in (0, 2):
+            first, fault, *later = faults(good, broken, *[good] * n_after)
+            assert [first, *later] == [None] * (1 + n_after)
+            assert fault.startswith("broken compression")
+
+
+def test_a_header_may_be_of_any_length():
+    (record,) = read_records(io.BytesIO(compose({"WARC-Target-URI": "u" * 2**26}, b"hi", 1)))
+    assert (len(record.fields["warc-target-uri"]), record.payload) == (2**26, b"hi")
+
+
+def test_the_sample_pages_can_be_read_with_the_standard_library(spark, small, tmp_path):
+    rows = read_rows(small, "pages")
+    rows += [(-1 - page_id, url, html) for page_id, url, html in rows[::9]]
+    write_archives(pages(spark, rows), str(tmp_path))
+    responses, revisited = {}, []
+    for path in tmp_path.glob("*.warc.gz"):
+        with gzip.open(path) as archive:
+            while version := archive.readline():
+                header = http.client.parse_headers(archive)
+                block = archive.read(int(header["Content-Length"]))
+                assert (version, archive.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+                assert header["WARC-Block-Digest"] == digest(block.decode())
+                if header["WARC-Type"] == "revisit":
+                    revisited.append((header["WARC-Refers-To"], header["WARC-Payload-Digest"]))
+                    continue
+                payload = block.partition(b"\r\n\r\n")[2].decode()
+                assert header["WARC-Payload-Digest"] == digest(payload)
+                responses[header["WARC-Record-ID"]] = payload
+
+    htmls = [html or "" for _, _, html in rows]
+    assert sorted(responses.values()) == sorted(set(htmls)) and revisited
+    assert all(digest(responses[record]) == claimed for record, claimed in revisited)
+    assert sorted([*responses.values(), *(responses[r] for r, _ in revisited)]) == sorted(htmls)
 
 
 def test_archives_from_elsewhere_are_listed_and_checked(spark, tmp_path):
