@@ -1,9 +1,10 @@
 """Approximate largest inner products from a forest of hash prefixes.
 
-Each tree is a sorted array of long random-hyperplane hash strings, in which the strings that share
-a prefix lie side by side (Bawa, Condie and Ganesan, "LSH Forest", 2005). A query descends to its
-longest prefix match in every tree. Then all trees ascend together, from one branching to the next,
-until a vector as good as the k-th found would probably have turned up.
+The method is that of Bawa, Condie and Ganesan, "LSH Forest" (2005). `build_index` deals the vectors
+into shards, builds each shard's part of every tree once (`forest_shard`), and stores it. Searching
+moves only queries. Each descends to its longest prefix matches. Then all trees of all shards ascend
+together, pass by pass, until a vector as good as the k-th found anywhere would probably have turned
+up. So a shard without near neighbours is searched no further than the one that has them.
 """
 
 from __future__ import annotations
@@ -11,15 +12,29 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsieve.llm.arrays import changes, ranges
-from newsieve.llm.vector_grid import Grid, Vectors, is_finite, search_grid
+from newsieve.llm import copies
+from newsieve.llm.arrays import Ragged, changes, ranges
+from newsieve.llm.forest_shard import HASH_BITS, Forest, Queries, hash_strings
+from newsieve.llm.staging import scratch_tables, staged
+from newsieve.llm.vector_grid import MAX_TASKS, Grid, is_finite
+from newsieve.session import core_count
+from newsieve.sources import files
+from newsieve.sources.task_files import TaskFiles
 
-HASH_BITS = 48
+# A pass keeps at least this share of the prefix. Near the roots, where every bit doubles many
+# candidates, the steps are thus short enough for each pass to tell how far the next must go.
+KEPT_PER_PASS = 2 / 3
+
+_MATCHES = "query_id long, vec_id long, score double, depth long"
 
 
 @dataclass(frozen=True)
@@ -38,102 +53,178 @@ def nearest_neighbours(
     shape: ForestShape = ForestShape(),
     grid: Grid = Grid(),
 ) -> DataFrame:
-    """The `k` largest inner products found for each query, or all if there are fewer.
+    """`build_index`, in the shared folder, and `search_index` in one call."""
+    index = build_index(vectors, files.new_folder(vectors.sparkSession), shape, grid)
+    return search_index(index, queries, k)
+
 
-    Every vector is indexed. Scores are exact, in double precision; ties go to the smaller
-    ``vec_id``, and a query never finds its own id. Null, empty and zero vectors and those with null
-    or non-finite components take no part. Without vectors or queries the result is empty.
-    `search_grid` tells the columns, and what becomes of repeated and missing ids.
+def build_index(
+    vectors: DataFrame, folder: str, shape: ForestShape = ForestShape(), grid: Grid = Grid()
+) -> DataFrame:
+    """Write a file of trees per shard to a new folder, and return it as `read_index` does.
+
+    Every row of ``vec_id`` and ``embedding`` is indexed, except null, empty and zero vectors, those
+    with null or non-finite components, and those without an id. Shorter vectors are continued with
+    zeros. Repeated rows are separate candidates. Other columns are ignored.
     """
+    usable = copies.numbered(_with_id(vectors), "vec_id").where(_has_direction())
+    n_rows, width, radius = usable.select(
+        F.count("*"), F.max(F.size("embedding")), F.max(_norm())
+    ).first()
+    spark, folder = vectors.sparkSession, files.qualified(vectors.sparkSession, folder)
+    n_shards = max(math.ceil(n_rows / grid.shard_rows), core_count(spark))
+
+    def build(shard: pa.Table) -> pa.Table:
+        ids, matrix = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], width)
+        forest = Forest.build(ids, matrix, radius, shape.n_trees, shape.seed)
+        name = f"forests/{shard['shard'][0]}.npz"
+        with TaskFiles().create(f"{folder}/{name}") as stream:
+            size = stream.write(forest.to_bytes())
+        return pa.table({"shard": shard["shard"][:1], "path": [name], "size": [size]})
+
+    layout = {"n_shards": n_shards, "width": width or 0, "radius": radius or 0.0} | vars(shape)
+    layout = F.struct(*(F.lit(value).alias(name) for name, value in layout.items()))
+    shard = F.pmod(F.xxhash64("vec_id", "embedding", "copy"), F.lit(n_shards)).cast("int")
+    shards = _by_task(usable.withColumn("shard", shard), n_shards).groupBy("task", "shard")
+    built = shards.applyInArrow(build, "shard int, path string, size long")
+    staged(built.withColumn("layout", layout), f"{folder}/shards")
+    return read_index(spark, folder)
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A row per shard with the ``path`` and ``size`` of its file, and the index's ``layout``."""
+    path = F.concat(F.lit(f"{files.qualified(spark, folder)}/"), "path")
+    return spark.read.parquet(f"{folder}/shards").withColumn("path", path)
+
+
+def search_index(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    recall: float | None = None,
+    n_scored: Accumulator | None = None,
+) -> DataFrame:
+    """The `k` largest inner products found for each query, or all if there are fewer.
 
-    def has_direction(vector: Column) -> Column:
-        return is_finite(vector) & F.exists(vector, lambda x: x != 0)
-
-    def search(shard: Vectors, block: Vectors) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return Forest(shard, shape).search(block, k)
-
-    return search_grid(vectors, queries, has_direction, search, "double", k, grid)
-
-
-class Forest:
-    """The trees over one shard, laid end to end in one array. `n_scored` counts candidates."""
-
-    def __init__(self, vectors: Vectors, shape: ForestShape):
-        self._vectors, self._shape = vectors, shape
-        size = (shape.n_trees, vectors.matrix.shape[1] + 1, HASH_BITS)
-        self._planes = np.random.default_rng(shape.seed).standard_normal(size, np.float32)
-
-        # One more coordinate makes all vectors equally long, so that angles order inner products.
-        norms = np.linalg.norm(vectors.matrix, axis=1, keepdims=True)
-        self._radius = norms.max()
-        lift = np.sqrt(1 - (norms / self._radius) ** 2)
-        keys = self._hash(np.hstack([vectors.matrix / self._radius, lift]))
-        self._rows = np.empty(keys.shape, np.int32)
-        for tree, rows in zip(keys, self._rows):
-            rows[:] = np.argsort(tree)
-            tree[:] = tree[rows]
-        # A last key that belongs to no tree is the neighbour beyond both ends of the array.
-        self._keys, self._rows = np.append(keys, shape.n_trees << HASH_BITS), self._rows.ravel()
-        self.n_scored = 0
-
-    def search(self, queries: Vectors, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The best rows found and their scores, for each query in turn."""
-        norms = np.linalg.norm(queries.matrix, axis=1, keepdims=True)
-        keys = self._hash(np.hstack([queries.matrix / norms, np.zeros_like(norms)]))
-        for own_id, query, norm, key in zip(queries.ids, queries.matrix, norms[:, 0], keys.T):
-            rows, scores = np.empty(0, np.int32), np.empty(0)
-            for depth, met in self._ascend(key):
-                met = met[self._vectors.ids[met] != own_id]
-                self.n_scored += len(met)
-                new_scores = np.einsum("ij,j->i", self._vectors.matrix.take(met, axis=0), query)
-                rows, scores = _best(np.append(rows, met), np.append(scores, new_scores), k)
-                if len(rows) == k and self._is_enough(scores[-1] / norm / self._radius, depth):
-                    break
-            # Adding from left to right gives equal vectors the same score in every shard.
-            yield rows, np.cumsum(self._vectors.matrix[rows] * query, axis=1)[:, -1]
-
-    def _hash(self, points: np.ndarray) -> np.ndarray:
-        """One row of keys per tree: the tree's number, followed by each point's hash string."""
-        points = points.astype(np.float32)
-        keys = np.empty((len(self._planes), len(points)), np.int64)
-        spelled = np.zeros((len(points), 8), np.uint8)
-        for tree, planes in enumerate(self._planes):
-            sides = np.packbits(points @ planes > 0)
-            spelled[:, -HASH_BITS // 8 :] = sides.reshape(len(points), -1)
-            keys[tree] = spelled.view(">i8")[:, 0] + (tree << HASH_BITS)
-        return keys
-
-    def _ascend(self, key: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """From the longest prefix match up to the roots: a depth and the rows that complete it.
-
-        Depths at which no tree has a further row are passed in the same step.
-        """
-        low = high = np.searchsorted(self._keys, key)
-        depth, seen = self._longest_match(key, low, high), np.zeros(len(self._vectors.ids), bool)
-        while depth >= 0:
-            span = 1 << (HASH_BITS - depth)
-            first, end = np.searchsorted(self._keys, [key & -span, (key & -span) + span])
-            added = ranges(np.append(first, high), np.append(low - first, end - high))
-            low, high, met = first, end, self._rows[added]
-            met = np.sort(met[~seen[met]])
-            seen[met] = True
-            depth = self._longest_match(key, low, high)
-            yield depth + 1, met[changes(met)]
-
-    def _longest_match(self, key: np.ndarray, low: np.ndarray, high: np.ndarray) -> int:
-        """The longest prefix shared with a row outside the trees' ranges, or -1 if none is left."""
-        beside = self._keys.take([low - 1, high])
-        return max(HASH_BITS - int((beside ^ key).min()).bit_length(), -1)
-
-    def _is_enough(self, cosine: float, depth: int) -> bool:
-        """Whether a vector at this angle would by now have been met with the wanted chance."""
-        same_bit = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-        return 1 - (1 - same_bit**depth) ** self._shape.n_trees >= self._shape.recall
-
-
-def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(rows) > k:
-        contenders = ~(scores < np.partition(scores, -k)[-k])
-        rows, scores = rows[contenders], scores[contenders]
-    order = np.lexsort((rows, -scores))[:k]
-    return rows[order], scores[order]
+    Returns ``query_id``, ``rank``, ``vec_id`` and ``score``. Scores are exact, in double precision;
+    ties go to the smaller ``vec_id``, and a query never finds its own id. Queries take part as
+    vectors do in `build_index`, but of those that share an id only that with the smallest vector.
+    Without vectors or queries the result is empty. `recall` defaults to the index's own. `n_scored`
+    is told, at some cost, how many distinct candidates each query had in each pass.
+    """
+    if k < 1:
+        raise ValueError("k is at least 1")
+    spark = queries.sparkSession
+    results = [spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")]
+    (layout,) = index.select("layout").first() or (None,)
+    if layout is None:
+        return results[0]
+
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    kth_score = F.max(F.when(F.col("rank") == k, F.col("score")))
+    needed = _needed_depth(layout, layout.recall if recall is None else recall)
+    with scratch_tables(spark) as stage:
+        pending = stage(_hashed(queries, layout))
+        while not pending.isEmpty():
+            matches = _search_shards(index, pending, layout, k, n_scored)
+            found = stage(matches.withColumn("rank", rank).where(F.col("rank") <= k))
+            progress = found.groupBy("query_id").agg(
+                kth_score.alias("floor"), F.median("depth").alias("reached")
+            )
+            judged = pending.drop("floor").join(progress, "query_id", "left")
+            judged = judged.fillna({"floor": -math.inf}).where(F.col("depth") > needed)
+            higher = F.greatest(needed, F.floor(F.coalesce("reached", "depth") * KEPT_PER_PASS))
+            pending = stage(judged.withColumn("depth", higher).drop("reached"))
+            results.append(found.join(pending, "query_id", "left_anti").select(results[0].columns))
+        return staged(reduce(DataFrame.union, results))
+
+
+def _needed_depth(layout: Row, recall: float) -> Column:
+    """The longest prefix under which a vector that scores ``floor`` is met with that chance."""
+    cosine = F.col("floor") / F.col("norm") / layout.radius
+    same_bit = 1 - F.acos(F.greatest(F.least(cosine, F.lit(1 - 1e-9)), F.lit(1e-9 - 1))) / math.pi
+    per_tree = 1 - (1 - recall) ** (1 / layout.n_trees)
+    return F.least(F.floor(math.log(per_tree) / F.log(same_bit)), F.lit(HASH_BITS))
+
+
+def _hashed(queries: DataFrame, layout: Row) -> DataFrame:
+    """One query per id with its hash ``strings``, not yet ascended and without a ``floor``."""
+
+    @F.arrow_udf("binary")
+    def strings(vectors: pa.Array) -> pa.Array:
+        matrix = _matrix(vectors, layout.width)
+        matrix /= np.abs(matrix).max(axis=1, keepdims=True).clip(np.finfo(float).tiny)
+        hashed = hash_strings(np.pad(matrix, [(0, 0), (0, 1)]), layout.n_trees, layout.seed)
+        return Ragged(hashed.T.ravel(), np.arange(len(matrix) + 1) * layout.n_trees).to_bytes()
+
+    by_id = _with_id(queries).where(_has_direction()).groupBy(F.col("vec_id").alias("query_id"))
+    return by_id.agg(F.min("embedding").alias("embedding")).withColumns(
+        {
+            "norm": _norm(),
+            "strings": strings("embedding"),
+            "depth": F.lit(HASH_BITS).cast("long"),
+            "floor": F.lit(-math.inf),
+        }
+    )
+
+
+def _search_shards(
+    index: DataFrame, pending: DataFrame, layout: Row, k: int, n_scored: Accumulator | None
+) -> DataFrame:
+    """Each shard's best matches. A task loads a forest once, and its queries stream past it."""
+
+    def matches(forest: Forest, batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, depths, floors = (batch[name].to_numpy() for name in ("query_id", "depth", "floor"))
+        strings = Ragged.from_bytes(batch["strings"], np.int64).values.reshape(len(ids), -1).T
+        asked = Queries(ids, _matrix(batch["embedding"], layout.width), strings, depths, floors)
+        found = forest.search(asked, k)
+        if n_scored is not None:
+            n_scored.add(int(forest.count_candidates(strings, found.depths)))
+        columns = [ids[found.queries], found.ids, found.scores.copy(), found.depths[found.queries]]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score", "depth"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, loaded, forest = TaskFiles(), None, None
+        for batch in batches:
+            shards, is_query = batch["shard"].to_numpy(), np.asarray(batch["path"].is_null())
+            starts = np.flatnonzero(changes(shards) | changes(is_query)).tolist()
+            for start, end in pairwise([*starts, len(batch)]):
+                if not is_query[start]:
+                    path, size = batch["path"][start].as_py(), batch["size"][start].as_py()
+                    loaded, forest = shards[start], Forest.from_bytes(source.read(path, 0, size))
+                elif shards[start] == loaded:
+                    yield matches(forest, batch[start:end])
+
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(layout.n_shards - 1)))
+    asked = pending.drop("norm").withColumn("shard", every_shard)
+    rows = index.drop("layout").unionByName(asked, allowMissingColumns=True)
+    in_turn = _by_task(rows, layout.n_shards).sortWithinPartitions("shard", "query_id")
+    return in_turn.mapInArrow(search, _MATCHES)
+
+
+def _by_task(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Deal shards out in turn. By hash or merged by size, they would queue in few tasks."""
+    n_tasks = min(n_shards, MAX_TASKS)
+    return rows.withColumn("task", F.col("shard") % n_tasks).repartitionById(n_tasks, "task")
+
+
+def _with_id(frame: DataFrame) -> DataFrame:
+    rows = frame.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    return rows.where(F.col("vec_id").isNotNull())
+
+
+def _has_direction() -> Column:
+    return is_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
+
+
+def _norm() -> Column:
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    return F.sqrt(squares)
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Vectors as rows of doubles, cut or continued with zeros to `width`."""
+    rows = Ragged.from_lists(vectors)
+    matrix = np.zeros((len(rows), width))
+    matrix[np.arange(width) < rows.lengths[:, None]] = rows.values[ranges(0, rows.lengths) < width]
+    return matrix

@@ -6,7 +6,14 @@ import pytest
 from pyspark import TaskContext
 
 from newsieve.llm import vector_grid
-from newsieve.llm.prefix_forest import Forest, ForestShape, nearest_neighbours
+from newsieve.llm.forest_shard import HASH_BITS, Forest, Queries, hash_strings
+from newsieve.llm.prefix_forest import (
+    ForestShape,
+    build_index,
+    nearest_neighbours,
+    read_index,
+    search_index,
+)
 from newsieve.llm.threshold_search import SortedLists, exact_top_k
 from newsieve.llm.vector_grid import Grid, Vectors, is_finite, search_grid
 from newsieve.session import core_count
@@ -103,14 +110,40 @@ def test_forest_finds_nine_in_ten_neighbours_with_their_exact_scores(spark, spre
     assert np.allclose(*zip(*hits), rtol=1e-13)
 
 
-def test_forest_scores_few_rows_where_neighbours_are_near():
+def test_forest_scores_few_rows_where_neighbours_are_near(spark, out):
     rng = np.random.default_rng(3)
     matrix = np.repeat(rng.normal(size=(200, 32)), 25, axis=0) + rng.normal(0, 0.2, (5000, 32))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    forest = Forest(Vectors(np.arange(5000), matrix), ForestShape())
-    results = list(forest.search(Vectors(np.arange(0, 5000, 100), matrix[::100]), 10))
-    assert all((rows // 25 == 4 * number).all() for number, (rows, _) in enumerate(results))
-    assert forest.n_scored < 0.02 * 5000 * len(results)
+    frame = spark.createDataFrame(numbered(matrix), SCHEMA)
+    n_scored = spark.sparkContext.accumulator(0)
+    index, queries = build_index(frame, out), frame.where("vec_id % 100 = 0")
+    found = search_index(index, queries, 10, n_scored=n_scored).collect()
+    assert len(found) == 500 and all(row.vec_id // 25 == row.query_id // 25 for row in found)
+    assert n_scored.value < 0.02 * 5000 * 50
+
+
+def test_a_stored_index_is_searched_without_being_built_again(spark, out, monkeypatch):
+    rows = numbered(np.random.default_rng(5).normal(size=(300, 4)))
+    frame = spark.createDataFrame(rows, SCHEMA)
+    build_index(frame, out, grid=Grid(shard_rows=20))
+    monkeypatch.delattr(Forest, "build")
+    index, queries = read_index(spark, out), frame.where("vec_id % 10 = 0")
+    found = search_index(index, queries, 5, recall=1).collect()
+    assert [row[:3] for row in sorted(found)] == [row[:3] for row in by_hand.top_k(rows, 5)]
+
+
+def test_a_shard_finds_the_best_of_exactly_those_rows_that_share_a_prefix():
+    rng = np.random.default_rng(6)
+    matrix, asked = rng.normal(size=(3000, 8)), rng.normal(size=(200, 8))
+    forest = Forest.build(np.arange(3000), matrix, radius=10, n_trees=5, seed=1)
+    strings = hash_strings(np.pad(asked, [(0, 0), (0, 1)]), 5, 1)
+    wanted = rng.integers(0, 12, 200), np.full(200, -math.inf)
+    found = forest.search(Queries(np.arange(200), asked, strings, *wanted), 7)
+    for query, depth in enumerate(found.depths):
+        shares = (forest.strings ^ strings[:, [query]]) >> (HASH_BITS - depth) == 0
+        candidates = set(forest.ids[forest.rows[shares]]) - {query}
+        best = sorted(candidates, key=lambda row: -matrix[row] @ asked[query])[:7]
+        assert found.ids[found.queries == query].tolist() == best
 
 
 def test_forest_with_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
