@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given, with ``n_chars`` following any change of the
@@ -9,22 +9,30 @@ table gives an empty result.
 from __future__ import annotations
 
 import argparse
+import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsieve.llm import jaccard, language, pii, queries, substrings
-from newsieve.llm.staging import staged
-from newsieve.session import build_session
+from newsieve.llm import bpe, jaccard, language, packing, pii, queries, substrings
+from newsieve.llm.language import LanguageModel
+from newsieve.session import PROMPT_SHUFFLE_CLEANUP, build_session, unless_configured
 from newsieve.sources import files
+from newsieve.sources.runs import Run
+from newsieve.sources.tables import table_path
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn languages from the documents that name theirs, and drop what the model rejects.
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop what `model` rejects, or else a model learned from the documents that name a ``lang``.
 
-    Null and letterless texts go. Other nulls and repeated rows make no difference.
+    Null and letterless texts go. If there is no model and no document names its language, nothing
+    else does. A row is judged by its text alone, so other nulls and repeats make no difference.
     """
-    return language.drop_rejected(docs, language.fit_languages(docs))
+    named = docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None))
+    return language.drop_rejected(docs, model or language.fit_languages(named))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +59,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces in sequences of 1,024 tokens.
 
-    Every row is a document, whatever its id, and a null text is an empty one.
+    Every row is a document, whatever its id, and a null text is an empty one. Each piece has its
+    token ``ids`` and their checksum.
     """
-    return queries.packing_plan(docs)
+    pieces = packing.pack(docs, bpe.load_vocabulary())
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("doc_key")
 
 
 STAGES = [
@@ -65,11 +75,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result as a table named for it."""
-    folder, docs = files.output_folder(spark, out_dir), queries.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), f"{folder}/{name}.parquet")
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, model: LanguageModel | None = None
+) -> DataFrame:
+    """Apply the stages to ``documents`` and return the last one's pieces.
+
+    Each stage's result is written as a table named for it, and the padded token sequences, ready
+    for training, as ``sequences``. Started again in the same folder, a run skips what it has
+    finished, unless the documents, the tokenizer or the language `model` have changed.
+    """
+    inputs = {
+        "documents": files.fingerprint(spark, table_path(sf_dir, "documents")),
+        "tokenizer": hashlib.sha256(bpe.tokenizer_file().read_bytes()).hexdigest(),
+        "languages": model.digest() if model else "learned",
+    }
+    progress = Run.open(spark, files.output_folder(spark, out_dir), inputs)
+    docs = queries.read(spark, sf_dir, "documents")
+    with unless_configured(spark, PROMPT_SHUFFLE_CLEANUP):
+        for name, stage in STAGES:
+            options = {"model": model} if stage is keep_identified_languages else {}
+            docs = progress.stage(name, partial(stage, spark, docs, sf_dir, **options))
+        progress.stage("sequences", partial(packing.sequences, docs))
     return docs
 
 
@@ -77,9 +103,11 @@ def main() -> None:
     """Run the pipeline from the command line and show the first pieces."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder that holds documents.parquet")
-    parser.add_argument("out", help="new folder for the stages' tables")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data, arguments.out).show()
+    parser.add_argument("out", help="folder for the stages' tables; a stopped run goes on there")
+    parser.add_argument("--languages", help="folder of a saved language model")
+    arguments, spark = parser.parse_args(), build_session()
+    model = arguments.languages and LanguageModel.load(spark, arguments.languages)
+    run(spark, arguments.data, arguments.out, model).drop("ids").show()
 
 
 def _recounted(docs: DataFrame) -> DataFrame:

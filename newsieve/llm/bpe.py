@@ -27,10 +27,14 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CHUNK_BYTES = 2**22
 
 
+def tokenizer_file(path: str | None = None) -> Path:
+    """The given local file, or by default the 50k byte-level one in ``$TOKENIZER_DIR``."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+
+
 def load_vocabulary(path: str | None = None) -> Vocabulary:
-    """Read a local tokenizer file; by default the 50k byte-level one in ``$TOKENIZER_DIR``."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return Vocabulary.from_json(file.read_bytes())
+    """Read a `tokenizer_file`."""
+    return Vocabulary.from_json(tokenizer_file(path).read_bytes())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

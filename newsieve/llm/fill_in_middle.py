@@ -79,12 +79,12 @@ def transform(
 ) -> DataFrame:
     """Add ``n_units``, ``form``, ``prefix_chars``, ``middle_chars`` and the text as ``output``.
 
-    `indexed` comes from `index_boundaries`. Both cuts and the form are drawn from a hash of seed and
-    ``doc_id``, or of the text where the id is null, so retries and repeated rows agree. Equal cuts
-    give an empty middle. The form is 'psm' (prefix, suffix, middle), 'spm' (suffix first) or 'plain'.
-    Null and empty texts and those that spell a sentinel are always plain: the output is the text,
-    null as empty, and the two lengths are null. Other columns are kept unless they have the name of
-    a result. An empty table stays empty.
+    `indexed` comes from `index_boundaries`. Both cuts and the form are drawn from a hash of seed
+    and ``doc_id``, or of the text where the id is null, so retries and repeated rows agree. Equal
+    cuts give an empty middle. The form is 'psm' (prefix, suffix, middle), 'spm' (suffix first) or
+    'plain'. Null and empty texts and those that spell a sentinel are always plain: the output is
+    the text, null as empty, and the two lengths are null. Other columns are kept unless they have
+    the name of a result. An empty table stays empty.
     """
     return _transformed(indexed, F.col(INDEX), mix, sentinels)
 

@@ -7,18 +7,22 @@ when its likeliest language isn't likely enough.
 
 from __future__ import annotations
 
+import hashlib
+import io
 from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsieve.llm.arrays import Ragged, bounds_of
 from newsieve.llm.sampling import SampleBound, describe_rows, fit_on_sample
-from newsieve.llm.texts import broadcast_model, map_texts, slices, unpack
+from newsieve.llm.texts import broadcast_model, map_texts, slices, unpack, whole_text
+from newsieve.sources import files
+from newsieve.sources.store import current, new_version
 
 UNDETERMINED = "und"
 
@@ -32,6 +36,7 @@ BUCKET_BITS = 18
 DIMENSIONS = 16
 
 _FIELDS = ("lang_pred", "score", "rejected")
+_FILE = "language_model.npz"
 _GAP = 0
 _PASSAGE_SUBWORDS = (16, 2048)
 _MAX_CALIBRATION_PASSAGES = 4000
@@ -59,6 +64,24 @@ class LanguageModel:
     sharpness: float = 1.0
     half_trust: float = 1.0
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that was last saved in `folder`."""
+        stored = np.load(io.BytesIO(files.read_bytes(spark, f"{current(spark, folder)}/{_FILE}")))
+        plain = {name: stored[name].tolist() for name in ("languages", "sharpness", "half_trust")}
+        return cls(**{**stored, **plain})
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Replace the model in `folder`, so that it can judge corpora that name no languages."""
+        np.savez(packed := io.BytesIO(), **vars(self))
+        with new_version(spark, folder) as path:
+            files.write_bytes(spark, f"{path}/{_FILE}", packed.getvalue())
+
+    def digest(self) -> str:
+        """A hex digest of all that the model holds."""
+        fields = (np.array(value).tobytes() for value in vars(self).values())
+        return hashlib.sha256(b"".join(fields)).hexdigest()
+
     def evidence(self, texts: Ragged) -> np.ndarray:
         """The linear layer over the sum of each text's subword embeddings."""
         sums = np.zeros((len(texts), DIMENSIONS))
@@ -115,6 +138,7 @@ def identify_languages(
     a letter is ``und``, scores 0 and is rejected, and so is every text if the model had nothing to
     learn from. Of tied languages the first by name wins, repeated rows get the same answer, and an
     empty table stays empty. No other column is read; all are kept but those with a result's name.
+    A task needs up to 16 times the size of its longest text in memory.
     """
     prediction = _prediction(docs, model, min_confidence)
     return docs.withColumns(unpack(prediction, *_FIELDS))
@@ -123,7 +147,13 @@ def identify_languages(
 def drop_rejected(
     docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """Keep, unchanged, the rows that `identify_languages` doesn't reject."""
+    """Keep, unchanged, the rows that `identify_languages` doesn't reject.
+
+    A model that had nothing to learn from can't judge a language, so then only the texts that are
+    null or have no letter go.
+    """
+    if not model.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     return docs.where(~_prediction(docs, model, min_confidence)["rejected"])
 
 

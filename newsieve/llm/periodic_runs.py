@@ -67,9 +67,9 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule(), tiling: Tiling = Tilin
     repeat at its smallest period, that is long enough for `rule`, and that no neighbouring word
     extends. Runs may overlap or lie inside each other, and a period may be of any length.
 
-    Null, empty and blank texts have no runs. Every row stays and is judged by its own text, whatever
-    its id and however often it is repeated. Other columns are kept, but for an existing ``runs``.
-    An empty table stays empty.
+    Null, empty and blank texts have no runs. Every row stays and is judged by its own text,
+    whatever its id and however often it is repeated. Other columns are kept, but for an existing
+    ``runs``. An empty table stays empty.
     """
     tiles = _tiles(docs.select(*row_keys(), whole_text().alias("text")), rule, tiling)
     found = broadcast_if_small(staged(_stitch(_fragments(tiles, rule), rule)), 1 + F.size("runs"))

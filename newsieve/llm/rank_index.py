@@ -51,8 +51,8 @@ def fit_index(offsets: Ragged, max_error: int = MAX_ERROR) -> pa.Array:
     firsts, slopes = fitted[:, np.argsort(fitted[0])]
     bounds = np.searchsorted(firsts, offsets.bounds)
     ranks = firsts - np.repeat(offsets.bounds[:-1], np.diff(bounds))
-    fields = pa.StructArray.from_arrays([ranks, values[firsts], slopes], ["rank", "offset", "slope"])
-    segments = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), fields)
+    lines = pa.StructArray.from_arrays([ranks, values[firsts], slopes], ["rank", "offset", "slope"])
+    segments = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), lines)
     stored = Ragged(residuals, offsets.bounds).to_bytes()
     return pa.StructArray.from_arrays([segments, stored], ["segments", "residuals"])
 

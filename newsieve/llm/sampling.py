@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from newsieve.llm.texts import Model, row_keys, whole_text
-from newsieve.sources.tables import collect_at_most, small_frame
-
-MAX_CLASSES = 1000
+from newsieve.sources.tables import small_frame
 
 
 @dataclass(frozen=True)
@@ -22,7 +20,8 @@ class SampleBound:
     """The most documents and the most bytes of text that a learner gets, shared among classes.
 
     Texts are never cut. A class whose drawn texts each exceed its share of the bytes is taught by
-    the shortest of them alone, so that it isn't lost.
+    the shortest of them alone, so that it isn't lost. There may be any number of classes, but the
+    share of each shrinks with it: beyond `documents` classes, only the commonest are drawn from.
     """
 
     documents: int
@@ -70,14 +69,15 @@ def _draw(labelled: DataFrame, bound: SampleBound) -> list[tuple]:
     """Keys, label and place in the order of the rows that fit into their class's share."""
     label = F.col("label").cast("string").alias("label")
     rows = labelled.select("order_id", "text_key", label, "size").where("label IS NOT NULL")
-    classes = collect_at_most(rows.groupBy("label").count(), MAX_CLASSES, "the list of labels")
+    sizes = rows.groupBy("label").agg(F.count("*").alias("class_size"))
+    classes = sizes.orderBy(F.desc("class_size"), "label").limit(bound.documents).toArrow()
     if not len(classes):
         return []
 
     # A uniform number times the size of its class: every class has one row per unit of this.
-    class_size = F.map_from_arrays(*(F.lit(column.to_pylist()) for column in classes.columns))
+    sizes = small_frame(rows.sparkSession, "label string, class_size long", *classes.columns)
     uniform = F.xxhash64("order_id", "text_key") / 2.0**64 + 0.5
-    rows = rows.withColumn("turn", uniform * class_size[F.col("label")])
+    rows = rows.join(F.broadcast(sizes), "label").withColumn("turn", uniform * F.col("class_size"))
     near_front = rows.where(F.col("turn") <= bound.documents / len(classes)).distinct()
     candidates = near_front.orderBy("turn", "label").limit(bound.documents)
 

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from importlib import metadata
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +41,7 @@ class TokenizerFile:
 
         The default is the 50k byte-level file in ``$TOKENIZER_DIR``.
         """
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_TOKENIZER)
+        file = bpe.tokenizer_file(path)
         if file.suffix not in _LIBRARIES or file.stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{file} is no .json or .model file of up to {MAX_FILE_BYTES} bytes")
         return cls(_LIBRARIES[file.suffix], file.read_bytes())

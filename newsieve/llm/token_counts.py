@@ -84,8 +84,8 @@ def _with_count(contents: DataFrame, stored: DataFrame) -> DataFrame:
 def _encoded_once(texts: DataFrame, misses: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """A cache row for each miss.
 
-    Each task drops its own copies before the one shuffle of texts, which the join reuses. Few enough
-    misses are broadcast, and then no other text is shuffled at all.
+    Each task drops its own copies before the one shuffle of texts, which the join reuses. Few
+    enough misses are broadcast, and then no other text is shuffled at all.
     """
     distinct = texts.groupBy("content_digest").agg(F.first("text").alias("text"))
     misses = broadcast_if_small(misses, F.lit(_ENTRIES_PER_DIGEST))

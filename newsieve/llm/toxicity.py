@@ -88,7 +88,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null, empty and word-free texts get the score of the bias alone. Equal texts, as in repeated
     rows, get equal scores, and an empty table stays empty. Other columns may hold anything and are
-    kept, except that an existing ``score`` is replaced. Nothing is shuffled.
+    kept, except that an existing ``score`` is replaced. Nothing is shuffled, and a task needs up to
+    16 times the size of its longest text in memory.
     """
     shared = broadcast_model(docs.sparkSession, model)
     score = map_texts(lambda texts: pa.array(shared().probabilities(texts)), "double")

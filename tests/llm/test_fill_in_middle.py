@@ -72,10 +72,8 @@ def test_every_prediction_is_within_the_bound_and_every_lookup_exact(spark, rows
     indexed = index_boundaries(documents(spark, rows[170:208]), max_error)
     index, rank = F.col(INDEX), F.col("rank")
     ranks = F.explode(F.sequence(F.lit(0), rank_index.last_rank(index)))
-    found = indexed.withColumn("rank", ranks).select(
-        "doc_id", rank, rank_index.exact_offset(index, rank), rank_index.predicted_offset(index, rank)
-    )
-    found = sorted(found.collect())
+    offsets = rank_index.exact_offset(index, rank), rank_index.predicted_offset(index, rank)
+    found = sorted(indexed.withColumn("rank", ranks).select("doc_id", rank, *offsets).collect())
     assert [row[:3] for row in found] == [
         (doc_id, *boundary)
         for doc_id, text in rows[170:208]

@@ -2,9 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
+from newsieve.llm import language
+from newsieve.sources.store import read_table, versions
 from tests.llm.corpora import in_order, speech, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -30,7 +34,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass_untouched(spark, toke
     docs, pieces = run(spark, rows, tmp_path)
 
     names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
-    written = [spark.read.parquet(f"{tmp_path}/out/{name}.parquet") for name in names]
+    written = [read_table(spark, f"{tmp_path}/out/{name}") for name in names]
     assert [table.dtypes for table in written] == [docs.dtypes] * 4
     assert [table.count() - len(clean) for table in written] == [6, 3, 2, 2]
 
@@ -40,6 +44,55 @@ def test_every_stage_takes_effect_and_clean_documents_pass_untouched(spark, toke
     n_tokens = {doc_id: len(tokenizer.encode(text).ids) + 1 for doc_id, text in kept}
     assert dict(pieces.groupBy("doc_id").sum("length").collect()) == n_tokens
 
+    stored = read_table(spark, f"{tmp_path}/out/sequences").collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in stored}
+    tokens = {doc_id: [] for doc_id, _ in kept}
+    for piece in pieces.orderBy("start").collect():
+        tokens[piece.doc_id].extend(sequences[piece.sequence_id][piece.offset :][: piece.length])
+    assert tokens == {doc_id: [*tokenizer.encode(text).ids, 0] for doc_id, text in kept}
+
+
+def test_a_corpus_that_names_no_language_keeps_its_readable_documents(spark, tmp_path):
+    rng = random.Random(2)
+    texts = [speech(rng, "aa", 50), speech(rng, "cc", 50), "12 ?!", None]
+    docs = spark.createDataFrame([(*row, None, None, 0) for row in enumerate(texts)], SCHEMA)
+
+    def kept(docs, **options):
+        rows = corpus_pipeline.keep_identified_languages(spark, docs, "", **options).collect()
+        return sorted(row.doc_id for row in rows)
+
+    assert kept(docs) == kept(docs.drop("lang")) == [0, 1]
+    named = [(i, speech(rng, lang, 90), lang, None, 0) for i, lang in enumerate(["aa", "bb"] * 5)]
+    fitted = language.fit_languages(spark.createDataFrame(named, SCHEMA), language.Sgd(steps=500))
+    fitted.save(spark, str(tmp_path))
+    loaded = language.LanguageModel.load(spark, str(tmp_path))
+    assert loaded.digest() == fitted.digest() and kept(docs, model=loaded) == [0]
+
+
+def test_a_stopped_run_goes_on_and_new_input_starts_afresh(spark, tokenizer, tmp_path, monkeypatch):
+    calls = []
+
+    def noted(spark, docs, sf_dir):
+        calls.append("noted")
+        return docs
+
+    def fails_once(spark, docs, sf_dir):
+        calls.append("fails_once")
+        return docs.where("raise_error('power cut') IS NULL") if len(calls) == 2 else docs
+
+    stages = [("first", noted), ("second", fails_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(PySparkException, match="power cut"):
+        run(spark, [(1, "one", None, None, 3)], tmp_path)
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == 1
+    assert calls == ["noted", "fails_once", "fails_once"]
+
+    documents = f"{tmp_path}/documents.parquet"
+    spark.read.parquet(documents).write.mode("append").parquet(documents)
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == 2
+    assert list(versions(spark, f"{tmp_path}/out/sequences")) == [1, 2]
+
 
 @pytest.mark.parametrize("rows", [[], [(None,) * 5] * 2], ids=["empty", "nulls"])
 def test_each_stage_copes_with_a_table_that_has_no_text(spark, tokenizer_dir, rows):
