@@ -18,14 +18,14 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.llm import copies, jaccard_clusters
 from newsieve.llm.arrays import Ragged, bounds_of, changes
 from newsieve.llm.components import connected_components, with_extremes
 from newsieve.llm.exchange import count_fingerprints
-from newsieve.llm.jaccard_regions import RegionLimits, join_regions, replicate, split_large
+from newsieve.llm.jaccard_regions import RegionLimits, join_regions, split_large
 from newsieve.llm.staging import Stage, broadcast_if_small, scratch_tables, staged
 from newsieve.llm.texts import LAST_ID, row_keys, whole_text
 from newsieve.llm.words import Words, windows
@@ -53,13 +53,25 @@ def similarity_join(
     and blank texts have no shingles and no links. Repeated rows are copies like any others, and
     rows that only share an id are judged each by its own text. A null id counts as the largest, so
     ``component_id`` is null only where a whole component lacks ids. Other columns are ignored,
-    and an empty table gives no rows.
+    and an empty table gives no rows. A task needs up to 16 times its longest text in memory.
     """
-    smallest = F.col("component.order_id")
-    component_id = F.when(F.col("doc_id").isNotNull() | (smallest != LAST_ID), smallest)
-    return _components(docs, shingle_words, threshold, limits).select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), "n_links"
-    )
+    found = _components(docs, shingle_words, threshold, limits, count_links=True)
+    return found.select("doc_id", "n_shingles", _component_id(), "n_links")
+
+
+def duplicate_groups(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.75,
+    limits: RegionLimits = RegionLimits(),
+) -> DataFrame:
+    """Exactly the rows of `similarity_join`, but without ``n_links``.
+
+    To count the links of a large, loose cluster, such as filled-in forms, nearly all its pairs must
+    be compared. To find its components, only those that aren't connected yet.
+    """
+    found = _components(docs, shingle_words, threshold, limits, count_links=False)
+    return found.select("doc_id", "n_shingles", _component_id())
 
 
 def drop_near_duplicates(
@@ -73,7 +85,7 @@ def drop_near_duplicates(
     Of rows equal in id and text one stays. Otherwise texts without words are nobody's duplicates.
     """
     keys = ["order_id", "text_key"]
-    found = _components(docs, shingle_words, threshold, limits)
+    found = _components(docs, shingle_words, threshold, limits, count_links=False)
     linked = found.where(F.col("n_links") > 0)
     firsts = linked.groupBy("component").agg(F.min(F.struct(*keys)).alias("first"))
     dropped = linked.select(*keys).distinct().join(firsts.select("first.*"), keys, "left_anti")
@@ -99,9 +111,12 @@ def shingle_sets(texts: Ragged, shingle_words: int) -> Ragged:
 
 
 def _components(
-    docs: DataFrame, shingle_words: int, threshold: float, limits: RegionLimits
+    docs: DataFrame, shingle_words: int, threshold: float, limits: RegionLimits, count_links: bool
 ) -> DataFrame:
-    """Each row's keys with its ``n_shingles``, ``n_links`` and ``component``."""
+    """Each row's keys with its ``n_shingles``, ``n_links`` and ``component``.
+
+    Without `count_links`, ``n_links`` only tells whether there are any.
+    """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle has at least one word, and the threshold lies in (0, 1]")
     exact = Fraction(threshold).limit_denominator(10**6)
@@ -109,8 +124,9 @@ def _components(
     with scratch_tables(docs.sparkSession) as stage:
         profiles = stage(_profiles(docs, shingle_words, exact))
         sets = stage(_distinct_sets(profiles))
-        members = stage(_first_regions(sets, stage(_anchors(sets))))
-        found = stage(_join(members, sets, exact, limits, stage))
+        regions = stage(_first_regions(stage(_anchors(sets))))
+        candidates = stage(_with_shingles(sets.drop("rarest").join(regions, "tag"), profiles))
+        found = stage(_join(candidates, exact, limits, stage, count_links))
         roots = connected_components(found.select("node", "root"), stage)
         outcomes = stage(_outcomes(sets, found, roots, exact))
 
@@ -125,6 +141,12 @@ def _components(
         return staged(rows.withColumns(columns).drop("set_key"))
 
 
+def _component_id() -> Column:
+    smallest = F.col("component.order_id")
+    is_an_id = F.col("doc_id").isNotNull() | (smallest != LAST_ID)
+    return F.when(is_an_id, smallest).alias("component_id")
+
+
 def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """Each row's set size and the shingles that it shares with any other row, rarest first.
 
@@ -167,19 +189,27 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
         F.struct(F.min("order_id").alias("order_id"), "set_key").alias("node"),
         F.xxhash64("set_key").alias("tag"),
         F.count("*").alias("copies"),
-        *(F.first(name).alias(name) for name in ("n_shingles", "shared", "n_rarest")),
-    ).withColumn("n_shared", F.size("shared").cast("long"))
+        F.first("n_shingles").alias("n_shingles"),
+        F.first(F.size("shared").cast("long")).alias("n_shared"),
+        F.first(F.slice("shared", 1, F.col("n_rarest"))).alias("rarest"),
+    )
+
+
+def _with_shingles(sets: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``shared``. Copies are dropped before the one shuffle, which the join then reuses."""
+    shingles = profiles.groupBy("set_key").agg(F.first("shared").alias("shared"))
+    return sets.join(shingles, "set_key")
 
 
 def _anchors(sets: DataFrame) -> DataFrame:
     """For each set, the smallest tag among the holders of each of its rarest shingles."""
-    rarest = sets.select("tag", F.explode(F.slice("shared", 1, F.col("n_rarest"))).alias("shingle"))
+    rarest = sets.select("tag", F.explode("rarest").alias("shingle"))
     held_twice = with_extremes(rarest, "shingle", "tag").where(F.col("lowest") != F.col("highest"))
     return held_twice.groupBy("tag").agg(F.array_sort(F.collect_set("lowest")).alias("anchors"))
 
 
-def _first_regions(sets: DataFrame, anchors: DataFrame) -> DataFrame:
-    """A region for each anchor, merged with another if that is the first of most of its members.
+def _first_regions(anchors: DataFrame) -> DataFrame:
+    """Each tag's ``regions``. An anchor's region joins the one that most of its members list first.
 
     The regions of one group of near copies are much the same. Merged, they hold each set once.
     """
@@ -187,26 +217,28 @@ def _first_regions(sets: DataFrame, anchors: DataFrame) -> DataFrame:
     anchored = anchors.select("tag", home, F.explode("anchors").alias("anchor"))
     favourite = F.max_by("home", "count")
     region = F.when(2 * F.max("count") > F.sum("count"), favourite).otherwise(F.col("anchor"))
-    merged = anchored.groupBy("anchor", "home").count().groupBy("anchor").agg(region.alias("region"))
+    votes = anchored.groupBy("anchor", "home").count()
+    merged = votes.groupBy("anchor").agg(region.alias("region"))
     # The hint gives both sides a shuffle of their own, which lets Spark split a huge region.
     by_tag = anchored.join(merged.hint("rebalance"), "anchor").groupBy("tag")
-    listed = by_tag.agg(F.array_sort(F.collect_set("region")).alias("regions"))
-    nodes = sets.select("tag", "node", F.col("n_shared").alias("n_values")).join(listed, "tag")
-    return replicate(nodes, F.col("regions"), F.array().cast("array<long>"))
+    return by_tag.agg(F.array_sort(F.collect_set("region")).alias("regions"))
 
 
 def _join(
-    members: DataFrame, sets: DataFrame, threshold: Fraction, limits: RegionLimits, stage: Stage
+    sets: DataFrame, threshold: Fraction, limits: RegionLimits, stage: Stage, count_links: bool
 ) -> DataFrame:
     """Rows of ``node``, ``root`` and ``n_links`` from all regions and clusters."""
-    fitting, clusters = split_large(members, sets, threshold, limits.task_load, stage)
+    fitting, clusters = split_large(sets, threshold, limits.task_load, stage)
     if clusters is None:
-        return join_regions(fitting, sets, threshold, limits.leaf_size)
+        return join_regions(fitting, threshold, limits.leaf_size)
     clusters = stage(clusters)
-    cores = stage(jaccard_clusters.central_cores(clusters))
-    in_clusters = jaccard_clusters.count_links(clusters, cores, threshold, limits.task_load)
-    fitting = jaccard_clusters.with_core(fitting, cores)
-    return join_regions(fitting, sets, threshold, limits.leaf_size).unionByName(in_clusters)
+    if count_links:
+        cores = stage(jaccard_clusters.central_cores(clusters))
+        in_clusters = jaccard_clusters.count_links(clusters, cores, threshold, limits.task_load)
+        fitting = jaccard_clusters.with_core(fitting, cores)
+    else:
+        in_clusters = jaccard_clusters.connect(clusters, threshold, limits.task_load, stage)
+    return join_regions(fitting, threshold, limits.leaf_size).unionByName(in_clusters)
 
 
 def _outcomes(

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from newsieve.llm import jaccard_regions as regions
 from newsieve.llm import jaccard_space as space
 from newsieve.llm.arrays import Ragged
+from newsieve.llm.components import connected_components
+from newsieve.llm.staging import Stage
 
 _COLUMNS = ("region", "earlier", "node", "copies", "n_shingles", "n_shared", "difference")
 _NO_CORE = 0
@@ -55,10 +57,44 @@ def count_links(
     return _join_tiles(tiles, threshold).unionByName(within)
 
 
+def connect(clusters: DataFrame, threshold: Fraction, task_load: int, stage: Stage) -> DataFrame:
+    """`links_found` for enough pairs to connect whatever all links of the clusters connect.
+
+    Every slice first meets the cluster's hubs, the members nearest to its pivot, which have the
+    most links. What is connected after that is a core: more links inside it would change nothing.
+    """
+    members, n_hubs = _by_difference(clusters), max(task_load // (2 * regions.MEMBER_LOAD), 1)
+    first = stage(_join_tiles(_beside_hubs(members, n_hubs, task_load), threshold))
+    roots = connected_components(first.select("node", "root"), stage)
+
+    large = stage(roots.groupBy("root").count().where(F.col("count") >= n_hubs).select("root"))
+    cores = roots.join(large, "root").unionByName(large.withColumn("node", F.col("root")))
+    tiles = _tiles(with_core(members, cores.withColumn("core", F.xxhash64("root"))), task_load)
+    return first.unionByName(_join_tiles(tiles, threshold))
+
+
 def _by_difference(clusters: DataFrame) -> DataFrame:
     return clusters.select(*_COLUMNS, F.size("difference").alias("n_values"))
 
 
+def _beside_hubs(members: DataFrame, n_hubs: int, task_load: int) -> DataFrame:
+    """Make a region of each slice together with as many of its cluster's hubs as fill a slice."""
+    counts = members.groupBy("region").agg(regions.n_slices(task_load))
+    sliced = members.join(counts.hint("rebalance"), "region")
+    nearest_first = Window.partitionBy("region").orderBy("n_values", "node")
+    load = F.sum(F.col("n_values") + regions.MEMBER_LOAD).over(nearest_first)
+    hubs = (
+        sliced.withColumn("rank", F.row_number().over(nearest_first))
+        .where(F.col("rank") <= n_hubs)
+        .withColumn("load", load)
+        .where(2 * F.col("load") <= task_load)
+        .select(*sliced.columns, regions.each_slice().alias("slice"))
+        .where(F.col("slice") != regions.own_slice())
+    )
+    together = sliced.withColumn("slice", regions.own_slice()).unionByName(hubs)
+    return together.withColumn("region", F.xxhash64("region", "slice"))
+
+
 def _tiles(clusters: DataFrame, task_load: int) -> DataFrame:
     """Cut clusters into slices, and make a region of each two that aren't of the same core.
 

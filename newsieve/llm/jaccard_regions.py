@@ -1,9 +1,9 @@
 """Joining overlapping regions of sets: split by pivots across the cluster, then inside tasks.
 
-A member row places one set, its ``node``, in one ``region``. It holds no shingles, only their number
-as ``n_values``; they are fetched for the task that needs them. Its ``earlier`` column lists regions
+A member row places one set, its ``node``, in one ``region``. Its ``earlier`` column lists regions
 that also hold the set and take precedence, so a pair that meets in several regions is counted in
-only one of them.
+only one of them. Members are read from stored tables, and all bookkeeping goes by ``n_values``, the
+number of their shingles. The shingles themselves move only to the task that compares them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from newsieve.llm import jaccard_space as space
 from newsieve.llm.arrays import Ragged, bounds_of
 from newsieve.llm.staging import Stage
 
-MEMBER_COLUMNS = ("region", "earlier", "node", "n_values")
+SET_COLUMNS = ("node", "tag", "copies", "n_shingles", "n_shared", "shared")
 
 _NODE = "struct<order_id: long, set_key: binary>"
 _NODE_ORDER = [("node.order_id", "ascending"), ("node.set_key", "ascending")]
@@ -44,24 +44,24 @@ class RegionLimits:
     leaf_size: int = 4
 
 
-def replicate(nodes: DataFrame, regions: Column, earlier: Column) -> DataFrame:
-    """A member row for each of a node's `regions`, which all nodes must list in the same order."""
-    listed = nodes.withColumn("regions", regions).drop("region")
-    members = listed.select("*", F.posexplode("regions").alias("rank", "region"))
-    earlier = F.concat(earlier, F.slice("regions", 1, F.col("rank")))
-    return members.withColumn("earlier", earlier).select(*MEMBER_COLUMNS)
+def replicate(sets: DataFrame, earlier: Column) -> DataFrame:
+    """A member row for each of a set's ``regions``, which all sets must list in the same order."""
+    members = sets.select("*", F.posexplode("regions").alias("rank", "region"))
+    earlier = F.concat(earlier, F.slice("regions", 1, F.col("rank"))).alias("earlier")
+    return members.select("region", earlier, F.col("n_shared").alias("n_values"), *SET_COLUMNS)
 
 
 def split_large(
-    members: DataFrame, sets: DataFrame, threshold: Fraction, task_load: int, stage: Stage
+    sets: DataFrame, threshold: Fraction, task_load: int, stage: Stage
 ) -> tuple[DataFrame, DataFrame | None]:
     """Replace each region that is too large for a task by its cells, again and again.
 
-    Returns the members of the regions that fit, and those of the large ones that pivots can't
-    divide, if there may be any. Such a region is a single cluster. Its members have the columns of
-    `sets`, with their ``difference`` from its main pivot in place of their shingles.
+    `sets` is a stored table with the first ``regions`` of each. Returns the members of the regions
+    that fit, and those of the large ones that pivots can't divide, if there may be any. Such a
+    region is a single cluster, and its members have their ``difference`` from its main pivot for
+    shingles.
     """
-    fitting, clusters = [], []
+    members, fitting, clusters = replicate(sets, F.array().cast("array<long>")), [], []
     while True:
         sizes = members.groupBy("region").agg(F.count("*").alias("n_members"), n_slices(task_load))
         large = stage(sizes.where(F.col("n_slices") > 2))
@@ -70,26 +70,25 @@ def split_large(
             break
         fitting.append(members.join(large, "region", "left_anti"))
 
-        placed = stage(_place_in_cells(members.join(large, "region").join(sets, "node"), threshold))
+        placed = stage(_place_in_cells(members.join(large, "region"), threshold))
         divided = stage(_divided_regions(placed))
         clusters.append(placed.join(divided, "region", "left_anti").drop("n_slices", "slice"))
         if divided.isEmpty():
             break
-        members = _cells_as_regions(placed.join(divided, "region", "left_semi"))
+        cells = F.transform("cells", lambda cell: F.xxhash64("region", cell)).alias("regions")
+        routes = placed.join(divided, "region", "left_semi").select("node", "earlier", cells)
+        members = replicate(stage(routes.join(sets.drop("regions"), "node")), F.col("earlier"))
     return _union(fitting), _union(clusters) if clusters else None
 
 
-def join_regions(
-    members: DataFrame, sets: DataFrame, threshold: Fraction, leaf_size: int
-) -> DataFrame:
+def join_regions(members: DataFrame, threshold: Fraction, leaf_size: int) -> DataFrame:
     """Join regions that each fit into a task, and report `links_found` for them."""
 
     def join_region(region: pa.Table) -> pa.Table:
         region = region.sort_by("tag")
         return links_found(region, space.join(_sets(region), threshold, leaf_size))
 
-    filled = members.select(*MEMBER_COLUMNS).join(sets, "node")
-    return filled.groupBy("region").applyInArrow(join_region, FOUND)
+    return members.groupBy("region").applyInArrow(join_region, FOUND)
 
 
 def links_found(region: pa.Table, linked: np.ndarray) -> pa.Table:
@@ -173,11 +172,6 @@ def _divided_regions(placed: DataFrame) -> DataFrame:
     return shares.where(F.col("share") <= space.USEFUL_SPLIT).select("region")
 
 
-def _cells_as_regions(placed: DataFrame) -> DataFrame:
-    regions = F.transform("cells", lambda cell: F.xxhash64("region", cell))
-    return replicate(placed, regions, F.col("earlier"))
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

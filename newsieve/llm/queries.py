@@ -87,7 +87,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at 5-word shingles and a similarity of 0.75."""
-    return jaccard.similarity_join(read(spark, data_dir, "documents"))
+    return jaccard.duplicate_groups(read(spark, data_dir, "documents"))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +97,11 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return packing_plan(read(spark, data_dir, "documents"))
+    """Where each piece of each document lies in sequences of 1,024 tokens.
 
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """What `packing.pack` returns, with a checksum in place of the ids, which aren't shuffled."""
+    It is what `packing.pack` returns, with a checksum in place of the ids, which aren't shuffled.
+    """
+    docs = read(spark, data_dir, "documents")
     pieces = packing.cut_pieces(docs, bpe.load_vocabulary()).select(
         "doc_id", "doc_key", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
@@ -138,7 +137,7 @@ def loop_report(docs: DataFrame) -> DataFrame:
     collapsed = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
     ranked = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
     lines = F.transform(
-        "runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+        "runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])
     )
     return collapsed.withColumn("longest", F.array_min(ranked)["run"]).select(
         "doc_id",

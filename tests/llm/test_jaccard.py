@@ -8,7 +8,7 @@ from newsieve.llm import exchange, jaccard_clusters
 from newsieve.llm import jaccard_space as space
 from newsieve.llm.arrays import Ragged
 from newsieve.llm.components import connected_components
-from newsieve.llm.jaccard import drop_near_duplicates, similarity_join
+from newsieve.llm.jaccard import drop_near_duplicates, duplicate_groups, similarity_join
 from newsieve.llm.jaccard_regions import RegionLimits
 from newsieve.llm.staging import staged
 from tests.llm import by_hand
@@ -68,6 +68,43 @@ def test_a_cluster_too_large_for_a_task_has_a_core_and_a_fringe(spark, monkeypat
     assert 0 < tiled[0] < 6
 
 
+def filled_in_forms(n_forms, n_words, n_blanks):
+    rng = random.Random(7)
+    template = prose(rng, n_words, 10**9).split()
+    for number in range(n_forms):
+        blanks = rng.sample(range(n_words), n_blanks)
+        parts = (f"{number}-{at}" if at in blanks else word for at, word in enumerate(template))
+        yield number, " ".join(parts)
+
+
+def test_groups_alone_equal_brute_force_where_clusters_fall_apart(spark, rows):
+    rows = rows + [(10_000 + number, text) for number, text in filled_in_forms(150, 125, 3)]
+    found = duplicate_groups(documents(spark, rows), limits=RegionLimits(task_load=24_000))
+    expected = [row[:3] for row in by_hand.similarity_join(rows)]
+    assert 5 < len({row[2] for row in expected[-150:]}) < 140
+    assert in_order(found.collect()) == in_order(expected)
+
+
+def test_a_loose_cluster_of_twice_the_size_moves_about_twice_as_much(spark, monkeypatch):
+    join_tiles, moved = jaccard_clusters._join_tiles, []
+
+    def weighed(tiles, threshold):
+        moved[-1] += tiles.selectExpr("sum(size(difference))").first()[0] or 0
+        return join_tiles(tiles, threshold)
+
+    monkeypatch.setattr(jaccard_clusters, "_join_tiles", weighed)
+    for n_forms in (3000, 6000):
+        moved.append(0)
+        forms = list(filled_in_forms(n_forms, 300, 6))
+        groups = duplicate_groups(documents(spark, forms)).orderBy("doc_id").collect()
+        filled = np.array([["-" in word for word in text.split()] for _, text in forms])
+        intact = ~np.lib.stride_tricks.sliding_window_view(filled, 5, axis=1).any(axis=2)
+        common = intact.astype(np.float32) @ intact.T
+        roots = space.first_reachable(4 * common >= 3 * (2 * 296 - common))
+        assert [row.component_id for row in groups] == roots.tolist()
+    assert 0 < moved[1] < 2.3 * moved[0] and moved[1] < 6000 * 300 / 2
+
+
 def test_threshold_is_inclusive_and_long_texts_count_whole(spark):
     numbers = [str(n) for n in range(100_004)]
     rows = [(n, " ".join(numbers[: n + 4])) for n in (100_000, 75_000, 56_249)]

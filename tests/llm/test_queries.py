@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from newsieve.llm import queries, queries_sql
+from newsieve.llm import jaccard, queries, queries_sql
 from tests.llm import by_hand
 from tests.support import assert_matches_sql, assert_rows, read_rows, rows_of
 
@@ -63,7 +63,9 @@ def test_tokens_and_their_pieces(spark, tiny, tokenizer):
 
 
 def test_near_duplicate_groups(spark, tiny):
-    assert_rows(queries.near_duplicate_groups(spark, tiny), by_hand.similarity_join(texts(tiny)))
+    expected = list(by_hand.similarity_join(texts(tiny)))
+    assert_rows(queries.near_duplicate_groups(spark, tiny), [row[:3] for row in expected])
+    assert_rows(jaccard.similarity_join(queries.read(spark, tiny, "documents")), expected)
 
 
 def test_approximate_neighbours_reach_their_recall(spark, medium):
