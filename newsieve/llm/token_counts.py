@@ -18,7 +18,7 @@ from newsieve.llm.bpe import CHUNK_BYTES
 from newsieve.llm.staging import broadcast_if_small, scratch_tables, staged
 from newsieve.llm.texts import slices, whole_text
 from newsieve.llm.token_counters import TokenizerFile
-from newsieve.session import PROMPT_SHUFFLE_CLEANUP, shuffle_width, unless_configured
+from newsieve.session import shuffle_width
 from newsieve.sources.store import AppendTable
 
 CACHE_SCHEMA = "content_digest binary, tokenizer_digest string, n_tokens long"
@@ -45,10 +45,6 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
     """
     spark = docs.sparkSession
     cache, version = count_cache(spark, cache_dir), tokenizer.version
-
-    def stored() -> DataFrame:
-        return cache.read().where(F.col("tokenizer_digest") == version)
-
     texts = docs.select(
         "doc_id",
         whole_text().alias("text"),
@@ -61,24 +57,29 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     salted = rows.withColumn("salt", F.pmod(place, F.lit(shuffle_width(spark))))
     with scratch_tables(spark) as stage:
-        contents = salted.groupBy(*_KEY).agg(F.collect_set("salt").alias("salts"))
-        looked_up = stage(_with_count(contents, stored()))
-        hit = F.col("n_tokens").isNotNull()
-        hits, misses = looked_up.where(hit), looked_up.where(~hit).drop("n_tokens")
+        contents = stage(salted.groupBy(*_KEY).agg(F.collect_set("salt").alias("salts")))
+        stored = cache.read().where(F.col("tokenizer_digest") == version)
+        counts = stage(_looked_up(contents, stored))
+        misses = counts.where("NOT cache_hit").drop("n_tokens")
         if not misses.isEmpty():
-            with unless_configured(spark, PROMPT_SHUFFLE_CLEANUP):
-                cache.append(_encoded_once(texts, misses.select("content_digest"), tokenizer))
-        fresh = _with_count(misses, stored()).withColumn("cache_hit", F.lit(False))
-        counts = staged(hits.withColumn("cache_hit", F.lit(True)).unionByName(fresh))
+            fresh = stage(_encoded_once(texts, misses.select("content_digest"), tokenizer))
+            cache.append(fresh)
+            counts = counts.where("cache_hit").unionByName(misses.join(fresh, _KEY))
+        counts = staged(counts)
 
     counted = salted.join(counts.withColumn("salt", F.explode("salts")), [*_KEY, "salt"])
     return counted.select("doc_id", "n_bytes", "n_tokens", "cache_hit")
 
 
-def _with_count(contents: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``n_tokens``, null on a miss. Jobs that ran at once may each have stored a count."""
+def _looked_up(contents: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``cache_hit`` and ``n_tokens``. Jobs that ran at once may each have stored a count.
+
+    Few enough digests are broadcast, so that a large cache is only scanned and not shuffled.
+    """
+    wanted = broadcast_if_small(contents.select(*_KEY), F.lit(len(_KEY) * _ENTRIES_PER_DIGEST))
     once = stored.groupBy(*_KEY).agg(F.min("n_tokens").alias("n_tokens"))
-    return contents.join(once, _KEY, "left")
+    counts = contents.join(once.join(wanted, _KEY, "left_semi"), _KEY, "left")
+    return counts.withColumn("cache_hit", F.col("n_tokens").isNotNull())
 
 
 def _encoded_once(texts: DataFrame, misses: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
