@@ -40,7 +40,8 @@ def judge_records(records: DataFrame) -> DataFrame:
         .otherwise(without_carriage_return(record))
     )
     # Stored, the few bytes per file have a known size, by which Spark broadcasts or shuffles them.
-    rows = records.join(stored(_layouts(records)), "file").withColumn("record", text)
+    rows = records.join(stored(_layouts(records)), "file")
+    rows = rows.withColumns({"untrimmed": record, "record": text})
     rows = rows.where(refused | too_long | ((number > 0) & (record != "")))
     rows = rows.withColumn("fields", F.when(~refused & ~too_long, split_fields(record)))
 
@@ -60,7 +61,7 @@ def judge_records(records: DataFrame) -> DataFrame:
         F.xxhash64(*ORIGIN).alias("article_id"),
         *(F.when(kept, value).alias(name) for name, value in values.items()),
         "reason",
-        F.when(~kept, record).alias("raw"),
+        F.when(F.col("reason") == TORN, F.col("untrimmed")).when(~kept, record).alias("raw"),
     )
 
 

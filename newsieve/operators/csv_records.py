@@ -61,11 +61,11 @@ def judge_records(records: DataFrame) -> DataFrame:
     """The second half of `parse_files`, for rows of `accepted`, `record` and `too_long`."""
     raw, fields, accepted = F.col("raw"), F.col("fields"), F.col("accepted")
     is_line = accepted & ~F.col("too_long")
-    trimmed = F.when(is_line, csv_grammar.without_carriage_return(raw)).otherwise(raw)
+    record = F.col("record")
+    trimmed = F.when(is_line, csv_grammar.without_carriage_return(record)).otherwise(record)
     split = F.transform(csv_grammar.split_fields(raw), csv_grammar.unless_missing)
     lines = (
-        records.withColumnRenamed("record", "raw")
-        .withColumn("raw", trimmed)
+        records.withColumn("raw", trimmed)
         .where(~is_line | (raw != ""))
         .withColumn("fields", F.when(is_line, split))
     )
@@ -83,7 +83,9 @@ def judge_records(records: DataFrame) -> DataFrame:
     )
     typed = {name: values[name].try_cast(kind) for name, kind in FIELDS.items()}
     judged = lines.withColumns({**typed, "status": status}).drop("accepted", "too_long", "fields")
-    return judged.withColumn("raw", F.when(F.col("status").isin(*REFUSALS), raw))
+    # A torn record has no line end, so a last carriage return is part of its text.
+    refused = F.when(F.col("status") == TORN, record).when(F.col("status").isin(*REFUSALS), raw)
+    return judged.withColumn("raw", refused).drop("record")
 
 
 def kept_records(lines: DataFrame) -> DataFrame:

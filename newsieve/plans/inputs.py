@@ -31,15 +31,17 @@ def merged_corpus(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/merged_corpus", VERSIONED_SCHEMA, ["article_id"])
 
 
-def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_corpus(spark: SparkSession, data_dir: str, sizes: SplitSizes | None = None) -> DataFrame:
     """`label`, `article_id` and `combined` of every article.
 
     `data_dir` holds the two class tables, or is the output folder of a job that wrote `processed`,
-    `merged_corpus` or `corpus`. Processed articles may repeat an id, and have a `position`.
+    `merged_corpus` or `corpus`. Processed articles may repeat an id, and have a `position`. Those
+    that lie beyond the splits of the given `sizes` aren't read.
     """
     columns = [*ARTICLE_KEY, "combined"]
     if folder := _processed_folder(spark, data_dir):
-        return processed_corpus.read_processed(spark, folder).select(*columns, "position")
+        wanted = {} if sizes is None else {"last": sum(sizes)}
+        return processed_corpus.read_processed(spark, folder, **wanted).select(*columns, "position")
     if not files.exists(spark, table_path(data_dir, CLASS_TABLES[0])):
         if (merged := merged_corpus(spark, data_dir)).exists():
             return merged.read().select(*columns)

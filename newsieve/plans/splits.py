@@ -29,7 +29,7 @@ def class_split(
     The sizes follow the smaller class and the surplus is dropped. The result is written to
     `splits`, partitioned so that one split can be read alone.
     """
-    placed = splits.with_position_and_split(read_corpus(spark, data_dir), sizes)
+    placed = splits.with_position_and_split(read_corpus(spark, data_dir, sizes), sizes)
     rows = placed.select(*ARTICLE_KEY, "position", "split", "combined")
     kept = rows.where(F.col("split") != UNUSED)
     return replace_table(kept, f"{output_folder(spark, out_dir)}/splits", partition_by=["split"])
@@ -46,7 +46,7 @@ def fixed_size_split(
     A class that is too small fills the splits in that order. Every split that falls short is
     logged and listed in `shortfalls`.
     """
-    keys = read_corpus(spark, data_dir).select(*ARTICLE_KEY)
+    keys = read_corpus(spark, data_dir).drop("combined")
     short = splits.shortfalls(sizes, splits.class_sizes(keys))
     for shortfall in short:
         _log.warning("label %d: %s should have %d articles but has %d", *shortfall)

@@ -64,7 +64,7 @@ def assert_imported(spark, out, files):
     for (*file, _, reason), text in texts.items():
         content = files[tuple(file)]
         assert text == content if reason == "wrong_header" else f"\n{text}" in content
-        assert reason != "torn" or content.removesuffix("\r").endswith(text)
+        assert reason != "torn" or content.endswith(text)
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +78,7 @@ def files():
     return files | {
         ("genuine", "genuine.csv"): (
             '\ufeff"title",text\r\na 5" disk,b\r\n"x\r\ny",z\r\nA,one, two, three\r\n\r\n'
-            'title,text\r\n"said" so,"' + 'line ""x""\r\n\n' * 300 + '"\r\nlast,"never closed'
+            'title,text\r\n"said" so,"' + 'line ""x""\r\n\n' * 300 + '"\r\nlast,"never closed\r'
         ),
         ("fake", "fake/deep/other.csv"): "title,body\na,b\n",
         ("fake", "fake/header.csv"): "text,title",

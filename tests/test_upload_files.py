@@ -20,6 +20,7 @@ from newsieve.operators.training import Recipe
 from newsieve.operators.upload_files import parse_listed
 from newsieve.plans import intake, intake_sql, training
 from newsieve.plans.inputs import read_split
+from newsieve.plans.splits import class_split
 from newsieve.sources import csv_files, files, processed_corpus
 from newsieve.sources.store import AppendTable
 from newsieve.streaming.uploads import stream_prepare_uploads
@@ -147,6 +148,8 @@ def test_a_fixed_split_reads_only_its_own_positions_and_training_parses_them_onc
     sizes, splits = SplitSizes(12, 5, 3), ["train"] * 12 + ["dev"] * 5 + ["test"] * 3
     expected = [(*row, splits[row[1] - 1]) for row in prepared if row[1] <= 20]
     assert_rows(read_split(spark, out, sizes), expected)
+    drawn = class_split(spark, out, sizes=sizes)
+    assert_rows(drawn.select("label", "position", "article_id", "combined", "split"), expected)
     dev = processed_corpus.read_processed(spark, f"{out}/processed", first=13, last=17)
     assert_rows(dev, [row[:-1] for row in expected if row[-1] == "dev"])
     with pytest.raises(PythonException, match="has been changed"):

@@ -81,6 +81,15 @@ def test_four_trained_models_are_compared_as_their_trainings_scored(spark, tiny,
         scoring.compare_models(spark, tiny, model_dirs=folders)
 
 
+@pytest.mark.slow
+def test_fully_trained_models_reach_their_accuracy_when_reloaded(spark, medium):
+    report = workflows.compare_trained_models(spark, medium).collect()
+    for name, floor in {"logistic": 0.7, "cnn": 0.6, "rnn": 0.6, "head": 0.8}.items():
+        held_out = [row for row in report if row.model == name and row.split != "train"]
+        n_right, n_rows = sum(row.tp + row.tn for row in held_out), sum(row.n for row in held_out)
+        assert len(held_out) == 2 and n_right >= floor * n_rows
+
+
 def test_retraining_learns_from_the_merged_corpus(spark, make_data, tiny, out):
     _, merged = run_sql(corpus_sql.MERGED_CORPUS, tiny)
     tables = {
