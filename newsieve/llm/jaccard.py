@@ -26,7 +26,8 @@ from newsieve.llm.arrays import Ragged, bounds_of, changes
 from newsieve.llm.components import connected_components, with_extremes
 from newsieve.llm.exchange import count_fingerprints
 from newsieve.llm.jaccard_regions import RegionLimits, join_regions, split_large
-from newsieve.llm.staging import Stage, broadcast_if_small, scratch_tables, staged
+from newsieve.llm.screening import join_decisions
+from newsieve.llm.staging import Stage, scratch_tables, staged
 from newsieve.llm.texts import LAST_ID, row_keys, whole_text
 from newsieve.llm.words import Words, windows
 
@@ -93,8 +94,7 @@ def drop_near_duplicates(
     rows = docs.select(F.struct("*").alias("row"), *row_keys())
     single, others = copies.split_by_id(rows, "order_id")
     listed_once = single.union(others.dropDuplicates(keys))
-    dropped = broadcast_if_small(staged(dropped), F.lit(1))
-    return listed_once.join(dropped, keys, "left_anti").select("row.*")
+    return join_decisions(listed_once, staged(dropped), keys, "left_anti", F.lit(1)).select("row.*")
 
 
 def shingle_sets(texts: Ragged, shingle_words: int) -> Ragged:

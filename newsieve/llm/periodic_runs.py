@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from newsieve.llm.arrays import Ragged, bounds_of, ranges, runs
 from newsieve.llm.run_tiles import Octave, solve_tiles
-from newsieve.llm.staging import broadcast_if_small, staged
+from newsieve.llm.screening import join_decisions
+from newsieve.llm.staging import staged
 from newsieve.llm.texts import row_keys, slices, whole_text
 from newsieve.llm.words import Words
 from newsieve.session import shuffle_width
@@ -72,9 +73,9 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule(), tiling: Tiling = Tilin
     ``runs``. An empty table stays empty.
     """
     tiles = _tiles(docs.select(*row_keys(), whole_text().alias("text")), rule, tiling)
-    found = broadcast_if_small(staged(_stitch(_fragments(tiles, rule), rule)), 1 + F.size("runs"))
+    found = staged(_stitch(_fragments(tiles, rule), rule))
     rows = docs.drop("runs").select(F.struct("*").alias("row"), *row_keys())
-    return rows.join(found, _KEYS, "left").select(
+    return join_decisions(rows, found, _KEYS, "left", 1 + F.size("runs")).select(
         "row.*", F.coalesce("runs", F.array()).alias("runs")
     )
 

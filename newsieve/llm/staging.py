@@ -27,10 +27,15 @@ def staged(frame: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def fits_broadcast(table: DataFrame, entries_of_row: Column) -> bool:
+    """Whether a stored table has few enough entries to be broadcast."""
+    (n_entries,) = table.select(F.sum(entries_of_row)).first()
+    return (n_entries or 0) <= MAX_BROADCAST_ENTRIES
+
+
 def broadcast_if_small(table: DataFrame, entries_of_row: Column) -> DataFrame:
     """Mark a stored table for broadcast if it has few enough entries. Else its join shuffles."""
-    (n_entries,) = table.select(F.sum(entries_of_row)).first()
-    return F.broadcast(table) if (n_entries or 0) <= MAX_BROADCAST_ENTRIES else table
+    return F.broadcast(table) if fits_broadcast(table, entries_of_row) else table
 
 
 @contextmanager

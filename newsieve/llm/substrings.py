@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from newsieve.llm import copies
 from newsieve.llm.arrays import Ragged, bounds_of, changes, ranges, runs
 from newsieve.llm.exchange import BLOCK_BYTES, Inquiry, count_fingerprints, exchange
-from newsieve.llm.staging import Stage, broadcast_if_small, scratch_tables, staged
+from newsieve.llm.screening import join_decisions
+from newsieve.llm.staging import Stage, scratch_tables, staged
 from newsieve.llm.texts import row_keys, slices, whole_text
 from newsieve.llm.words import Words, windows
 
@@ -95,8 +96,7 @@ def _cut_rows(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     # Marked as it is, the function isn't run a second time for a filter on its result.
     cut = F.arrow_udf(_cut_texts, "text string, n_words long, n_removed long").asNondeterministic()
     rows = docs.select(F.struct("*").alias("row"), *row_keys())
-    cuts = broadcast_if_small(cuts, 1 + F.size("cuts"))
-    joined = rows.join(cuts, ["order_id", "text_key"], "left")
+    joined = join_decisions(rows, cuts, ["order_id", "text_key"], "left", 1 + F.size("cuts"))
     result = joined.withColumn("cut", cut(whole_text("row.text"), F.coalesce("cuts", F.array())))
     row = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
     return result.select(row.alias("row"), "cut.n_words", "cut.n_removed")
