@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsieve.llm.bpe import CHUNK_BYTES
+from newsieve.llm.screening import screen
 from newsieve.llm.staging import broadcast_if_small, scratch_tables, staged
 from newsieve.llm.texts import slices, whole_text
 from newsieve.llm.token_counters import TokenizerFile
@@ -85,10 +86,11 @@ def _looked_up(contents: DataFrame, stored: DataFrame) -> DataFrame:
 def _encoded_once(texts: DataFrame, misses: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """A cache row for each miss.
 
-    Each task drops its own copies before the one shuffle of texts, which the join reuses. Few
-    enough misses are broadcast, and then no other text is shuffled at all.
+    Each task screens out its hits and drops its own copies before the one shuffle of texts, which
+    the join reuses. Few enough misses are broadcast, and then no other text is shuffled at all.
     """
-    distinct = texts.groupBy("content_digest").agg(F.first("text").alias("text"))
+    likely, _ = screen(texts, misses, ["content_digest"])
+    distinct = likely.groupBy("content_digest").agg(F.first("text").alias("text"))
     misses = broadcast_if_small(misses, F.lit(_ENTRIES_PER_DIGEST))
     return distinct.join(misses, "content_digest", "left_semi").select(
         "content_digest",
