@@ -24,7 +24,7 @@ from newsieve.operators.terms import fit_count_vocabulary, vocabulary_terms
 from newsieve.operators.word_counts import with_counts
 from newsieve.plans.inputs import read_split, read_vectors, train_texts
 from newsieve.plans.training import score_columns
-from newsieve.session import spread
+from newsieve.session import SMALL_BATCHES, spread, unless_configured
 from newsieve.sources.files import checkpoint, output_folder
 from newsieve.sources.store import replace_table
 from newsieve.sources.tables import read_input, small_frame
@@ -164,6 +164,7 @@ def _convergence_table(spark: SparkSession, fit: Fit) -> DataFrame:
 
 
 def _write_scores_and_metrics(scored: DataFrame, out_dir: str) -> DataFrame:
-    scores = replace_table(scored.select(*score_columns(scored), "z"), f"{out_dir}/scores")
+    with unless_configured(scored.sparkSession, SMALL_BATCHES):
+        scores = replace_table(scored.select(*score_columns(scored), "z"), f"{out_dir}/scores")
     replace_table(evaluate_splits(scores), f"{out_dir}/metrics")
     return scores.drop("z")

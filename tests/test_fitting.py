@@ -6,10 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from newsieve.models.pooled import PooledModel
 from newsieve.models.trigram import TrigramModel
 from newsieve.models.word_count import WordCountModel
+from newsieve.operators import newton
 from newsieve.operators.corpus import with_text
 from newsieve.operators.newton import fit_logistic
 from newsieve.plans import end_to_end, fitting
@@ -61,6 +63,21 @@ def test_badly_scaled_features_still_converge_and_a_cut_short_fit_says_so(spark)
     assert not fit_logistic(train, 6, max_passes=2)[0].converged
 
 
+def test_a_fit_holds_only_a_few_megabytes_of_wide_rows_at_once(spark, monkeypatch):
+    to_matrix = newton.to_matrix
+
+    def bounded(lists, width):
+        assert lists.nbytes < 5 * 2**20
+        return to_matrix(lists, width)
+
+    monkeypatch.setattr(newton, "to_matrix", bounded)
+    label = (F.col("id") % 2).cast("int")
+    features = F.array_repeat(label.cast("float"), 768).alias("features")
+    train = spark.range(0, 4_000, 1, 1).select(label.alias("label"), features)
+    assert fit_logistic(train, 768, max_passes=1)[0].n_rows == 4_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_a_reloaded_model_scores_as_before(spark, tiny):
     held_out = by_hand.with_text(tiny, "dev", "test")
     logits = WordCountProblem.of(tiny).logits([a.text for a in held_out])
