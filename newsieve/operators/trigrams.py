@@ -2,26 +2,49 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsieve.constants import ARTICLE_KEY, TRAIN
 from newsieve.functions.text import distinct_trigrams, tokenize
 from newsieve.session import shuffle_width
+from newsieve.sources.files import checkpoint
+
+# About this many articles show which trigrams are common, and how many trigrams there are in all.
+PROBED_ARTICLES = 2_048
+COMMON_TRIGRAMS = 4_096
+
+# A task sorts about this many trigrams, which fit in its memory.
+TASK_TRIGRAMS = 2**20
 
 
 def known_trigrams(articles: DataFrame) -> DataFrame:
     """Each article's distinct trigrams that occur in train, with `n_train_articles`.
 
-    A stock phrase can occur in a large share of all articles, and a plain join would bring them
-    all to one task. So every trigram is salted by article: it is counted and joined per salt, and
-    only its few partial counts ever meet.
+    Trigrams are shuffled once and counted where they meet. A stock phrase can occur in a large
+    share of all articles, so the commonest are counted beforehand and stay spread by article.
+    Picking those from a few articles only balances the work: results don't depend on it.
     """
-    salt = F.pmod(F.xxhash64("article_id"), F.lit(shuffle_width(articles.sparkSession)))
-    present = articles.withColumns({"tokens": tokenize(), "salt": salt}).select(
-        *ARTICLE_KEY, F.explode(distinct_trigrams("tokens")).alias("trigram"), "split", "salt"
+    stride = max(articles.count() // PROBED_ARTICLES, 1)
+    probes = checkpoint(_present(articles.where(F.xxhash64(*ARTICLE_KEY) % stride == 0)))
+    n_tasks = math.ceil(stride * probes.count() / TASK_TRIGRAMS)
+    common = probes.groupBy("trigram").count().sort(F.desc("count"), "trigram")
+
+    present, in_train = _present(articles), F.count_if(F.col("split") == TRAIN)
+    stock = present.join(F.broadcast(common.limit(COMMON_TRIGRAMS)), "trigram", "semi")
+    counts = checkpoint(stock.groupBy("trigram").agg(in_train.alias("counted")))
+    placed = (
+        present.join(F.broadcast(counts), "trigram", "left")
+        .withColumn("salt", F.when(F.col("counted").isNotNull(), F.col("article_id")))
+        .repartition(max(n_tasks, shuffle_width(articles.sparkSession)), "trigram", "salt")
     )
-    in_train = F.sum(F.count_if(F.col("split") == TRAIN)).over(Window.partitionBy("trigram"))
-    counts = present.groupBy("trigram", "salt").agg(in_train.alias("n_train_articles"))
-    known = present.join(counts.where(F.col("n_train_articles") > 0), ["trigram", "salt"])
-    return known.select(*ARTICLE_KEY, "trigram", "split", "n_train_articles")
+    n_train = F.coalesce("counted", in_train.over(Window.partitionBy("trigram", "salt")))
+    known = placed.select(*ARTICLE_KEY, "trigram", "split", n_train.alias("n_train_articles"))
+    return known.where(F.col("n_train_articles") > 0)
+
+
+def _present(articles: DataFrame) -> DataFrame:
+    trigram = F.explode(distinct_trigrams("tokens")).alias("trigram")
+    return articles.withColumn("tokens", tokenize()).select(*ARTICLE_KEY, trigram, "split")

@@ -53,6 +53,10 @@ def test_no_window_sorts_the_rows_of_a_whole_group(spark, tiny, plan_of, job):
     assert "SinglePartition" not in plan
 
 
+def test_trigrams_are_shuffled_once(spark, tiny, plan_of):
+    assert plan_of(words.trigram_presence(spark, tiny)).count("hashpartitioning(trigram") == 1
+
+
 def test_instalments_cover_a_table_and_their_bounds_reach_the_scan(spark, small, plan_of):
     feed = read_input(spark, small, "article_feed")
     instalments = in_arrival_order(feed, "received_at", 3)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsieve.functions.text import tokenize
-from newsieve.operators import sketches, subwords
+from newsieve.operators import sketches, subwords, trigrams
 from newsieve.operators.terms import fit_sequence_vocabulary
 from newsieve.operators.trigrams import known_trigrams
 from newsieve.operators.word_vectors import learn_vectors
@@ -81,6 +81,23 @@ def test_a_trigram_of_any_length_in_every_article_is_spread_over_tasks(spark):
     assert len({row.task for row in rows}) > 2
 
 
+@pytest.mark.parametrize("n_common", [0, 5, 1_000])
+def test_trigram_counts_do_not_depend_on_which_are_taken_for_common(spark, monkeypatch, n_common):
+    monkeypatch.setattr(trigrams, "COMMON_TRIGRAMS", n_common)
+    monkeypatch.setattr(trigrams, "PROBED_ARTICLES", 20)
+    rng, rows, present = random.Random(2), [], []
+    for article_id in [*range(60), 3, None]:
+        split = rng.choice(["train", "dev"])
+        tokens = rng.choices(["aa", "bb", "cc", split], k=rng.randrange(12))
+        rows.append((1, article_id, split, " ".join(tokens)))
+        runs = set(map(" ".join, zip(tokens, tokens[1:], tokens[2:])))
+        present += [(1, article_id, run, split) for run in runs]
+    in_train = Counter(run for _, _, run, split in present if split == "train")
+    schema = "label int, article_id bigint, split string, combined string"
+    found = Counter(rows_of(known_trigrams(small_frame(spark, schema, *zip(*rows)))))
+    assert found == Counter((*row, in_train[row[2]]) for row in present if in_train[row[2]])
+
+
 def assert_near_top(estimates, counts):
     error = 0.0001 * counts.total()
     assert len(estimates) == min(100, len(counts))
