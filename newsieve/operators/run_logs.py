@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,15 @@ from pyspark.sql import functions as F
 from newsieve.constants import BATCH_SIZE, DEV, TRAIN
 from newsieve.functions.decisions import is_finite, is_right, loss_from_score
 from newsieve.operators.ranking import quantile_bounds, with_range_slice, with_running_totals
+from newsieve.session import core_count
 
 TRAINING = ("run_id", "model")
 TRAINING_SPLIT = (*TRAINING, "split")
 
+# A score log is dealt into lanes of about this many entries, and a task holds one lane in memory.
+LANE = "_lane"
+LANE_ENTRIES = 2**19
+
 METRICS_SCHEMA = (
     "run_id bigint, model string, stage string, epoch int, split string, metric string, "
     "value double"
@@ -25,14 +31,21 @@ def complete_entries(score_log: DataFrame) -> DataFrame:
     return score_log.where(F.col("label").isNotNull() & F.col("score").isNotNull())
 
 
+def lane_count(score_log: DataFrame) -> int:
+    """How many tasks it takes to keep all cores busy and each task's share of a log bounded."""
+    return max(core_count(score_log.sparkSession), math.ceil(score_log.count() / LANE_ENTRIES))
+
+
 def logged_scores(score_log: DataFrame, *columns: str) -> DataFrame:
     """Each entry that has a label and a score, once, with its `loss` and the named columns.
 
-    Repeats of an id are exact copies, so a plain `distinct` removes them, first inside each task.
-    Only the named columns go through that shuffle.
+    Repeats of an id are exact copies, so a plain `distinct` removes them, lane by lane. Only the
+    named columns go through that shuffle. They may include `LANE`, which partitions the result.
     """
-    entries = complete_entries(score_log).select("score_id", *columns, "label", "score")
-    return entries.distinct().withColumn("loss", loss_from_score())
+    n_lanes, kept = lane_count(score_log), ["score_id", *columns, "label", "score"]
+    entries = complete_entries(score_log).withColumn(LANE, F.pmod(F.hash("score_id"), n_lanes))
+    dealt = entries.select(*dict.fromkeys([*kept, LANE])).repartitionById(n_lanes, LANE)
+    return dealt.distinct().select(kept).withColumn("loss", loss_from_score())
 
 
 def losses_by_batch(

@@ -15,7 +15,7 @@ from newsieve.constants import DEV, TEST
 from newsieve.functions.decisions import is_positive, is_right, says_positive
 from newsieve.operators import comparisons, metrics, run_logs, thresholds
 from newsieve.operators.ranking import quantile_bounds
-from newsieve.operators.run_logs import TRAINING, TRAINING_SPLIT, logged_scores
+from newsieve.operators.run_logs import LANE, TRAINING, TRAINING_SPLIT, logged_scores
 from newsieve.plans.inputs import read_articles
 from newsieve.sources.files import output_folder
 from newsieve.sources.store import UpsertTable, replace_table
@@ -65,8 +65,9 @@ def confusion_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact area under the ROC curve per run, model and split."""
-    bounds = quantile_bounds(read_input(spark, data_dir, "score_log"), "score")
-    return thresholds.area_under_roc(_scores(spark, data_dir), TRAINING_SPLIT, bounds)
+    log, scores = read_input(spark, data_dir, "score_log"), _scores(spark, data_dir, extra=[LANE])
+    bounds, n_tasks = quantile_bounds(log, "score"), run_logs.lane_count(log)
+    return thresholds.area_under_roc(scores, TRAINING_SPLIT, bounds, n_tasks, [LANE])
 
 
 def best_threshold_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Run reports: hand-computed cases, approximate thresholds, and publishing again."""
 
 import math
+import re
 from collections import defaultdict
 
 import pytest
 
+from newsieve.operators import run_logs
 from newsieve.plans import run_reports
 from tests.awkward_rows import NAN
 from tests.support import assert_rows, read_rows, rows_of
@@ -63,3 +65,17 @@ def test_publishing_a_run_again_replaces_its_rows_and_no_others(spark, make_data
         (2, "cnn", "final", 0, "dev", "loss", 0.0),
     ]
     assert_rows(run_reports.publish_runs(spark, second, out, [1]), expected)
+
+
+def test_every_shuffle_of_the_area_under_roc_grows_with_the_log(
+    spark, make_data, monkeypatch, capsys
+):
+    monkeypatch.setattr(run_logs, "LANE_ENTRIES", 10)
+    monkeypatch.setattr(run_logs, "core_count", lambda spark: 1)
+    positives, negatives = [i % 7 / 7 for i in range(40)], [i % 5 / 7 for i in range(45)]
+    entries = score_log(*((1, s) for s in positives), *((0, s) for s in negatives))
+    result = run_reports.roc_auc(spark, make_data(score_log=entries * 2))
+    result.explain()
+    assert re.findall(r"Exchange .*, (\d+)\), ", capsys.readouterr().out) == ["17"] * 3
+    wins = sum((p > n) + (p == n) / 2 for p in positives for n in negatives)
+    assert_rows(result, [(1, "cnn", "dev", 40, 45, wins / (40 * 45))])
