@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
@@ -38,20 +38,26 @@ class TrigramModel:
 
     description = Description("trigram", WORD_FEATURES)
 
+    @staticmethod
+    def with_features(articles: DataFrame) -> DataFrame:
+        """Add the hashed trigrams of a non-null `combined` as `features`."""
+        hashed = PipelineModel(_patterns()).transform(articles.withColumn("tokens", tokenize()))
+        return hashed.select(*articles.columns, "features")
+
     @classmethod
     def fit(cls, train: DataFrame) -> TrigramModel:
         """Fit on articles with `label` and non-null `combined`. Without any, all scores are 0.5."""
-        patterns = [
-            NGram(n=3, inputCol="tokens", outputCol="trigrams"),
-            HashingTF(numFeatures=FEATURES, binary=True, inputCol="trigrams", outputCol="features"),
-        ]
+        with cached(cls.with_features(train).select("label", "features")) as examples:
+            return cls.fit_features(examples)
+
+    @classmethod
+    def fit_features(cls, train: DataFrame) -> TrigramModel:
+        """`fit` for rows from `with_features`. They are read several times, so cache them."""
         regression = LogisticRegression(
             regParam=WEIGHT_DECAY, standardization=False, tol=TOLERANCE, maxIter=MAX_ITERATIONS
         )
-        hashed = PipelineModel(patterns).transform(train.withColumn("tokens", tokenize()))
-        with cached(hashed.select("label", "features")) as examples:
-            fitted = [] if examples.isEmpty() else [regression.fit(examples)]
-        return cls(PipelineModel([*patterns, *fitted]))
+        fitted = [] if train.isEmpty() else [regression.fit(train)]
+        return cls(PipelineModel([*_patterns(), *fitted]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrigramModel:
@@ -75,9 +81,24 @@ class TrigramModel:
     def score(self, articles: DataFrame) -> DataFrame:
         """Add `z`, `score` and `predicted` from a non-null `combined`."""
         scored = self.stages.transform(articles.withColumn("tokens", tokenize()))
+        return self._with_decision(scored, articles.columns)
+
+    def score_features(self, examples: DataFrame) -> DataFrame:
+        """Add `z`, `score` and `predicted` to rows from `with_features`."""
+        scored = self.stages.stages[-1].transform(examples) if self._has_weights else examples
+        return self._with_decision(scored, examples.columns)
+
+    def _with_decision(self, scored: DataFrame, columns: list[str]) -> DataFrame:
         z = vector_to_array(F.col("rawPrediction"))[1] if self._has_weights else F.lit(0.0)
-        return with_decision(scored.select(*articles.columns, z.alias("z")), F.col("z"))
+        return with_decision(scored.select(*columns, z.alias("z")), F.col("z"))
 
     @property
     def _has_weights(self) -> bool:
         return isinstance(self.stages.stages[-1], LogisticRegressionModel)
+
+
+def _patterns() -> list[Transformer]:
+    return [
+        NGram(n=3, inputCol="tokens", outputCol="trigrams"),
+        HashingTF(numFeatures=FEATURES, binary=True, inputCol="trigrams", outputCol="features"),
+    ]

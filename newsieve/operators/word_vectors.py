@@ -8,6 +8,7 @@ eigenproblem: the vocabulary is never gathered in one place, and the result is r
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,31 +29,27 @@ CONTEXTS = 1_024
 # vector stays near zero instead of being noise.
 PSEUDO_COUNT = 5
 
+# Places beyond the text count as one more context, so every token adds the same number of pairs.
+_BEYOND = CONTEXTS
+
 _BLOCK_ROWS = 256
+_BLOCK_TOKENS = 2**20
 
 
 def context_profiles(texts: DataFrame) -> DataFrame:
     """Per `term`: its occurrences `n`, and how often each context lies within reach of it.
 
-    `texts` has an array column `tokens`, of words or of ids.
+    `texts` has an array column `tokens`, of words or of ids. Contexts are counted a block of texts
+    at a time, so one row per term and block is shuffled, not one per pair of term and context.
     """
-    beyond = F.array_repeat(F.lit(None).cast("int"), REACH)
     hashed = F.transform("tokens", lambda token: F.pmod(F.hash(token), F.lit(CONTEXTS)))
-    shifted = [
-        F.slice("contexts", 1 + REACH + offset, F.size("tokens")).alias(f"at_{offset + REACH}")
-        for offset in range(-REACH, REACH + 1)
-        if offset
-    ]
-    tokens = texts.withColumn("contexts", F.concat(beyond, hashed, beyond)).select(
-        F.inline(F.arrays_zip(F.col("tokens").alias("term"), *shifted))
-    )
-    pairs = tokens.select("term", F.explode(F.array(*tokens.columns[1:])).alias("context"))
-    # Places beyond the text count as a null context, so every token adds the same number of pairs.
-    entry = F.when(F.col("context").isNotNull(), F.struct("context", "count"))
-    counts = pairs.groupBy("term", "context").count()
-    return counts.groupBy("term").agg(
-        F.expr(f"sum(count) div {len(shifted)}").alias("n"), F.collect_list(entry).alias("profile")
+    term_type = texts.schema["tokens"].dataType.elementType.simpleString()
+    partial = texts.select("tokens", hashed.alias("contexts")).mapInArrow(
+        _count_contexts, f"term {term_type}, context array<int>, count array<int>"
     )
+    by_term = partial.repartition("term").sortWithinPartitions("term")
+    profile_type = "array<struct<context: int, count: bigint>>"
+    return by_term.mapInArrow(_merge_counts, f"term {term_type}, n bigint, profile {profile_type}")
 
 
 def learn_vectors(texts: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
@@ -84,6 +81,66 @@ def learn_vectors(texts: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
     return profiles.select("term", "n", project("profile").alias("vector"))
 
 
+def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of texts, a row per term with its contexts there and their counts."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["tokens"]).fill_null(0).to_numpy()
+        starts = np.flatnonzero(np.diff(np.cumsum(lengths) // _BLOCK_TOKENS, prepend=-1))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield _count_block(batch[start:end], lengths[start:end])
+
+
+def _count_block(texts: pa.RecordBatch, lengths: np.ndarray) -> pa.RecordBatch:
+    terms = texts["tokens"].flatten().dictionary_encode(null_encoding="encode")
+    # The texts lie end to end, with gaps that no token reaches across.
+    places = np.arange(len(terms)) + REACH * np.repeat(np.arange(1, len(texts) + 1), lengths)
+    contexts = np.full(len(terms) + REACH * (len(texts) + 1), _BEYOND, np.int32)
+    contexts[places] = texts["contexts"].flatten().to_numpy()
+    width = _BEYOND + 1
+    firsts = np.arange(len(terms.dictionary) + 1) * width
+    pairs = np.empty((2 * REACH, len(terms)), np.min_scalar_type(firsts[-1] + width))
+    for row, offset in zip(pairs, [*range(-REACH, 0), *range(1, REACH + 1)]):
+        row[:] = firsts[terms.indices.to_numpy()] + contexts[places + offset]
+    pairs, counts = np.unique(pairs, return_counts=True)
+    offsets = np.searchsorted(pairs, firsts).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, x.astype(np.int32)) for x in (pairs % width, counts)]
+    return pa.record_batch([terms.dictionary, *lists], ["term", "context", "count"])
+
+
+def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up rows that are sorted by term. A block waits for the next, where a term may go on."""
+    blocks = (
+        batch[start : start + _BLOCK_ROWS]
+        for batch in batches
+        for start in range(0, len(batch), _BLOCK_ROWS)
+    )
+    waiting = None
+    for block in blocks:
+        terms = block["term"].dictionary_encode(null_encoding="encode")
+        counts = np.zeros((len(terms.dictionary), _BEYOND + 1), np.int64)
+        rows = np.repeat(terms.indices.to_numpy(), pc.list_value_length(block["context"]))
+        cells = rows * counts.shape[1] + block["context"].flatten().to_numpy()
+        np.add.at(counts.reshape(-1), cells, block["count"].flatten().to_numpy().astype(np.int64))
+        if waiting:
+            last_terms, last_counts = waiting
+            if last_terms[-1:].equals(terms.dictionary[:1]):
+                counts[0] += last_counts[-1]
+                last_terms, last_counts = last_terms[:-1], last_counts[:-1]
+            yield _as_profiles(last_terms, last_counts)
+        waiting = terms.dictionary, counts
+    if waiting:
+        yield _as_profiles(*waiting)
+
+
+def _as_profiles(terms: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    rows, contexts = np.nonzero(counts[:, :_BEYOND])
+    fields = [contexts.astype(np.int32), counts[rows, contexts]]
+    entries = pa.StructArray.from_arrays(fields, ["context", "count"])
+    offsets = np.searchsorted(rows, np.arange(len(terms) + 1)).astype(np.int32)
+    n, profiles = counts.sum(axis=1) // (2 * REACH), pa.ListArray.from_arrays(offsets, entries)
+    return pa.record_batch({"term": terms, "n": n, "profile": profiles})
+
+
 def _associations(profiles: pa.Array, shares: np.ndarray) -> Iterator[np.ndarray]:
     """Blocks of rows that hold a term's smoothed mutual information with each context."""
     for start in range(0, len(profiles), _BLOCK_ROWS):

@@ -24,7 +24,7 @@ from newsieve.operators.terms import fit_count_vocabulary, vocabulary_terms
 from newsieve.operators.word_counts import with_counts
 from newsieve.plans.inputs import read_split, read_vectors, train_texts
 from newsieve.plans.training import score_columns
-from newsieve.session import SMALL_BATCHES, spread, unless_configured
+from newsieve.session import SMALL_BATCHES, cached, spread, unless_configured
 from newsieve.sources.files import checkpoint, output_folder
 from newsieve.sources.store import replace_table
 from newsieve.sources.tables import read_input, small_frame
@@ -132,10 +132,11 @@ def trigram_classifier(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = output_folder(spark, out_dir)
     articles = read_split(spark, data_dir)
-    model = TrigramModel.fit(train_texts(articles))
-    replace_table(model.convergence(spark), f"{out_dir}/convergence")
-    model.save(spark, f"{out_dir}/model", TrainingSplit.of(articles))
-    return _write_scores_and_metrics(model.score(with_text(articles)), out_dir)
+    with cached(TrigramModel.with_features(with_text(articles)).drop("combined")) as examples:
+        model = TrigramModel.fit_features(examples.where(F.col("split") == TRAIN))
+        replace_table(model.convergence(spark), f"{out_dir}/convergence")
+        model.save(spark, f"{out_dir}/model", TrainingSplit.of(articles))
+        return _write_scores_and_metrics(model.score_features(examples), out_dir)
 
 
 def pooled_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
