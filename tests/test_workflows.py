@@ -1,5 +1,7 @@
 """Chains of jobs against plain Python, and what evaluation refuses."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from newsieve.operators.splits import SplitSizes
 from newsieve.operators.training import Recipe
 from newsieve.plans import corpus, corpus_sql, intake, intake_sql, scoring, training, workflows
 from newsieve.plans.inputs import read_corpus
+from newsieve.session import SMALL_BATCHES, unless_configured
 from newsieve.sources.store import read_table
 from newsieve.streaming.uploads import stream_prepare_uploads
 from tests import by_hand
@@ -81,6 +84,28 @@ def test_four_trained_models_are_compared_as_their_trainings_scored(spark, tiny,
         scoring.compare_models(spark, tiny, model_dirs=folders)
 
 
+def test_the_four_trainings_run_at_once_and_a_failure_is_raised(spark, out, monkeypatch):
+    all_running, seen, (setting,) = Barrier(4, timeout=20), [], SMALL_BATCHES
+
+    def train(session, data_dir, out_dir, recipe):
+        with unless_configured(session, SMALL_BATCHES):
+            all_running.wait()
+        seen.append((session.conf.get(setting), session.sparkContext.getLocalProperty("caller")))
+        if out_dir.endswith("cnn"):
+            raise OSError("disk full")
+
+    for name in ("logistic", "cnn", "rnn", "encoder_head"):
+        monkeypatch.setattr(training, f"train_{name}", train)
+    spark.sparkContext.setLocalProperty("caller", "comparison")
+    try:
+        with pytest.raises(OSError, match="disk full"):
+            workflows.compare_trained_models(spark, "no input is read", out)
+    finally:
+        spark.sparkContext.setLocalProperty("caller", None)
+    assert seen == [(SMALL_BATCHES[setting], "comparison")] * 4
+    assert spark.conf.get(setting, None) is None
+
+
 @pytest.mark.slow
 def test_fully_trained_models_reach_their_accuracy_when_reloaded(spark, medium):
     report = workflows.compare_trained_models(spark, medium).collect()
