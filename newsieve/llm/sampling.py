@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import io
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -14,6 +16,9 @@ from pyspark.sql import functions as F
 from newsieve.llm.texts import Model, row_keys, whole_text
 from newsieve.sources.tables import small_frame
 
+# Spark's driver copies a collected value several times over, so a model comes back in small pieces.
+PIECE_BYTES = 2**16
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -51,12 +56,12 @@ def fit_on_sample(
         rows = pa.Table.from_batches(list(batches))
         rows = rows.sort_by([("draw", "ascending"), ("label", "ascending")])
         model = fit(rows["text"].combine_chunks(), rows["label"].to_pylist())
-        yield pa.record_batch({"fields": [pickle.dumps(vars(model))]})
+        yield pa.record_batch({"piece": _to_pieces(vars(model))})
 
     if not chosen:
         return fit(pa.array([], pa.string()), [])
-    (fitted,) = sample.repartition(1).mapInArrow(run, "fields binary").collect()
-    return kind(**pickle.loads(fitted["fields"]))
+    fitted = sample.repartition(1).mapInArrow(run, "piece binary").collect()
+    return kind(**_from_pieces([row.piece for row in fitted]))
 
 
 def describe_rows(docs: DataFrame, *columns) -> DataFrame:
@@ -102,3 +107,15 @@ def _within_share(drawn: list[Row], share: int) -> list[Row]:
     if room == share and too_long:
         taken.append(min(too_long, key=lambda row: row.size))
     return taken
+
+
+def _to_pieces(fields: dict) -> list[bytes]:
+    """The fields, compressed: hashed weight tables are zero wherever the sample taught nothing."""
+    packed = gzip.compress(pickle.dumps(fields, pickle.HIGHEST_PROTOCOL), compresslevel=1)
+    return [packed[start : start + PIECE_BYTES] for start in range(0, len(packed), PIECE_BYTES)]
+
+
+def _from_pieces(pieces: list[bytes]) -> dict:
+    """Arrays are unpacked straight into their own memory, without a second whole copy."""
+    with gzip.open(io.BytesIO(b"".join(pieces))) as unpacked:
+        return pickle.load(unpacked)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsieve.llm import language, toxicity
-from newsieve.llm.sampling import SampleBound
+from newsieve.llm.sampling import SampleBound, describe_rows, fit_on_sample
 from tests.llm.corpora import SYLLABLES, documents, in_order, prose, speech, with_clashing_columns
 
 QUICK = language.Sgd(steps=4000)
@@ -135,3 +135,26 @@ def test_nothing_to_learn_from_or_to_judge(spark):
     untaught = language.fit_languages(nothing.withColumn("lang", F.lit("aa")))
     assert language.identify_languages(one, untaught).first()[2:] == ("und", 0, True)
     assert language.identify_languages(nothing, untaught).collect() == []
+
+
+@pytest.mark.parametrize("n_learned", [2**10, 2**18])
+def test_a_fitted_model_reaches_the_driver_in_small_pieces(spark, monkeypatch, n_learned):
+    table = np.zeros((2**18, 16), np.float32)
+    table[:n_learned] = np.random.default_rng(0).standard_normal((n_learned, 16))
+    docs, sizes = documents(spark, [(1, "word")]), []
+    collect = type(docs).collect
+
+    def recorded_collect(frame):
+        rows = collect(frame)
+        sizes.extend(len(value) for row in rows for value in row if isinstance(value, bytes))
+        return rows
+
+    def fit(texts, labels):
+        return language.LanguageModel(labels, np.arange(3), table, np.ones((16, 1)))
+
+    monkeypatch.setattr(type(docs), "collect", recorded_collect)
+    labelled = describe_rows(docs, F.lit("aa").alias("label"))
+    model = fit_on_sample(docs, labelled, SampleBound(1, 100), fit, language.LanguageModel)
+    assert model.digest() == fit(None, ["aa"]).digest()
+    assert max(sizes) <= 2**16
+    assert sum(sizes) < table[:n_learned].nbytes + 2**17
